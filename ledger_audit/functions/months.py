@@ -24,7 +24,8 @@ def month_number(month: str = "month") -> Column:
 
 def month_text(number: Column) -> Column:
     """The inverse of `month_number`."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    text = F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    return F.when(number.isNotNull(), text)
 
 
 def month_series(first: str, last: str) -> Column:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.models.evidence import PRICE_FITS, with_evidence
@@ -14,6 +14,10 @@ from ledger_audit.schema import KEY
 from ledger_audit.sources.scratch import materialize
 from ledger_audit.sources.tables import literal_table
 
+_ASSIGNMENTS_SCHEMA = (
+    "pattern bigint, cluster_id int, cluster_records bigint, cluster_profile string"
+)
+
 
 def anomaly_clusters(
     audited: DataFrame, clusters: int = 10, policy: Policy = DEFAULT_POLICY, seed: int = 0
@@ -21,7 +25,8 @@ def anomaly_clusters(
     """Every anomaly with its cluster, numbered from 1 by size, and what its members have in common.
 
     A record's symptoms are the rules it breaks and the ways in which its values contradict each
-    other. They are yes-or-no, so k-means runs on one weighted row per combination of symptoms.
+    other. They are yes-or-no, which allows some 4,000 patterns whatever the size of the ledger, and
+    k-means runs on one weighted row per pattern.
     `cluster_profile` lists the symptoms that most of a cluster's records show.
     """
     symptoms = {name.replace("_", " "): name for name in policy.rule_names}
@@ -32,32 +37,35 @@ def anomaly_clusters(
         KEY, "revenue", "anomaly_score", "severity", f"{pattern} AS pattern"
     )
     anomalies = materialize(anomalies, "anomalies")
-    assignments = _cluster(anomalies.groupBy("pattern").count(), list(symptoms), clusters, seed)
-    return join_lookup(anomalies, assignments, ["pattern"]).drop("pattern")
+    counts = dict(anomalies.groupBy("pattern").count().collect())
+
+    groups = _group_patterns(audited.sparkSession, counts, len(symptoms), clusters, seed)
+    sizes = [sum(counts[pattern] for pattern in group) for group in groups]
+    assignments = []
+    for number, (size, group) in enumerate(sorted(zip(sizes, groups), reverse=True), start=1):
+        common = (
+            symptom
+            for bit, symptom in enumerate(symptoms)
+            if 2 * sum(counts[pattern] for pattern in group if pattern >> bit & 1) >= size
+        )
+        profile = ", ".join(common)
+        assignments += [(pattern, number, size, profile) for pattern in group]
+    lookup = literal_table(audited.sparkSession, assignments, _ASSIGNMENTS_SCHEMA)
+    return join_lookup(anomalies, lookup, ["pattern"]).drop("pattern")
 
 
-def _cluster(patterns: DataFrame, symptoms: list[str], clusters: int, seed: int) -> DataFrame:
-    """The cluster of each pattern, of which there are at most 2 ^ symptoms."""
-    spark = patterns.sparkSession
-    schema = "pattern bigint, cluster_id int, cluster_records bigint, cluster_profile string"
+def _group_patterns(
+    spark: SparkSession, counts: dict[int, int], bits: int, clusters: int, seed: int
+) -> list[list[int]]:
+    """Cluster patterns of symptoms, weighted by their numbers of records."""
+    if len(counts) <= clusters:
+        return [[pattern] for pattern in counts]
     # Sorted, so that the same seed gives the same clusters however the ledger is partitioned.
-    counts = sorted(patterns.collect())
-    if not counts:
-        return literal_table(spark, [], schema)
-
-    bits = F.expr(f"transform(sequence(0, {len(symptoms) - 1}), n -> double(bit_get(pattern, n)))")
-    points = literal_table(spark, counts, "pattern bigint, count bigint")
-    points = points.withColumn("features", array_to_vector(bits))
-    model = KMeans(k=clusters, weightCol="count", seed=seed).fit(points.coalesce(1))
-
-    members = defaultdict(dict)
-    for row in model.transform(points).collect():
-        members[row["prediction"]][row["pattern"]] = row["count"]
-    by_size = sorted(members, key=lambda cluster: -sum(members[cluster].values()))
-    centres = model.clusterCenters()
-    rows = []
-    for number, cluster in enumerate(by_size, start=1):
-        profile = ", ".join(name for name, share in zip(symptoms, centres[cluster]) if share >= 0.5)
-        size = sum(members[cluster].values())
-        rows += [(pattern, number, size, profile) for pattern in members[cluster]]
-    return literal_table(spark, rows, schema)
+    points = literal_table(spark, sorted(counts.items()), "pattern bigint, records bigint")
+    shown = F.expr(f"transform(sequence(0, {bits - 1}), bit -> double(bit_get(pattern, bit)))")
+    points = points.withColumn("features", array_to_vector(shown))
+    model = KMeans(k=clusters, weightCol="records", seed=seed).fit(points)
+    groups = defaultdict(list)
+    for pattern, cluster in model.transform(points).select("pattern", "prediction").collect():
+        groups[cluster].append(pattern)
+    return list(groups.values())

@@ -153,7 +153,7 @@ SELECT policy_id, policy_name,
 FROM (
     SELECT policy_id, policy_name, record_id,
         if(revenue < 0, w_negative_revenue, 0)
-        + if({sql.is_spike("spike_k")}, w_revenue_spike, 0)
+        + if({sql.is_spike("(spike_k * 100)::HUGEINT", 100)}, w_revenue_spike, 0)
         + if(cost > revenue, w_cost_exceeds_revenue, 0)
         + if(coalesce(nullif(sign(revenue), 0) * (profit - loss_margin * revenue), -loss_margin) < 0,
             w_severe_loss, 0)

@@ -65,11 +65,11 @@ def moments_over(window: str) -> str:
         sum({CENTS} * {CENTS}) OVER {window} AS q"""
 
 
-def is_spike(k: str = "3", freedom: str = "(n - 1)") -> str:
-    """Whether `revenue` is above mean + k deviations of the moments, in whole numbers."""
-    lead, hundredths = f"(n * {CENTS} - s)", f"({k} * 100)::HUGEINT"
-    return f"""coalesce({lead} > 0 AND {lead} * {lead} * {freedom} * 10000
-        > {hundredths} * {hundredths} * n * (n * q - s * s), false)"""
+def is_spike(k: str = "3", k_divisor: int = 1, freedom: str = "(n - 1)") -> str:
+    """Whether `revenue` is above the mean by over `k` / `k_divisor` deviations, in whole numbers."""
+    lead = f"(n * {CENTS} - s)"
+    return f"""coalesce({lead} * abs({lead}) * {freedom} * {k_divisor**2}
+        > {k} * abs({k}) * n * (n * q - s * s), false)"""
 
 
 def rounded_quotient(dividend: str, divisor: str, half_even: bool) -> str:

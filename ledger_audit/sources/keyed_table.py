@@ -50,7 +50,7 @@ class KeyedTable:
         current = self.version()
         if version is not None and version <= current:
             return
-        marked = rows.selectExpr(*self._columns(), f"{delete_if} AS {DELETED}")
+        marked = rows.selectExpr(*self._columns(), f"({delete_if}) IS TRUE AS {DELETED}")
         self._write(marked, "changes", version or current + 1)
         self._compact_if_due()
 
