@@ -33,11 +33,15 @@ NULL_TOKENS = (
     "null",
 )
 
-# A number, with groups for the digits before the point, those after it, and the exponent.
-_NUMBER = r"\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
-# The common spellings, which a cast alone reads correctly.
-_PLAIN_INTEGER = r"\A-?[0-9]{1,18}\z"
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,18}+\.?[0-9]{0,18}\z"
+_MANTISSA = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_INTEGER = r"\A-?[0-9]++\z"
+_ZERO = r"\A *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)? *+\z"
+# A cast would stall on an exponent of more than six digits, so it is never given one. A positive
+# one is too large for any column, and a negative one leaves less than half a cent.
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,6}})? *+\z"
+_VANISHING = rf"{_MANTISSA}[eE]-0*+[0-9]{{7,}}+ *+\z"
+# More significant digits than a 32-bit integer has.
+_TOO_PRECISE = r"[1-9][0-9.]{10,}[1-9]"
 
 
 def present(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -74,26 +78,16 @@ def _is_present(name: str, null_tokens: Sequence[str]) -> str:
 
 
 def _number(name: str) -> str:
-    """SQL that reads a measure exactly, however many digits or however large an exponent it has.
-
-    Zero, amounts far below a cent and fractional units are told from the digits themselves,
-    because a cast would overflow on `0e99`, stall on `1e-999999999` and round `1.0000001`.
-    """
+    """SQL that reads a measure. The patterns refuse what a cast would let pass or round away."""
     kind = LEDGER_TYPES[name]
-    whole, fraction, exponent = (f"regexp_extract({name}, r'{_NUMBER}', {n})" for n in (1, 2, 3))
-    significant = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
-    point = f"length({whole}) + coalesce(try_cast({exponent} AS double), 0)"
-    if kind == "int":
-        plain = _PLAIN_INTEGER
-        rest = f"""WHEN {significant} <= {point} AND {point} <= length({name}) + 10
-                   THEN try_cast(try_cast({name} AS decimal(10,0)) AS int)"""
-    else:
-        plain = _PLAIN_DECIMAL
-        rest = f"""WHEN {point} < -2 THEN CAST(0 AS {kind})
-                   WHEN {point} <= length({name}) + 12 THEN try_cast({name} AS {kind})"""
+    if kind != "int":
+        return f"""coalesce(
+            if({name} RLIKE r'{_NUMBER}', try_cast({name} AS {kind}), NULL),
+            if({name} RLIKE r'{_ZERO}|{_VANISHING}', CAST(0 AS {kind}), NULL))"""
+    exact = f"try_cast({name} AS decimal(30,20))"
     return f"""CASE
-        WHEN {name} RLIKE r'{plain}' THEN try_cast({name} AS {kind})
-        WHEN {name} NOT RLIKE r'{_NUMBER}' THEN NULL
-        WHEN {significant} = 0 THEN CAST(0 AS {kind})
-        {rest}
+        WHEN {name} RLIKE r'{_INTEGER}' THEN try_cast({name} AS int)
+        WHEN {name} RLIKE r'{_ZERO}' THEN 0
+        WHEN {name} RLIKE r'{_NUMBER}' AND {name} NOT RLIKE r'{_TOO_PRECISE}'
+            THEN if(nullif({exact}, 0) % 1 = 0, try_cast({exact} AS int), NULL)
     END"""

@@ -53,14 +53,7 @@ def fit_additive(cells: DataFrame, value: str, large: str, small: Sequence[str])
     factors = np.array([row.factor for row in levels])
     weights = np.array([row.weight for row in levels], dtype=float)
     intercept = sum(row.total for row in levels) / weights.sum()
-
-    # The system is singular, as a constant can move between factors, so any solution will do.
-    system = _reduced_system(cells, value, large, small, levels)
-    scale = weights**-0.5
-    scaled_gram = system[:, :-1] * np.outer(scale, scale)
-    eigenvalues, basis = np.linalg.eigh(scaled_gram)
-    basis, eigenvalues = basis[:, eigenvalues > 1e-11], eigenvalues[eigenvalues > 1e-11]
-    solution = scale * (basis @ (basis.T @ (scale * system[:, -1]) / eigenvalues))
+    solution = _solve(_reduced_system(cells, value, large, small, levels), weights)
 
     effects = {}
     for factor in small:
@@ -94,13 +87,18 @@ def _reduced_system(
     number. The system is the sum of v v' / n over the groups of equal small factors, minus that
     over the groups of an equal large factor. Each of its rows is one weighted sum of vectors.
     """
-    positions = [(row.factor, row.level, position) for position, row in enumerate(levels)]
-    index = literal_table(cells.sparkSession, positions, "factor string, level string, position int")
-    groupings = f"array(struct(1 sign, array({', '.join(small)}) key), struct(-1 sign, array({large}) key))"
+    positions = literal_table(
+        cells.sparkSession,
+        [(row.factor, row.level, position) for position, row in enumerate(levels)],
+        "factor string, level string, position int",
+    )
+    groupings = f"""array(
+        struct(1 AS sign, array({", ".join(small)}) AS key),
+        struct(-1 AS sign, array({large}) AS key))"""
     entries = (
         cells.selectExpr("*", f"inline({groupings})")
         .unpivot(["sign", "key", "records", value], list(small), "factor", "level")
-        .transform(join_lookup, index, ["factor", "level"])
+        .transform(join_lookup, positions, ["factor", "level"])
         .groupBy("sign", "key", "position")
         .agg(F.expr("double(sum(records)) AS records"), F.expr(f"sum(records * {value}) AS total"))
     )
@@ -123,6 +121,18 @@ def _reduced_system(
     return system
 
 
+def _solve(system: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Any one solution. There are many, as a constant can move from one factor to another.
+
+    Scaling by the levels' weights lets one cut-off tell those free directions from rare levels.
+    """
+    scale = weights**-0.5
+    eigenvalues, basis = np.linalg.eigh(system[:, :-1] * np.outer(scale, scale))
+    determined = eigenvalues > 1e-11
+    basis, eigenvalues = basis[:, determined], eigenvalues[determined]
+    return scale * (basis @ (basis.T @ (scale * system[:, -1]) / eigenvalues))
+
+
 def _fit_iteratively(cells: DataFrame, value: str, factors: Sequence[str]) -> AdditiveModel:
     """Conjugate gradients with each level's weight as preconditioner. Vectors are tables."""
     intercept = cells.selectExpr(f"sum(records * {value}) / sum(records)").first()[0]

@@ -8,14 +8,14 @@ per combination whatever the size of the ledger, and no feature is ever null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.integrity import PROFIT_GAP, REVENUE_GAP, ROUNDING_ALLOWANCE
+from ledger_audit.operators.integrity import PROFIT_GAP, REVENUE_GAP, fits_price
 from ledger_audit.operators.rules import MISSING_REGION
 
 EVIDENCE = {
     "revenue_sign": "coalesce(int(sign(revenue)), 2)",
     "units_sign": "coalesce(int(sign(units_sold)), 2)",
-    "price_fit": f"""CASE WHEN {REVENUE_GAP} IS NULL THEN -1
-                          WHEN abs({REVENUE_GAP}) <= {ROUNDING_ALLOWANCE} THEN 0
+    "price_fit": f"""CASE WHEN {fits_price()} THEN 0
+                          WHEN {REVENUE_GAP} IS NULL THEN -1
                           WHEN sign(revenue) * sign(units_sold * unit_price) < 0 THEN 3
                           WHEN abs(revenue) < abs(units_sold * unit_price) THEN 2
                           ELSE 1 END""",

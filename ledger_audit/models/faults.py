@@ -66,6 +66,8 @@ def _judge(records: DataFrame, examples: DataFrame, target: Column, classes: int
     assembler = VectorAssembler(inputCols=list(EVIDENCE), outputCol="features")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     label = target.cast("double").alias("label", metadata=nominal)
-    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=TREE_DEPTH, impurity="entropy", seed=0)
+    tree = DecisionTreeClassifier(
+        weightCol="weight", maxDepth=TREE_DEPTH, impurity="entropy", seed=0
+    )
     model = tree.fit(assembler.transform(examples.select("*", label)))
     return model.transform(assembler.transform(records))

@@ -9,7 +9,7 @@ from ledger_audit.operators.rules import HAS_REVENUE
 from ledger_audit.schema import DIMENSIONS, KEY
 from ledger_audit.sources.scratch import materialize
 
-# Cost ratios further than this many interquartile ranges outside the quartiles are not learned from.
+# Cost ratios over this many interquartile ranges outside the quartiles are not learned from.
 FENCE = 3
 
 
@@ -21,7 +21,9 @@ def margin_effects(ledger: DataFrame) -> DataFrame:
     cells = (
         ledger.where(f"{HAS_REVENUE} AND abs(profit) <= revenue")
         .groupBy(*DIMENSIONS)
-        .agg(F.expr("count(*) AS records"), F.expr("avg(profit / double(revenue)) AS actual_margin"))
+        .agg(
+            F.expr("count(*) AS records"), F.expr("avg(profit / double(revenue)) AS actual_margin")
+        )
     )
     cells = materialize(cells, "cells")
     model = fit_additive(cells, "actual_margin", "product", ["month", "region", "channel"])
@@ -38,7 +40,7 @@ def expected_costs(ledger: DataFrame, held_out: Column) -> DataFrame:
     season = F.when(is_valid_month(), F.expr("right(month, 2)"))
     sales = ledger.where(HAS_REVENUE).withColumns({"data_split": split, "season": season})
 
-    train = sales.where("data_split = 'train'").withColumn("ratio", F.expr("cost / double(revenue)"))
+    train = sales.where("data_split = 'train'").selectExpr("*", "cost / double(revenue) AS ratio")
     small = ["season", "region", "channel"]
     cells = (
         _without_outliers(train)
@@ -53,9 +55,11 @@ def expected_costs(ledger: DataFrame, held_out: Column) -> DataFrame:
 
 def _without_outliers(train: DataFrame) -> DataFrame:
     """Leave out the ratios of faulty records, which would drag a least-squares fit along."""
-    quartiles = train.approxQuantile("ratio", [0.25, 0.75], 0.001)
+    # Whole percents within a fixed range keep the exact quartiles' histogram small.
+    coarse = "rint(100 * greatest(-10, least(ratio, 10))) / 100"
+    quartiles = train.selectExpr(f"percentile({coarse}, array(0.25, 0.75))").first()[0]
     if not quartiles:
         return train
     lower, upper = quartiles
-    reach = FENCE * (upper - lower)
+    reach = FENCE * (upper - lower + 0.01)
     return train.where(F.col("ratio").between(lower - reach, upper + reach))

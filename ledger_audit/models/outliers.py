@@ -35,20 +35,29 @@ PRODUCT_ASPECTS = (_size("unit_price"), _size("revenue"))
 
 def outlier_scores(ledger: DataFrame) -> DataFrame:
     """Every record with an `outlier_score`, which is 0 if it is typical in every aspect."""
-    aspects = [("''", value) for value in LEDGER_ASPECTS]
+    aspects = [("NULL", value) for value in LEDGER_ASPECTS]
     aspects += [("product", value) for value in PRODUCT_ASPECTS]
-    histograms = [f"xxhash64({number}, {peers})" for number, (peers, _) in enumerate(aspects)]
-    bins = [f"xxhash64({histogram}, {value})" for histogram, (_, value) in zip(histograms, aspects)]
-
-    pairs = ", ".join(f"struct({h} AS histogram, {b} AS bin)" for h, b in zip(histograms, bins))
-    counts = ledger.selectExpr(f"inline(array({pairs}))").groupBy("histogram", "bin").count()
-    counts = materialize(counts, "histograms")
-    peaks = counts.groupBy("histogram").agg(F.expr("max(count) AS peak"))
-    rarities = join_lookup(counts, peaks, ["histogram"]).selectExpr("bin", "ln(peak / count) rarity")
-    rarities = materialize(rarities.groupBy("bin").agg(F.expr("max(rarity) AS rarity")), "rarities")
-
-    scored = ledger.selectExpr(KEY, "0D AS outlier_score", *(f"{b} bin_{n}" for n, b in enumerate(bins)))
-    for number in range(len(bins)):
-        scored = join_lookup(scored, rarities.toDF(f"bin_{number}", "rarity"), [f"bin_{number}"])
+    # Hashes name each histogram and each of its bins, so that one table holds them all.
+    places = [
+        f"struct(xxhash64({n}, {peers}) AS histogram, xxhash64({n}, {peers}, {value}) AS bin)"
+        for n, (peers, value) in enumerate(aspects)
+    ]
+    rarities = _rarities(ledger.selectExpr(f"inline(array({', '.join(places)}))"))
+
+    scored = ledger.withColumn("outlier_score", F.lit(0.0))
+    for place in places:
+        scored = join_lookup(scored.withColumn("bin", F.expr(f"{place}.bin")), rarities, ["bin"])
         scored = scored.withColumn("outlier_score", F.expr("outlier_score + rarity")).drop("rarity")
     return scored.select(KEY, "outlier_score")
+
+
+def _rarities(places: DataFrame) -> DataFrame:
+    """For each bin, the log of how many times fuller the fullest bin of its histogram is."""
+    counts = materialize(places.groupBy("histogram", "bin").count(), "histograms")
+    peaks = counts.groupBy("histogram").agg(F.expr("max(count) AS peak"))
+    rarities = (
+        join_lookup(counts, peaks, ["histogram"])
+        .groupBy("bin")
+        .agg(F.expr("min(ln(peak / count)) AS rarity"))
+    )
+    return materialize(rarities, "rarities")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.baselines import moments, with_spike_limit
+from ledger_audit.operators.once import sort_selection
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
 from ledger_audit.schema import KEY, LEDGER_COLUMNS, LEDGER_SCHEMA, with_ledger_types
 
@@ -69,11 +70,9 @@ def severity(policy: Policy = DEFAULT_POLICY) -> Column:
 
 def anomaly_log(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The records to investigate, worst first, with the rules that each one broke."""
-    return (
-        audited.where("is_anomaly")
-        .selectExpr(*LOG_COLUMNS, "anomaly_score", "severity", *policy.rule_names)
-        .orderBy(F.desc("anomaly_score"), KEY)
-    )
+    anomalies = audited.where("is_anomaly")
+    log = anomalies.selectExpr(*LOG_COLUMNS, "anomaly_score", "severity", *policy.rule_names)
+    return sort_selection(log, F.desc("anomaly_score"), KEY)
 
 
 def clean_records(audited: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _MEAN = "(double(cents_sum) / revenue_count)"
 
 def moment_aggregates(value: str = "revenue") -> list[Column]:
     """Aggregates that give the `MOMENTS` of a money column, skipping nulls."""
-    cents = f"CAST({value} * 100 AS decimal(14,0))"
+    cents = _cents(value)
     return [
         F.expr(f"count({value}) AS revenue_count"),
         F.expr(f"CAST(coalesce(sum({cents}), 0) AS decimal(38,0)) AS cents_sum"),
@@ -37,6 +37,13 @@ def moment_aggregates(value: str = "revenue") -> list[Column]:
     ]
 
 
+def own_moments() -> list[Column]:
+    """The `MOMENTS` of a single record that has a revenue."""
+    cents = _cents("revenue")
+    own = ("1L", cents, f"{cents} * {cents}")
+    return [F.expr(f"{value} AS {name}") for name, value in zip(MOMENTS, own)]
+
+
 def merged_moments() -> list[Column]:
     """Aggregates that combine the `MOMENTS` of several groups."""
     return [F.expr(f"sum({name}) AS {name}") for name in MOMENTS]
@@ -56,22 +63,21 @@ def deviation(population: bool = False) -> Column:
 def spike_limit(k: Decimal | float = SPIKE_K, population: bool = False) -> Column:
     """The largest amount that is not above mean + `k` deviations; null without a deviation.
 
-    Comparing with this limit makes the spike rule one exact comparison per record. Floating point
-    finds the cent nearest to the threshold, and whole numbers then decide which side it lies on.
-    Only moments too large for 38 digits leave that last step to floating point.
+    Comparing with this limit makes the spike rule one exact comparison per record. If the threshold
+    is too close to a whole cent for floating point to tell, whole numbers decide which side of it
+    that cent lies on, as long as they fit into 38 digits.
     """
     numerator, denominator = Decimal(str(k)).as_integer_ratio()
     freedom = _degrees_of_freedom(population)
-    threshold = f"({_MEAN} + {float(k)}D * {_deviation(population)})"
-    nearest = f"CAST(rint({threshold}) AS decimal(18,0))"
-    lead = f"({nearest} * revenue_count - cents_sum)"
+    lead = "(CAST(rint(t) AS decimal(18,0)) * revenue_count - cents_sum)"
     distance = f"try_multiply(try_multiply({lead}, abs({lead})), {freedom} * {denominator**2}BD)"
     allowance = f"try_multiply({_EXACT_SPREAD}, revenue_count * {numerator * abs(numerator)}BD)"
-    is_above = f"coalesce({distance} > {allowance}, {nearest} > {threshold})"
-    return F.expr(
-        f"CASE WHEN {freedom} > 0"
-        f" THEN CAST(({nearest} - int({is_above})) * 0.01 AS decimal(18,2)) END"
-    )
+    last_cent = f"""t -> CASE
+        WHEN abs(t - rint(t)) > 1e-13 * (abs(t) + abs({_MEAN})) THEN floor(t)
+        ELSE bigint(rint(t)) - int(coalesce({distance} > {allowance}, rint(t) > t)) END"""
+    threshold = f"{_MEAN} + {float(k)}D * {_deviation(population)}"
+    limit = f"transform(array({threshold}), {last_cent})[0] * 0.01"
+    return F.expr(f"CASE WHEN {freedom} > 0 THEN CAST({limit} AS decimal(18,2)) END")
 
 
 def moments(
@@ -113,6 +119,10 @@ def with_spike_limit(
     return join_lookup(records, limits, ["product"])
 
 
+def _cents(amount: str) -> str:
+    return f"CAST({amount} * 100 AS decimal(14,0))"
+
+
 def _degrees_of_freedom(population: bool) -> str:
     return "revenue_count" if population else "(revenue_count - 1)"
 

@@ -10,13 +10,21 @@ that one are removed, and a walk down them tells in which iteration.
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.baselines import SPIKE_K, deviation, mean, spike_limit
+from ledger_audit.operators.baselines import (
+    MOMENTS,
+    SPIKE_K,
+    deviation,
+    mean,
+    moment_aggregates,
+    spike_limit,
+)
 from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.medians import band
 from ledger_audit.operators.ordered import scan_in_order
-from ledger_audit.operators.spikes import HAS_BASELINE, distinct_amounts
+from ledger_audit.operators.spikes import HAS_BASELINE, group_moments
 from ledger_audit.schema import KEY
 from ledger_audit.sources.scratch import materialize
 
@@ -34,10 +42,11 @@ def sigma_clipped_spikes(ledger: DataFrame, k: Decimal | float = SPIKE_K) -> Dat
     """
     if k < 1:
         raise ValueError("Clipping needs k >= 1, or removing a spike can raise the threshold")
-    removed = _blocks_of_removed_amounts(_thresholds(distinct_amounts(ledger), k))
+    suspects = _suspects(ledger, k)
+    removed = _blocks_of_removed_amounts(_thresholds(suspects, k))
     survived = "size(filter(iterations, top -> revenue <= top.spike_limit))"
     return (
-        join_lookup(ledger.where(HAS_BASELINE), _iterations(removed), ["product"], "inner")
+        join_lookup(suspects, _iterations(removed), ["product"], "inner")
         .where("revenue > element_at(iterations, -1).spike_limit")
         .withColumn("round_no", F.expr(f"{survived} + 1"))
         .selectExpr(
@@ -46,37 +55,54 @@ def sigma_clipped_spikes(ledger: DataFrame, k: Decimal | float = SPIKE_K) -> Dat
     )
 
 
-def _thresholds(amounts: DataFrame, k: Decimal | float) -> DataFrame:
-    """For each amount, its product's threshold once all higher amounts are removed."""
-    cents = "CAST(revenue * 100 AS decimal(14,0))"
-    own = {
-        "revenue_count": "copies",
-        "cents_sum": f"{cents} * copies",
-        "cents_squares": f"{cents} * {cents} * copies",
+def _suspects(ledger: DataFrame, k: Decimal | float) -> DataFrame:
+    """The upper tail of each product, with the moments of the rest as `rest`.
+
+    A coarse histogram finds a high amount that passes its own threshold. Clipping never gets past
+    that one, so the bulk of the records below it need not be put in order.
+    """
+    by_band = Window.partitionBy("product").orderBy("band")
+    cumulative = group_moments(ledger, ["product", band("revenue")]).withColumns(
+        {name: F.sum(name).over(by_band) for name in MOMENTS}
+    )
+    rests = (
+        cumulative.where(F.coalesce(F.col("top_revenue") <= spike_limit(k), F.lit(True)))
+        .groupBy("product")
+        .agg(F.max(F.struct("top_revenue", *MOMENTS)).alias("rest"))
+    )
+    records = ledger.where(HAS_BASELINE).select(KEY, "product", "revenue")
+    tails = join_lookup(records, rests, ["product"])
+    return materialize(tails.where("rest IS NULL OR revenue > rest.top_revenue"), "suspects")
+
+
+def _thresholds(suspects: DataFrame, k: Decimal | float) -> DataFrame:
+    """For each different amount, its product's threshold once all higher amounts are removed."""
+    amounts = suspects.groupBy("product", "revenue", "rest").agg(*moment_aggregates())
+    sums = {"position": "1", **{f"lower_{name}": name for name in MOMENTS}}
+    up_to_here = {
+        name: F.expr(f"coalesce(rest.{name}, 0) + lower_{name} + {name}") for name in MOMENTS
     }
-    running = scan_in_order(amounts, "product", ["revenue"], sums_before={"position": "1", **own})
-    thresholds = running.withColumns(
-        {name: F.expr(f"{name} + {value}") for name, value in own.items()}
-    ).select(
-        "product",
-        "position",
-        "revenue",
-        spike_limit(k).alias("spike_limit"),
-        (mean() + float(k) * deviation()).alias("threshold"),
+    thresholds = (
+        scan_in_order(amounts, "product", ["revenue"], sums_before=sums)
+        .withColumns(up_to_here)
+        .select(
+            "product",
+            "position",
+            "revenue",
+            spike_limit(k).alias("spike_limit"),
+            (mean() + float(k) * deviation()).alias("threshold"),
+        )
     )
     return materialize(thresholds, "thresholds")
 
 
 def _blocks_of_removed_amounts(thresholds: DataFrame) -> DataFrame:
     """The removed amounts in blocks of bounded size, each sorted from its highest amount down."""
-    kept = (
-        thresholds.where("spike_limit IS NULL OR revenue <= spike_limit")
-        .groupBy("product")
-        .agg(F.expr("max(position) AS last_kept"))
-    )
+    kept = "spike_limit IS NULL OR revenue <= spike_limit"
+    ends = thresholds.groupBy("product").agg(F.expr(f"max(if({kept}, position, -1)) AS last_kept"))
     top = "struct(revenue, spike_limit, threshold)"
     blocks = (
-        join_lookup(thresholds.where("revenue > spike_limit"), kept, ["product"], "inner")
+        join_lookup(thresholds, ends, ["product"], "inner")
         .where("position > last_kept")
         .groupBy("product", F.expr(f"(position - last_kept - 1) div {AMOUNTS_PER_BLOCK} AS block"))
         .agg(

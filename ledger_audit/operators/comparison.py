@@ -1,7 +1,7 @@
 """Compare the records loaded from an export with the stored ledger.
 
 An export covers only some months, so a stored record counts as lost only if the export holds its
-month. `exported` has one row per id and is read twice; store it first if it is costly to compute.
+month. `exported` has one row per id and is read several times, so pass a stored table.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,14 @@ _CAUSES = ("extra", "lost", "moved", "changed")
 
 def record_differences(ledger: DataFrame, exported: DataFrame) -> DataFrame:
     """Each record that is `only_export`, `only_table` or `differs`, and what differs in it."""
-    pairs = _paired(ledger, exported).where("NOT stored <=> exported")
-    pairs = join_lookup(pairs.selectExpr("*", "stored.month"), _months(exported), ["month"])
     unequal = ", ".join(f"if(stored.{c} <=> exported.{c}, NULL, '{c}')" for c in VALUE_COLUMNS)
     status = """CASE WHEN stored IS NULL THEN 'only_export'
                      WHEN exported IS NULL THEN 'only_table'
                      ELSE 'differs' END"""
     difference = "coalesce(exported.revenue, 0) - coalesce(stored.revenue, 0)"
     return (
-        pairs.where("exported IS NOT NULL OR month_exported")
+        _paired(ledger, exported)
+        .where("NOT stored <=> exported")
         .withColumn("status", F.expr(status))
         .selectExpr(
             KEY,
@@ -68,13 +67,21 @@ def revenue_gap_causes(ledger: DataFrame, exported: DataFrame) -> DataFrame:
 def _paired(
     ledger: DataFrame, exported: DataFrame, columns: tuple[str, ...] = VALUE_COLUMNS
 ) -> DataFrame:
-    """Each id with a `stored` and an `exported` struct, null on the side that lacks it."""
+    """Each id with a `stored` and an `exported` struct, null on the side that lacks it.
+
+    Only the exported months of the ledger are shuffled. The rest of it is merely searched for the
+    exported ids that those months lack.
+    """
     # An export cannot tell text such as `NA` from null, so the stored side must not either.
     comparable = ledger.withColumns({name: present(name) for name in DIMENSIONS})
+    marked = join_lookup(comparable, _months(exported), ["month"])
+    covered = marked.where("month_exported")
+    strays = exported.select(KEY).join(covered.select(KEY), KEY, "left_anti")
+    moved_in = join_lookup(marked.where("month_exported IS NULL"), strays, [KEY], "inner")
+
     values = f"struct({', '.join(columns)})"
-    return comparable.selectExpr(KEY, f"{values} AS stored").join(
-        exported.selectExpr(KEY, f"{values} AS exported"), KEY, "full"
-    )
+    stored = covered.unionByName(moved_in).selectExpr(KEY, f"{values} AS stored")
+    return stored.join(exported.selectExpr(KEY, f"{values} AS exported"), KEY, "full")
 
 
 def _months(exported: DataFrame) -> DataFrame:

@@ -93,12 +93,9 @@ def earliest_corrections(postings: DataFrame, changes: DataFrame, within_hours:
     asked = postings.where(matchable).selectExpr(*posting, "posted_at AS at")
     made = changes.selectExpr(KEY, "change_id", "change_type", "changed_at AS at").distinct()
     # A posting's null change_id sorts it before the changes made at the same instant.
-    timeline = scan_in_order(
-        asked.unionByName(made, allowMissingColumns=True),
-        KEY,
-        ["at", "change_id"],
-        following={"next": "if(change_id IS NULL, NULL, struct(change_id, at changed_at, change_type))"},
-    )
+    events = asked.unionByName(made, allowMissingColumns=True)
+    change = "if(change_id IS NULL, NULL, struct(change_id, at AS changed_at, change_type))"
+    timeline = scan_in_order(events, KEY, ["at", "change_id"], following={"next": change})
     in_time = f"if(next.changed_at <= posted_at + INTERVAL {within_hours} HOURS, next, NULL)"
     matched = timeline.where("change_id IS NULL").withColumn("next", F.expr(in_time))
     unmatchable = postings.where(f"NOT {matchable}").select(*posting)

@@ -77,8 +77,8 @@ def top_issue_products(ledger: DataFrame, min_share: float = 0.02) -> DataFrame:
         .agg(F.expr("count(*) AS estimated_records"))
     )
     return (
-        counts.selectExpr("sum(estimated_records) AS all_faulty", "collect_list(struct(*)) AS counts")
-        .selectExpr("all_faulty", "inline(counts)")
+        counts.selectExpr("sum(estimated_records) AS all_faulty", "collect_list(struct(*)) AS rows")
+        .selectExpr("all_faulty", "inline(rows)")
         .where(f"product IS NOT NULL AND estimated_records >= {min_share}BD * all_faulty")
         .drop("all_faulty")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions import cells
 from ledger_audit.functions.cells import NULL_TOKENS
 from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.once import with_costly_columns
 from ledger_audit.schema import KEY, LABELLED_COLUMNS, MEASURES, TEXT_LIMITS, VALUE_COLUMNS
 from ledger_audit.sources.tables import literal_table
 
@@ -41,10 +42,10 @@ def column_profile(export: DataFrame) -> DataFrame:
     texts = export.select(*(cells.present(name).alias(name) for name in export.columns))
     occurrences = texts.unpivot([], export.columns, "column_name", "text").withColumn("n", F.lit(1))
     # A weightless cell per column, so that the columns of an empty export are listed too.
-    weightless = [(name, None, 0) for name in export.columns]
-    anchors = literal_table(export.sparkSession, weightless, occurrences.schema.toNullable().toDDL())
+    weightless = [(name, 0) for name in export.columns]
+    anchors = literal_table(export.sparkSession, weightless, "column_name string, n int")
     return (
-        occurrences.unionByName(anchors)
+        occurrences.unionByName(anchors, allowMissingColumns=True)
         .groupBy("column_name", "text")
         .agg(F.expr("sum(n) AS n"))
         .groupBy("column_name")
@@ -68,10 +69,10 @@ def typed_rows(export: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> D
     given = {f"_given_{name}": cells.present(name, null_tokens).isNotNull() for name in MEASURES}
     typed = {name: cells.typed(name, null_tokens) for name in names}
     unreadable = " OR ".join(f"(_given_{name} AND {name} IS NULL)" for name in MEASURES)
-    return (
-        export.withColumns({**typed, **given, "written": F.struct(*names)})
-        .withColumn("unreadable", F.expr(unreadable))
-        .drop(*given)
+    measures = {name: typed.pop(name) for name in MEASURES}
+    rows = export.withColumns({**typed, **given, "written": F.struct(*names)})
+    return with_costly_columns(rows, measures).select(
+        *export.columns, "written", F.expr(f"{unreadable} AS unreadable")
     )
 
 

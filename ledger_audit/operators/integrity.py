@@ -7,11 +7,15 @@ from ledger_audit.functions.months import month_number, month_text
 from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.schema import KEY, VALUE_COLUMNS
+from ledger_audit.sources.scratch import materialize
 
 REVENUE_GAP = "(revenue - units_sold * unit_price)"
 PROFIT_GAP = "(profit - (revenue - cost))"
-# The largest revenue gap that rounding the price and the revenue to cents explains.
-ROUNDING_ALLOWANCE = "(0.005 * (abs(bigint(units_sold)) + 1))"
+
+
+def fits_price(revenue: str = "revenue", units: str = "units_sold") -> str:
+    """The condition that revenue is units x price, allowing for both being rounded to cents."""
+    return f"(abs({revenue} - {units} * unit_price) <= 0.005 * (abs(bigint({units})) + 1))"
 
 
 def measure_consistency(ledger: DataFrame) -> DataFrame:
@@ -20,7 +24,7 @@ def measure_consistency(ledger: DataFrame) -> DataFrame:
         KEY,
         f"{REVENUE_GAP} AS revenue_gap",
         f"{PROFIT_GAP} AS profit_gap",
-        f"coalesce(abs({REVENUE_GAP}) > {ROUNDING_ALLOWANCE}, false) AS revenue_mismatch",
+        f"coalesce(NOT {fits_price()}, false) AS revenue_mismatch",
         f"coalesce({PROFIT_GAP} != 0, false) AS profit_mismatch",
     )
     return gaps.where("revenue_mismatch OR profit_mismatch")
@@ -29,15 +33,17 @@ def measure_consistency(ledger: DataFrame) -> DataFrame:
 def double_postings(ledger: DataFrame) -> DataFrame:
     """Records that equal one with a lower id in all nine values, each with that original.
 
+    Only a hash of each record is shuffled to find the suspects, which are then compared in full.
     Sets of twins are aggregated and joined back, so no set has to fit into one task.
     """
-    twins = (
-        ledger.groupBy(*VALUE_COLUMNS)
-        .agg(F.expr(f"min({KEY}) AS original_id"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
+    hashed = ledger.select(KEY, *VALUE_COLUMNS, F.xxhash64(*VALUE_COLUMNS).alias("hash"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").drop("count")
+    suspects = materialize(join_lookup(hashed, repeated, ["hash"], "inner"), "suspects")
+    twins = suspects.groupBy(*VALUE_COLUMNS).agg(
+        F.expr(f"min({KEY}) AS original_id"), F.expr("count(*) AS copies")
     )
     return (
-        join_lookup(ledger, twins, VALUE_COLUMNS, "inner")
+        join_lookup(suspects, twins, VALUE_COLUMNS, "inner")
         .where(f"{KEY} != original_id")
         .select(KEY, "original_id", "copies", "revenue")
     )
@@ -90,3 +96,53 @@ def missing_region_runs(ledger: DataFrame) -> DataFrame:
         )
         .select("first_record_id", "last_record_id", "records", "region_before", "region_after")
     )
+
+
+def record_id_gaps(ledger: DataFrame) -> DataFrame:
+    """Stretches of numbers that a series of ids skips, which may be records that were lost.
+
+    An id is a prefix and a closing number of up to 18 digits. Other ids belong to no series.
+    """
+    parts = r"(?s)\A(.*?)(?<![0-9])([0-9]{1,18})\z"
+    numbers = ledger.select(
+        F.regexp_extract(KEY, parts, 1).alias("prefix"),
+        F.regexp_extract(KEY, parts, 2).try_cast("bigint").alias("number"),
+    )
+    numbers = materialize(numbers.distinct(), "numbers").where("number IS NOT NULL")
+    return (
+        scan_in_order(numbers, "prefix", ["number"], previous={"earlier": "number"})
+        .where("number - earlier > 1")
+        .selectExpr(
+            "prefix",
+            "earlier + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - earlier - 1 AS missing_ids",
+        )
+    )
+
+
+def first_digit_test(ledger: DataFrame, by: str = "region") -> DataFrame:
+    """How often non-zero revenues start with each digit, against Benford's law.
+
+    Invented or capped amounts show as digits with a large `z_score`. The law holds for amounts
+    that span several orders of magnitude, so choose groups that mix many products.
+    """
+    digit = "int(left(string(bigint(abs(revenue) * 100)), 1))"
+    counts = ", ".join(
+        f"struct({n} AS digit, count_if(digit = {n}) AS records)" for n in range(1, 10)
+    )
+    share = "log10(1 + 1 / digit)"
+    return (
+        ledger.where("revenue != 0")
+        .selectExpr(by, f"{digit} AS digit")
+        .groupBy(by)
+        .agg(F.expr("count(*) AS amounts"), F.expr(f"array({counts}) AS counts"))
+        .selectExpr(by, "amounts", "inline(counts)")
+        .selectExpr(
+            by,
+            "digit",
+            "records",
+            f"amounts * {share} AS expected_records",
+            f"(records - amounts * {share}) / sqrt(amounts * {share} * (1 - {share})) AS z_score",
+        )
+    )

@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.sources.scratch import estimated_bytes, materialize
 
+# Groups and tables below these sizes are not worth slicing.
 MIN_SLICED_ROWS = 5_000
+MIN_SLICED_BYTES = 100_000
 
 
 def scan_in_order(
@@ -90,6 +92,8 @@ class _Scan:
 
 def _large_groups(rows: DataFrame, group: str) -> list:
     """Groups above one task's share of the rows: fewer than there are shuffle partitions."""
+    if estimated_bytes(rows) < MIN_SLICED_BYTES:
+        return []
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.rollup(group).count().where(F.col("count") > MIN_SLICED_ROWS)
     largest = dict(sizes.orderBy(F.desc("count")).limit(tasks + 1).collect())

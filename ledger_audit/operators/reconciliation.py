@@ -14,6 +14,7 @@ from ledger_audit.functions.money import rounded_percent
 from ledger_audit.operators import rules
 from ledger_audit.operators.baselines import SPIKE_K, deviation, mean, moments, spike_limit
 from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.once import sort_selection
 from ledger_audit.schema import KEY, TOTAL
 
 _IDENTITY = (KEY, "month", "region", "product")
@@ -73,17 +74,16 @@ def region_reconciliation_nocase(ledger: DataFrame) -> DataFrame:
 
 def negative_revenue_records(ledger: DataFrame) -> DataFrame:
     """Records with negative revenue, lowest first."""
-    negative = ledger.where(rules.NEGATIVE_REVENUE)
-    return negative.select(*_IDENTITY, "revenue").orderBy("revenue", KEY)
+    negative = ledger.where(rules.NEGATIVE_REVENUE).select(*_IDENTITY, "revenue")
+    return sort_selection(negative, "revenue", KEY)
 
 
 def cost_overruns(ledger: DataFrame) -> DataFrame:
     """Records that cost more than they earned, largest excess first."""
-    return (
-        ledger.where(rules.COST_EXCEEDS_REVENUE)
-        .selectExpr(*_IDENTITY, "revenue", "cost", "cost - revenue AS excess_cost")
-        .orderBy(F.desc("excess_cost"), KEY)
+    overruns = ledger.where(rules.COST_EXCEEDS_REVENUE).selectExpr(
+        *_IDENTITY, "revenue", "cost", "cost - revenue AS excess_cost"
     )
+    return sort_selection(overruns, F.desc("excess_cost"), KEY)
 
 
 def revenue_spikes(
@@ -98,12 +98,12 @@ def revenue_spikes(
     )
     shown = ("avg_rev", "std_rev") if with_baseline else ()
     z_score = "round((revenue - avg_rev) / std_rev, 2) AS z_score"
-    return (
+    spikes = (
         join_lookup(ledger, limits, ["product"], "inner")
         .where(rules.REVENUE_SPIKE)
         .selectExpr(KEY, "region", "product", "revenue", *shown, z_score)
-        .orderBy(F.desc("z_score"), KEY)
     )
+    return sort_selection(spikes, F.desc("z_score"), KEY)
 
 
 def zero_unit_sales(ledger: DataFrame) -> DataFrame:

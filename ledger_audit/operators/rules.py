@@ -36,10 +36,11 @@ def margin_below(bound: Decimal | float) -> str:
 
     It multiplies rather than divides, so a margin exactly on the bound is never below it.
     """
-    return f"""coalesce(
-        CASE WHEN revenue > 0 THEN profit < revenue * {bound}BD
-             WHEN revenue < 0 THEN profit > revenue * {bound}BD END,
-        0 < {bound}BD)"""
+    below = f"""CASE WHEN revenue > 0 THEN profit < revenue * {bound}BD
+                     WHEN revenue < 0 THEN profit > revenue * {bound}BD END"""
+    if bound > 0:
+        return f"coalesce({below}, true)"
+    return f"((profit < 0 OR revenue < 0) AND {below})"
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.months import month_number
@@ -17,7 +17,7 @@ from ledger_audit.operators.baselines import (
     spike_limit,
 )
 from ledger_audit.operators.lookup import join_lookup
-from ledger_audit.operators.ordered import scan_in_order
+from ledger_audit.operators.medians import group_medians
 from ledger_audit.operators.rules import REVENUE_SPIKE
 from ledger_audit.schema import KEY
 from ledger_audit.sources.scratch import materialize
@@ -27,7 +27,7 @@ HAS_BASELINE = "product IS NOT NULL AND revenue IS NOT NULL"
 MAD_SCALE = Decimal("1.4826")
 
 
-def group_moments(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def group_moments(records: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Moments and `top_revenue` per group, over the records that have a product and a revenue."""
     return (
         records.where(HAS_BASELINE)
@@ -92,49 +92,28 @@ def segment_spikes(
     )
 
 
-def distinct_amounts(ledger: DataFrame) -> DataFrame:
-    """Each product's different revenues with their numbers of `copies`, stored for reuse."""
-    amounts = ledger.where(HAS_BASELINE).groupBy("product", "revenue")
-    return materialize(amounts.agg(F.expr("count(*) AS copies")), "amounts")
-
-
 def robust_spikes(ledger: DataFrame, k: Decimal | float = SPIKE_K) -> DataFrame:
     """Spikes against the product's exact median and median absolute deviation.
 
     Outliers hardly move either, so they cannot mask each other. A product whose deviation is 0 has
     no spikes.
     """
-    amounts = distinct_amounts(ledger)
-    sizes = amounts.groupBy("product").agg(F.expr("sum(copies) AS size"))
-    sized = join_lookup(amounts, sizes, ["product"])
-    medians = materialize(_median(sized, ["revenue"], "rev_median", keep="size"), "medians")
-
-    centred = join_lookup(amounts, medians, ["product"])
-    distances = centred.withColumn("distance", F.expr("abs(revenue - rev_median)"))
-    baselines = _median(distances, ["distance", "revenue"], "rev_mad", keep="rev_median")
+    records = ledger.where(HAS_BASELINE)
+    medians = materialize(group_medians(records, "product", "revenue", "rev_median"), "medians")
+    centred = join_lookup(records, medians, ["product"]).withColumn(
+        "lead", F.expr("revenue - rev_median")
+    )
+    distances = centred.withColumn("distance", F.abs("lead"))
+    deviations = group_medians(distances, "product", "distance", "rev_mad")
     return (
-        join_lookup(ledger.where(HAS_BASELINE), baselines.where("rev_mad > 0"), ["product"], "inner")
-        .where(f"revenue - rev_median > {Decimal(str(k)) * MAD_SCALE}BD * rev_mad")
+        join_lookup(centred, deviations.where("rev_mad > 0"), ["product"], "inner")
+        .where(f"lead > {Decimal(str(k)) * MAD_SCALE}BD * rev_mad")
         .selectExpr(
             KEY,
             "product",
             "revenue",
             "double(rev_median) AS rev_median",
             "double(rev_mad) AS rev_mad",
-            f"double(revenue - rev_median) / double({MAD_SCALE}BD * rev_mad) AS robust_z",
+            f"double(lead) / double({MAD_SCALE}BD * rev_mad) AS robust_z",
         )
     )
-
-
-def _median(amounts: DataFrame, order: Sequence[str], name: str, keep: str) -> DataFrame:
-    """Each product's exact median of the first column in `order`, and its column `keep`.
-
-    Spark's own `median` gathers a group's values in one task. Here a running count finds the one
-    or two rows that cover the middle positions.
-    """
-    counted = scan_in_order(amounts, "product", order, sums_before={"before": "copies"})
-    middle = counted.where("before <= size div 2 AND before + copies > (size - 1) div 2")
-    value = order[0]
-    return middle.groupBy("product", keep).agg(
-        F.expr(f"(min({value}) + max({value})) * 0.5 AS {name}")
-    )

@@ -66,7 +66,8 @@ def dimension_grid(
     )
     named = counts.unpivot([], list(dimensions), "axis", "value").where("value != ''")
     values = named.union(months).distinct()
-    values = materialize(scan_in_order(values, "axis", ["value"], sums_before={"digit": "1"}), "axes")
+    values = scan_in_order(values, "axis", ["value"], sums_before={"digit": "1"})
+    values = materialize(values, "axes")
     sizes = dict.fromkeys(axes, 0) | dict(values.groupBy("axis").count().collect())
 
     cell_count = prod(sizes.values())

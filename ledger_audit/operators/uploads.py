@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.operators.exports import typed_rows
 from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.once import with_costly_columns
 from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.schema import CSV_HEADER, LABELLED_COLUMNS
 from ledger_audit.sources.scratch import materialize
@@ -22,7 +23,7 @@ _RECORD = rf"\A(?:{_CELL},){{{_WIDTH - 1}}}{_CELL}\z"
 
 def is_header() -> Column:
     """Whether `line` is the ledger's header, with or without a byte-order mark."""
-    return F.col("line").isin(_HEADER, f"﻿{_HEADER}")
+    return F.col("line").isin(_HEADER, f"\ufeff{_HEADER}")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("unreadable"), "unreadable")
         .otherwise("ok")
     )
-    typed = typed_rows(lines.withColumn("cells", F.expr(split)).withColumns(texts))
+    typed = typed_rows(with_costly_columns(lines, {"cells": F.expr(split)}).withColumns(texts))
     values = [f"if({IS_RECORD}, {name}, NULL) AS {name}" for name in LABELLED_COLUMNS]
     return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
 

@@ -1,81 +1,77 @@
 """Compare audit policies by the workload that each would cause."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.baselines import moments, spike_limit
 from ledger_audit.operators.lookup import join_lookup
-from ledger_audit.operators.rules import DEFAULT_POLICY, Policy, margin_below
+from ledger_audit.operators.rules import DEFAULT_POLICY, margin_below
 from ledger_audit.sources.tables import literal_table
 
+# How the two rules with a threshold are read from an outcome. The others are flags of their own.
+_BY_THRESHOLD = {
+    "revenue_spike": "spike_k <= highest_k_exceeded",
+    "severe_loss": "loss_margin >= lowest_margin_undercut",
+}
 _GRADES = ("critical", "high", "medium", "clean")
-_SCHEMA = (
-    "policy_id bigint, policy_name string, "
-    "critical bigint, high bigint, medium bigint, clean bigint, score_sum bigint"
-)
 
 
 def policy_what_if(ledger: DataFrame, policies: DataFrame) -> DataFrame:
     """For each row of an `audit_policies` table, the records per severity and their total score.
 
-    Policies are settings that people write, a handful of rows, and are read as such. The ledger is
-    audited once for all of them: records are counted by which thresholds they cross, and the
-    policies are then applied to those counts rather than to the records.
+    Policies are settings that people write: a handful of rows that do not grow with the ledger. It
+    is audited once for all of them. Records are counted by their outcome, which is their flags and
+    the strictest thresholds they cross, and the policies are applied to those counts.
     """
-    settings = {(row.policy_id, row.policy_name): Policy.from_row(row) for row in policies.collect()}
-    if not settings:
-        return literal_table(ledger.sparkSession, [], _SCHEMA)
-    spike_ks = sorted({policy.spike_k for policy in settings.values()})
-    margins = sorted({policy.loss_margin for policy in settings.values()}, reverse=True)
-    outcomes = _count_outcomes(ledger, spike_ks, margins)
-
-    verdicts = [
-        _verdict(*identity, policy, spike_ks.index(policy.spike_k), margins.index(policy.loss_margin))
-        for identity, policy in settings.items()
-    ]
+    thresholds = policies.selectExpr("collect_set(spike_k)", "collect_set(loss_margin)").first()
+    outcomes = _count_outcomes(
+        ledger,
+        sorted({DEFAULT_POLICY.spike_k, *thresholds[0]}, reverse=True),
+        sorted({DEFAULT_POLICY.loss_margin, *thresholds[1]}),
+    )
+    score = " + ".join(
+        f"if({_BY_THRESHOLD.get(name, name)}, w_{name}, 0L)" for name in DEFAULT_POLICY.rule_names
+    )
+    grade = """CASE WHEN score >= critical_from THEN 'critical'
+                    WHEN score >= high_from THEN 'high'
+                    WHEN score > 0 THEN 'medium'
+                    ELSE 'clean' END"""
+    every_policy = policies.selectExpr("collect_list(struct(*))").scalar()
     return (
-        outcomes.select("records", F.inline(F.array(*verdicts)))
+        outcomes.withColumn("policies", every_policy)
+        .selectExpr("*", "inline(policies)")
+        .withColumn("score", F.expr(score))
+        .withColumn("grade", F.expr(grade))
         .groupBy("policy_id", "policy_name")
         .agg(
-            *(F.expr(f"sum(if(grade = '{grade}', records, 0)) AS {grade}") for grade in _GRADES),
+            *(F.expr(f"sum(if(grade = '{name}', records, 0)) AS {name}") for name in _GRADES),
             F.expr("sum(score * records) AS score_sum"),
         )
     )
 
 
-def _count_outcomes(ledger: DataFrame, spike_ks: list, margins: list) -> DataFrame:
-    """Count records by their fixed flags and by how many thresholds they cross, mildest first."""
+def _count_outcomes(
+    ledger: DataFrame, spike_ks: Sequence[Decimal], margins: Sequence[Decimal]
+) -> DataFrame:
+    """Count the records of each outcome. Both lists of thresholds begin with the strictest."""
     limits = moments(ledger).select(
         "product", *(spike_limit(k).alias(f"limit_{n}") for n, k in enumerate(spike_ks))
     )
-    outcome = {rule.name: f"int({rule.flag})" for rule in DEFAULT_POLICY.rules}
-    outcome["revenue_spike"] = " + ".join(
-        f"if(revenue > limit_{n}, 1, 0)" for n in range(len(spike_ks))
-    )
-    outcome["severe_loss"] = " + ".join(f"int({margin_below(bound)})" for bound in margins)
+    exceeded = " ".join(f"WHEN revenue > limit_{n} THEN {k}BD" for n, k in enumerate(spike_ks))
+    undercut = " ".join(f"WHEN {margin_below(bound)} THEN {bound}BD" for bound in margins)
+    outcome = {
+        **{rule.name: rule.flag for rule in DEFAULT_POLICY.rules if rule.name not in _BY_THRESHOLD},
+        "highest_k_exceeded": f"CASE {exceeded} END",
+        "lowest_margin_undercut": f"CASE {undercut} END",
+    }
     counts = (
         join_lookup(ledger, limits, ["product"])
-        .groupBy(*(F.expr(f"{crossed} AS {name}") for name, crossed in outcome.items()))
+        .groupBy(*(F.expr(f"{value} AS {name}") for name, value in outcome.items()))
         .agg(F.expr("count(*) AS records"))
     )
     # An outcome without records, so that an empty ledger still gives a row per policy.
-    nothing = [(0,) * len(counts.columns)]
-    return counts.union(literal_table(ledger.sparkSession, nothing, counts.schema.toDDL()))
-
-
-def _verdict(policy_id: int, name: str, policy: Policy, spike_rank: int, loss_rank: int) -> Column:
-    """A policy's score and grade for an outcome, given the ranks of its own two thresholds."""
-    ranks = {"revenue_spike": spike_rank, "severe_loss": loss_rank}
-    score = " + ".join(
-        f"if({rule.name} > {ranks.get(rule.name, 0)}, {rule.weight}L, 0)" for rule in policy.rules
-    )
-    grade = f"""CASE WHEN {score} >= {policy.critical_from} THEN 'critical'
-                     WHEN {score} >= {policy.high_from} THEN 'high'
-                     WHEN {score} > 0 THEN 'medium'
-                     ELSE 'clean' END"""
-    return F.struct(
-        F.expr(f"{policy_id}L AS policy_id"),
-        F.lit(name).alias("policy_name"),
-        F.expr(f"{score} AS score"),
-        F.expr(f"{grade} AS grade"),
-    )
+    nothing = literal_table(ledger.sparkSession, [(0,)], "records bigint")
+    return counts.unionByName(nothing, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Records picked from an audited ledger for manual checking.
+"""Records picked from the ledger for manual checking.
 
 Spark applies a rank limit before the shuffle too, so a large month or region sends only its best
 few rows from each input partition.
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.keys import key_digest
+from ledger_audit.functions.money import total
 from ledger_audit.operators.lookup import join_null_safe
+from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.operators.preparation import DEFAULT_SEED
+from ledger_audit.operators.rules import HAS_REVENUE
 from ledger_audit.schema import KEY
 
 
@@ -40,3 +43,28 @@ def review_sample(audited: DataFrame, size: int = 25, seed: int = DEFAULT_SEED)
     return join_null_safe(drawn, sizes, stratum, "left").selectExpr(
         KEY, *stratum, "stratum_records", weight
     )
+
+
+def monetary_unit_sample(ledger: DataFrame, size: int = 200, start_percent: int = 50) -> DataFrame:
+    """A sample in which every cent of positive revenue, rather than every record, has one chance.
+
+    Revenues are laid end to end in id order and cut into `size` equal intervals. From each, the
+    record that lies `start_percent` of the way through is drawn, so no record larger than an
+    interval is missed. `hits` counts a record's draws, and `stands_for` is their share of revenue.
+    """
+    if not 0 < start_percent <= 100:
+        raise ValueError("start_percent must be from 1 to 100")
+    sales = ledger.where(HAS_REVENUE).select(KEY, "month", "product", "revenue")
+    overall = sales.select(total("revenue")).first()[0] or 1
+
+    def points_up_to(amount: str) -> str:
+        scaled = f"({amount}) * {100 * size} + {overall * (100 - start_percent)}BD"
+        return f"({scaled}) div {overall * 100}BD"
+
+    hits = f"int({points_up_to('before + revenue')} - {points_up_to('before')})"
+    return (
+        scan_in_order(sales, None, [KEY], sums_before={"before": "revenue"})
+        .withColumn("hits", F.expr(hits))
+        .where("hits > 0")
+        .selectExpr(*sales.columns, "hits", f"hits * {float(overall) / size}D AS stands_for")
+    )

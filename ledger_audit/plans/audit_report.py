@@ -69,7 +69,8 @@ def audit_export(
     overlong text are audited like the rest. The files are parsed once.
     """
     export = read_export_csv(spark, input_dir, labelled, keep_malformed=True)
-    reason = f"CASE WHEN {MALFORMED} IS NOT NULL THEN 'malformed' WHEN unreadable THEN 'unreadable' END"
+    reason = f"""CASE WHEN {MALFORMED} IS NOT NULL THEN 'malformed'
+                      WHEN unreadable THEN 'unreadable' END"""
     rows = typed_rows(export, null_tokens).withColumn("reason", F.expr(reason))
     rows = rows.withColumn("written", F.expr("if(reason IS NULL, NULL, written)"))
     with scratch_scope(spark):

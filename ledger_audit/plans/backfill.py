@@ -1,7 +1,8 @@
 """Audit a long history into a table a few months at a time, carrying on after a stop.
 
-The output folder holds `audit` (the table, divided by month), `baselines` (computed once over the
-whole ledger, so that every run judges alike) and `finished` (a marker for each month that is done).
+The output folder holds `audit` (the table, divided by month), `plan` (the months and baselines,
+taken once over the whole ledger so that every run judges alike) and `finished` (a marker for each
+month that is done).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +30,27 @@ def backfill_audit(
     of it. `stop_after` ends the run after that many months, for instance to fit a night's window.
     """
     spark = ledger.sparkSession
-    baselines_dir = f"{output_dir}/baselines"
-    if not is_published(spark, baselines_dir):
-        publish({"moments": moments(ledger)}, baselines_dir)
-    baselines = read_published(spark, baselines_dir)["moments"]
+    plan_dir = f"{output_dir}/plan"
+    if not is_published(spark, plan_dir):
+        months = ledger.select("month").distinct()
+        publish({"baselines": moments(ledger), "months": months}, plan_dir)
+    plan = read_published(spark, plan_dir)
 
     finished = set(files.list_names(spark, f"{output_dir}/finished"))
-    due = [period for period in periods_of(ledger) if period not in finished][:stop_after]
+    due = [period for period in periods_of(plan["months"]) if period not in finished][:stop_after]
     for start in range(0, len(due), months_per_step):
         step = due[start : start + months_per_step]
         with scratch_scope(spark):
-            audited = audit(ledger.where(in_periods(step)), policy, baselines)
+            audited = audit(ledger.where(in_periods(step)), policy, plan["baselines"])
             write_months(audited, f"{output_dir}/audit", keep_others=True)
         for period in step:
             files.write_marker(spark, f"{output_dir}/finished/{period}")
     return due
 
 
-def read_backfill(spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def read_backfill(
+    spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The audited records of the finished months."""
     finished = files.list_names(spark, f"{output_dir}/finished")
     return read_months(spark, f"{output_dir}/audit", audited_schema(policy), finished)

@@ -60,7 +60,8 @@ class MonthlyLedger:
         reloaded_months = periods_of(incoming)
         ids = incoming.select(KEY)
         losing = set(periods_of(self.read().join(ids, KEY, "left_semi"))) - set(reloaded_months)
-        kept = read_months(self.spark, self._table, _SCHEMA, sorted(losing)).join(ids, KEY, "left_anti")
+        affected = read_months(self.spark, self._table, _SCHEMA, sorted(losing))
+        kept = affected.join(ids, KEY, "left_anti")
         staged = incoming.withColumn("reloaded", F.lit(True)).unionByName(kept)
         staged.write.parquet(self._staged, mode="overwrite")
         files.write_marker(self.spark, self._pending, json.dumps({"losing": sorted(losing)}))

@@ -59,8 +59,7 @@ class StoredAudit:
         version = self._table.version() + 1
         stored = self.read()
         with scratch_scope(self._spark):
-            before = stored.selectExpr(KEY, f"{_VALUES} AS old", "anomaly_score AS old_score")
-            winners = materialize(latest_changes(changes).join(before, KEY, "left"), "changes")
+            winners = _with_stored_values(materialize(latest_changes(changes), "changes"), stored)
             if winners.where(f"NOT old <=> if({IS_DELETE}, NULL, {_VALUES})").isEmpty():
                 return literal_table(self._spark, [], _SCORE_CHANGES)
 
@@ -106,3 +105,10 @@ class StoredAudit:
 
     def _path(self, dataset: str, version: int) -> str:
         return f"{self._folder}/{dataset}/version={version}"
+
+
+def _with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each record's `old` values and `old_score`. Only the named records are shuffled."""
+    named = stored.join(changes.select(KEY), KEY, "left_semi")
+    before = named.selectExpr(KEY, f"{_VALUES} AS old", "anomaly_score AS old_score")
+    return materialize(changes.join(before, KEY, "left"), "changes")

@@ -193,7 +193,8 @@ SELECT unnest([1, 2, 3, 4, 5]) AS position,
     unnest(['Total Records', '✅ Clean Records', '🚨 Anomalies', '🔴 Critical',
         '💰 Clean Revenue']) AS label,
     unnest([
-        {each("format('{{:,}}', {})", "total_records, clean_records, anomalies_detected, critical")},
+        format('{{:,}}', total_records), format('{{:,}}', clean_records),
+        format('{{:,}}', anomalies_detected), format('{{:,}}', critical),
         {_money_text("clean_revenue")}]) AS value
 FROM ({KPI_SUMMARY_SQL})
 ORDER BY position"""

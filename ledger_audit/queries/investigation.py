@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators import integrity, segments, trends, worklists
+from ledger_audit.operators import integrity, repairs, segments, trends, worklists
 from ledger_audit.queries import sql_parts as sql
 from ledger_audit.queries.audit import audit_table
 from ledger_audit.sources.tables import read_ledger
@@ -80,7 +80,8 @@ FROM (
         count(*) FILTER (WHERE is_anomaly) AS anomalies
     FROM audited GROUP BY CUBE (month, region, product, channel)
     HAVING bit_count(grouping(month, region, product, channel)) IN (2, 3)
-        AND list_bool_and([{sql.each("grouping({0}) = 1 OR coalesce({0}, '') <> ''", sql.DIMENSIONS)}])
+        AND list_bool_and(
+            [{sql.each("grouping({0}) = 1 OR coalesce({0}, '') <> ''", sql.DIMENSIONS)}])
 ) s, (SELECT avg(is_anomaly::INT) AS p FROM audited)
 WHERE records >= 30 AND z_score > 3"""
 
@@ -96,10 +97,12 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_QUEUE_SQL = f"""
-SELECT month, region, (row_number() OVER (PARTITION BY month, region
-        ORDER BY anomaly_score DESC, abs(revenue) DESC NULLS LAST, record_id))::INT AS queue_position,
+SELECT month, region, (row_number() OVER worst_first)::INT AS queue_position,
     record_id, product, revenue, anomaly_score
-FROM {sql.AUDITED} WHERE is_anomaly QUALIFY queue_position <= 10"""
+FROM {sql.AUDITED} WHERE is_anomaly
+WINDOW worst_first AS (PARTITION BY month, region
+    ORDER BY anomaly_score DESC, abs(revenue) DESC NULLS LAST, record_id)
+QUALIFY queue_position <= 10"""
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +151,52 @@ FROM (
     FROM (SELECT printf('2023-%02d', range) AS month FROM range(1, 13)),
         {sql.each("(SELECT DISTINCT {0} FROM ledger WHERE {0} <> '')", "region, product, channel")}
 ) LEFT JOIN ledger USING ({sql.DIMENSIONS}) GROUP BY ALL"""
+
+
+def suggested_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty records as they should read, where their other values allow working that out."""
+    return repairs.suggested_corrections(read_ledger(spark, data_dir))
+
+
+def record_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that the record ids skip, to check the ledger for completeness."""
+    return integrity.record_id_gaps(read_ledger(spark, data_dir))
+
+
+RECORD_ID_GAPS_SQL = """
+SELECT prefix, lag(number) OVER (PARTITION BY prefix ORDER BY number) + 1 AS first_missing,
+    number - 1 AS last_missing, number - first_missing AS missing_ids
+FROM (
+    SELECT rtrim(record_id, '0123456789') AS prefix,
+        try_cast(record_id[length(prefix) + 1:] AS BIGINT) AS number
+    FROM ledger WHERE length(record_id) - length(prefix) BETWEEN 1 AND 18
+) QUALIFY missing_ids > 0"""
+
+
+def first_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's leading revenue digits against Benford's law, to spot invented amounts."""
+    return integrity.first_digit_test(read_ledger(spark, data_dir))
+
+
+FIRST_DIGIT_TEST_SQL = """
+SELECT region, digit::INT AS digit,
+    count(*) FILTER (WHERE ltrim(revenue::VARCHAR, '-0.')[1] = digit::VARCHAR) AS records,
+    count(*) * log10(1 + 1 / digit) AS expected_records,
+    (records - expected_records) / sqrt(expected_records * (1 - log10(1 + 1 / digit))) AS z_score
+FROM ledger, range(1, 10) digits(digit) WHERE revenue <> 0 GROUP BY region, digit"""
+
+
+def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of 200 draws in which a record's chance is in proportion to its revenue."""
+    return worklists.monetary_unit_sample(read_ledger(spark, data_dir))
+
+
+MONETARY_UNIT_SAMPLE_SQL = """
+WITH sales AS (
+    SELECT *, 400 * sum(revenue) OVER (ORDER BY record_id) AS reach FROM ledger WHERE revenue > 0
+), points AS (
+    SELECT overall, overall * (2 * range + 1) AS point
+    FROM range(200), (SELECT sum(revenue) AS overall FROM sales)
+)
+SELECT record_id, month, product, revenue, count(*)::INT AS hits, sum(overall / 200) AS stands_for
+FROM points ASOF JOIN sales ON point <= reach GROUP BY ALL"""

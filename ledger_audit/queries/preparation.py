@@ -148,15 +148,15 @@ def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLICY_WHAT_IF_SQL = f"""
 SELECT policy_id, policy_name,
-    {sql.each("count(record_id) FILTER (WHERE grade = '{0}') AS {0}", "critical, high, medium, clean")},
+    {sql.each("count(if(grade = '{0}', record_id, NULL)) AS {0}", "critical, high, medium, clean")},
     coalesce(sum(score) FILTER (WHERE record_id IS NOT NULL), 0)::BIGINT AS score_sum
 FROM (
     SELECT policy_id, policy_name, record_id,
         if(revenue < 0, w_negative_revenue, 0)
         + if({sql.is_spike("(spike_k * 100)::HUGEINT", 100)}, w_revenue_spike, 0)
         + if(cost > revenue, w_cost_exceeds_revenue, 0)
-        + if(coalesce(nullif(sign(revenue), 0) * (profit - loss_margin * revenue), -loss_margin) < 0,
-            w_severe_loss, 0)
+        + if(coalesce(nullif(sign(revenue), 0) * (profit - loss_margin * revenue) < 0,
+            0 < loss_margin), w_severe_loss, 0)
         + if(units_sold = 0 AND revenue > 0, w_units_zero_revenue_exists, 0)
         + if(revenue = 0 AND units_sold > 0, w_zero_revenue, 0)
         + if(coalesce(region, '') = '', w_missing_region, 0) AS score,

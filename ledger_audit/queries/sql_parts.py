@@ -21,7 +21,8 @@ MONTH_START = "try_cast(month || '-01' AS DATE)"
 NULL_TOKENS = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
     '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 HEADER = (
-    "'Record_ID,Month,Region,Product,Channel,Units_Sold,Unit_Price,Revenue,Cost,Profit,Anomaly_Type'"
+    "'Record_ID,Month,Region,Product,Channel,"
+    "Units_Sold,Unit_Price,Revenue,Cost,Profit,Anomaly_Type'"
 )
 IS_HEADER = f"line IN ({HEADER}, chr(65279) || {HEADER})"
 
@@ -66,7 +67,7 @@ def moments_over(window: str) -> str:
 
 
 def is_spike(k: str = "3", k_divisor: int = 1, freedom: str = "(n - 1)") -> str:
-    """Whether `revenue` is above the mean by over `k` / `k_divisor` deviations, in whole numbers."""
+    """Whether `revenue` is over `k` / `k_divisor` deviations above the mean, in whole numbers."""
     lead = f"(n * {CENTS} - s)"
     return f"""coalesce({lead} * abs({lead}) * {freedom} * {k_divisor**2}
         > {k} * abs({k}) * n * (n * q - s * s), false)"""
@@ -121,11 +122,11 @@ def audited(records: str = "ledger", baseline: str | None = None) -> str:
 def typed(export: str) -> str:
     """An export with its cells typed, `bad_<measure>` for each measure, and `unreadable`."""
     number = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
-    exact_units = "try_cast(trim(units_sold) AS DECIMAL(38,20))"
+    units = "try_cast(trim(units_sold) AS DECIMAL(38,20))"
     casts = {
-        "units_sold": f"if({exact_units} = floor({exact_units}), try_cast({exact_units} AS INT), NULL)",
+        "units_sold": f"if({units} = floor({units}), try_cast({units} AS INT), NULL)",
         "unit_price": "try_cast(trim(unit_price) AS DECIMAL(10,2))",
-        **{name: f"try_cast(trim({name}) AS DECIMAL(14,2))" for name in ("revenue", "cost", "profit")},
+        **{c: f"try_cast(trim({c}) AS DECIMAL(14,2))" for c in ("revenue", "cost", "profit")},
     }
     values = {c: f"if(regexp_full_match({c}, {number}), {cast}, NULL)" for c, cast in casts.items()}
     bad = (

@@ -15,7 +15,7 @@ from ledger_audit.queries.reconciliation import FAULT_COUNTS, MARGIN, SIGNED_TOT
 from ledger_audit.sources.scratch import materialize, scratch_path
 from ledger_audit.sources.tables import read_ledger, read_table
 from ledger_audit.streaming import corrections, incidents, postings, running_spikes, totals, uploads
-from ledger_audit.streaming.replay import replay
+from ledger_audit.streaming.replay import delivery_count, replay
 
 _IS_LATE = "received_at > posted_at + INTERVAL 48 HOUR"
 
@@ -24,10 +24,6 @@ def _feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     return replay(read_table(spark, data_dir, "ledger_feed"), "received_at")
 
 
-def _changes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return replay(read_table(spark, data_dir, "ledger_changes"), "change_id")
-
-
 def _closed_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(moments(read_ledger(spark, data_dir)), "baselines")
 
@@ -122,7 +118,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "ledger")
     stored = StoredLedger(spark, folder)
     stored.store(read_ledger(spark, data_dir))
-    for changes in _changes(spark, data_dir):
+    for changes in replay(read_table(spark, data_dir, "ledger_changes"), "change_id"):
         corrections.start_applying_changes(changes, folder).awaitTermination()
     return stored.read()
 
@@ -154,9 +150,12 @@ FROM (
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match faulty postings with corrections, to show which were dealt with in seven days."""
     folder = scratch_path(spark, "matches")
-    for feed, changes in zip(_feed(spark, data_dir), _changes(spark, data_dir), strict=True):
-        corrections.start_matching(feed, changes, folder).awaitTermination()
-    return corrections.matches_table(spark, folder).read()
+    feed = read_table(spark, data_dir, "ledger_feed")
+    changes = read_table(spark, data_dir, "ledger_changes")
+    count = delivery_count(feed, changes)
+    for both in zip(replay(feed, "received_at", count), replay(changes, "change_id", count)):
+        corrections.start_matching(*both, folder).awaitTermination()
+    return corrections.read_matches(spark, folder)
 
 
 STREAM_CORRECTION_MATCHES_SQL = f"""

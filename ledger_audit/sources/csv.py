@@ -17,6 +17,8 @@ MALFORMED = "malformed_text"
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,

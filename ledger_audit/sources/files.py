@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, old = resolve(spark, source)
+    if not file_system.rename(old, resolve(spark, destination)[1]):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, replacing its earlier content."""
     file_system, target = resolve(spark, path)

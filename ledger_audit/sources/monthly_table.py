@@ -50,7 +50,9 @@ def read_months(
     if not files.exists(spark, path):
         return literal_table(spark, [], schema)
     table = spark.read.schema(f"{schema}, {_PERIOD} string").parquet(path)
-    return (table if periods is None else table.where(F.col(_PERIOD).isin(list(periods)))).drop(_PERIOD)
+    if periods is not None:
+        table = table.where(F.col(_PERIOD).isin(list(periods)))
+    return table.drop(_PERIOD)
 
 
 def _period() -> Column:

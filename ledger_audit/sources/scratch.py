@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -70,4 +72,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _folder_for_local_mode() -> str:
-    return tempfile.mkdtemp(prefix="ledger-audit-")
+    own_folder = tempfile.mkdtemp(prefix="ledger-audit-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder

@@ -1,6 +1,7 @@
 """Apply the stream of corrections, and match it with the faulty postings that it deals with."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_audit.operators.corrections import earliest_corrections
@@ -14,7 +15,7 @@ from ledger_audit.streaming.runtime import read_output, start_batches, write_bat
 
 _POSTING = ("posting_id", KEY, "posted_at")
 _CHANGE = (KEY, "change_id", "changed_at", "change_type")
-_CHANGE_SCHEMA = "change_id bigint, changed_at timestamp_ntz, change_type string"
+_CHANGE_SCHEMA = "change_id bigint, changed_at timestamp_ntz, change_type string, day date"
 
 
 def start_applying_changes(
@@ -25,12 +26,6 @@ def start_applying_changes(
     return start_batches(changes, folder, "changes", lambda batch, _: ledger.apply(batch), every)
 
 
-def matches_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_matching` keeps current: every faulty posting, matched or not."""
-    schema = f"posting_id bigint, record_id string, posted_at timestamp_ntz, {_CHANGE_SCHEMA}"
-    return KeyedTable(spark, f"{folder}/matches", schema, ["posting_id"])
-
-
 def start_matching(
     feed: DataFrame,
     changes: DataFrame,
@@ -46,25 +41,42 @@ def start_matching(
     Doing that twice gives the same rows, which makes redeliveries and replays harmless.
     """
     spark = feed.sparkSession
-    matches = matches_table(spark, folder)
+    matches = _matches_table(spark, folder)
     seen_path = f"{folder}/changes_seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch.distinct(), "batch")
-        new_changes = arrivals.where("change_id IS NOT NULL").select(*_CHANGE)
+        new_changes = arrivals.where("change_id IS NOT NULL").select(*_CHANGE, "day")
         write_batch(new_changes, seen_path, batch_id)
 
-        reopened = _of_records(matches.read(), new_changes).select(*_POSTING)
+        # Stored rows carry their day, so that the scan can skip those out of this batch's reach.
+        reach = within_hours // 24 + 1
+        days = arrivals.selectExpr(f"min(day) - {reach}", f"max(day) + {reach}").first()
+        in_reach = F.col("day").between(*days)
+
+        reopened = _of_records(matches.read().where(in_reach), new_changes).select(*_POSTING)
         new_postings = arrivals.where("posting_id IS NOT NULL").select(*_POSTING)
         postings = materialize(new_postings.union(reopened).distinct(), "postings")
-        seen = read_output(spark, seen_path, f"record_id string, {_CHANGE_SCHEMA}")
-        matches.merge(earliest_corrections(postings, _of_records(seen, postings), within_hours))
+        seen = read_output(spark, seen_path, f"record_id string, {_CHANGE_SCHEMA}").where(in_reach)
+        matched = earliest_corrections(postings, _of_records(seen, postings), within_hours)
+        matches.merge(matched.withColumn("day", F.to_date("posted_at")))
 
-    faulty = feed.where(FAULTY).select(*_POSTING)
-    both = faulty.unionByName(changes.select(*_CHANGE), allowMissingColumns=True)
+    faulty = feed.where(FAULTY).selectExpr(*_POSTING, "date(posted_at) AS day")
+    made = changes.selectExpr(*_CHANGE, "date(changed_at) AS day")
+    both = faulty.unionByName(made, allowMissingColumns=True)
     return start_batches(both, folder, "matches", handle, every)
 
 
+def read_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every faulty posting so far, with its earliest correction or nulls."""
+    return _matches_table(spark, folder).read().drop("day")
+
+
+def _matches_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = f"posting_id bigint, record_id string, posted_at timestamp_ntz, {_CHANGE_SCHEMA}"
+    return KeyedTable(spark, f"{folder}/matches", schema, ["posting_id"])
+
+
 def _of_records(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose record also occurs in `others`."""
     return join_lookup(rows, others.select(KEY).distinct(), [KEY], "inner")

@@ -11,7 +11,7 @@ from ledger_audit.streaming.runtime import IS_LATE, once_per_posting, read_outpu
 
 
 def start_ingest(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Store each posting exactly once; `is_late` if it was received over 48 hours after its time."""
+    """Store each posting exactly once; `is_late` if it came in over 48 hours after its time."""
     postings = once_per_posting(feed).withColumn("is_late", F.expr(IS_LATE))
     return start_appending(postings, folder, "postings", every)
 

@@ -1,28 +1,48 @@
 """Play a stored table back as a stream, to rebuild a streaming job's output from an archive."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.sources.scratch import scratch_path
+from ledger_audit.sources import files
+from ledger_audit.sources.scratch import estimated_bytes, scratch_path
 from ledger_audit.streaming.runtime import read_inbox
 
+MIN_DELIVERIES = 2
+DELIVERY_BYTES = 32 * 2**30
 
-def replay(table: DataFrame, order: str, deliveries: int = 2) -> Iterator[DataFrame]:
+
+def delivery_count(*tables: DataFrame) -> int:
+    """How many deliveries it takes to keep each batch of a replay to a bounded size."""
+    return max(MIN_DELIVERIES, sum(map(estimated_bytes, tables)) // DELIVERY_BYTES + 1)
+
+
+def replay(table: DataFrame, order: str, deliveries: int | None = None) -> Iterator[DataFrame]:
     """Deliver a table into an inbox in about equal parts, yielding its stream after each one.
 
-    The parts follow the column `order`, which must have no nulls. Run the job to its end on each
-    yielded stream; it resumes from its checkpoint and sees only the new part.
+    The parts follow the column `order`. Run the job to its end on each yielded stream; it resumes
+    from its checkpoint and sees only the new part.
     """
     spark = table.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    shares = [part / deliveries for part in range(deliveries)]
-    # Boundaries travel as text, so that no time zone is applied to them on the way.
-    starts = table.select(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
-    kind = table.schema[order].dataType
-    reached = [F.col(order) >= F.lit(start).cast(kind) for start in starts or [None] * deliveries]
-    for begun, ended in pairwise([F.lit(True), *reached[1:], F.lit(False)]):
-        table.where(begun & ~ended).write.parquet(inbox, mode="append")
-        yield read_inbox(spark, inbox, table.schema)
+    deliveries = deliveries or delivery_count(table)
+    folder = scratch_path(spark, "replay")
+    parts = table.withColumn("delivery", _delivery(table, order, deliveries))
+    parts.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+
+    files.write_marker(spark, f"{folder}/inbox/_open")
+    for delivery in range(deliveries):
+        part = f"{folder}/waiting/delivery={delivery}"
+        if files.exists(spark, part):
+            files.move(spark, part, f"{folder}/inbox/{delivery}")
+        yield read_inbox(spark, f"{folder}/inbox", table.schema)
+
+
+def _delivery(table: DataFrame, order: str, deliveries: int) -> Column:
+    """The part that a row belongs to: the number of boundaries below it."""
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    boundaries = F.percentile_approx(order, shares, 10 * deliveries)
+    # The boundaries travel as text, so that no time zone is applied to them on the way.
+    texts = table.select(boundaries.cast("array<string>")).first()[0] or []
+    typed = F.lit(texts[:-1]).cast(f"array<{dict(table.dtypes)[order]}>")
+    return F.size(F.filter(typed, lambda boundary: boundary < F.col(order)))

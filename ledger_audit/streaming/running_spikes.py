@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_audit.operators.baselines import MOMENTS, MOMENTS_SCHEMA, SPIKE_K, merged_moments
+from ledger_audit.operators.baselines import (
+    MOMENTS,
+    MOMENTS_SCHEMA,
+    SPIKE_K,
+    merged_moments,
+    own_moments,
+)
 from ledger_audit.operators.ordered import scan_in_order
-from ledger_audit.operators.spikes import HAS_BASELINE, group_moments, records_above
+from ledger_audit.operators.spikes import HAS_BASELINE, records_above
 from ledger_audit.schema import MONEY
 from ledger_audit.sources.keyed_table import KeyedTable
 from ledger_audit.sources.publication import run_together
@@ -67,11 +73,11 @@ def _timeline(postings: DataFrame, baselines: DataFrame) -> DataFrame:
     )
     latest = known.selectExpr("product", "latest_at AS received_at", "latest.*")
     return (
-        group_moments(postings, _INSTANT)
+        postings.select(*_INSTANT, *own_moments(), "revenue")
         .unionByName(latest, allowMissingColumns=True)
         .unionByName(settled, allowMissingColumns=True)
         .groupBy(*_INSTANT)
-        .agg(*merged_moments(), F.expr("max(top_revenue) AS top_revenue"))
+        .agg(*merged_moments(), F.expr("max(revenue) AS top_revenue"))
     )
 
 
@@ -88,6 +94,6 @@ def _spikes(postings: DataFrame, timeline: DataFrame, k: Decimal | float) -> Dat
 def _baselines_after(timeline: DataFrame) -> DataFrame:
     return timeline.groupBy("product").agg(
         F.max("received_at").alias("latest_at"),
-        F.max_by(F.struct(*MOMENTS), "received_at").alias("latest"),
+        F.struct(*(F.max_by(name, "received_at").alias(name) for name in MOMENTS)).alias("latest"),
         F.struct(*merged_moments()).alias("overall"),
     )

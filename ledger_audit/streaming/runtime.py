@@ -26,9 +26,10 @@ STATE_SETTINGS = {
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, about `batch_bytes` at a time."""
+    """A stream of the Parquet files that appear under a folder, about `batch_bytes` at a time."""
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(folder)
 
 
 def once_per_posting(feed: DataFrame) -> DataFrame:

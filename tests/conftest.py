@@ -50,6 +50,7 @@ def as_if_large(spark, monkeypatch):
     """Send small tables down the paths for large ones: no broadcasts, and sliced groups."""
     monkeypatch.setattr(lookup, "BUSY_KEYS", 2)
     monkeypatch.setattr(ordered, "MIN_SLICED_ROWS", 3)
+    monkeypatch.setattr(ordered, "MIN_SLICED_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield

@@ -16,13 +16,15 @@ LARGEST = Decimal("999999999999.99")
 HEADER = ",".join(CSV_HEADER.values())
 
 MONTHS = [f"{year}-{month:02}" for year in (2023, 2024) for month in (1, 2, 3, 7, 8, 10, 12)]
-ODD_MONTHS = [None, "", "2023-13", "2024-9", "2024/08", "2023-01\n", "٢٠٢٣-01", "NA", "a=b", "9999-12"]
-REGIONS = ["North"] * 6 + ["South"] * 3 + ["NORTH", "North ", " ", "", None, "NA", "É", "É"]
-PRODUCTS = ["Busy"] * 6 + ["B", "B", "b", "", None, 'x,"y"\\', "two\nlines", "\U0001f4a1", "￮"]
+ODD_MONTHS = [None, "", "2023-13", "2024-9", "2024/08", "2023-01\n", "٢٠٢٣-01"]
+ODD_MONTHS += ["NA", "a=b", "9999-12"]
+REGIONS = ["North"] * 6 + ["South"] * 3 + ["NORTH", "North ", " ", "", None, "NA", "É", "E\u0301"]
+PRODUCTS = ["Busy"] * 6 + ["B", "B", "b", "", None, 'x,"y"\\', "two\nlines", "\U0001f4a1", "\uffee"]
 CHANNELS = ["Online", "Online", "Retail", "", None]
 ODD_NUMBERS = [
-    *("", "NA", "#N/A", None, " ", "12.0", "12.5", " 7 ", "\t7", "+3", "-0", ".5", "5.", ".", "1e2"),
-    *("1.005", "-1.005", "1E-3", "1e", "$5", "1,000", "ten", "Infinity", "1e12", "2147483648", "7\n"),
+    *("", "NA", "#N/A", None, " ", "12.0", "12.5", " 7 ", "\t7", "+3", "-0", ".5", "5.", "."),
+    *("1e2", "1.005", "-1.005", "1E-3", "1e", "$5", "1,000", "ten", "Infinity", "1e12"),
+    *("2147483648", "7\n"),
 ]
 
 
@@ -94,7 +96,8 @@ def _export(chance: random.Random, ledger: list[dict]) -> list[dict]:
     ]
     rows += [record(odd_id) for odd_id in (None, "", "null", " ", "elevenchars", "\U0001f4a1" * 10)]
     rows += [record("LONG", product="note\n" * 900), record("NA8", month="#N/A N/A")]
-    rows += [record("SAME", month="2024-08", revenue=chance.choice(["5", "5.00"])) for _ in range(80)]
+    spellings = [chance.choice(["5", "5.00"]) for _ in range(80)]
+    rows += [record("SAME", month="2024-08", revenue=five) for five in spellings]
     rows += [record("CLASH", cost=chance.choice([60, None])) for _ in range(20)]
     return [{**row, "anomaly_type": chance.choice(["", None, "note"])} for row in rows + rows[:10]]
 
@@ -109,16 +112,19 @@ def _lines(chance: random.Random, export: list[dict]) -> list[dict]:
 
     sound = [line(row) for row in export]
     broken = [None, "", " ", ",,,,,,,,,,", ",,,,,,,,,,,", 'a"b,,,,,,,,,,', '"a"b,,,,,,,,,,', HEADER]
-    broken += ['"a,,,,,,,,,,', ' "a",,,,,,,,,,', '"' + '""x' * 5000 + '",,,,,,,,,,""', HEADER.lower()]
+    broken += ['"a,,,,,,,,,,', ' "a",,,,,,,,,,', '"' + '""x' * 5000 + '",,,,,,,,,,""']
+    broken += [HEADER.lower()]
     files = {
-        "large.csv": [f"﻿{HEADER}", *sound, *broken],
+        "large.csv": [f"\ufeff{HEADER}", *sound, *broken],
         "sent.csv": [HEADER, *sound[:3], None],
         "again.csv": [HEADER, *sound[:3], ""],
         "reordered.csv": [HEADER, *reversed(sound[:3]), ""],
-        "large again.csv": [f"﻿{HEADER}", *sound, *broken],
+        "large again.csv": [f"\ufeff{HEADER}", *sound, *broken],
         "": [None],
     }
-    places = sorted((place, n, name) for n, name in enumerate(files) for place in range(len(files[name])))
+    places = sorted(
+        (place, n, name) for n, name in enumerate(files) for place in range(len(files[name]))
+    )
     return [
         {"line_id": 7 * n - 50, "file_name": name, "line": files[name][place]}
         for n, (place, _, name) in enumerate(places)
@@ -132,8 +138,8 @@ def _feed(chance: random.Random) -> list[dict]:
         delay = chance.choice([0] * 6 + [-30, 48 * 60, 48 * 60 + 1])
         posted_at = chance.choice([at(minutes=minutes)] * 15 + [None])
         record_id = chance.choice(["R000", "R000", None, f"R{n:03}", f"R{n % 20:03}"])
-        received_at = at(minutes=minutes + delay)
-        rows.append(posting(n, posted_at, received_at=received_at, record_id=record_id, **_values(chance)))
+        row = posting(n, posted_at, received_at=at(minutes=minutes + delay), record_id=record_id)
+        rows.append({**row, **_values(chance)})
     return rows + rows[:30] + [rows[0]] * 150
 
 
@@ -156,13 +162,14 @@ def _labels(chance: random.Random, ledger: list[dict]) -> list[dict]:
 
 
 def _bookings(chance: random.Random) -> list[dict]:
+    prices = ["1.005", "1.015", "20.0050", "99999999.9999", "0.25", None]
     return [
         {
             **_values(chance),
             "booking_id": booking_id,
             "sold_at": chance.choice([at(hours=2.5), at(days=23, microseconds=-1), None]),
             "units_sold": chance.choice([1, 1, 3, -5, 0, 9000, 2**31 - 1, None]),
-            "unit_price": chance.choice(["1.005", "1.015", "20.0050", "99999999.9999", "0.25", None]),
+            "unit_price": chance.choice(prices),
             "cost_ratio": chance.choice(["0.5", "0.5", "0.1", "9.9999", "-1", None]),
         }
         for booking_id in [*range(-3, 600), 123456, 2**62]

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledger_audit import Policy, Rule, anomaly_log, audit, clean_records
-from ledger_audit.operators import baselines, reconciliation, report_tables, summaries
+from ledger_audit.operators import baselines, reconciliation, report_tables, summaries, what_if
 from ledger_audit.operators.rules import DEFAULT_WEIGHTS
-from ledger_audit.sources.tables import literal_table, read_ledger
+from ledger_audit.sources.tables import literal_table, read_ledger, read_table
 from tests.builders import record, sales, table
 from tests.compare import assert_rows, rows
 
@@ -153,9 +153,7 @@ def test_margin_exactly_on_the_bound_is_no_severe_loss(spark):
 
 
 def test_nan_counts_as_missing_and_extra_columns_pass_through(edge):
-    doubles = edge.withColumns(
-        {"cost": F.expr("if(record_id = 'E01', double('NaN'), double(cost))"), "note": F.lit("kept")}
-    )
+    doubles = edge.withColumns({"cost": F.lit(float("nan")), "note": F.lit("kept")})
     first = audit(doubles).where("record_id = 'E01'").first()
     assert (first.cost, first.severity, first.note) == (None, "CLEAN", "kept")
 
@@ -172,6 +170,17 @@ def test_policy_changes_weights_and_adds_rules(edge):
     assert log["E04"].severity == "HIGH"
 
 
+def test_comparing_policies_equals_auditing_under_each(spark, odd_dir):
+    ledger, policies = read_ledger(spark, odd_dir), read_table(spark, odd_dir, "audit_policies")
+    workloads = ("count_if(severity = 'CRITICAL')", "sum(anomaly_score)")
+    expected = [
+        (row.policy_id, *audit(ledger, Policy.from_row(row)).selectExpr(*workloads).first())
+        for row in policies.collect()
+    ]
+    compared = what_if.policy_what_if(ledger, policies)
+    assert_rows(compared.select("policy_id", "critical", "score_sum"), expected)
+
+
 def test_policy_refuses_unknown_and_repeated_rule_names():
     with pytest.raises(ValueError, match="unknown rules: spike"):
         Policy(weights={"spike": 1})
@@ -189,11 +198,9 @@ def test_scores_add_up_and_do_not_depend_on_partitioning(spark, odd_dir):
     assert_rows(audit(ledger.repartition(7)), rows(result))
 
 
-AMOUNTS_WITH_COPIES = st.lists(
-    st.tuples(st.integers(-9, 9) | st.integers(-(10**9), 10**9), st.sampled_from([1, 9, 15, 10**9])),
-    min_size=2,
-    max_size=4,
-)
+CENTS = st.integers(-9, 9) | st.integers(-(10**9), 10**9)
+COPIES = st.sampled_from([1, 9, 15, 10**9])
+AMOUNTS_WITH_COPIES = st.lists(st.tuples(CENTS, COPIES), min_size=2, max_size=4)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -203,7 +210,7 @@ AMOUNTS_WITH_COPIES = st.lists(
     population=st.booleans(),
 )
 def test_spike_limit_is_the_last_cent_within_the_threshold(spark, groups, k, population):
-    sums = [[sum(c**power * copies for c, copies in group) for power in range(3)] for group in groups]
+    sums = [[sum(c**power * n for c, n in group) for power in range(3)] for group in groups]
     moments = literal_table(
         spark, [(n, Decimal(s), Decimal(q)) for n, s, q in sums], baselines.MOMENTS_SCHEMA
     )

@@ -74,12 +74,12 @@ def test_null_tokens_can_be_replaced(spark):
 
 
 def test_percentages_tell_ties_from_near_ties(spark):
-    pairs = [("1", "800"), ("3", "800"), ("1", "-800"), ("1e15", "799999999999999999.99"), ("1", "0")]
+    pairs = [(1, 800), (3, 800), (1, -800), (10**15, "799999999999999999.99"), (1, 0)]
     amounts = literal_table(
         spark, [tuple(map(Decimal, pair)) for pair in pairs], "a decimal(24,2), b decimal(24,2)"
     )
-    both = [money.rounded_percent("a", "b", 2, half_even=even).cast("double") for even in (True, False)]
-    assert rows(amounts.select(*both)) == [
+    both = [money.rounded_percent("a", "b", 2, half_even=even) for even in (True, False)]
+    assert rows(amounts.select(*(percent.cast("double") for percent in both))) == [
         (0.12, 0.13),
         (0.38, 0.38),
         (-0.12, -0.13),

@@ -59,7 +59,8 @@ def drill_by_hand(audited):
 
 
 def fit_by_hand(ledger):
-    sales = [r for r in ledger if r["profit"] is not None and abs(r["profit"]) <= (r["revenue"] or -1)]
+    sales = [row for row in ledger if row["revenue"] and row["profit"] is not None]
+    sales = [row for row in sales if abs(row["profit"]) <= row["revenue"]]
     cells = [tuple(row[name] for name in DIMENSIONS) for row in sales]
     levels = list({level for cell in cells for level in enumerate(cell)})
     design = np.array([[cell[place] == value for place, value in levels] for cell in cells], float)
@@ -112,7 +113,8 @@ def test_a_segment_exactly_on_the_bound_is_no_hotspot(spark, faulty, listed):
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_margin_effects(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_least_squares(margin_effects(read_ledger(spark, data_dir)), read_rows(data_dir, "ledger"))
+    fitted = margin_effects(read_ledger(spark, data_dir))
+    assert_least_squares(fitted, read_rows(data_dir, "ledger"))
 
 
 def test_margin_effects_with_too_many_levels_to_solve_directly(spark, monkeypatch):

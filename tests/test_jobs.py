@@ -52,7 +52,8 @@ def test_every_exported_row_is_logged_clean_or_quarantined(spark, odd_dir, tmp_p
     assert sum(parts) == export.count() + 1
     quarantined = rows(report["quarantine"].select("reason", "revenue", "malformed_text"))
     assert ("unreadable", "$5", None) in quarantined
-    assert [text.strip() for why, _, text in quarantined if why == "malformed"] == ["T1,2023-01,North"]
+    malformed = [text.strip() for reason, _, text in quarantined if reason == "malformed"]
+    assert malformed == ["T1,2023-01,North"]
 
 
 def test_a_second_report_replaces_the_first(spark, odd_dir, tmp_path):
@@ -102,7 +103,8 @@ def test_load_gives_reasons_and_outlives_its_catalog(spark, tmp_path):
 
 def test_uploads_are_split_into_records_and_quarantine(spark, tmp_path):
     # The last two lines are deliberately corrupted and made up for the test.
-    texts = [HEADER, "", 'T1,,"a,""b""",,,1,1,"2",1,1,', 'T2,,a"b,,,1,1,1,1,1,', "T3,,,,,x,1,1,1,1,"]
+    texts = [HEADER, "", 'T1,,"a,""b""",,,1,1,"2",1,1,']
+    texts += ['T2,,a"b,,,1,1,1,1,1,', "T3,,,,,x,1,1,1,1,"]
     lines = [{"line_id": n, "file_name": "f.csv", "line": text} for n, text in enumerate(texts)]
     ingest_uploads(table(spark, "ledger_lines", lines), str(tmp_path))
 

@@ -41,7 +41,8 @@ def test_fault_probabilities_rank_and_are_calibrated(spark, medium_dir, ledger,
     scores = held_out_answers(estimates.fault_classifier(spark, medium_dir))
     assert set(scores) == {k for k in ledger if k in verdicts and ledger[k]["month"] in TEST_MONTHS}
     assert area_under_curve(scores, verdicts) > 0.96
-    assert fmean(scores.values()) == pytest.approx(fmean(bool(verdicts[k]) for k in scores), abs=0.01)
+    faulty_share = fmean(bool(verdicts[key]) for key in scores)
+    assert fmean(scores.values()) == pytest.approx(faulty_share, abs=0.01)
 
 
 def test_fault_types_are_mostly_right(spark, medium_dir, verdicts):
@@ -70,9 +71,11 @@ def test_imputed_regions_match_each_products_commonest(spark, medium_dir, ledger
         if row["region"] and row["month"] not in TEST_MONTHS:
             seen[row["product"]][row["region"]] += 1
     commonest = {product: counts.most_common(1)[0][0] for product, counts in seen.items()}
-    predicted = held_out_answers(estimates.missing_region_imputation(spark, medium_dir).drop("confidence"))
+    imputed = estimates.missing_region_imputation(spark, medium_dir)
+    predicted = held_out_answers(imputed.drop("confidence"))
     right = sum(ledger[key]["region"] == region for key, region in predicted.items())
-    assert right >= sum(ledger[k]["region"] == commonest.get(ledger[k]["product"]) for k in predicted)
+    asked = [ledger[key] for key in predicted]
+    assert right >= sum(row["region"] == commonest.get(row["product"]) for row in asked)
 
 
 def test_forecast_beats_repeating_last_year(spark, medium_dir, ledger):
@@ -80,7 +83,8 @@ def test_forecast_beats_repeating_last_year(spark, medium_dir, ledger):
     for row in ledger.values():
         revenue[row["region"], row["month"]] += max(row["revenue"] or 0, 0)
     error = naive_error = 0
-    for region, month, actual, forecast in rows(estimates.monthly_revenue_forecast(spark, medium_dir)):
+    forecasts = estimates.monthly_revenue_forecast(spark, medium_dir)
+    for region, month, actual, forecast in rows(forecasts):
         assert actual == revenue[region, month]
         error += abs(forecast - float(actual))
         naive_error += abs(revenue[region, month.replace("2024", "2023")] - actual)
@@ -143,11 +147,14 @@ def test_held_out_answers_change_no_prediction(spark, odd_dir, tmp_path, query,
     ],
 )
 @pytest.mark.parametrize("tables", ["odd", "nothing to learn from", "one record to learn from"])
-def test_every_prediction_is_a_number(spark, odd_dir, tmp_path, tables, query, column, lowest, highest):
+def test_every_prediction_is_a_number(
+    spark, odd_dir, tmp_path, tables, query, column, lowest, highest
+):
     records = [record("TEST", month="2024-07", product=None, units_sold=0)]
     records += [record("TRAIN")] if tables == "one record to learn from" else []
     labels = [{"record_id": row["record_id"], "anomaly_type": "units_lost"} for row in records]
     few_dir = write_tables(tmp_path, ledger=records, ledger_labels=labels)
-    values = [row[column] for row in query(spark, odd_dir if tables == "odd" else few_dir).collect()]
+    result = query(spark, odd_dir if tables == "odd" else few_dir)
+    values = [row[column] for row in result.collect()]
     assert values
     assert all(math.isfinite(value) and lowest <= value <= highest for value in values)

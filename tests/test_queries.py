@@ -15,7 +15,9 @@ SIZE_DEPENDENT = [
     "double_postings",
     "export_table_diff",
     "missing_region_runs",
+    "monetary_unit_sample",
     "record_history",
+    "record_id_gaps",
     "robust_spikes",
     "segment_spikes",
     "stream_anomaly_incidents",

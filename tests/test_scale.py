@@ -90,7 +90,7 @@ def test_audit_shuffles_only_partial_baselines(spark, medium_dir, capsys):
     assert "Python" not in plan
 
 
-def test_baselines_too_large_to_broadcast_are_joined_by_shuffle(spark, odd_dir, as_if_large, capsys):
+def test_large_baselines_are_joined_by_shuffle(spark, odd_dir, as_if_large, capsys):
     assert "SortMergeJoin" in plan_of(QUERIES["audit_table"](spark, odd_dir), capsys)
 
 

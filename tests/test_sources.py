@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -34,9 +35,18 @@ def test_csv_keeps_awkward_text_and_other_readers_agree(spark, tmp_path):
         assert [row["Region"] for row in csv.DictReader(file)] == AWKWARD_TEXTS
 
 
+def test_csv_keeps_every_short_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(mix) for size in (1, 2, 3, 4) for mix in product(' ",\\\r\n\0a', repeat=size)]
+    ledger = table(spark, "ledger", [record(text, channel=text) for text in texts])
+    labelled = ledger.withColumn("anomaly_type", ledger.channel)
+    write_ledger_csv(labelled, str(tmp_path))
+    assert_rows(read_ledger_csv(spark, str(tmp_path)), rows(labelled))
+
+
 def test_csv_from_a_spreadsheet(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes(f"﻿{HEADER}\r\nT1,2023-01,NA,A,,10.0,1e1,100.005,60,40,\r\n".encode())
+    text = f"\ufeff{HEADER}\r\nT1,2023-01,NA,A,,10.0,1e1,100.005,60,40,\r\n"
+    path.write_bytes(text.encode())
     expected = ("T1", "2023-01", None, "A", None, 10, 10, Decimal("100.01"), 60, 40, None)
     assert rows(read_ledger_csv(spark, str(path))) == [expected]
     assert read_ledger_csv(spark, str(path), null_tokens=[""]).first().region == "NA"

@@ -49,7 +49,8 @@ class Rig:
                 records.sort(key=order)
         for part in range(3):
             for name, records in tables.items():
-                self.deliver(name, records[len(records) * part // 3 : len(records) * (part + 1) // 3])
+                size = len(records) // 3 + 1
+                self.deliver(name, records[size * part : size * (part + 1)])
             started = start()
             for query in started if isinstance(started, tuple) else [started]:
                 query.awaitTermination()
@@ -109,7 +110,8 @@ def test_upload_audit_and_its_side_outputs(spark, rig):
     rig.play(lambda: uploads.start_upload_audit(lines, baselines, rig.folder), "ledger_lines")
     tallies = uploads.file_tallies_table(spark, rig.folder).read()
     rig.check(tallies, streams.STREAM_UPLOAD_AUDIT_SQL)
-    written = [spark.read.parquet(f"{rig.folder}/{name}").count() for name in ("records", "quarantine")]
+    outputs = ("records", "quarantine")
+    written = [spark.read.parquet(f"{rig.folder}/{name}").count() for name in outputs]
     assert rows(tallies.selectExpr("sum(records)", "sum(rejected)")) == [tuple(written)]
 
 
@@ -164,5 +166,4 @@ def test_matching_corrections(spark, rig, feed):
     changes = rig.stream("ledger_changes")
     tables = ("ledger_feed", "ledger_changes")
     rig.play(lambda: corrections.start_matching(feed, changes, rig.folder), *tables)
-    stored = corrections.matches_table(spark, rig.folder)
-    rig.check(stored.read(), streams.STREAM_CORRECTION_MATCHES_SQL)
+    rig.check(corrections.read_matches(spark, rig.folder), streams.STREAM_CORRECTION_MATCHES_SQL)
