@@ -97,7 +97,9 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Audit a ledger into a table month by month, skipping finished months."""
     ledger = _read(spark, args.ledger, "ledger")
-    finished = backfill.backfill_audit(ledger, args.output, args.policy, stop_after=args.stop_after)
+    finished = backfill.backfill_audit(
+        ledger, args.output, args.policy, args.months_per_step, args.stop_after
+    )
     print(f"Finished {len(finished)} months: {', '.join(finished)}")
 
 
@@ -207,6 +209,7 @@ _ARGUMENTS = {
     "--format": {"choices": ("parquet", "csv", "json", "orc"), "default": "parquet"},
     "--unlabelled": {"action": "store_true", "help": "the export has no Anomaly_Type column"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--months-per-step": {"type": int, "default": 1, "help": "months to audit in one scan"},
     "--stop-after": {"type": int, "help": "number of months after which to end this run"},
     "--start-from": {"help": "Parquet ledger to store first, replacing the stored one"},
     "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -219,7 +222,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "prepare": (_prepare, "bookings output --seed"),
     "drill": (_drill, "bookings output --policy --seed"),
     "ingest": (_ingest, "lines output"),
-    "backfill": (_backfill, "ledger output --policy --stop-after"),
+    "backfill": (_backfill, "ledger output --policy --months-per-step --stop-after"),
     "upsert": (_upsert, "changes output --start-from"),
     "refresh": (_refresh, "changes output --start-from --policy"),
     "reload": (_reload, "export output --start-from --unlabelled"),

@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.lookup import join_lookup, join_null_safe
+from ledger_audit.operators.lookup import join_lookup, join_lookups, join_null_safe
 from ledger_audit.sources.scratch import materialize
 from ledger_audit.sources.tables import literal_table
 
@@ -33,12 +33,13 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the fitted value as column `name`. A level that was never seen has no effect."""
-        rows = rows.withColumn(name, F.lit(self.intercept))
-        for factor, effects in self.effects.items():
-            lookup = effects.selectExpr(f"level AS {factor}", "effect AS _effect")
-            rows = join_lookup(rows, lookup, [factor])
-            rows = rows.withColumn(name, F.expr(f"{name} + coalesce(_effect, 0)")).drop("_effect")
-        return rows
+        lookups = [
+            (effects.selectExpr(f"level AS {factor}", f"effect AS _{factor}_effect"), [factor])
+            for factor, effects in self.effects.items()
+        ]
+        terms = [f"{self.intercept}D", *(f"coalesce(_{f}_effect, 0)" for f in self.effects)]
+        joined = join_lookups(rows, lookups)
+        return joined.select(*rows.columns, F.expr(" + ".join(terms)).alias(name))
 
 
 def fit_additive(cells: DataFrame, value: str, large: str, small: Sequence[str]) -> AdditiveModel:

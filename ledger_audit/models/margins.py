@@ -38,10 +38,11 @@ def expected_costs(ledger: DataFrame, held_out: Column) -> DataFrame:
     """
     split = F.when(F.isnull("cost"), "unknown").when(held_out, "test").otherwise("train")
     season = F.when(is_valid_month(), F.expr("right(month, 2)"))
+    small = ["season", "region", "channel"]
     sales = ledger.where(HAS_REVENUE).withColumns({"data_split": split, "season": season})
+    sales = sales.select(KEY, "data_split", "product", *small, "revenue", "cost")
 
     train = sales.where("data_split = 'train'").selectExpr("*", "cost / double(revenue) AS ratio")
-    small = ["season", "region", "channel"]
     cells = (
         _without_outliers(train)
         .groupBy("product", *small)

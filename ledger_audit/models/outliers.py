@@ -8,7 +8,7 @@ Fitting is one count over the ledger, and scoring needs no shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.lookup import join_lookup, join_lookups
 from ledger_audit.schema import KEY
 from ledger_audit.sources.scratch import materialize
 
@@ -22,42 +22,40 @@ def _ratio(part: str, whole: str) -> str:
     return f"rint(10 * asinh(try_divide(double({part}), double({whole}))))"
 
 
-# The aspects that are compared across the whole ledger, and those compared within a product.
-LEDGER_ASPECTS = (
-    _ratio("revenue", "units_sold * unit_price"),
-    _ratio("cost", "revenue"),
-    _ratio("cost + profit", "revenue"),
-    _size("units_sold"),
-    "region",
-)
-PRODUCT_ASPECTS = (_size("unit_price"), _size("revenue"))
+# Each aspect with its peers (the whole ledger, or the same product) and its bin.
+ASPECTS = {
+    "price_fit": ("NULL", _ratio("revenue", "units_sold * unit_price")),
+    "cost_share": ("NULL", _ratio("cost", "revenue")),
+    "profit_fit": ("NULL", _ratio("cost + profit", "revenue")),
+    "units": ("NULL", _size("units_sold")),
+    "region": ("NULL", "region"),
+    "price": ("product", _size("unit_price")),
+    "revenue": ("product", _size("revenue")),
+}
 
 
 def outlier_scores(ledger: DataFrame) -> DataFrame:
     """Every record with an `outlier_score`, which is 0 if it is typical in every aspect."""
-    aspects = [("NULL", value) for value in LEDGER_ASPECTS]
-    aspects += [("product", value) for value in PRODUCT_ASPECTS]
-    # Hashes name each histogram and each of its bins, so that one table holds them all.
-    places = [
-        f"struct(xxhash64({n}, {peers}) AS histogram, xxhash64({n}, {peers}, {value}) AS bin)"
-        for n, (peers, value) in enumerate(aspects)
-    ]
-    rarities = _rarities(ledger.selectExpr(f"inline(array({', '.join(places)}))"))
-
-    scored = ledger.withColumn("outlier_score", F.lit(0.0))
-    for place in places:
-        scored = join_lookup(scored.withColumn("bin", F.expr(f"{place}.bin")), rarities, ["bin"])
-        scored = scored.withColumn("outlier_score", F.expr("outlier_score + rarity")).drop("rarity")
-    return scored.select(KEY, "outlier_score")
+    # Peers and bins are hashed, so that one table holds the histograms of all aspects.
+    bins = {name: f"xxhash64({peers}, {value})" for name, (peers, value) in ASPECTS.items()}
+    places = ", ".join(
+        f"struct('{name}' AS aspect, xxhash64({peers}) AS peers, {bins[name]} AS bin)"
+        for name, (peers, _) in ASPECTS.items()
+    )
+    rarities = _rarities(ledger.selectExpr(f"inline(array({places}))"))
+
+    binned = ledger.selectExpr(KEY, *(f"{value} AS {name}_bin" for name, value in bins.items()))
+    lookups = []
+    for name in ASPECTS:
+        own = rarities.where(F.col("aspect") == name).select("bin", "rarity")
+        lookups.append((own.toDF(f"{name}_bin", name), [f"{name}_bin"]))
+    return join_lookups(binned, lookups).selectExpr(KEY, " + ".join(ASPECTS) + " AS outlier_score")
 
 
 def _rarities(places: DataFrame) -> DataFrame:
-    """For each bin, the log of how many times fuller the fullest bin of its histogram is."""
-    counts = materialize(places.groupBy("histogram", "bin").count(), "histograms")
-    peaks = counts.groupBy("histogram").agg(F.expr("max(count) AS peak"))
-    rarities = (
-        join_lookup(counts, peaks, ["histogram"])
-        .groupBy("bin")
-        .agg(F.expr("min(ln(peak / count)) AS rarity"))
-    )
-    return materialize(rarities, "rarities")
+    """For each bin, the log of how many times fuller the fullest bin of its peers is."""
+    histogram = ["aspect", "peers"]
+    counts = materialize(places.groupBy(*histogram, "bin").count(), "histograms")
+    peaks = counts.groupBy(*histogram).agg(F.expr("max(count) AS peak"))
+    compared = join_lookup(counts, peaks, histogram)
+    return materialize(compared.selectExpr("aspect", "bin", "ln(peak / count) AS rarity"), "bins")

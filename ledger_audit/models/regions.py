@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.lookup import join_lookups
 from ledger_audit.operators.rules import MISSING_REGION
 from ledger_audit.schema import KEY
 from ledger_audit.sources.scratch import materialize
 
 # Whom a record is compared with, closest peers first, and how many of them it takes to trust them.
-PEERS = ((("product", "channel"), 30), (("product",), 20), (("channel",), 20), (("ledger",), 1))
+PEERS = (
+    (("product", "channel"), 30),
+    (("product",), 20),
+    (("channel",), 20),
+    (("everyone",), 1),
+)
+_PEER_KEYS = ("product", "channel", "everyone")
 
 
 def impute_regions(ledger: DataFrame, held_out: Column) -> DataFrame:
@@ -21,16 +27,21 @@ def impute_regions(ledger: DataFrame, held_out: Column) -> DataFrame:
     `confidence` is that region's share of them, with one extra miss so that few peers count less.
     """
     split = F.when(F.expr(MISSING_REGION), "missing").when(held_out, "test").otherwise("train")
-    records = ledger.withColumns({"data_split": split, "ledger": F.lit(0)})
+    records = ledger.withColumns({"data_split": split, "everyone": F.lit(True)})
     train = records.where("data_split = 'train'")
-    counts = materialize(train.groupBy("ledger", "product", "channel", "region").count(), "regions")
-
-    asked = records.where("data_split != 'train'")
-    for rank, (keys, min_peers) in enumerate(PEERS):
-        asked = join_lookup(asked, _commonest(counts, keys, min_peers, f"guess_{rank}"), keys)
-    guess = F.coalesce(*(f"guess_{rank}" for rank in range(len(PEERS))))
-    return asked.withColumn("guess", guess).selectExpr(
-        KEY, "data_split", "guess.region AS predicted_region", "coalesce(guess.share, 0) confidence"
+    counts = materialize(train.groupBy(*_PEER_KEYS, "region").count(), "regions")
+
+    asked = records.where("data_split != 'train'").select(KEY, "data_split", *_PEER_KEYS)
+    guesses = {
+        f"guess_{rank}": (_commonest(counts, keys, min_peers, f"guess_{rank}"), keys)
+        for rank, (keys, min_peers) in enumerate(PEERS)
+    }
+    guessed = join_lookups(asked, guesses.values()).withColumn("guess", F.coalesce(*guesses))
+    return guessed.selectExpr(
+        KEY,
+        "data_split",
+        "guess.region AS predicted_region",
+        "coalesce(guess.share, 0) AS confidence",
     )
 
 

@@ -29,17 +29,23 @@ _MEAN = "(double(cents_sum) / revenue_count)"
 
 def moment_aggregates(value: str = "revenue") -> list[Column]:
     """Aggregates that give the `MOMENTS` of a money column, skipping nulls."""
-    cents = _cents(value)
+    cents = f"bigint({value} * 100)"
+    high, low = f"({cents} >> 24)", f"({cents} & {2**24 - 1})"
+    squares = (
+        f"{_wide_sum(f'{high} * {high}')} * {2**48}BD"
+        f" + {_wide_sum(f'{high} * {low}')} * {2 * 2**24}BD"
+        f" + {_wide_sum(f'{low} * {low}')}"
+    )
     return [
         F.expr(f"count({value}) AS revenue_count"),
-        F.expr(f"CAST(coalesce(sum({cents}), 0) AS decimal(38,0)) AS cents_sum"),
-        F.expr(f"coalesce(sum({cents} * {cents}), 0) AS cents_squares"),
+        F.expr(f"CAST(coalesce({_wide_sum(cents)}, 0) AS decimal(38,0)) AS cents_sum"),
+        F.expr(f"coalesce({squares}, 0) AS cents_squares"),
     ]
 
 
 def own_moments() -> list[Column]:
     """The `MOMENTS` of a single record that has a revenue."""
-    cents = _cents("revenue")
+    cents = "CAST(revenue * 100 AS decimal(14,0))"
     own = ("1L", cents, f"{cents} * {cents}")
     return [F.expr(f"{value} AS {name}") for name, value in zip(MOMENTS, own)]
 
@@ -119,8 +125,14 @@ def with_spike_limit(
     return join_lookup(records, limits, ["product"])
 
 
-def _cents(amount: str) -> str:
-    return f"CAST({amount} * 100 AS decimal(14,0))"
+def _wide_sum(value: str) -> str:
+    """The exact sum of 48-bit numbers as a decimal.
+
+    Adding wide decimals row by row would double the time of the pass. The rows are summed in three
+    16-bit parts instead, which cannot overflow a long before 10^14 rows.
+    """
+    parts = (f"({value}) & 65535", f"({value} >> 16) & 65535", f"({value}) >> 32")
+    return "(" + " + ".join(f"sum({part}) * {65536**n}BD" for n, part in enumerate(parts)) + ")"
 
 
 def _degrees_of_freedom(population: bool) -> str:

@@ -1,6 +1,6 @@
-"""A many-to-one join that stays balanced when one key holds much of the table."""
+"""Many-to-one joins that stay balanced when one key holds much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +20,34 @@ def join_lookup(
 
     Lookups such as product baselines grow with the data, so their size is checked against
     `spark.sql.autoBroadcastJoinThreshold`: first by the planner's estimate, and if that is too
-    large, by storing them. One that fits is broadcast, and `facts` is not shuffled. Of a larger
+    large, by storing them. Spark broadcasts one that fits, and `facts` is not shuffled. Of a larger
     one only the rows of the `BUSY_KEYS` most frequent keys are broadcast. The remaining facts are
     shuffled, and none of their keys holds more than 1 / `BUSY_KEYS` of the table.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-        if not fits_broadcast(lookup):
-            join_large = _salted_join if facts.isStreaming else _split_join
-            return join_large(facts, lookup, keys, how)
-    return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    lookup, fits = _measured(lookup)
+    if fits:
+        return join_null_safe(facts, lookup, keys, how)
+    join_large = _salted_join if facts.isStreaming else _split_join
+    return join_large(facts, lookup, keys, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's limit for broadcasts."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def join_lookups(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """A left `join_lookup` with each lookup and its keys in turn. Narrow `facts` down first.
+
+    A large lookup reads the facts more than once, so they are stored between two large ones.
+    """
+    already_split = False
+    for lookup, keys in lookups:
+        lookup, fits = _measured(lookup)
+        if fits:
+            facts = join_null_safe(facts, lookup, keys, "left")
+            continue
+        if already_split:
+            facts = materialize(facts, "facts")
+        facts, already_split = _split_join(facts, lookup, keys, "left"), True
+    return facts
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -48,13 +58,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, stored if that was needed to learn its size, and whether it can be broadcast.
+
+    Adaptive execution would find the size as well, but only after it has shuffled the facts.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= limit:
+        return lookup, True
+    stored = materialize(lookup, "lookup")
+    return stored, estimated_bytes(stored) <= limit
+
+
 def _split_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     frequencies = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     busiest = frequencies.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).select(*keys)
-    busy_keys = F.broadcast(materialize(busiest, "busy-keys"))
-    busy_lookup = F.broadcast(join_null_safe(lookup, busy_keys, keys, "left_semi"))
-    busy_facts = join_null_safe(facts, busy_keys, keys, "left_semi")
-    other_facts = join_null_safe(facts, busy_keys, keys, "left_anti")
+    # Both broadcasts have at most `BUSY_KEYS` rows.
+    busy_keys = materialize(busiest, "busy-keys")
+    busy_lookup = F.broadcast(join_null_safe(lookup, F.broadcast(busy_keys), keys, "left_semi"))
+    if busy_keys.count() < BUSY_KEYS:
+        return join_null_safe(facts, busy_lookup, keys, how)
+
+    busy_facts = join_null_safe(facts, F.broadcast(busy_keys), keys, "left_semi")
+    other_facts = join_null_safe(facts, F.broadcast(busy_keys), keys, "left_anti")
     return join_null_safe(busy_facts, busy_lookup, keys, how).unionByName(
         join_null_safe(other_facts, lookup, keys, how)
     )

@@ -100,13 +100,13 @@ def robust_spikes(ledger: DataFrame, k: Decimal | float = SPIKE_K) -> DataFrame:
     """
     records = ledger.where(HAS_BASELINE)
     medians = materialize(group_medians(records, "product", "revenue", "rev_median"), "medians")
-    centred = join_lookup(records, medians, ["product"]).withColumn(
-        "lead", F.expr("revenue - rev_median")
-    )
-    distances = centred.withColumn("distance", F.abs("lead"))
+    centred = join_lookup(records, medians, ["product"])
+    distances = centred.selectExpr("product", "abs(revenue - rev_median) AS distance")
     deviations = group_medians(distances, "product", "distance", "rev_mad")
+    baselines = medians.join(deviations, "product").where("rev_mad > 0")
     return (
-        join_lookup(centred, deviations.where("rev_mad > 0"), ["product"], "inner")
+        join_lookup(records, baselines, ["product"], "inner")
+        .withColumn("lead", F.expr("revenue - rev_median"))
         .where(f"lead > {Decimal(str(k)) * MAD_SCALE}BD * rev_mad")
         .selectExpr(
             KEY,

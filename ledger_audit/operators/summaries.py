@@ -25,33 +25,50 @@ def record_count(records: DataFrame) -> DataFrame:
     return records.selectExpr("count(*) AS records")
 
 
+def condense(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Merge the records that the KPIs, issue breakdown, region and month totals treat alike.
+
+    Those four accept the result with `weight="records"`, and can so share one pass over the ledger.
+    """
+    alike = (
+        *("month", "region", "is_anomaly", "severity", *policy.rule_names),
+        F.expr("sign(revenue) AS revenue_sign"),
+        F.expr("nvl2(record_id, '', NULL) AS record_id"),
+    )
+    return audited.groupBy(*alike).agg(
+        F.expr("count(*) AS records"),
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("sum(profit) AS profit"),
+    )
+
+
 def clean_revenue() -> Column:
     """The sum of revenue that is positive and no spike, whatever other rules its records break."""
     return total("revenue", f"{HAS_REVENUE} AND NOT revenue_spike")
 
 
-def kpi_summary(audited: DataFrame) -> DataFrame:
+def kpi_summary(audited: DataFrame, weight: str = "1") -> DataFrame:
     """One row with the audit's six headline figures."""
     return audited.agg(
-        F.expr("count(*) AS total_records"),
-        F.expr("count_if(NOT is_anomaly) AS clean_records"),
-        F.expr("count_if(is_anomaly) AS anomalies_detected"),
-        F.expr("count_if(severity = 'CRITICAL') AS critical"),
-        F.expr("count_if(severity = 'HIGH') AS high"),
+        F.expr(_count("true", weight)).alias("total_records"),
+        F.expr(_count("NOT is_anomaly", weight)).alias("clean_records"),
+        F.expr(_count("is_anomaly", weight)).alias("anomalies_detected"),
+        F.expr(_count("severity = 'CRITICAL'", weight)).alias("critical"),
+        F.expr(_count("severity = 'HIGH'", weight)).alias("high"),
         clean_revenue().alias("clean_revenue"),
     )
 
 
-def region_totals(audited: DataFrame) -> DataFrame:
+def region_totals(audited: DataFrame, weight: str = "1") -> DataFrame:
     """`region_summary` with its margin as an exact decimal, and the revenue it was taken over."""
     totals = (
         audited.where(HAS_REGION)
         .groupBy("region")
         .agg(
-            F.expr("count(record_id) AS total_records"),
+            F.expr(_count("record_id IS NOT NULL", weight)).alias("total_records"),
             total("revenue", HAS_REVENUE).alias("total_revenue"),
             total("profit").alias("total_profit"),
-            _anomalies(),
+            _anomalies(weight),
             total("revenue").alias("signed_revenue"),
         )
     )
@@ -59,29 +76,29 @@ def region_totals(audited: DataFrame) -> DataFrame:
     return totals.withColumn("avg_margin", margin).orderBy("region")
 
 
-def region_summary(audited: DataFrame) -> DataFrame:
+def region_summary(audited: DataFrame, weight: str = "1") -> DataFrame:
     """Records, positive revenue, profit, anomalies and margin of each named region.
 
     The margin is taken over signed revenue, so it is not the ratio of the two totals shown.
     """
-    totals = region_totals(audited).drop("signed_revenue")
+    totals = region_totals(audited, weight).drop("signed_revenue")
     return totals.withColumn("avg_margin", F.expr("double(avg_margin)"))
 
 
-def monthly_totals(audited: DataFrame) -> DataFrame:
+def monthly_totals(audited: DataFrame, weight: str = "1") -> DataFrame:
     """`monthly_trend` with its margin as an exact decimal."""
     totals = (
         audited.where(f"{HAS_REVENUE} AND month IS NOT NULL")
         .groupBy("month")
-        .agg(total("revenue").alias("revenue"), total("profit").alias("profit"), _anomalies())
+        .agg(total("revenue").alias("revenue"), total("profit").alias("profit"), _anomalies(weight))
     )
     margin = rounded_percent("profit", "revenue", 1, half_even=True)
     return totals.withColumn("margin_pct", margin).orderBy("month")
 
 
-def monthly_trend(audited: DataFrame) -> DataFrame:
+def monthly_trend(audited: DataFrame, weight: str = "1") -> DataFrame:
     """Revenue, profit, anomalies and margin of each month, over records with positive revenue."""
-    return monthly_totals(audited).withColumn("margin_pct", F.expr("double(margin_pct)"))
+    return monthly_totals(audited, weight).withColumn("margin_pct", F.expr("double(margin_pct)"))
 
 
 def product_summary(audited: DataFrame) -> DataFrame:
@@ -103,13 +120,15 @@ def issue_counts(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return _ranked_issues(audited, policy).select("issue_type", "count")
 
 
-def issue_breakdown(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def issue_breakdown(
+    audited: DataFrame, policy: Policy = DEFAULT_POLICY, weight: str = "1"
+) -> DataFrame:
     """`issue_counts` numbered from 1, with titles and each rule's share of all records.
 
     A record counts under every rule it breaks, so the shares do not add up to 100.
     """
-    share = rounded_percent("count", "records", 1, half_even=True)
-    return _ranked_issues(audited, policy).select(
+    share = rounded_percent("count", "overall", 1, half_even=True)
+    return _ranked_issues(audited, policy, weight).select(
         "rank",
         label("issue_type").alias("issue_type"),
         "count",
@@ -167,21 +186,27 @@ def dashboard_cube(audited: DataFrame) -> DataFrame:
     )
 
 
-def _anomalies() -> Column:
-    return F.expr("count_if(is_anomaly) AS anomalies")
+def _count(condition: str, weight: str) -> str:
+    """The number of records that meet a condition, if each row stands for `weight` records."""
+    return f"coalesce(sum(if({condition}, {weight}, 0L)), 0)"
+
+
+def _anomalies(weight: str = "1") -> Column:
+    return F.expr(_count("is_anomaly", weight)).alias("anomalies")
 
 
-def _ranked_issues(audited: DataFrame, policy: Policy) -> DataFrame:
+def _ranked_issues(audited: DataFrame, policy: Policy, weight: str = "1") -> DataFrame:
     """Count all rules in one pass and rank them inside that one row; ties keep the rules' order."""
     issues = ", ".join(
-        f"struct(-count_if({name}) AS negated, {position} AS position, '{name}' AS name)"
+        f"struct(-{_count(name, weight)} AS negated, {position} AS position, '{name}' AS name)"
         for position, name in enumerate(policy.rule_names)
     )
+    overall = _count("true", weight)
     return (
-        audited.selectExpr("count(*) AS records", f"sort_array(array({issues})) AS issues")
-        .selectExpr("records", "posexplode(issues) AS (place, issue)")
+        audited.selectExpr(f"{overall} AS overall", f"sort_array(array({issues})) AS issues")
+        .selectExpr("overall", "posexplode(issues) AS (place, issue)")
         .selectExpr(
-            "place + 1 AS rank", "issue.name AS issue_type", "-issue.negated AS count", "records"
+            "place + 1 AS rank", "issue.name AS issue_type", "-issue.negated AS count", "overall"
         )
         .where("count > 0")
     )

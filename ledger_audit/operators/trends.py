@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.functions.money import total
 from ledger_audit.functions.months import month_between, month_number, month_series
-from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.lookup import join_lookups
 from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.operators.rules import HAS_REVENUE
 from ledger_audit.schema import TOTAL
@@ -72,12 +72,12 @@ def dimension_grid(
 
     cell_count = prod(sizes.values())
     tasks = max(spark.sparkContext.defaultParallelism, cell_count // GRID_CELLS_PER_TASK)
-    grid = spark.range(0, cell_count, numPartitions=tasks)
-    stride = 1
+    stride, digits, names = 1, [], []
     for axis in axes:
         size = max(sizes[axis], 1)
-        digits = grid.withColumn("digit", F.expr(f"(id div {stride}L) % {size}L"))
-        names = values.where(F.col("axis") == axis).select("digit", F.col("value").alias(axis))
-        grid = join_lookup(digits, names, ["digit"], "inner")
+        digits.append(f"(id div {stride}L) % {size}L AS {axis}_digit")
+        own = values.where(F.col("axis") == axis).select("digit", "value")
+        names.append((own.toDF(f"{axis}_digit", axis), [f"{axis}_digit"]))
         stride *= size
+    grid = join_lookups(spark.range(0, cell_count, numPartitions=tasks).selectExpr(*digits), names)
     return grid.join(counts, axes, "left").selectExpr(*axes, "coalesce(records, 0) AS records")

@@ -29,13 +29,20 @@ REPORT_REVENUE = {
 }
 
 
-def report_datasets(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """The six datasets of the report, by name."""
+def report_datasets(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The six datasets of a ledger's report, by name.
+
+    They share one set of stored baselines, after which the audit is a cheap map over the records.
+    The four summaries also share their pass over the ledger.
+    """
+    ledger = with_ledger_types(ledger)
+    audited = audit(ledger, policy, materialize(moments(ledger), "baselines"))
+    condensed = materialize(summaries.condense(audited, policy), "condensed")
     return {
-        "kpi_summary": summaries.kpi_summary(audited),
-        "issue_breakdown": summaries.issue_breakdown(audited, policy),
-        "region_summary": summaries.region_summary(audited),
-        "monthly_trend": summaries.monthly_trend(audited),
+        "kpi_summary": summaries.kpi_summary(condensed, weight="records"),
+        "issue_breakdown": summaries.issue_breakdown(condensed, policy, weight="records"),
+        "region_summary": summaries.region_summary(condensed, weight="records"),
+        "monthly_trend": summaries.monthly_trend(condensed, weight="records"),
         "anomaly_log": anomaly_log(audited, policy),
         "clean_records": clean_records(audited),
     }
@@ -49,7 +56,7 @@ def write_report(
 ) -> dict[str, DataFrame]:
     """Audit a typed ledger, publish the report, and return its datasets as they were written."""
     with scratch_scope(ledger.sparkSession):
-        publish(report_datasets(_audit_once(ledger, policy), policy), output_dir, file_format)
+        publish(report_datasets(ledger, policy), output_dir, file_format)
     return read_published(ledger.sparkSession, output_dir)
 
 
@@ -75,7 +82,7 @@ def audit_export(
     rows = rows.withColumn("written", F.expr("if(reason IS NULL, NULL, written)"))
     with scratch_scope(spark):
         rows = materialize(rows, "typed-export")
-        datasets = report_datasets(_audit_once(rows.where("reason IS NULL"), policy), policy)
+        datasets = report_datasets(rows.where("reason IS NULL"), policy)
         rejected = rows.where("reason IS NOT NULL").select("written.*", "reason", MALFORMED)
         publish({**datasets, "quarantine": rejected}, output_dir, file_format)
     return read_published(spark, output_dir)
@@ -94,9 +101,3 @@ def control_totals(
         for name, column in revenue_columns.items()
     ]
     return reduce(DataFrame.union, totals)
-
-
-def _audit_once(ledger: DataFrame, policy: Policy) -> DataFrame:
-    """Store the baselines, after which the audit is a cheap map that every dataset can share."""
-    ledger = with_ledger_types(ledger)
-    return audit(ledger, policy, materialize(moments(ledger), "baselines"))

@@ -1,4 +1,4 @@
-"""Audit a long history into a table a few months at a time, carrying on after a stop.
+"""Audit a long history into a table month by month, carrying on after a stop.
 
 The output folder holds `audit` (the table, divided by month), `plan` (the months and baselines,
 taken once over the whole ledger so that every run judges alike) and `finished` (a marker for each
@@ -21,13 +21,14 @@ def backfill_audit(
     ledger: DataFrame,
     output_dir: str,
     policy: Policy = DEFAULT_POLICY,
-    months_per_step: int = 12,
+    months_per_step: int = 1,
     stop_after: int | None = None,
 ) -> list[str]:
     """Audit the months that are not finished yet, and return those that this run finished.
 
     A month is marked only after it is written, and writing it replaces whatever a stopped run left
     of it. `stop_after` ends the run after that many months, for instance to fit a night's window.
+    Every step scans the ledger, so take several months per step unless it is stored by month.
     """
     spark = ledger.sparkSession
     plan_dir = f"{output_dir}/plan"

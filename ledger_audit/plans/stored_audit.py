@@ -55,6 +55,7 @@ class StoredAudit:
         The baselines are updated by subtracting the replaced revenues and adding the new ones,
         which is exact. Written are the changed records, and the untouched ones that a moved
         baseline turned into a spike or out of one. Changes that alter nothing write nothing.
+        Within a batch the latest change wins, and a later batch wins over an earlier one.
         """
         version = self._table.version() + 1
         stored = self.read()
@@ -64,7 +65,7 @@ class StoredAudit:
                 return literal_table(self._spark, [], _SCORE_CHANGES)
 
             baselines = self._write_baselines(self._moved_baselines(winners), version)
-            updates = materialize(self._rescored(stored, winners, baselines), "updates")
+            updates = self._rescored(stored, winners, baselines)
             score_changes = updates.where("NOT old_score <=> anomaly_score").selectExpr(
                 KEY, "old_score", "anomaly_score AS new_score", "touched"
             )
@@ -91,7 +92,7 @@ class StoredAudit:
         touched = winners.withColumn("touched", F.lit(True))
         replaced = touched.where(f"NOT {IS_DELETE}").select(*flipped.columns)
         deleted = touched.where(IS_DELETE).select(KEY, "old_score", "touched")
-        rescored = audit(replaced.union(flipped), self._policy, baselines)
+        rescored = audit(replaced.union(materialize(flipped, "flipped")), self._policy, baselines)
         return rescored.unionByName(deleted, allowMissingColumns=True)
 
     def _write_baselines(self, baselines: DataFrame, version: int) -> DataFrame:

@@ -198,6 +198,13 @@ def test_scores_add_up_and_do_not_depend_on_partitioning(spark, odd_dir):
     assert_rows(audit(ledger.repartition(7)), rows(result))
 
 
+def test_moments_are_exact_over_the_whole_range_of_money(spark):
+    cents = [sign * (base**n - 1) for sign in (1, -1, 1) for base in (2, 8, 10) for n in range(15)]
+    ledger = table(spark, "ledger", sales("A", [Decimal(c) / 100 for c in cents] + [None]))
+    expected = ("A", len(cents), sum(cents), sum(c * c for c in cents))
+    assert rows(baselines.moments(ledger)) == [expected]
+
+
 CENTS = st.integers(-9, 9) | st.integers(-(10**9), 10**9)
 COPIES = st.sampled_from([1, 9, 15, 10**9])
 AMOUNTS_WITH_COPIES = st.lists(st.tuples(CENTS, COPIES), min_size=2, max_size=4)

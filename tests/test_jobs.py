@@ -7,20 +7,20 @@ import pytest
 from ledger_audit import audit, audit_export, write_ledger_csv, write_report
 from ledger_audit.operators.baselines import moments
 from ledger_audit.plans import backfill, month_reload
-from ledger_audit.plans.audit_report import report_datasets
 from ledger_audit.plans.fault_drill import prepare_ledger
 from ledger_audit.plans.month_reload import MonthlyLedger
 from ledger_audit.plans.reconciliation import load_export
 from ledger_audit.plans.stored_audit import StoredAudit
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.plans.upload_ingest import ingest_uploads
+from ledger_audit.queries.catalog import plain_sql
 from ledger_audit.queries.maintenance import ledger_upsert
 from ledger_audit.sources.keyed_table import KeyedTable
 from ledger_audit.sources.monthly_table import write_months
 from ledger_audit.sources.publication import read_published
 from ledger_audit.sources.tables import read_ledger, read_table
 from tests.builders import at, change, record, sales, table
-from tests.compare import assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows
 from tests.odd_tables import HEADER
 
 
@@ -57,11 +57,11 @@ def test_every_exported_row_is_logged_clean_or_quarantined(spark, odd_dir, tmp_p
 
 
 def test_a_second_report_replaces_the_first(spark, odd_dir, tmp_path):
-    write_report(read_ledger(spark, odd_dir), str(tmp_path))
-    ledger = table(spark, "ledger", [record("A"), record("B", revenue=-1)])
-    written = write_report(ledger, str(tmp_path))
-    for name, dataset in report_datasets(audit(ledger)).items():
-        assert_rows(written[name], rows(dataset))
+    write_report(table(spark, "ledger", [record("A"), record("B", revenue=-1)]), str(tmp_path))
+    written = write_report(read_ledger(spark, odd_dir), str(tmp_path))
+    assert len(written) == 6
+    for name, dataset in written.items():
+        assert_matches_sql(dataset, f"FROM ({plain_sql(name)})", odd_dir)
 
 
 def test_written_log_is_in_order_across_its_files(spark, odd_dir, tmp_path, as_if_large):

@@ -1,8 +1,11 @@
 """Every ready-made query against its plain SQL, on ordinary, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from ledger_audit.queries.catalog import QUERIES, plain_sql
+from ledger_audit.sources.publication import run_together
 from tests.compare import assert_matches_sql
 
 WITH_SQL = [name for name in QUERIES if plain_sql(name)]
@@ -28,16 +31,21 @@ SIZE_DEPENDENT = [
 ]
 
 
+def check(spark, name, data_dir):
+    try:
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+    except AssertionError as mismatch:
+        raise AssertionError(f"{name} on {data_dir}: {mismatch}") from mismatch
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, name):
+    run_together(spark, [partial(check, spark, name, d) for d in (small_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_data_give_the_same_result(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(name), odd_dir)
+    check(spark, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
