@@ -8,7 +8,6 @@ from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from ledger_audit.operators.baselines import moments
 from ledger_audit.operators.preparation import DEFAULT_SEED
@@ -25,7 +24,7 @@ from ledger_audit.sources.publication import read_published
 from ledger_audit.sources.scratch import materialize, scratch_scope
 from ledger_audit.sources.tables import TABLE_SCHEMAS
 from ledger_audit.streaming import corrections, incidents, postings, running_spikes, totals, uploads
-from ledger_audit.streaming.runtime import read_inbox
+from ledger_audit.streaming.runtime import await_all, read_inbox
 
 Args = argparse.Namespace
 
@@ -131,32 +130,33 @@ def _reload(spark: SparkSession, args: Args) -> None:
 def _stream_feed(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on a folder that postings arrive in."""
     feed = _inbox(spark, args.feed, "ledger_feed")
-    _await(_FEED_JOBS[args.job](feed, args.output, every=args.every))
+    started = _FEED_JOBS[args.job](feed, args.output, every=args.every)
+    await_all(*(started if isinstance(started, tuple) else [started]))
 
 
 def _stream_alerts(spark: SparkSession, args: Args) -> None:
     """Raise alerts on arriving postings, judged by a closed ledger's baselines."""
     feed, baselines = _inbox(spark, args.feed, "ledger_feed"), _baselines(spark, args.ledger)
-    _await(postings.start_alerts(feed, baselines, args.output, args.policy, args.every))
+    await_all(postings.start_alerts(feed, baselines, args.output, args.policy, args.every))
 
 
 def _stream_uploads(spark: SparkSession, args: Args) -> None:
     """Parse and audit arriving CSV lines, judged by a closed ledger's baselines."""
     lines, baselines = _inbox(spark, args.lines, "ledger_lines"), _baselines(spark, args.ledger)
-    _await(uploads.start_upload_audit(lines, baselines, args.output, args.policy, args.every))
+    await_all(uploads.start_upload_audit(lines, baselines, args.output, args.policy, args.every))
 
 
 def _stream_changes(spark: SparkSession, args: Args) -> None:
     """Merge arriving corrections into a stored ledger."""
     changes = _inbox(spark, args.changes, "ledger_changes")
-    _await(corrections.start_applying_changes(changes, args.output, args.every))
+    await_all(corrections.start_applying_changes(changes, args.output, args.every))
 
 
 def _stream_matches(spark: SparkSession, args: Args) -> None:
     """Match arriving faulty postings with arriving corrections."""
     feed = _inbox(spark, args.feed, "ledger_feed")
     changes = _inbox(spark, args.changes, "ledger_changes")
-    _await(corrections.start_matching(feed, changes, args.output, every=args.every))
+    await_all(corrections.start_matching(feed, changes, args.output, every=args.every))
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -180,11 +180,6 @@ def _baselines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(moments(_read(spark, path, "ledger")), "baselines")
 
 
-def _await(started: StreamingQuery | tuple[StreamingQuery, ...]) -> None:
-    for query in started if isinstance(started, tuple) else (started,):
-        query.awaitTermination()
-
-
 def _policy_file(path: str) -> Policy:
     settings = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
     extra_rules = tuple(Rule(**rule) for rule in settings.pop("extra_rules", ()))

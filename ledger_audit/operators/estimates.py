@@ -12,7 +12,7 @@ from ledger_audit.schema import KEY
 
 
 def revenue_quantiles(
-    ledger: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 5_000
+    ledger: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 1_000
 ) -> DataFrame:
     """Each product's revenue quantiles, off by about 1 / `accuracy` of its records in rank."""
     shares = [percent / 100 for percent in percents]
@@ -29,7 +29,7 @@ def revenue_quantiles(
     )
 
 
-def affected_segments(audited: DataFrame, sketch_bits: int = 15) -> DataFrame:
+def affected_segments(audited: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """How many products, and combinations of region, product and channel, have anomalies.
 
     One row per month and one for all months, from HyperLogLog sketches with a standard error of

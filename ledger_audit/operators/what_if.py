@@ -11,6 +11,8 @@ from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.rules import DEFAULT_POLICY, margin_below
 from ledger_audit.sources.tables import literal_table
 
+# Every task holds all policies, so their number is checked.
+MAX_POLICIES = 10_000
 # How the two rules with a threshold are read from an outcome. The others are flags of their own.
 _BY_THRESHOLD = {
     "revenue_spike": "spike_k <= highest_k_exceeded",
@@ -26,11 +28,15 @@ def policy_what_if(ledger: DataFrame, policies: DataFrame) -> DataFrame:
     is audited once for all of them. Records are counted by their outcome, which is their flags and
     the strictest thresholds they cross, and the policies are applied to those counts.
     """
-    thresholds = policies.selectExpr("collect_set(spike_k)", "collect_set(loss_margin)").first()
+    count, spike_ks, margins = policies.selectExpr(
+        "count(*)", "collect_set(spike_k)", "collect_set(loss_margin)"
+    ).first()
+    if count > MAX_POLICIES:
+        raise ValueError(f"Compare at most {MAX_POLICIES} policies at a time, not {count}")
     outcomes = _count_outcomes(
         ledger,
-        sorted({DEFAULT_POLICY.spike_k, *thresholds[0]}, reverse=True),
-        sorted({DEFAULT_POLICY.loss_margin, *thresholds[1]}),
+        sorted({DEFAULT_POLICY.spike_k, *spike_ks}, reverse=True),
+        sorted({DEFAULT_POLICY.loss_margin, *margins}),
     )
     score = " + ".join(
         f"if({_BY_THRESHOLD.get(name, name)}, w_{name}, 0L)" for name in DEFAULT_POLICY.rule_names

@@ -7,9 +7,9 @@ few rows from each input partition.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_audit.functions.keys import key_digest
+from ledger_audit.functions.keys import key_digest, key_draw
 from ledger_audit.functions.money import total
-from ledger_audit.operators.lookup import join_null_safe
+from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.operators.preparation import DEFAULT_SEED
 from ledger_audit.operators.rules import HAS_REVENUE
@@ -35,13 +35,27 @@ def review_sample(audited: DataFrame, size: int = 25, seed: int = DEFAULT_SEED)
     It takes the records with the lowest MD5 of `<seed>:review:<record_id>`. `weight` is the number
     of ledger records that a drawn record stands for.
     """
-    stratum = ("month", "severity")
-    draw = Window.partitionBy(*stratum).orderBy(key_digest(f"{seed}:review"), KEY)
-    drawn = audited.withColumn("place", F.row_number().over(draw)).where(f"place <= {size}")
-    sizes = audited.groupBy(*stratum).agg(F.expr("count(*) AS stratum_records"))
+    stratum, salt = ("month", "severity"), f"{seed}:review"
+    records = audited.select(KEY, *stratum, key_draw(salt, 2**32).alias("draw"))
+    # Dealt into `size` piles, a stratum has at least `size` records up to the highest of the piles'
+    # lowest draws. Counting it yields that bound as well, and only records within it are sorted.
+    strata = (
+        records.groupBy(*stratum, F.expr(f"draw % {size}"))
+        .agg(F.expr("count(*) AS records"), F.expr("min(draw) AS lowest"))
+        .groupBy(*stratum)
+        .agg(
+            F.expr("sum(records) AS stratum_records"),
+            F.expr(f"if(count(*) = {size}, max(lowest), {2**32}) AS bound"),
+        )
+    )
+    by_digest = Window.partitionBy(*stratum).orderBy(key_digest(salt), KEY)
     weight = f"stratum_records / least(stratum_records, {size}) AS weight"
-    return join_null_safe(drawn, sizes, stratum, "left").selectExpr(
-        KEY, *stratum, "stratum_records", weight
+    return (
+        join_lookup(records, strata, stratum)
+        .where("draw <= bound")
+        .withColumn("place", F.row_number().over(by_digest))
+        .where(f"place <= {size}")
+        .selectExpr(KEY, *stratum, "stratum_records", weight)
     )
 
 

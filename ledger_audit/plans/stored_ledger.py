@@ -33,7 +33,10 @@ class StoredLedger:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes, all or nothing. Only the changed records are written."""
-        applied = self._table.read().where("last_change_id IS NOT NULL")
+        named = changes.select(KEY).distinct()
+        applied = self._table.read(
+            only=lambda rows: rows.where("last_change_id IS NOT NULL").join(named, KEY, "left_semi")
+        )
         newer = (
             latest_changes(changes)
             .join(applied.select(KEY, "last_changed_at", "last_change_id"), KEY, "left")

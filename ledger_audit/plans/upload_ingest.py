@@ -9,8 +9,8 @@ from ledger_audit.operators.uploads import IS_RECORD, IS_REJECTED, parse_lines
 def ingest_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse and write all lines in one pass, and return them with their status and values.
 
-    Typed records go to `<output_dir>/kind=records`, malformed and unreadable lines with their
-    original text to `kind=quarantine`, and headers and blank lines to `kind=skipped`.
+    Typed records go to `<output_dir>/lines/kind=records`, malformed and unreadable lines with
+    their original text to `kind=quarantine`, and headers and blank lines to `kind=skipped`.
     """
     kind = f"""CASE WHEN {IS_RECORD} THEN 'records'
                     WHEN {IS_REJECTED} THEN 'quarantine'
@@ -19,6 +19,6 @@ def ingest_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
         {"line": F.expr(f"if({IS_REJECTED}, line, NULL)"), "kind": F.expr(kind)}
     )
     writer = sorted_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(output_dir, mode="overwrite", partitionBy="kind")
-    written = lines.sparkSession.read.schema(sorted_out.schema).parquet(output_dir)
+    writer.parquet(f"{output_dir}/lines", mode="overwrite", partitionBy="kind")
+    written = lines.sparkSession.read.schema(sorted_out.schema).parquet(f"{output_dir}/lines")
     return written.drop("line", "kind")

@@ -16,6 +16,7 @@ from ledger_audit.sources.scratch import materialize, scratch_path
 from ledger_audit.sources.tables import read_ledger, read_table
 from ledger_audit.streaming import corrections, incidents, postings, running_spikes, totals, uploads
 from ledger_audit.streaming.replay import delivery_count, replay
+from ledger_audit.streaming.runtime import await_all
 
 _IS_LATE = "received_at > posted_at + INTERVAL 48 HOUR"
 
@@ -57,7 +58,7 @@ def stream_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, baselines = scratch_path(spark, "uploads"), _closed_baselines(spark, data_dir)
     for lines in replay(read_table(spark, data_dir, "ledger_lines"), "line_id"):
         uploads.start_upload_audit(lines, baselines, folder).awaitTermination()
-    return uploads.file_tallies_table(spark, folder).read()
+    return uploads.read_file_tallies(spark, folder)
 
 
 STREAM_UPLOAD_AUDIT_SQL = f"""
@@ -73,7 +74,7 @@ def stream_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     folder = scratch_path(spark, "monthly-totals")
     for feed in _feed(spark, data_dir):
         totals.start_monthly_totals(feed, folder).awaitTermination()
-    return totals.monthly_totals_table(spark, folder).read()
+    return totals.read_monthly_totals(spark, folder)
 
 
 STREAM_MONTHLY_RECONCILIATION_SQL = f"""
@@ -85,9 +86,8 @@ def stream_daily_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count faults per region and day of posting, setting aside postings that come too late."""
     folder = scratch_path(spark, "daily-issues")
     for feed in _feed(spark, data_dir):
-        for query in totals.start_daily_issues(feed, folder):
-            query.awaitTermination()
-    return totals.daily_issues_table(spark, folder).read()
+        await_all(*totals.start_daily_issues(feed, folder))
+    return totals.read_daily_issues(spark, folder)
 
 
 STREAM_DAILY_ISSUE_COUNTS_SQL = f"""
@@ -131,7 +131,7 @@ def stream_anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "incidents")
     for feed in _feed(spark, data_dir):
         incidents.start_incidents(feed, folder).awaitTermination()
-    return incidents.incidents_table(spark, folder).read()
+    return incidents.read_incidents(spark, folder)
 
 
 STREAM_ANOMALY_INCIDENTS_SQL = f"""

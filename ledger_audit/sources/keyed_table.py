@@ -6,7 +6,7 @@ reading lays those folders over the latest `snapshot/version=N`. A folder counts
 has marked it as complete, so a stop leaves the old table or the new one, never a mixture.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +18,8 @@ from ledger_audit.sources import files
 from ledger_audit.sources.scratch import estimated_bytes
 from ledger_audit.sources.tables import literal_table
 
+Selection = Callable[[DataFrame], DataFrame]
+
 DELETED = "_deleted"
 # A merge writes a new snapshot once this many merges have grown to this share of the old one.
 COMPACT_AFTER_MERGES = 20
@@ -54,12 +56,17 @@ class KeyedTable:
         self._write(marked, "changes", version or current + 1)
         self._compact_if_due()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at `version`. It is empty before the first write."""
+    def read(self, version: int | None = None, only: Selection = lambda rows: rows) -> DataFrame:
+        """The table as it is now, or as it was at `version`. It is empty before the first write.
+
+        `only` picks rows before their versions are reconciled, so that no others are shuffled. If
+        it picks one version of a row, it must pick all later ones too.
+        """
         snapshot, merges = self._parts(version)
+        snapshot = only(snapshot)
         if not merges:
             return snapshot
-        changes = self._read("changes", merges, f"{self.schema}, {DELETED} boolean")
+        changes = only(self._read("changes", merges, f"{self.schema}, {DELETED} boolean"))
         untouched = join_null_safe(snapshot, changes.select(*self.keys), self.keys, "left_anti")
         if len(merges) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))

@@ -54,7 +54,8 @@ def start_matching(
         days = arrivals.selectExpr(f"min(day) - {reach}", f"max(day) + {reach}").first()
         in_reach = F.col("day").between(*days)
 
-        reopened = _of_records(matches.read().where(in_reach), new_changes).select(*_POSTING)
+        recent = matches.read(only=lambda rows: rows.where(in_reach))
+        reopened = _of_records(recent, new_changes).select(*_POSTING)
         new_postings = arrivals.where("posting_id IS NOT NULL").select(*_POSTING)
         postings = materialize(new_postings.union(reopened).distinct(), "postings")
         seen = read_output(spark, seen_path, f"record_id string, {_CHANGE_SCHEMA}").where(in_reach)

@@ -17,32 +17,40 @@ from ledger_audit.streaming.runtime import once_per_posting, start_batches
 _SOURCE = ("region", "product")
 
 
-def incidents_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_incidents` keeps current."""
-    schema = (
-        "region string, product string, "
-        "first_posted_at timestamp_ntz, last_posted_at timestamp_ntz, postings bigint"
-    )
-    return KeyedTable(spark, f"{folder}/incidents", schema, [*_SOURCE, "first_posted_at"])
-
-
 def start_incidents(
     feed: DataFrame, folder: str, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per incident: faulty postings of a region and product with no longer gap."""
-    incidents = incidents_table(feed.sparkSession, folder)
+    incidents = _incidents_table(feed.sparkSession, folder)
     gap = f"INTERVAL {gap_minutes} MINUTES"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spans = materialize(_spans(batch, gap_minutes), "batch")
-        nearby = _within_reach(incidents.read(batch_id), spans, gap)
-        incidents.merge(_joined(spans, nearby, gap), "postings IS NULL", version=batch_id + 1)
+        # Incidents carry their last day, so that the scan can skip those that ended long before.
+        since = spans.selectExpr(f"date(min(first_posted_at) - {gap})").first()[0]
+        recent = incidents.read(batch_id, lambda rows: rows.where(F.col("last_day") >= since))
+        updates = _joined(spans, _within_reach(recent.drop("last_day"), spans, gap), gap)
+        updates = updates.withColumn("last_day", F.to_date("last_posted_at"))
+        incidents.merge(updates, delete_if="postings IS NULL", version=batch_id + 1)
 
     faulty = feed.where(f"{FAULTY} AND posted_at IS NOT NULL")
     postings = once_per_posting(faulty.select("posting_id", *_SOURCE, "posted_at"))
     return start_batches(postings, folder, "incidents", handle, every)
 
 
+def read_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents so far, each with its first and last time and its number of postings."""
+    return _incidents_table(spark, folder).read().drop("last_day")
+
+
+def _incidents_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = (
+        "region string, product string, first_posted_at timestamp_ntz, "
+        "last_posted_at timestamp_ntz, postings bigint, last_day date"
+    )
+    return KeyedTable(spark, f"{folder}/incidents", schema, [*_SOURCE, "first_posted_at"])
+
+
 def _spans(postings: DataFrame, gap_minutes: int) -> DataFrame:
     """Postings in the same slot of one gap's length are one incident, so they can be summed up.
 
@@ -80,5 +88,7 @@ def _joined(spans: DataFrame, stored: DataFrame, gap: str) -> DataFrame:
     current = parts.groupBy(*_SOURCE, F.expr("start AS first_posted_at")).agg(
         F.expr("max(last_posted_at) AS last_posted_at"), F.expr("sum(postings) AS postings")
     )
-    absorbed = parts.where("stored AND first_posted_at > start").select(*_SOURCE, "first_posted_at")
+    absorbed = parts.where("stored AND first_posted_at > start").select(
+        *_SOURCE, "first_posted_at", "last_posted_at"
+    )
     return current.unionByName(absorbed, allowMissingColumns=True)

@@ -46,7 +46,9 @@ def start_running_spikes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         postings = materialize(batch, "batch")
-        timeline = materialize(_timeline(postings, baselines.read(batch_id)), "timeline")
+        products = postings.select("product").distinct()
+        known = baselines.read(batch_id, lambda rows: rows.join(products, "product", "left_semi"))
+        timeline = materialize(_timeline(postings, known), "timeline")
         spikes = _spikes(postings, timeline, k)
         run_together(
             spark,
@@ -65,9 +67,8 @@ def read_running_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, f"{folder}/spikes", _SPIKES_SCHEMA)
 
 
-def _timeline(postings: DataFrame, baselines: DataFrame) -> DataFrame:
+def _timeline(postings: DataFrame, known: DataFrame) -> DataFrame:
     """Moments per product and instant. All that came before has a null time, which sorts first."""
-    known = baselines.join(postings.select("product").distinct(), "product", "left_semi")
     settled = known.selectExpr(
         "product", *(f"overall.{name} - latest.{name} AS {name}" for name in MOMENTS)
     )

@@ -60,6 +60,16 @@ def start_batches(
     return _start(rows.sparkSession, writer, f"{folder}/checkpoints/{name}", every)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. The failure of any one is raised, and stops the others."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch's rows to a dataset. A replayed batch replaces its own earlier attempt."""
     rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")

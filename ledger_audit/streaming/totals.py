@@ -18,29 +18,16 @@ from ledger_audit.streaming.runtime import (
 _SET_ASIDE = f"(posted_at IS NULL OR {IS_LATE})"
 
 
-def monthly_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_monthly_totals` keeps current."""
-    schema = (
-        f"month string, total_revenue {TOTAL}, total_profit {TOTAL}, "
-        "transactions bigint, margin_pct double"
-    )
-    return KeyedTable(spark, f"{folder}/monthly_totals", schema, ["month"])
-
-
 def start_monthly_totals(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the monthly reconciliation current, revising earlier months for late postings."""
-    table = monthly_totals_table(feed.sparkSession, folder)
+    table = _monthly_totals_table(feed.sparkSession, folder)
     totals = month_totals(once_per_posting(feed.select("posting_id", "month", "revenue", "profit")))
     return start_batches(totals, folder, "monthly_totals", lambda rows, _: table.merge(rows), every)
 
 
-def daily_issues_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_daily_issues` keeps current."""
-    schema = (
-        "posted_date date, region string, "
-        "total_records bigint, neg_revenue bigint, cost_exceeds bigint, units_zero bigint"
-    )
-    return KeyedTable(spark, f"{folder}/daily_issues", schema, ["posted_date", "region"])
+def read_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's signed totals, transactions and margin so far."""
+    return _monthly_totals_table(spark, folder).read()
 
 
 def start_daily_issues(
@@ -51,7 +38,7 @@ def start_daily_issues(
     Those are postings with no time, or received over 48 hours after it. That is read from the
     posting itself, so it does not depend on when the job runs. Returns one query for each output.
     """
-    table = daily_issues_table(feed.sparkSession, folder)
+    table = _daily_issues_table(feed.sparkSession, folder)
     timely = feed.where(f"NOT {_SET_ASIDE}").select(
         "posting_id", "posted_at", "region", "units_sold", "revenue", "cost"
     )
@@ -66,6 +53,27 @@ def start_daily_issues(
     )
 
 
+def read_daily_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of postings and faults per day and region so far."""
+    return _daily_issues_table(spark, folder).read()
+
+
 def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     """The postings that the daily counts leave out."""
     return read_output(spark, f"{folder}/set_aside", FEED_SCHEMA)
+
+
+def _monthly_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = (
+        f"month string, total_revenue {TOTAL}, total_profit {TOTAL}, "
+        "transactions bigint, margin_pct double"
+    )
+    return KeyedTable(spark, f"{folder}/monthly_totals", schema, ["month"])
+
+
+def _daily_issues_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = (
+        "posted_date date, region string, "
+        "total_records bigint, neg_revenue bigint, cost_exceeds bigint, units_zero bigint"
+    )
+    return KeyedTable(spark, f"{folder}/daily_issues", schema, ["posted_date", "region"])

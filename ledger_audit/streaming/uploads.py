@@ -20,12 +20,6 @@ _TALLIES = {
 }
 
 
-def file_tallies_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each file's numbers of records, rejected lines, anomalies and critical anomalies so far."""
-    schema = "file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
-    return KeyedTable(spark, f"{folder}/tallies", schema, ["file_name"])
-
-
 def start_upload_audit(
     lines: DataFrame,
     product_moments: DataFrame,
@@ -38,14 +32,14 @@ def start_upload_audit(
     Spikes are judged by the closed ledger's `product_moments`, which should be a stored table.
     """
     spark = lines.sparkSession
-    tallies = file_tallies_table(spark, folder)
+    tallies = _tallies_table(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         audited = materialize(audit(parse_lines(batch), policy, product_moments), "batch")
         added = audited.groupBy("file_name").agg(
             *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _TALLIES.items())
         )
-        earlier = tallies.read(batch_id).join(added, "file_name", "left_semi")
+        earlier = tallies.read(batch_id, lambda rows: rows.join(added, "file_name", "left_semi"))
         updated = added.unionByName(earlier).groupBy("file_name")
         updated = updated.agg(*(F.sum(name).alias(name) for name in _TALLIES))
         records = audited.where(IS_RECORD).drop("status", "line")
@@ -59,3 +53,13 @@ def start_upload_audit(
         )
 
     return start_batches(lines, folder, "upload_audit", handle, every)
+
+
+def read_file_tallies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's numbers of records, rejected lines, anomalies and critical anomalies so far."""
+    return _tallies_table(spark, folder).read()
+
+
+def _tallies_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+    return KeyedTable(spark, f"{folder}/tallies", schema, ["file_name"])

@@ -108,8 +108,8 @@ def test_uploads_are_split_into_records_and_quarantine(spark, tmp_path):
     lines = [{"line_id": n, "file_name": "f.csv", "line": text} for n, text in enumerate(texts)]
     ingest_uploads(table(spark, "ledger_lines", lines), str(tmp_path))
 
-    records = spark.read.parquet(str(tmp_path / "kind=records"))
-    quarantine = spark.read.parquet(str(tmp_path / "kind=quarantine"))
+    records = spark.read.parquet(str(tmp_path / "lines/kind=records"))
+    quarantine = spark.read.parquet(str(tmp_path / "lines/kind=quarantine"))
     assert rows(records.select("record_id", "region", "revenue")) == [("T1", 'a,"b"', 2)]
     assert_rows(
         quarantine.select("file_name", "status", "line"),

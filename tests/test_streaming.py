@@ -90,14 +90,13 @@ def test_alerts(spark, rig, feed):
 
 def test_monthly_totals(spark, rig, feed):
     rig.play(lambda: totals.start_monthly_totals(feed, rig.folder), "ledger_feed")
-    stored = totals.monthly_totals_table(spark, rig.folder)
-    rig.check(stored.read(), streams.STREAM_MONTHLY_RECONCILIATION_SQL)
+    stored = totals.read_monthly_totals(spark, rig.folder)
+    rig.check(stored, streams.STREAM_MONTHLY_RECONCILIATION_SQL)
 
 
 def test_daily_issues_and_their_side_output(spark, rig, feed):
     rig.play(lambda: totals.start_daily_issues(feed, rig.folder), "ledger_feed")
-    stored = totals.daily_issues_table(spark, rig.folder)
-    rig.check(stored.read(), streams.STREAM_DAILY_ISSUE_COUNTS_SQL)
+    rig.check(totals.read_daily_issues(spark, rig.folder), streams.STREAM_DAILY_ISSUE_COUNTS_SQL)
     rig.check(
         totals.read_set_aside(spark, rig.folder),
         """SELECT DISTINCT * FROM ledger_feed
@@ -108,7 +107,7 @@ def test_daily_issues_and_their_side_output(spark, rig, feed):
 def test_upload_audit_and_its_side_outputs(spark, rig):
     lines, baselines = rig.stream("ledger_lines"), moments(read_ledger(spark, rig.data_dir))
     rig.play(lambda: uploads.start_upload_audit(lines, baselines, rig.folder), "ledger_lines")
-    tallies = uploads.file_tallies_table(spark, rig.folder).read()
+    tallies = uploads.read_file_tallies(spark, rig.folder)
     rig.check(tallies, streams.STREAM_UPLOAD_AUDIT_SQL)
     outputs = ("records", "quarantine")
     written = [spark.read.parquet(f"{rig.folder}/{name}").count() for name in outputs]
@@ -137,22 +136,21 @@ def test_postings_tied_across_batches_do_not_see_each_other(spark, rig, feed):
 
 def test_incidents(spark, rig, feed):
     rig.play(lambda: incidents.start_incidents(feed, rig.folder), "ledger_feed")
-    stored = incidents.incidents_table(spark, rig.folder)
-    rig.check(stored.read(), streams.STREAM_ANOMALY_INCIDENTS_SQL)
+    rig.check(incidents.read_incidents(spark, rig.folder), streams.STREAM_ANOMALY_INCIDENTS_SQL)
 
 
 def test_a_late_posting_joins_two_incidents_while_the_job_runs(spark, rig, feed):
-    stored = incidents.incidents_table(spark, rig.folder)
     query = incidents.start_incidents(feed, rig.folder, every="100 milliseconds")
     try:
         rig.deliver("ledger_feed", [posting(n, at(minutes=n), revenue=-1) for n in (120, 180)])
         query.processAllAvailable()
-        assert stored.read().count() == 2
+        assert incidents.read_incidents(spark, rig.folder).count() == 2
         rig.deliver("ledger_feed", [posting(150, at(minutes=150), revenue=-1)])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(stored.read()) == [("North", "A", at(minutes=120), at(minutes=180), 3)]
+    joined = incidents.read_incidents(spark, rig.folder)
+    assert rows(joined) == [("North", "A", at(minutes=120), at(minutes=180), 3)]
 
 
 def test_applying_changes(spark, rig):
