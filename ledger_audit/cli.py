@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -45,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:31}{inspect.getdoc(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ledger_audit").setLevel(logging.INFO)
     spark = build_session(args.master)
     with scratch_scope(spark):
         args.run(spark, args)
@@ -53,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _audit(spark: SparkSession, args: Args) -> None:
     """Audit a CSV export and write the report."""
     report = audit_report.audit_export(
-        spark, args.export, args.output, args.policy, args.format, not args.unlabelled
+        spark, args.export, args.output, args.policy, args.format, **_csv_layout(args)
     )
     report["kpi_summary"].show()
 
@@ -66,7 +69,7 @@ def _report(spark: SparkSession, args: Args) -> None:
 
 def _reconcile(spark: SparkSession, args: Args) -> None:
     """Load a CSV export into a keyed table and write the seven reconciliation results."""
-    export = read_export_csv(spark, args.export, not args.unlabelled)
+    export = read_export_csv(spark, args.export, **_csv_layout(args))
     results = reconciliation.reconcile_export(
         export, args.database, args.table, args.output, args.format
     )
@@ -124,7 +127,7 @@ def _reload(spark: SparkSession, args: Args) -> None:
     stored = MonthlyLedger(spark, args.output)
     if args.start_from:
         stored.store(_read(spark, args.start_from, "ledger"))
-    stored.reload(read_export_csv(spark, args.export, not args.unlabelled))
+    stored.reload(read_export_csv(spark, args.export, **_csv_layout(args)))
 
 
 def _stream_feed(spark: SparkSession, args: Args) -> None:
@@ -172,6 +175,10 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
+def _csv_layout(args: Args) -> dict[str, bool]:
+    return {"labelled": not args.unlabelled, "multiline": not args.single_line}
+
+
 def _inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_inbox(spark, folder, TABLE_SCHEMAS[table])
 
@@ -203,6 +210,7 @@ _ARGUMENTS = {
     "--policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "JSON audit settings"},
     "--format": {"choices": ("parquet", "csv", "json", "orc"), "default": "parquet"},
     "--unlabelled": {"action": "store_true", "help": "the export has no Anomaly_Type column"},
+    "--single-line": {"action": "store_true", "help": "no cell has a line break: split files"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--months-per-step": {"type": int, "default": 1, "help": "months to audit in one scan"},
     "--stop-after": {"type": int, "help": "number of months after which to end this run"},
@@ -211,16 +219,16 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
-    "audit": (_audit, "export output --policy --format --unlabelled"),
+    "audit": (_audit, "export output --policy --format --unlabelled --single-line"),
     "report": (_report, "ledger output --policy --format"),
-    "reconcile": (_reconcile, "export database table output --format --unlabelled"),
+    "reconcile": (_reconcile, "export database table output --format --unlabelled --single-line"),
     "prepare": (_prepare, "bookings output --seed"),
     "drill": (_drill, "bookings output --policy --seed"),
     "ingest": (_ingest, "lines output"),
     "backfill": (_backfill, "ledger output --policy --months-per-step --stop-after"),
     "upsert": (_upsert, "changes output --start-from"),
     "refresh": (_refresh, "changes output --start-from --policy"),
-    "reload": (_reload, "export output --start-from --unlabelled"),
+    "reload": (_reload, "export output --start-from --unlabelled --single-line"),
     "stream": (_stream_feed, "job feed output --every"),
     "stream-alerts": (_stream_alerts, "feed ledger output --policy --every"),
     "stream-uploads": (_stream_uploads, "lines ledger output --policy --every"),

@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the table."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from ledger_audit.sources.scratch import estimated_bytes, materialize
 BUSY_KEYS = 10_000
 STREAM_SALTS = 16
 
+_log = logging.getLogger(__name__)
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -67,7 +70,9 @@ def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     if estimated_bytes(lookup) <= limit:
         return lookup, True
     stored = materialize(lookup, "lookup")
-    return stored, estimated_bytes(stored) <= limit
+    size = estimated_bytes(stored)
+    _log.info("Lookup of %s has %d bytes; the broadcast limit is %d", lookup.columns, size, limit)
+    return stored, size <= limit
 
 
 def _split_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,6 +5,7 @@ the table. Here a group larger than one task's share is cut into consecutive sli
 runs within each slice, and a small table carries totals and neighbours across the cuts.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from ledger_audit.sources.scratch import estimated_bytes, materialize
 MIN_SLICED_ROWS = 5_000
 MIN_SLICED_BYTES = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def scan_in_order(
     rows: DataFrame,
@@ -45,6 +48,7 @@ def scan_in_order(
     large = _large_groups(rows, group)
     if not large:
         return rows.withColumns(scan.over([group], order))
+    _log.info("Slicing %d large groups of %s", len(large), group)
     is_large = F.col(group).isin(large)
     small = rows.where(~is_large).withColumns(scan.over([group], order))
     return small.unionByName(_scan_slices(rows.where(is_large), group, order, scan))
@@ -57,20 +61,16 @@ class _Scan:
     following: Mapping[str, str]
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-        """The new columns as window functions.
-
-        Later rows are reached by reversing the order, as Spark evaluates a frame that shrinks
-        towards the end of a group in quadratic time.
-        """
-        passed = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
-        earlier, later = passed.orderBy(*order), passed.orderBy(*map(F.desc, order))
+        """The new columns as window functions, which share one sort."""
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         columns = {
             name: F.coalesce(F.expr(f"sum({value})").over(earlier), F.lit(0))
             for name, value in self.sums_before.items()
         }
-        for neighbours, frame in ((self.previous, earlier), (self.following, later)):
+        for neighbours, step in ((self.previous, "lag"), (self.following, "lead")):
             for name, value in neighbours.items():
-                columns[name] = F.expr(f"last({value}, true)").over(frame)
+                columns[name] = F.expr(f"{step}({value}) IGNORE NULLS").over(in_order)
         return columns
 
     def slice_summary(self, order: Sequence[str]) -> list[Column]:

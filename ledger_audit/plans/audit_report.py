@@ -67,6 +67,7 @@ def audit_export(
     policy: Policy = DEFAULT_POLICY,
     file_format: str = "parquet",
     labelled: bool = True,
+    multiline: bool = True,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> dict[str, DataFrame]:
     """Audit CSV files, publish the report with a `quarantine`, and return the written datasets.
@@ -75,7 +76,7 @@ def audit_export(
     takes malformed rows and those with an unreadable number. Repeated rows, missing ids and
     overlong text are audited like the rest. The files are parsed once.
     """
-    export = read_export_csv(spark, input_dir, labelled, keep_malformed=True)
+    export = read_export_csv(spark, input_dir, labelled, multiline, keep_malformed=True)
     reason = f"""CASE WHEN {MALFORMED} IS NOT NULL THEN 'malformed'
                       WHEN unreadable THEN 'unreadable' END"""
     rows = typed_rows(export, null_tokens).withColumn("reason", F.expr(reason))

@@ -5,6 +5,8 @@ taken once over the whole ledger so that every run judges alike) and `finished`
 month that is done).
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ledger_audit.sources.monthly_table import in_periods, periods_of, read_mont
 from ledger_audit.sources.publication import is_published, publish, read_published
 from ledger_audit.sources.scratch import scratch_scope
 
+_log = logging.getLogger(__name__)
+
 
 def backfill_audit(
     ledger: DataFrame,
@@ -46,6 +50,7 @@ def backfill_audit(
             write_months(audited, f"{output_dir}/audit", keep_others=True)
         for period in step:
             files.write_marker(spark, f"{output_dir}/finished/{period}")
+        _log.info("Audited %s into %s", ", ".join(step), output_dir)
     return due
 
 

@@ -1,6 +1,7 @@
 """A ledger stored by month, in which re-exported months can be replaced."""
 
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ledger_audit.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = f"{LEDGER_SCHEMA}, reloaded boolean"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MonthlyLedger:
@@ -60,6 +63,7 @@ class MonthlyLedger:
         reloaded_months = periods_of(incoming)
         ids = incoming.select(KEY)
         losing = set(periods_of(self.read().join(ids, KEY, "left_semi"))) - set(reloaded_months)
+        _log.info("Reloading %s; records leave %s", reloaded_months, sorted(losing))
         affected = read_months(self.spark, self._table, _SCHEMA, sorted(losing))
         kept = affected.join(ids, KEY, "left_anti")
         staged = incoming.withColumn("reloaded", F.lit(True)).unionByName(kept)

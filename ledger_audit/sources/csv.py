@@ -35,18 +35,25 @@ def write_ledger_csv(records: DataFrame, path: str) -> None:
 
 
 def read_export_csv(
-    spark: SparkSession, path: str, labelled: bool = True, keep_malformed: bool = False
+    spark: SparkSession,
+    path: str,
+    labelled: bool = True,
+    multiline: bool = True,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """Read every cell as text. A file with a wrong header fails the job.
 
     So does a record with too few or too many cells, unless `keep_malformed` asks for its text in
     a last column, `malformed_text`, which is null for all other records.
+
+    With `multiline`, cells may hold line breaks, and each file is read by one task. Turn it off for
+    very large files that have none, which Spark can then split.
     """
     names = LABELLED_COLUMNS if labelled else LEDGER_COLUMNS
     extra = (MALFORMED,) if keep_malformed else ()
     header = [*(CSV_HEADER[name] for name in names), *extra]
     reader = spark.read.schema(", ".join(f"{name} string" for name in header)).options(
-        **DIALECT,
+        **{**DIALECT, "multiLine": multiline},
         enforceSchema=False,
         columnPruning=False,
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
@@ -56,13 +63,17 @@ def read_export_csv(
 
 
 def read_ledger_csv(
-    spark: SparkSession, path: str, labelled: bool = True, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    labelled: bool = True,
+    multiline: bool = True,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Read typed records, failing on a wrong header, a malformed record or an unreadable number.
 
     Pass other `null_tokens` if, say, `NA` is a real region.
     """
-    export = read_export_csv(spark, path, labelled)
+    export = read_export_csv(spark, path, labelled, multiline)
     typed = {name: cells.typed(name, null_tokens) for name in export.columns}
     for name in MEASURES:
         failure = F.expr(f"raise_error('Unreadable {name}: ' || {name})")

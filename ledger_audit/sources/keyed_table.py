@@ -6,6 +6,7 @@ reading lays those folders over the latest `snapshot/version=N`. A folder counts
 has marked it as complete, so a stop leaves the old table or the new one, never a mixture.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ DELETED = "_deleted"
 COMPACT_AFTER_MERGES = 20
 COMPACT_AT_SHARE = 0.1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -123,3 +126,4 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{kind}/version={version}", mode="overwrite")
+        _log.info("Wrote %s %d of %s", kind, version, self.path)

@@ -1,6 +1,7 @@
 """A set of datasets that belong together, such as a report, in one folder."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -14,6 +15,8 @@ from ledger_audit.sources.csv import DIALECT
 
 MANIFEST = "_manifest.json"
 
+_log = logging.getLogger(__name__)
+
 
 def publish(datasets: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> None:
     """Write each dataset to `<folder>/<name>`, replacing what an earlier run left there.
@@ -34,6 +37,7 @@ def publish(datasets: Mapping[str, DataFrame], folder: str, file_format: str = "
     schemas = {name: dataset.schema.jsonValue() for name, dataset in datasets.items()}
     manifest = {"format": file_format, "datasets": schemas}
     files.write_marker(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+    _log.info("Published %s in %s", ", ".join(datasets), folder)
 
 
 def is_published(spark: SparkSession, folder: str) -> bool:

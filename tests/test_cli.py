@@ -9,8 +9,10 @@ from ledger_audit import cli
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.queries.streams import STREAM_APPLY_CHANGES_SQL, STREAM_LEDGER_INGEST_SQL
 from ledger_audit.sources.publication import read_published
+from ledger_audit.sources.tables import TABLE_SCHEMAS
 from ledger_audit.streaming.postings import read_postings
 from tests.compare import assert_matches_sql
+from tests.odd_tables import HEADER
 
 
 @pytest.fixture
@@ -54,6 +56,33 @@ def test_stream(spark, run, small_dir, tmp_path):
     assert_matches_sql(stored, STREAM_LEDGER_INGEST_SQL, small_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("report {ledger} {out} --format json", "clean_records"),
+        ("drill {bookings} {out} --seed 5", "drill/detection"),
+        ("ingest {ledger_lines} {out}", "lines/kind=records"),
+        ("backfill {ledger} {out} --stop-after 2", "audit/period=2023-02"),
+        ("refresh {ledger_changes} {out} --start-from {ledger}", "score_changes/version=2"),
+        ("reload {export} {out} --start-from {ledger} --single-line", "ledger/period=2030-01"),
+        ("stream daily-issues {ledger_feed} {out}", "set_aside"),
+        ("stream-alerts {ledger_feed} {ledger} {out}", "alerts"),
+        ("stream-uploads {ledger_lines} {ledger} {out}", "records/batch=0"),
+        ("stream-changes {ledger_changes} {out}", "changes/version=1"),
+        ("stream-matches {ledger_feed} {ledger_changes} {out}", "matches/changes/version=1"),
+    ],
+)
+def test_command_writes_its_output(run, small_dir, tmp_path, command, written):
+    paths = {name: tmp_path / name for name in (*TABLE_SCHEMAS, "export", "out")}
+    for name in TABLE_SCHEMAS:
+        paths[name].mkdir()
+        shutil.copy(f"{small_dir}/{name}.parquet", paths[name])
+    paths["export"].write_text(f"{HEADER}\nT1,2030-01,North,A,Online,1,5,5,3,2,\n")
+
+    run(*(word.format(**paths) for word in command.split()))
+    assert list((paths["out"] / written).glob("part-*"))
+
+
 def test_list_and_run_a_query(run, small_dir):
     assert "kpi_summary" in run("list")
     assert "anomalies_detected" in run("query", "kpi_summary", small_dir)

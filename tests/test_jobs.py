@@ -148,12 +148,12 @@ def test_backfill_keeps_finished_months_and_replaces_half_written_ones(
     finished_files = data_files(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(backfill, "write_months", write_half_and_stop)
-        backfill.backfill_audit(ledger, folder)
+        backfill.backfill_audit(ledger, folder, months_per_step=4)
     assert {row.month for row in backfill.read_backfill(spark, folder).collect()} == set(first)
 
     # Without the finished months, only the stored baselines can give the same verdicts.
     rest = ledger.where(~ledger.month.isin(first) | ledger.month.isNull())
-    backfill.backfill_audit(rest, folder)
+    backfill.backfill_audit(rest, folder, months_per_step=12)
     assert backfill.backfill_audit(ledger, folder) == []
     assert finished_files <= data_files(tmp_path)
     assert_rows(backfill.read_backfill(spark, folder), rows(audit(ledger)))

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from functools import partial
 from statistics import fmean, median
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from ledger_audit.models.forecast import region_revenue_forecast
 from ledger_audit.queries import estimates
 from ledger_audit.queries.audit import anomaly_log
+from ledger_audit.sources.publication import run_together
 from tests.builders import read_rows, record, table, write_tables
 from tests.compare import assert_rows, rows
 
@@ -113,6 +115,21 @@ def test_clusters_hold_every_anomaly_and_follow_the_causes(spark, medium_dir, ve
     assert in_majority > 0.8 * sum(counts.total() for counts in causes.values())
 
 
+def test_paths_for_large_data_give_the_same_predictions(spark, odd_dir, request):
+    queries = (
+        estimates.expected_cost_model,
+        estimates.missing_region_imputation,
+        estimates.unsupervised_outlier_scores,
+    )
+    expected = {query: rows(query(spark, odd_dir)) for query in queries}
+    request.getfixturevalue("as_if_large")
+
+    def check(query):
+        assert_rows(query(spark, odd_dir), expected[query])
+
+    run_together(spark, [partial(check, query) for query in queries])
+
+
 @pytest.mark.parametrize(
     ("query", "hidden", "shown"),
     [

@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "monetary_unit_sample",
     "record_history",
     "record_id_gaps",
+    "review_sample",
     "robust_spikes",
     "segment_spikes",
     "stream_anomaly_incidents",
@@ -43,9 +44,8 @@ def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, name):
     run_together(spark, [partial(check, spark, name, d) for d in (small_dir, odd_dir, empty_dir)])
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_large_data_give_the_same_result(spark, odd_dir, as_if_large, name):
-    check(spark, name, odd_dir)
+def test_paths_for_large_data_give_the_same_results(spark, odd_dir, as_if_large):
+    run_together(spark, [partial(check, spark, name, odd_dir) for name in SIZE_DEPENDENT])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])

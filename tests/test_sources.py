@@ -52,6 +52,16 @@ def test_csv_from_a_spreadsheet(spark, tmp_path):
     assert read_ledger_csv(spark, str(path), null_tokens=[""]).first().region == "NA"
 
 
+def test_a_large_csv_without_line_breaks_is_split(spark, tmp_path):
+    ledger = table(spark, "ledger", [record(f'T"{n}, ') for n in range(500)])
+    write_ledger_csv(ledger.coalesce(1), str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    read = read_ledger_csv(session, str(tmp_path), labelled=False, multiline=False)
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(read, rows(ledger))
+
+
 # These files are deliberately corrupted and made up for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
