@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and backfill steps repeat their plans, with more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
