@@ -151,7 +151,7 @@ def _fit_iteratively(cells: DataFrame, value: str, factors: Sequence[str]) -> Ad
         return table.selectExpr(f"sum({term})").first()[0]
 
     error = summed(state, "residual * residual / weight")
-    tolerance = max(1e-18, 1e-22 * error)
+    tolerance = max(1e-14, 1e-22 * error)
     while error > tolerance:
         moved = _level_sums(model(0.0, "direction").predict(cells, "_moved"), factors, "_moved")
         state = join_null_safe(state, moved.drop("weight"), ["factor", "level"], "inner")

@@ -1,7 +1,7 @@
 """How a record's values fit together, as a few small whole numbers.
 
 The rules flag a return like a flipped sign, and a clearance like an inflated cost. These features
-tell them apart. They can take only some 12,000 combinations, so a model trains on one weighted row
+tell them apart. They can take under 20,000 combinations, so a model trains on one weighted row
 per combination whatever the size of the ledger, and no feature is ever null.
 """
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.integrity import PROFIT_GAP, REVENUE_GAP, fits_price
-from ledger_audit.operators.rules import MISSING_REGION
 
 EVIDENCE = {
     "revenue_sign": "coalesce(int(sign(revenue)), 2)",
@@ -22,7 +21,7 @@ EVIDENCE = {
     "profit_fit": f"coalesce(int({PROFIT_GAP} != 0), -1)",
     "cost_tenths": """CASE WHEN revenue != 0 AND cost IS NOT NULL
                            THEN int(least(abs(cost / double(revenue)) * 10, 20)) ELSE -1 END""",
-    "no_region": f"int({MISSING_REGION})",
+    "no_region": "coalesce(int(region = ''), 2)",
 }
 
 # What the values of `price_fit` other than -1 (unknown) and 0 (consistent) mean.

@@ -30,6 +30,7 @@ _MEAN = "(double(cents_sum) / revenue_count)"
 def moment_aggregates(value: str = "revenue") -> list[Column]:
     """Aggregates that give the `MOMENTS` of a money column, skipping nulls."""
     cents = f"bigint({value} * 100)"
+    # A square does not fit a long, so it is expanded from cents = high x 2^24 + low.
     high, low = f"({cents} >> 24)", f"({cents} & {2**24 - 1})"
     squares = (
         f"{_wide_sum(f'{high} * {high}')} * {2**48}BD"
@@ -75,6 +76,8 @@ def spike_limit(k: Decimal | float = SPIKE_K, population: bool = False) -> Colum
     """
     numerator, denominator = Decimal(str(k)).as_integer_ratio()
     freedom = _degrees_of_freedom(population)
+    # `t` is the threshold in cents. The nearest cent is above it if, with both sides squared and
+    # all fractions cleared, its distance from the mean exceeds the allowance of k deviations.
     lead = "(CAST(rint(t) AS decimal(18,0)) * revenue_count - cents_sum)"
     distance = f"try_multiply(try_multiply({lead}, abs({lead})), {freedom} * {denominator**2}BD)"
     allowance = f"try_multiply({_EXACT_SPREAD}, revenue_count * {numerator * abs(numerator)}BD)"

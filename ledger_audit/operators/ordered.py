@@ -90,11 +90,15 @@ class _Scan:
         return _Scan(*({f"_carried_{name}": name for name in kind} for kind in kinds))
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _large_groups(rows: DataFrame, group: str) -> list:
     """Groups above one task's share of the rows: fewer than there are shuffle partitions."""
     if estimated_bytes(rows) < MIN_SLICED_BYTES:
         return []
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _tasks(rows)
     sizes = rows.rollup(group).count().where(F.col("count") > MIN_SLICED_ROWS)
     largest = dict(sizes.orderBy(F.desc("count")).limit(tasks + 1).collect())
     all_rows = largest.pop(None, 0)
@@ -115,6 +119,8 @@ def _scan_slices(rows: DataFrame, group: str, order: Sequence[str], scan: _Scan)
     completed = {name: F.expr(f"{name} + _carried_{name}") for name in scan.sums_before}
     for name in (*scan.previous, *scan.following):
         completed[name] = F.coalesce(name, f"_carried_{name}")
+    # Hashing would put several slices into some tasks and none into others.
+    scanned = sliced.repartitionById(_tasks(rows), "_slice").withColumns(scan.over(keys, order))
     # There is one carry per shuffle partition, and one more for each large group.
-    joined = sliced.withColumns(scan.over(keys, order)).join(F.broadcast(carries), keys)
+    joined = scanned.join(F.broadcast(carries), keys)
     return joined.withColumns(completed).select(*rows.columns, *completed)

@@ -86,10 +86,14 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition gets a state store, and the default 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     # A query copies the session's settings when it starts, so they are needed only until then.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:

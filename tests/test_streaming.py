@@ -82,6 +82,15 @@ def test_ingest(spark, rig, feed):
     rig.check(postings.read_postings(spark, rig.folder), streams.STREAM_LEDGER_INGEST_SQL)
 
 
+def test_state_settings_reach_the_query_but_do_not_stay_in_the_session(spark, rig, feed):
+    before = dict(spark.conf.getAll)
+    rig.deliver("ledger_feed", [posting(1)])
+    query = postings.start_ingest(feed, rig.folder)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress["stateOperators"])
+    assert dict(spark.conf.getAll) == before
+
+
 def test_alerts(spark, rig, feed):
     baselines = moments(read_ledger(spark, rig.data_dir))
     rig.play(lambda: postings.start_alerts(feed, baselines, rig.folder), "ledger_feed")
