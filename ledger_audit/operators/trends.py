@@ -1,20 +1,12 @@
-"""Revenue over time, and the grid of cells in which it could have been reported."""
-
-from collections.abc import Sequence
-from math import prod
+"""Revenue over time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.money import total
-from ledger_audit.functions.months import month_between, month_number, month_series
-from ledger_audit.operators.lookup import join_lookups
-from ledger_audit.operators.ordered import scan_in_order
+from ledger_audit.functions.months import month_number
 from ledger_audit.operators.rules import HAS_REVENUE
 from ledger_audit.schema import TOTAL
-from ledger_audit.sources.scratch import materialize
-
-GRID_CELLS_PER_TASK = 5_000_000
 
 
 def product_month_changes(ledger: DataFrame) -> DataFrame:
@@ -41,43 +33,3 @@ def product_month_changes(ledger: DataFrame) -> DataFrame:
         .withColumn("year_to_date", F.sum("revenue").over(same_year).cast(TOTAL))
         .drop("number")
     )
-
-
-def dimension_grid(
-    ledger: DataFrame,
-    first_month: str,
-    last_month: str,
-    dimensions: Sequence[str] = ("region", "product", "channel"),
-) -> DataFrame:
-    """Every combination of a month in the range with the ledger's named dimension values.
-
-    `records` counts the ledger's records in each cell. The values of each dimension are numbered,
-    and a cell's own number is read as one digit per dimension. The grid is thereby spread evenly
-    over tasks whichever dimension is large, and no dimension has to fit into memory.
-    """
-    spark = ledger.sparkSession
-    axes = ["month", *dimensions]
-    in_range = F.when(month_between(first_month, last_month), F.col("month"))
-    counts = ledger.groupBy(in_range.alias("month"), *dimensions).agg(F.expr("count(*) AS records"))
-    counts = materialize(counts, "cells")
-
-    months = spark.range(0, 1, numPartitions=1).select(
-        F.lit("month").alias("axis"), F.explode(month_series(first_month, last_month))
-    )
-    named = counts.unpivot([], list(dimensions), "axis", "value").where("value != ''")
-    values = named.union(months).distinct()
-    values = scan_in_order(values, "axis", ["value"], sums_before={"digit": "1"})
-    values = materialize(values, "axes")
-    sizes = dict.fromkeys(axes, 0) | dict(values.groupBy("axis").count().collect())
-
-    cell_count = prod(sizes.values())
-    tasks = max(spark.sparkContext.defaultParallelism, cell_count // GRID_CELLS_PER_TASK)
-    stride, digits, names = 1, [], []
-    for axis in axes:
-        size = max(sizes[axis], 1)
-        digits.append(f"(id div {stride}L) % {size}L AS {axis}_digit")
-        own = values.where(F.col("axis") == axis).select("digit", "value")
-        names.append((own.toDF(f"{axis}_digit", axis), [f"{axis}_digit"]))
-        stride *= size
-    grid = join_lookups(spark.range(0, cell_count, numPartitions=tasks).selectExpr(*digits), names)
-    return grid.join(counts, axes, "left").selectExpr(*axes, "coalesce(records, 0) AS records")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators import integrity, repairs, segments, trends, worklists
+from ledger_audit.operators import grid, integrity, repairs, segments, trends, worklists
 from ledger_audit.queries import sql_parts as sql
 from ledger_audit.queries.audit import audit_table
 from ledger_audit.sources.tables import read_ledger
@@ -142,7 +142,7 @@ LEFT JOIN monthly y ON y.product = m.product AND y.first_day = m.first_day - INT
 
 def dimension_grid(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """A year's full reporting grid, with the number of records in each cell."""
-    return trends.dimension_grid(read_ledger(spark, data_dir), f"{year}-01", f"{year}-12")
+    return grid.dimension_grid(read_ledger(spark, data_dir), f"{year}-01", f"{year}-12")
 
 
 DIMENSION_GRID_SQL = f"""
