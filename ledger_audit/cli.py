@@ -132,33 +132,33 @@ def _reload(spark: SparkSession, args: Args) -> None:
 
 def _stream_feed(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on a folder that postings arrive in."""
-    feed = _inbox(spark, args.feed, "ledger_feed")
+    feed = _inbox(spark, args, "feed")
     started = _FEED_JOBS[args.job](feed, args.output, every=args.every)
     await_all(*(started if isinstance(started, tuple) else [started]))
 
 
 def _stream_alerts(spark: SparkSession, args: Args) -> None:
     """Raise alerts on arriving postings, judged by a closed ledger's baselines."""
-    feed, baselines = _inbox(spark, args.feed, "ledger_feed"), _baselines(spark, args.ledger)
+    feed, baselines = _inbox(spark, args, "feed"), _baselines(spark, args.ledger)
     await_all(postings.start_alerts(feed, baselines, args.output, args.policy, args.every))
 
 
 def _stream_uploads(spark: SparkSession, args: Args) -> None:
     """Parse and audit arriving CSV lines, judged by a closed ledger's baselines."""
-    lines, baselines = _inbox(spark, args.lines, "ledger_lines"), _baselines(spark, args.ledger)
+    lines, baselines = _inbox(spark, args, "lines"), _baselines(spark, args.ledger)
     await_all(uploads.start_upload_audit(lines, baselines, args.output, args.policy, args.every))
 
 
 def _stream_changes(spark: SparkSession, args: Args) -> None:
     """Merge arriving corrections into a stored ledger."""
-    changes = _inbox(spark, args.changes, "ledger_changes")
+    changes = _inbox(spark, args, "changes")
     await_all(corrections.start_applying_changes(changes, args.output, args.every))
 
 
 def _stream_matches(spark: SparkSession, args: Args) -> None:
     """Match arriving faulty postings with arriving corrections."""
-    feed = _inbox(spark, args.feed, "ledger_feed")
-    changes = _inbox(spark, args.changes, "ledger_changes")
+    feed = _inbox(spark, args, "feed")
+    changes = _inbox(spark, args, "changes")
     await_all(corrections.start_matching(feed, changes, args.output, every=args.every))
 
 
@@ -179,8 +179,9 @@ def _csv_layout(args: Args) -> dict[str, bool]:
     return {"labelled": not args.unlabelled, "multiline": not args.single_line}
 
 
-def _inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return read_inbox(spark, folder, TABLE_SCHEMAS[table])
+def _inbox(spark: SparkSession, args: Args, source: str) -> DataFrame:
+    schema = TABLE_SCHEMAS[f"ledger_{source}"]
+    return read_inbox(spark, getattr(args, source), schema, args.batch_bytes)
 
 
 def _baselines(spark: SparkSession, path: str) -> DataFrame:
@@ -215,6 +216,7 @@ _ARGUMENTS = {
     "--months-per-step": {"type": int, "default": 1, "help": "months to audit in one scan"},
     "--stop-after": {"type": int, "help": "number of months after which to end this run"},
     "--start-from": {"help": "Parquet ledger to store first, replacing the stored one"},
+    "--batch-bytes": {"type": int, "help": "about how much input one batch takes at most"},
     "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
@@ -229,11 +231,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "upsert": (_upsert, "changes output --start-from"),
     "refresh": (_refresh, "changes output --start-from --policy"),
     "reload": (_reload, "export output --start-from --unlabelled --single-line"),
-    "stream": (_stream_feed, "job feed output --every"),
-    "stream-alerts": (_stream_alerts, "feed ledger output --policy --every"),
-    "stream-uploads": (_stream_uploads, "lines ledger output --policy --every"),
-    "stream-changes": (_stream_changes, "changes output --every"),
-    "stream-matches": (_stream_matches, "feed changes output --every"),
+    "stream": (_stream_feed, "job feed output --every --batch-bytes"),
+    "stream-alerts": (_stream_alerts, "feed ledger output --policy --every --batch-bytes"),
+    "stream-uploads": (_stream_uploads, "lines ledger output --policy --every --batch-bytes"),
+    "stream-changes": (_stream_changes, "changes output --every --batch-bytes"),
+    "stream-matches": (_stream_matches, "feed changes output --every --batch-bytes"),
     "query": (_query, "name data_dir --save"),
 }
 

@@ -26,8 +26,8 @@ def anomaly_clusters(
 
     A record's symptoms are the rules it breaks and the ways in which its values contradict each
     other. They are yes-or-no, which allows some 4,000 patterns whatever the size of the ledger, and
-    k-means runs on one weighted row per pattern.
-    `cluster_profile` lists the symptoms that most of a cluster's records show.
+    k-means runs on one weighted row per pattern. `cluster_profile` lists the symptoms that at least
+    half of a cluster's records show.
     """
     symptoms = {name.replace("_", " "): name for name in policy.rule_names}
     symptoms |= {text: f"price_fit = {value}" for value, text in PRICE_FITS.items()}

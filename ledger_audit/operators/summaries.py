@@ -1,8 +1,10 @@
 """Totals of an audited ledger.
 
 These follow the audit's conventions, which differ from those of `reconciliation`: revenue means
-positive revenue, null group keys are left out, the sum of no values is 0, and percentages round
-half to even.
+positive revenue unless it is called signed, the sum of no values is 0, and percentages round half
+to even. The region, month and product summaries leave out null keys.
+
+Where a function takes a `weight`, that is the number of records each row stands for.
 """
 
 from pyspark.sql import Column, DataFrame

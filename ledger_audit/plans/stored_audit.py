@@ -9,9 +9,10 @@ from ledger_audit.operators.baselines import (
     MOMENTS_SCHEMA,
     merged_moments,
     moments,
-    with_spike_limit,
+    spike_limit,
 )
 from ledger_audit.operators.corrections import IS_DELETE, latest_changes
+from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.rules import DEFAULT_POLICY, REVENUE_SPIKE, Policy
 from ledger_audit.schema import KEY, LEDGER_COLUMNS, VALUE_COLUMNS
 from ledger_audit.sources.keyed_table import KeyedTable
@@ -83,8 +84,12 @@ class StoredAudit:
 
     def _rescored(self, stored: DataFrame, winners: DataFrame, baselines: DataFrame) -> DataFrame:
         """The rows to merge, with `old_score` and `touched`. A deleted record has no score."""
+        products = winners.selectExpr("explode(array(product, old.product)) AS product").distinct()
+        moved_limits = baselines.join(products, "product", "left_semi").select(
+            "product", spike_limit(self._policy.spike_k).alias("spike_limit")
+        )
         flipped = (
-            with_spike_limit(stored, baselines, self._policy.spike_k)
+            join_lookup(stored, moved_limits, ["product"], "inner")
             .where(f"coalesce({REVENUE_SPIKE}, false) != revenue_spike")
             .join(winners.select(KEY), KEY, "left_anti")
             .selectExpr(*LEDGER_COLUMNS, "anomaly_score AS old_score", "false AS touched")

@@ -49,12 +49,14 @@ class KeyedTable:
     def merge(self, rows: DataFrame, delete_if: str = "false", version: int | None = None) -> None:
         """Insert or replace `rows`, one per key, and remove those that meet `delete_if`.
 
-        A writer that may repeat itself names the `version`. If that one is finished, nothing is
-        written.
+        A writer that may repeat its last merge names the `version`. If that is finished, nothing
+        is written. An even older one means that the writer has lost track of the table, and fails.
         """
         current = self.version()
-        if version is not None and version <= current:
+        if version == current:
             return
+        if version is not None and version < current:
+            raise ValueError(f"{self.path} is at version {current}; cannot write version {version}")
         marked = rows.selectExpr(*self._columns(), f"({delete_if}) IS TRUE AS {DELETED}")
         self._write(marked, "changes", version or current + 1)
         self._compact_if_due()

@@ -20,7 +20,7 @@ _SOURCE = ("region", "product")
 def start_incidents(
     feed: DataFrame, folder: str, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per incident: faulty postings of a region and product with no longer gap."""
+    """Keep one row per incident of a region and product. A pause over `gap_minutes` ends one."""
     incidents = _incidents_table(feed.sparkSession, folder)
     gap = f"INTERVAL {gap_minutes} MINUTES"
 
@@ -80,6 +80,7 @@ def _within_reach(stored: DataFrame, spans: DataFrame, gap: str) -> DataFrame:
 def _joined(spans: DataFrame, stored: DataFrame, gap: str) -> DataFrame:
     """The incidents that both make together, and a row without postings for each one absorbed."""
     parts = spans.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
+    # A part starts an incident unless an earlier part reaches to within the gap of it.
     in_time = Window.partitionBy(*_SOURCE).orderBy("first_posted_at", "stored")
     reached = F.max("last_posted_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     own_start = F.expr(f"if(first_posted_at <= reached + {gap}, NULL, first_posted_at)")

@@ -68,7 +68,7 @@ def test_stream(spark, run, small_dir, tmp_path):
         ("stream daily-issues {ledger_feed} {out}", "set_aside"),
         ("stream-alerts {ledger_feed} {ledger} {out}", "alerts"),
         ("stream-uploads {ledger_lines} {ledger} {out}", "records/batch=0"),
-        ("stream-changes {ledger_changes} {out}", "changes/version=1"),
+        ("stream-changes {ledger_changes} {out} --batch-bytes 1000", "changes/version=1"),
         ("stream-matches {ledger_feed} {ledger_changes} {out}", "matches/changes/version=1"),
     ],
 )

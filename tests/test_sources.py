@@ -112,6 +112,8 @@ def test_keyed_table_merges_deletes_and_keeps_its_past(spark, tmp_path):
     stored.merge(literal_table(spark, [("a", 2), ("b", 0), (None, 2)], PAIRS), "value = 0")
     stored.merge(literal_table(spark, [("a", 3), ("c", None)], PAIRS), "value = 0")
     stored.merge(literal_table(spark, [("a", 99)], PAIRS), version=3)
+    with pytest.raises(ValueError, match="is at version 3"):
+        stored.merge(literal_table(spark, [("a", 99)], PAIRS), version=1)
 
     assert_rows(stored.read(), [("a", 3), ("c", None), (None, 2)])
     assert_rows(stored.read(version=2), [("a", 2), (None, 2)])
