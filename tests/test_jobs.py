@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledger_audit import audit, audit_export, write_ledger_csv, write_report
 from ledger_audit.operators.baselines import moments
@@ -56,6 +57,16 @@ def test_every_exported_row_is_logged_clean_or_quarantined(spark, odd_dir, tmp_p
     assert malformed == ["T1,2023-01,North"]
 
 
+def test_a_wrong_header_fails_the_audit_and_keeps_the_last_report(spark, tmp_path):
+    export, output = tmp_path / "export.csv", str(tmp_path / "out")
+    export.write_text(f"{HEADER}\nT1,2023-01,North,A,Online,1,5,5,3,2,\n")
+    audit_export(spark, str(export), output)
+    export.write_text(export.read_text().replace("Revenue,Cost", "Cost,Revenue"))
+    with pytest.raises(Py4JJavaError, match="header"):
+        audit_export(spark, str(export), output)
+    assert read_published(spark, output)["kpi_summary"].first().clean_revenue == 5
+
+
 def test_a_second_report_replaces_the_first(spark, odd_dir, tmp_path):
     write_report(table(spark, "ledger", [record("A"), record("B", revenue=-1)]), str(tmp_path))
     written = write_report(read_ledger(spark, odd_dir), str(tmp_path))
