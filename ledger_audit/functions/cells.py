@@ -1,6 +1,6 @@
 """What the text cells of an export mean: missing, a typed value, unreadable or overlong.
 
-Each function takes the name of a ledger column and reads the string column of that name.
+A function that takes the name of a ledger column reads the string column of that name.
 """
 
 from collections.abc import Sequence
@@ -70,6 +70,15 @@ def is_overlong(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return F.expr(f"if({too_long}, {_is_present(name, null_tokens)}, false)")
 
 
+def is_doubtful() -> Column:
+    """False for a row whose cells plainly fit their columns, as most do. Cheaper than typing."""
+    units, price, money = "-?[0-9]{1,9}+", r"-?[0-9]{1,7}+\.[0-9]*+", r"-?[0-9]{1,11}+\.[0-9]*+"
+    measures = " || ';' || ".join(MEASURES)
+    plain = [rf"({measures}) RLIKE r'\A{units};{price};{money};{money};{money}\z'"]
+    plain += [f"octet_length({name}) <= {limit}" for name, limit in TEXT_LIMITS.items()]
+    return F.expr(f"({' AND '.join(plain)}) IS NOT TRUE")
+
+
 def _is_present(name: str, null_tokens: Sequence[str]) -> str:
     if not null_tokens:
         return f"`{name}` IS NOT NULL"

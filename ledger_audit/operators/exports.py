@@ -31,7 +31,8 @@ def type_violations(export: DataFrame) -> DataFrame:
         F.when(offends, F.expr(f"struct('{name}' column_name, {name} value, '{reason}' reason)"))
         for name, offends, reason in checks
     ]
-    return export.select(KEY, F.inline(F.array_compact(F.array(*findings))))
+    doubtful = export.where(cells.is_doubtful())
+    return doubtful.select(KEY, F.inline(F.array_compact(F.array(*findings))))
 
 
 def column_profile(export: DataFrame) -> DataFrame:
@@ -103,9 +104,10 @@ def rejected_rows(export: DataFrame, refused_ids: DataFrame) -> DataFrame:
     A row is rejected on its own as `missing_id`, `unreadable` or `overlong`, or else for the
     `reason` that `refused_ids` gives for its id.
     """
-    refusals = refused_ids.selectExpr(KEY, "reason AS refusal")
+    rows = join_lookup(export, refused_ids.selectExpr(KEY, "reason AS refusal"), [KEY])
+    suspect = F.isnotnull("refusal") | cells.present(KEY).isNull() | cells.is_doubtful()
     return (
-        join_lookup(_screened(export), refusals, [KEY])
+        _screened(rows.where(suspect))
         .selectExpr("written.*", "coalesce(reason, refusal) AS reason")
         .where("reason IS NOT NULL")
     )

@@ -51,9 +51,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The malformed and unreadable lines with their file and original text."""
-    return parsed.where(IS_REJECTED).select("line_id", "file_name", "status", "line")
+def with_kind(parsed: DataFrame) -> DataFrame:
+    """Sort parsed lines into the `kind`s `records`, `quarantine` and `skipped`.
+
+    Only quarantined lines, the malformed and unreadable ones, keep their original text.
+    """
+    kind = f"""CASE WHEN {IS_RECORD} THEN 'records'
+                    WHEN {IS_REJECTED} THEN 'quarantine'
+                    ELSE 'skipped' END"""
+    line = f"if({IS_REJECTED}, line, NULL)"
+    return parsed.withColumns({"line": F.expr(line), "kind": F.expr(kind)})
 
 
 def file_checks(lines: DataFrame) -> DataFrame:

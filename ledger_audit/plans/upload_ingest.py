@@ -1,9 +1,8 @@
 """From uploaded CSV lines to typed records, setting aside the lines that cannot be read."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledger_audit.operators.uploads import IS_RECORD, IS_REJECTED, parse_lines
+from ledger_audit.operators.uploads import parse_lines, with_kind
 
 
 def ingest_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -12,12 +11,7 @@ def ingest_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
     Typed records go to `<output_dir>/lines/kind=records`, malformed and unreadable lines with
     their original text to `kind=quarantine`, and headers and blank lines to `kind=skipped`.
     """
-    kind = f"""CASE WHEN {IS_RECORD} THEN 'records'
-                    WHEN {IS_REJECTED} THEN 'quarantine'
-                    ELSE 'skipped' END"""
-    sorted_out = parse_lines(lines).withColumns(
-        {"line": F.expr(f"if({IS_REJECTED}, line, NULL)"), "kind": F.expr(kind)}
-    )
+    sorted_out = with_kind(parse_lines(lines))
     writer = sorted_out.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{output_dir}/lines", mode="overwrite", partitionBy="kind")
     written = lines.sparkSession.read.schema(sorted_out.schema).parquet(f"{output_dir}/lines")

@@ -70,9 +70,13 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch's rows to a dataset. A replayed batch replaces its own earlier attempt."""
-    rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+def write_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
+) -> DataFrame:
+    """Add a batch's rows to a dataset and read them back. A replay replaces the earlier attempt."""
+    own_folder = f"{path}/batch={batch_id}"
+    rows.write.parquet(own_folder, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_audit.operators.audit import audit
+from ledger_audit.operators.audit import audit, audited_schema
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
-from ledger_audit.operators.uploads import IS_RECORD, IS_REJECTED, parse_lines, rejected_lines
+from ledger_audit.operators.uploads import IS_RECORD, IS_REJECTED, parse_lines, with_kind
 from ledger_audit.sources.keyed_table import KeyedTable
-from ledger_audit.sources.publication import run_together
-from ledger_audit.sources.scratch import materialize
-from ledger_audit.streaming.runtime import start_batches, write_batch
+from ledger_audit.streaming.runtime import read_output, start_batches, write_batch
 
 _TALLIES = {
     "records": IS_RECORD,
@@ -27,7 +25,7 @@ def start_upload_audit(
     policy: Policy = DEFAULT_POLICY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Write audited records to `records` and bad lines to `quarantine`, and tally each file.
+    """Write audited records, quarantine the lines that cannot be read, and tally each file.
 
     Spikes are judged by the closed ledger's `product_moments`, which should be a stored table.
     """
@@ -35,22 +33,15 @@ def start_upload_audit(
     tallies = _tallies_table(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        audited = materialize(audit(parse_lines(batch), policy, product_moments), "batch")
-        added = audited.groupBy("file_name").agg(
+        audited = with_kind(audit(parse_lines(batch), policy, product_moments))
+        written = write_batch(audited, f"{folder}/lines", batch_id, partition_by="kind")
+        added = written.groupBy("file_name").agg(
             *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _TALLIES.items())
         )
         earlier = tallies.read(batch_id, lambda rows: rows.join(added, "file_name", "left_semi"))
         updated = added.unionByName(earlier).groupBy("file_name")
         updated = updated.agg(*(F.sum(name).alias(name) for name in _TALLIES))
-        records = audited.where(IS_RECORD).drop("status", "line")
-        run_together(
-            spark,
-            [
-                lambda: write_batch(records, f"{folder}/records", batch_id),
-                lambda: write_batch(rejected_lines(audited), f"{folder}/quarantine", batch_id),
-                lambda: tallies.merge(updated, version=batch_id + 1),
-            ],
-        )
+        tallies.merge(updated, version=batch_id + 1)
 
     return start_batches(lines, folder, "upload_audit", handle, every)
 
@@ -60,6 +51,23 @@ def read_file_tallies(spark: SparkSession, folder: str) -> DataFrame:
     return _tallies_table(spark, folder).read()
 
 
+def read_audited_uploads(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The records so far with their flags and scores, and the line that each came from."""
+    return _read_kind(spark, folder, "records", audited_schema(policy))
+
+
+def read_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed and unreadable lines so far, with their original text."""
+    return _read_kind(spark, folder, "quarantine", "status string, line string")
+
+
+def _read_kind(spark: SparkSession, folder: str, kind: str, columns: str) -> DataFrame:
+    schema = f"line_id bigint, file_name string, {columns}, kind string"
+    return read_output(spark, f"{folder}/lines", schema).where(F.col("kind") == kind).drop("kind")
+
+
 def _tallies_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
     return KeyedTable(spark, f"{folder}/tallies", schema, ["file_name"])

@@ -21,10 +21,12 @@ ODD_MONTHS += ["NA", "a=b", "9999-12"]
 REGIONS = ["North"] * 6 + ["South"] * 3 + ["NORTH", "North ", " ", "", None, "NA", "É", "E\u0301"]
 PRODUCTS = ["Busy"] * 6 + ["B", "B", "b", "", None, 'x,"y"\\', "two\nlines", "\U0001f4a1", "\uffee"]
 CHANNELS = ["Online", "Online", "Retail", "", None]
+IN_CENTS = {"unit_price": "10.00", "revenue": "100.00", "cost": "60.00", "profit": "40.00"}
+ODD_IDS = [None, "", "null", " ", "elevenchars", "\U0001f4a1" * 10]
 ODD_NUMBERS = [
     *("", "NA", "#N/A", None, " ", "12.0", "12.5", " 7 ", "\t7", "+3", "-0", ".5", "5.", "."),
     *("1e2", "1.005", "-1.005", "1E-3", "1e", "$5", "1,000", "ten", "Infinity", "1e12"),
-    *("2147483648", "7\n"),
+    *("99999999.995", "999999999999.995", "1;1.0", "2147483648", "7\n"),
 ]
 
 
@@ -90,15 +92,15 @@ def _export(chance: random.Random, ledger: list[dict]) -> list[dict]:
         column = chance.choice(VALUE_COLUMNS)
         row[column] = _values(chance)[column]
     rows += [
-        record(f"N{n}{column[:6]}", month="2024-07", **{column: cell})
+        record(f"N{n}{column[:6]}", month="2024-07", **{**IN_CENTS, column: cell})
         for n, cell in enumerate(ODD_NUMBERS)
         for column in MEASURES[:3]
     ]
-    rows += [record(odd_id) for odd_id in (None, "", "null", " ", "elevenchars", "\U0001f4a1" * 10)]
+    rows += [record(key, **IN_CENTS) for key in ODD_IDS]
     rows += [record("LONG", product="note\n" * 900), record("NA8", month="#N/A N/A")]
     spellings = [chance.choice(["5", "5.00"]) for _ in range(80)]
     rows += [record("SAME", month="2024-08", revenue=five) for five in spellings]
-    rows += [record("CLASH", cost=chance.choice([60, None])) for _ in range(20)]
+    rows += [record("CLASH", **IN_CENTS, channel=chance.choice(["A", None])) for _ in range(20)]
     return [{**row, "anomaly_type": chance.choice(["", None, "note"])} for row in rows + rows[:10]]
 
 

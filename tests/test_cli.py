@@ -67,7 +67,7 @@ def test_stream(spark, run, small_dir, tmp_path):
         ("reload {export} {out} --start-from {ledger} --single-line", "ledger/period=2030-01"),
         ("stream daily-issues {ledger_feed} {out}", "set_aside"),
         ("stream-alerts {ledger_feed} {ledger} {out}", "alerts"),
-        ("stream-uploads {ledger_lines} {ledger} {out}", "records/batch=0"),
+        ("stream-uploads {ledger_lines} {ledger} {out}", "lines/batch=0/kind=records"),
         ("stream-changes {ledger_changes} {out} --batch-bytes 1000", "changes/version=1"),
         ("stream-matches {ledger_feed} {ledger_changes} {out}", "matches/changes/version=1"),
     ],

@@ -7,6 +7,8 @@ from py4j.protocol import Py4JJavaError
 
 from ledger_audit import audit, audit_export, write_ledger_csv, write_report
 from ledger_audit.operators.baselines import moments
+from ledger_audit.operators.exports import typed_rows
+from ledger_audit.operators.lookup import join_null_safe
 from ledger_audit.plans import backfill, month_reload
 from ledger_audit.plans.fault_drill import prepare_ledger
 from ledger_audit.plans.month_reload import MonthlyLedger
@@ -16,6 +18,7 @@ from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.plans.upload_ingest import ingest_uploads
 from ledger_audit.queries.catalog import plain_sql
 from ledger_audit.queries.maintenance import ledger_upsert
+from ledger_audit.schema import LEDGER_COLUMNS
 from ledger_audit.sources.keyed_table import KeyedTable
 from ledger_audit.sources.monthly_table import write_months
 from ledger_audit.sources.publication import read_published
@@ -112,6 +115,14 @@ def test_load_gives_reasons_and_outlives_its_catalog(spark, tmp_path):
     )
 
 
+def test_every_exported_row_is_either_loaded_or_quarantined(spark, odd_dir, tmp_path):
+    export = read_table(spark, odd_dir, "ledger_raw")
+    loaded = load_export(export, "loads", "odd", str(tmp_path))
+    not_loaded = join_null_safe(typed_rows(export), loaded, LEDGER_COLUMNS, "left_anti")
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_rows(quarantine.drop("reason"), rows(not_loaded.select("written.*")))
+
+
 def test_uploads_are_split_into_records_and_quarantine(spark, tmp_path):
     # The last two lines are deliberately corrupted and made up for the test.
     texts = [HEADER, "", 'T1,,"a,""b""",,,1,1,"2",1,1,']

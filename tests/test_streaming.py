@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_audit.operators.baselines import moments
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.queries import streams
+from ledger_audit.queries.sql_parts import PARSED_LINES, audited
 from ledger_audit.sources.tables import TABLE_SCHEMAS, read_ledger
 from ledger_audit.streaming import corrections, incidents, postings, running_spikes, totals, uploads
 from ledger_audit.streaming.runtime import read_inbox
@@ -118,9 +119,16 @@ def test_upload_audit_and_its_side_outputs(spark, rig):
     rig.play(lambda: uploads.start_upload_audit(lines, baselines, rig.folder), "ledger_lines")
     tallies = uploads.read_file_tallies(spark, rig.folder)
     rig.check(tallies, streams.STREAM_UPLOAD_AUDIT_SQL)
-    outputs = ("records", "quarantine")
-    written = [spark.read.parquet(f"{rig.folder}/{name}").count() for name in outputs]
-    assert rows(tallies.selectExpr("sum(records)", "sum(rejected)")) == [tuple(written)]
+    rig.check(
+        uploads.read_audited_uploads(spark, rig.folder),
+        f"""SELECT * EXCLUDE (status, anomaly_type) FROM {audited(PARSED_LINES, "ledger")}
+        WHERE status = 'ok'""",
+    )
+    rig.check(
+        uploads.read_quarantined_lines(spark, rig.folder),
+        f"""SELECT line_id, file_name, status, line FROM {PARSED_LINES} NATURAL JOIN ledger_lines
+        WHERE status IN ('malformed', 'unreadable')""",
+    )
 
 
 def test_running_spikes(spark, rig, feed):
