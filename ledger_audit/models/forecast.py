@@ -36,6 +36,7 @@ def region_revenue_forecast(ledger: DataFrame, first_month: str, months: int = 3
         .withColumn("number", month_number())
     )
     monthly = materialize(monthly.where(f"number < {start + months}"), "region-months")
+    # The whole ledger's history is one figure per calendar month.
     history = monthly.where(f"number < {start}").groupBy("number")
     overall = dict(history.agg(F.expr("double(sum(revenue))")).collect())
 

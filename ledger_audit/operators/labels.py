@@ -13,16 +13,23 @@ from ledger_audit.schema import KEY, LABEL
 _HAS_LABEL = f"{LABEL} != ''"
 
 
-def label_rate(labels: DataFrame) -> DataFrame:
-    """One row: how many records there are, and how many of them carry a fault label."""
-    counts = labels.selectExpr("count(*) AS total_records", f"count_if({_HAS_LABEL}) AS labelled")
+def label_rate(labels: DataFrame, weight: str = "1") -> DataFrame:
+    """One row: how many records there are, and how many of them carry a fault label.
+
+    `weight` is the number of records that each row stands for.
+    """
+    counts = labels.selectExpr(
+        f"coalesce(sum({weight}), 0) AS total_records",
+        f"coalesce(sum({weight}) FILTER (WHERE {_HAS_LABEL}), 0) AS labelled",
+    )
     share = rounded_percent("labelled", "total_records", 1, half_even=True)
     return counts.withColumn("labelled_pct", share.cast("double"))
 
 
-def label_counts(labels: DataFrame) -> DataFrame:
+def label_counts(labels: DataFrame, weight: str = "1") -> DataFrame:
     """The number of records with each fault label, most frequent first."""
-    return labels.where(_HAS_LABEL).groupBy(LABEL).count().orderBy(F.desc("count"), LABEL)
+    counts = labels.where(_HAS_LABEL).groupBy(LABEL).agg(F.expr(f"sum({weight}) AS count"))
+    return counts.orderBy(F.desc("count"), LABEL)
 
 
 def verdicts(labels: DataFrame) -> DataFrame:

@@ -19,12 +19,11 @@ def prepare_ledger(bookings: DataFrame, output_dir: str, seed: int = DEFAULT_SEE
     """
     spark = bookings.sparkSession
     labelled = inject_faults(derive_measures(bookings), seed=seed)
-    profile = {"label_rate": label_rate(labelled), "label_counts": label_counts(labelled)}
     run_together(
         spark,
         [
             lambda: write_ledger_csv(labelled, f"{output_dir}/ledger"),
-            lambda: publish(profile, f"{output_dir}/profile"),
+            lambda: _publish_profile(labelled, f"{output_dir}/profile"),
         ],
     )
     return read_ledger_csv(spark, f"{output_dir}/ledger")
@@ -45,3 +44,14 @@ def run_fault_drill(
         graded = labelled.select(KEY, LABEL).join(log.select(KEY, "severity"), KEY, "left")
         publish({"detection": detection_by_label(graded)}, f"{output_dir}/drill")
     return read_published(spark, f"{output_dir}/drill")["detection"]
+
+
+def _publish_profile(labelled: DataFrame, folder: str) -> None:
+    """Both parts of the profile, from one pass over the records."""
+    with scratch_scope(labelled.sparkSession):
+        counts = materialize(labelled.groupBy(LABEL).count(), "labels")
+        profile = {
+            "label_rate": label_rate(counts, weight="count"),
+            "label_counts": label_counts(counts, weight="count"),
+        }
+        publish(profile, folder)
