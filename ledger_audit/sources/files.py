@@ -39,10 +39,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, replacing its earlier content."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its earlier content."""
     file_system, target = resolve(spark, path)
     stream = file_system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

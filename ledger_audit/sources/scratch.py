@@ -23,7 +23,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
+def materialize(table: DataFrame, purpose: str, **parquet_options: str) -> DataFrame:
     """Compute a table once, store it in the shared folder and read it back.
 
     This cuts the lineage as `checkpoint()` does. Parquet adds that later steps read only the
@@ -31,7 +31,7 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """
     spark = table.sparkSession
     path = scratch_path(spark, purpose)
-    table.write.parquet(path, mode="errorifexists")
+    table.write.options(**parquet_options).parquet(path, mode="errorifexists")
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
