@@ -8,10 +8,12 @@ states its query's result in DuckDB's dialect; only the tests run those.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.llm import bpe, language_id
+from ledger_audit.llm import bpe, language_id, pii
 from ledger_audit.llm.boilerplate import drop_boilerplate
 from ledger_audit.llm.decontamination import find_contamination
 from ledger_audit.llm.language_model import score_texts
+from ledger_audit.llm.neighbours import nearest_neighbours
+from ledger_audit.llm.simhash import near_duplicates
 from ledger_audit.llm.substrings import remove_repeats
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -112,6 +114,12 @@ FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id"""
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document that steps of at most two bits lead to."""
+    groups = near_duplicates(read(spark, data_dir), shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from three quarters of the corpus."""
     docs = read(spark, data_dir)
@@ -120,6 +128,28 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(4).alias("held_out"), "found.*")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: what the patterns find, and all spans with the tagger's."""
+    docs = read(spark, data_dir)
+    tagger = pii.train_tagger(docs.select("text", pii.pattern_spans("text").alias("spans")))
+    found = docs.select("doc_id", pii.find_pii("text", tagger).alias("found"))
+    matched = F.filter("found", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in runs of ten words that a benchmark item has too."""
     found = find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"), window=10)
@@ -133,3 +163,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)

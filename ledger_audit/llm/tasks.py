@@ -56,12 +56,15 @@ def strings(texts: pa.Array) -> list[str]:
 
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
-    """Cut a binary or array column into runs of at most `size` bytes or elements.
+    """Cut a column into runs of at most `size` bytes of binary, elements of arrays, or numbers.
 
     A row is never cut, so one that is larger than that makes a slice of its own.
     """
-    length_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    bounds = bounds_of(length_of(values).fill_null(0).to_numpy() + 1)
+    if pa.types.is_primitive(values.type):
+        bounds = np.arange(len(values) + 1)
+    else:
+        length_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        bounds = bounds_of(length_of(values).fill_null(0).to_numpy() + 1)
     start = 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
