@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.arrays import binary_column, flat_bytes
-from ledger_audit.llm.tasks import ship_library, slices
+from ledger_audit.llm.tasks import prepare_session, slices
 from ledger_audit.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -65,7 +65,7 @@ class Blocks:
     def pack(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Store rows in blocks of about `block_bytes` of their binary column `text`."""
         spark = rows.sparkSession
-        ship_library(spark)
+        prepare_session(spark)
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -65,7 +65,7 @@ def learn_profiles(
     profiles. Repeated rows count each time. Equally frequent n-grams rank shorter first, then by
     code point. Other columns are not read. More than `MAX_LANGUAGES` labels raise a ValueError.
     """
-    tasks.ship_library(docs.sparkSession)
+    tasks.prepare_session(docs.sparkSession)
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), tasks.text_bytes(text_col).alias("text")
     ).dropna(subset="lang")

@@ -19,11 +19,21 @@ from ledger_audit.sources import files
 from ledger_audit.sources.scratch import scratch_path
 
 SLICE_SIZE = 1 << 20
+# Both the JVM and Python hold several copies of a batch, which at the default 64 MB adds up.
+ARROW_BATCH_BYTES = 8_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get ready to run this library in tasks. A batch size that the session sets is kept."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on present and future executors, once per application."""
     package = Path(__file__).parents[1]
     application = spark.sparkContext.applicationId
@@ -80,15 +90,13 @@ def per_slice(
     It is called on `slices` of its first argument and gives one value per row, as an Arrow array or
     a list.
     """
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch.field(0), size):
-                result = function(*batch[part].flatten())
-                yield pa.array(result, arrow_type) if isinstance(result, list) else result
+    def apply(batch: pa.Array) -> pa.Array:
+        results = (function(*batch[part].flatten()) for part in slices(batch.field(0), size))
+        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     # Otherwise a filter on the result is pushed down, and everything is computed twice.
     once = F.arrow_udf(apply, spark_type).asNondeterministic()
