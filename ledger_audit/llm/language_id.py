@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 # More labels than there are languages means a wrong column. It also bounds the profiles' size.
 MAX_LANGUAGES = 1_000
 
+_HEATS = 256
 _SPACE = 0x20
 _CODE_POINT_BITS = 21
 
@@ -76,8 +77,14 @@ def learn_profiles(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    best = counts.withColumn("rank", rank).where(F.col("rank") <= size).toArrow().sort_by("rank")
+
+    def ranked_within(table: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+        return table.withColumn("rank", rank).where(F.col("rank") <= size)
+
+    # In two steps, so that no task sorts all n-grams of a language with a large alphabet.
+    finalists = ranked_within(counts, "lang", F.pmod(F.hash("gram"), F.lit(_HEATS)))
+    best = ranked_within(finalists, "lang").toArrow().sort_by("rank")
     ranked = defaultdict(list)
     for language, gram in zip(best["lang"].to_pylist(), best["gram"].to_pylist()):
         ranked[language].append(gram)

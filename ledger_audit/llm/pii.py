@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledger_audit.llm import pii_patterns
 from ledger_audit.llm.pii_patterns import KINDS, Span
 from ledger_audit.llm.tagger import Tagger
 from ledger_audit.llm.tasks import per_slice, strings, text_bytes
+from ledger_audit.sources.scratch import discard, materialize
 
 EXAMPLE_CHARS = 96
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
@@ -47,18 +48,23 @@ def train_tagger(
     """Fit a tagger to a bounded sample of texts with their spans (`SPANS_TYPE`).
 
     Each row offers one excerpt of `EXAMPLE_CHARS`: around one of its spans, else around a digit,
-    else anywhere. At most `examples_per_kind` are drawn, by hash, for each of the four kinds and
-    the two sorts of clean text. For each kind, `respelled_per_kind` more put its values, spelled
-    differently, into clean excerpts. `training` is passed on to `Tagger.train`.
+    else anywhere. About `examples_per_kind` are drawn, by hash, for each of the four kinds and the
+    two sorts of clean text, and never twice as many in all. For each kind, `respelled_per_kind`
+    more put its values, spelled differently, into clean excerpts. `training` is passed on to
+    `Tagger.train`.
 
     Null and empty texts teach nothing, nor do spans with a null, of another kind, or outside their
     text. Without any span, as in an empty table, the tagger finds nothing. Equal excerpts count
     once, the result does not depend on the order of the rows, and other columns are not read.
     """
-    excerpts = _excerpts(labelled, text_col, spans_col).distinct()
-    by_hash = Window.partitionBy("sort").orderBy(F.xxhash64("excerpt"), "spans")
-    drawn = excerpts.withColumn("rank", F.row_number().over(by_hash))
-    sample = drawn.where(F.col("rank") <= examples_per_kind).collect()
+    excerpts = materialize(_excerpts(labelled, text_col, spans_col).distinct(), "excerpts")
+    sizes = excerpts.groupBy("sort").count().collect()
+    drawn = F.lit(False)
+    for sort, size in sizes:
+        lucky = F.pmod(F.xxhash64("excerpt"), F.lit(size)) < examples_per_kind
+        drawn |= (F.col("sort") == sort) & lucky
+    sample = excerpts.where(drawn).limit(2 * examples_per_kind * len(sizes)).collect()
+    discard(excerpts)
     examples = sorted(map(_example, sample))
     return Tagger.train(examples + _respelled(examples, respelled_per_kind), **training)
 
