@@ -28,12 +28,13 @@ def drop_boilerplate(
     min_pages: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_cols: tuple[str, str] = ("n_lines", "n_dropped"),
 ) -> DataFrame:
     """Remove each line that is on more than `max_ratio` of the pages of its host.
 
     It must also be on `min_pages` pages, or a small site would lose all its text. A line counts
     once per page, and all its occurrences go. A share of exactly `max_ratio` stays, as do blank
-    lines. `text_col` is replaced, and `n_lines` and `n_dropped` are added or replaced.
+    lines. `text_col` is replaced; `count_cols` get the numbers of all lines and of dropped ones.
 
     Every row is a page and stays, even with nothing left of its text; that includes repeated rows
     and null ids. Rows without a host make up one site. A null or empty text has no lines and is
@@ -63,8 +64,8 @@ def drop_boilerplate(
     return joined.withColumns(
         {
             text_col: F.when(untouched, text).otherwise(_without(F.col(split), F.col(dropped))),
-            "n_lines": F.when(text != "", F.size(split)).otherwise(0).cast("long"),
-            "n_dropped": F.when(untouched, 0).otherwise(F.size(dropped)).cast("long"),
+            count_cols[0]: F.when(text != "", F.size(split)).otherwise(0).cast("long"),
+            count_cols[1]: F.when(untouched, 0).otherwise(F.size(dropped)).cast("long"),
         }
     ).drop(key, dropped, split)
 
