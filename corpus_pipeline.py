@@ -32,13 +32,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that are common within a source, and set `n_chars` to the new length.
 
-    A document that was nothing but such lines goes. Null and empty texts stay as they are, null
+    A document that loses all its lines goes. Null and empty texts stay as they are, null
     sources are one source, and repeated rows count as pages of their own.
     """
-    pages = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
-    kept = drop_boilerplate(pages).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    cleaned = kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    lines, dropped = spare_name(), spare_name()
+    cleaned = drop_boilerplate(docs, host="source", count_cols=(lines, dropped))
+    kept = cleaned.where(F.col(dropped) < F.greatest(lines, F.lit(1))).drop(lines, dropped)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
