@@ -104,12 +104,14 @@ class Blocks:
         )
         # The packets are by far the largest files, and of no use once the answers are stored.
         settings = self.table.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
+        before = settings.get(_SHUFFLE_CLEANUP, None)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
             return materialize(answers, "totals", compression="zstd", **_LARGE_ROWS)
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            settings.unset(_SHUFFLE_CLEANUP)
+            if before is not None:
+                settings.set(_SHUFFLE_CLEANUP, before)
 
     def _map_numbered(
         self, function: Callable[..., pa.Table], schema: str, totals: Sequence[DataFrame]

@@ -119,7 +119,8 @@ class _Search:
         cut_from, cut_to = words.starts[first], np.minimum(next_word_at, words.byte_bounds[text + 1])
         kept = words.data[~arrays.covered(cut_from, cut_to, len(words.data))]
         kept_bounds = words.byte_bounds - arrays.bounds_of(cut_to - cut_from)[run_bounds]
-        ranges = arrays.struct_column(first_word=first, end_word=end)
+        origin = words.bounds[text]
+        ranges = arrays.struct_column(first_word=first - origin, end_word=end - origin)
         return pa.table(
             {
                 "id": self.ids,
