@@ -16,7 +16,7 @@ from ledger_audit.llm.boilerplate import drop_boilerplate
 from ledger_audit.llm.decontamination import drop_contaminated
 from ledger_audit.llm.queries import RANK_FILE, read
 from ledger_audit.llm.simhash import drop_near_duplicates
-from ledger_audit.llm.tasks import text_bytes
+from ledger_audit.llm.tasks import spare_name, text_bytes
 from ledger_audit.sources.scratch import materialize
 
 
