@@ -1,5 +1,8 @@
 """Apply the stream of corrections, and match it with the faulty postings that it deals with."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +12,11 @@ from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.rules import FAULTY
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.schema import KEY
+from ledger_audit.sources import files
 from ledger_audit.sources.keyed_table import KeyedTable
 from ledger_audit.sources.scratch import materialize
-from ledger_audit.streaming.runtime import read_output, start_batches, write_batch
+from ledger_audit.sources.tables import literal_table
+from ledger_audit.streaming.runtime import start_batches
 
 _POSTING = ("posting_id", KEY, "posted_at")
 _CHANGE = (KEY, "change_id", "changed_at", "change_type")
@@ -47,18 +52,17 @@ def start_matching(
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch.distinct(), "batch")
         new_changes = arrivals.where("change_id IS NOT NULL").select(*_CHANGE, "day")
-        write_batch(new_changes, seen_path, batch_id)
-
-        # Stored rows carry their day, so that the scan can skip those out of this batch's reach.
-        reach = within_hours // 24 + 1
-        days = arrivals.selectExpr(f"min(day) - {reach}", f"max(day) + {reach}").first()
-        in_reach = F.col("day").between(*days)
-
-        recent = matches.read(only=lambda rows: rows.where(in_reach))
-        reopened = _of_records(recent, new_changes).select(*_POSTING)
-        new_postings = arrivals.where("posting_id IS NOT NULL").select(*_POSTING)
+        # A replay adds its changes a second time, which matching ignores.
+        new_changes.hint("rebalance", "day").write.parquet(seen_path, "append", partitionBy="day")
+
+        # A change can be the match of postings before it, and a posting needs the changes after it.
+        reach = range(-(-within_hours // 24) + 1)
+        reopened_days = _days(new_changes, [-days for days in reach])
+        recent = matches.read(only=lambda rows: rows.where(F.col("day").isin(reopened_days)))
+        reopened = _of_records(recent, new_changes).select(*_POSTING, "day")
+        new_postings = arrivals.where("posting_id IS NOT NULL").select(*_POSTING, "day")
         postings = materialize(new_postings.union(reopened).distinct(), "postings")
-        seen = read_output(spark, seen_path, f"record_id string, {_CHANGE_SCHEMA}").where(in_reach)
+        seen = _changes_of_days(spark, seen_path, _days(postings, reach))
         matched = earliest_corrections(postings, _of_records(seen, postings), within_hours)
         matches.merge(matched.withColumn("day", F.to_date("posted_at")))
 
@@ -78,6 +82,22 @@ def _matches_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/matches", schema, ["posting_id"])
 
 
+def _days(rows: DataFrame, shifts: Sequence[int]) -> list[date]:
+    """The days that lie one of `shifts` from a row's `day`. The calendar bounds their number."""
+    own = [day.toordinal() for (day,) in rows.select("day").dropna().distinct().collect()]
+    shifted = sorted({day + shift for day in own for shift in shifts})
+    return [date.fromordinal(day) for day in shifted if 1 <= day <= date.max.toordinal()]
+
+
+def _changes_of_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
+    """The stored changes of these days. No other day's folder is listed."""
+    schema = f"record_id string, {_CHANGE_SCHEMA}"
+    folders = [f"{path}/day={day}" for day in days if files.exists(spark, f"{path}/day={day}")]
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _of_records(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose record also occurs in `others`."""
     return join_lookup(rows, others.select(KEY).distinct(), [KEY], "inner")

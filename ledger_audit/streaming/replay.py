@@ -28,7 +28,7 @@ def replay(table: DataFrame, order: str, deliveries: int | None = None) -> Itera
     deliveries = deliveries or delivery_count(table)
     folder = scratch_path(spark, "replay")
     parts = table.withColumn("delivery", _delivery(table, order, deliveries))
-    parts.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+    parts.hint("rebalance", "delivery").write.parquet(f"{folder}/waiting", partitionBy="delivery")
 
     files.write_marker(spark, f"{folder}/inbox/_open")
     for delivery in range(deliveries):

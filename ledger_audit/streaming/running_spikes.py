@@ -17,6 +17,7 @@ from ledger_audit.operators.baselines import (
     merged_moments,
     own_moments,
 )
+from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.operators.spikes import HAS_BASELINE, records_above
 from ledger_audit.schema import MONEY
@@ -40,14 +41,24 @@ _BASELINES_SCHEMA = (
 def start_running_spikes(
     feed: DataFrame, folder: str, k: Decimal | float = SPIKE_K, every: str | None = None
 ) -> StreamingQuery:
-    """Write spikes as they are found. Batches must follow `received_at`; ties may span them."""
+    """Write spikes as they are found. Batches should follow `received_at`; ties may span them.
+
+    A posting that was received before one of its product that an earlier batch has judged cannot be
+    put in its place any more. It is set aside (see `read_out_of_order`) and enters no baseline.
+    """
     spark = feed.sparkSession
     baselines = KeyedTable(spark, f"{folder}/baselines", _BASELINES_SCHEMA, ["product"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        postings = materialize(batch, "batch")
-        products = postings.select("product").distinct()
+        arrivals = materialize(batch, "batch")
+        products = arrivals.select("product").distinct()
         known = baselines.read(batch_id, lambda rows: rows.join(products, "product", "left_semi"))
+        known, postings = materialize(known, "known"), arrivals
+        if _overlap(known, arrivals):
+            timed = join_lookup(arrivals, known.select("product", "latest_at"), ["product"])
+            behind = F.expr("(received_at < latest_at) IS TRUE")
+            write_batch(timed.where(behind).drop("latest_at"), f"{folder}/out_of_order", batch_id)
+            postings = materialize(timed.where(~behind).drop("latest_at"), "batch")
         timeline = materialize(_timeline(postings, known), "timeline")
         spikes = _spikes(postings, timeline, k)
         run_together(
@@ -67,6 +78,18 @@ def read_running_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, f"{folder}/spikes", _SPIKES_SCHEMA)
 
 
+def read_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings that were set aside, as they came after a later one of their product."""
+    schema = f"posting_id bigint, product string, received_at timestamp_ntz, revenue {MONEY}"
+    return read_output(spark, f"{folder}/out_of_order", schema)
+
+
+def _overlap(known: DataFrame, arrivals: DataFrame) -> bool:
+    """Whether any arrival is older than the newest posting in any of the baselines."""
+    times = known.select("latest_at").unionByName(arrivals, allowMissingColumns=True)
+    return bool(times.selectExpr("min(received_at) < max(latest_at)").first()[0])
+
+
 def _timeline(postings: DataFrame, known: DataFrame) -> DataFrame:
     """Moments per product and instant. All that came before has a null time, which sorts first."""
     settled = known.selectExpr(

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,8 +15,8 @@ from ledger_audit.queries import streams
 from ledger_audit.queries.sql_parts import PARSED_LINES, audited
 from ledger_audit.sources.tables import TABLE_SCHEMAS, read_ledger
 from ledger_audit.streaming import corrections, incidents, postings, running_spikes, totals, uploads
-from ledger_audit.streaming.runtime import read_inbox
-from tests.builders import arrow_table, at, posting, read_rows
+from ledger_audit.streaming.runtime import await_all, read_inbox
+from tests.builders import arrow_table, at, change, posting, read_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows
 
 
@@ -151,6 +152,17 @@ def test_postings_tied_across_batches_do_not_see_each_other(spark, rig, feed):
     assert_rows(spikes, [(n, "A", 900, 2, 100.0, 2**0.5) for n in (3, 4, 5)])
 
 
+def test_a_posting_that_comes_after_a_later_one_is_set_aside(spark, rig, feed):
+    first = [posting(1, at(days=10), revenue=99), posting(2, at(days=11), revenue=101)]
+    late = [posting(3, at(days=1), revenue=900), posting(4, at(days=1), product="B")]
+    for batch in (first, [*late, posting(5, at(days=12), revenue=800)]):
+        rig.deliver("ledger_feed", batch)
+        running_spikes.start_running_spikes(feed, rig.folder).awaitTermination()
+    spikes = running_spikes.read_running_spikes(spark, rig.folder)
+    assert_rows(spikes, [(5, "A", 800, 2, 100.0, 2**0.5)])
+    assert rows(running_spikes.read_out_of_order(spark, rig.folder)) == [(3, "A", at(days=1), 900)]
+
+
 def test_incidents(spark, rig, feed):
     rig.play(lambda: incidents.start_incidents(feed, rig.folder), "ledger_feed")
     rig.check(incidents.read_incidents(spark, rig.folder), streams.STREAM_ANOMALY_INCIDENTS_SQL)
@@ -182,3 +194,49 @@ def test_matching_corrections(spark, rig, feed):
     tables = ("ledger_feed", "ledger_changes")
     rig.play(lambda: corrections.start_matching(feed, changes, rig.folder), *tables)
     rig.check(corrections.read_matches(spark, rig.folder), streams.STREAM_CORRECTION_MATCHES_SQL)
+
+
+@pytest.mark.parametrize("match_id", [1, 2])
+def test_a_change_from_before_a_posting_does_not_undo_its_match(spark, tmp_path, match_id):
+    changes = [change(match_id, at(days=25), "R"), change(3 - match_id, at(days=14), "R")]
+    feed = [posting(7, at(days=20), record_id="R", revenue=-5)]
+    tables = write_tables(tmp_path, ledger_feed=feed, ledger_changes=changes)
+    matches = streams.stream_correction_matches(spark, tables)
+    assert rows(matches.select("posting_id", "change_id")) == [(7, match_id)]
+
+
+def test_sixty_days_delivered_late_in_narrow_batches(spark, rig, feed):
+    chance, changes = random.Random(8), rig.stream("ledger_changes")
+
+    def moment(number):
+        """Every third moment lies within minutes of where two batches meet."""
+        near_a_cut = at(days=12 * chance.randint(1, 4), minutes=chance.randint(-40, 40))
+        return at(hours=chance.randrange(60 * 24)) if number % 3 else near_a_cut
+
+    posted = [posting(n, moment(n), record_id=f"R{n % 20}", revenue=-1) for n in range(200)]
+    made = [change(n, moment(n), f"R{n % 20}") for n in range(100)]
+    for span in (3, 1, 4, 0, 2):
+        start, end = at(days=12 * span), at(days=12 * span + 12)
+        rig.deliver("ledger_feed", [p for p in posted if start <= p["posted_at"] < end])
+        rig.deliver("ledger_changes", [c for c in made if start <= c["changed_at"] < end])
+        await_all(
+            corrections.start_matching(feed, changes, rig.folder),
+            incidents.start_incidents(feed, rig.folder),
+        )
+
+    def match(row):
+        start, end = row["posted_at"], row["posted_at"] + timedelta(days=7)
+        own = [(c["changed_at"], c["change_id"]) for c in made if c["record_id"] == row["record_id"]]
+        return min((c for c in own if start <= c[0] <= end), default=(None, None))
+
+    matches = corrections.read_matches(spark, rig.folder)
+    expected = [(row["posting_id"], *match(row)) for row in posted]
+    assert_rows(matches.select("posting_id", "changed_at", "change_id"), expected)
+
+    bursts = []
+    for time in sorted(row["posted_at"] for row in posted):
+        if not bursts or time - bursts[-1][-1] > timedelta(minutes=30):
+            bursts.append([])
+        bursts[-1].append(time)
+    expected = [("North", "A", burst[0], burst[-1], len(burst)) for burst in bursts]
+    assert_rows(incidents.read_incidents(spark, rig.folder), expected)
