@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.baselines import moments, with_spike_limit
+from ledger_audit.operators.baselines import sized_moments, with_spike_limit
 from ledger_audit.operators.once import sort_selection
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
 from ledger_audit.schema import KEY, LEDGER_COLUMNS, LEDGER_SCHEMA, with_ledger_types
@@ -19,11 +19,15 @@ def audit(
     Spikes are judged against `product_moments`, by default those of `ledger` itself. Filter after
     auditing, therefore: filtering first changes the baselines. A stream must be given its moments.
 
-    The ledger is scanned twice and, while the baselines fit a broadcast, never shuffled.
+    The ledger is scanned twice and never shuffled while the baselines fit a broadcast. Beyond that
+    it is scanned three times, and the records of all but the busiest products are shuffled.
+
+    This call is not lazy on a large ledger: to learn the baselines' size, it makes the first scan
+    and stores them in the shared folder. They stay there unless it is made in a `scratch_scope`.
     """
     ledger = with_ledger_types(ledger)
     if product_moments is None:
-        product_moments = moments(ledger)
+        product_moments = sized_moments(ledger)
     limited = with_spike_limit(ledger, product_moments, policy.spike_k)
     flagged = apply_rules(limited, policy).drop("spike_limit")
     return flagged.withColumn("anomaly_score", anomaly_score(policy)).withColumns(

@@ -75,18 +75,12 @@ def spike_limit(k: Decimal | float = SPIKE_K, population: bool = False) -> Colum
     that cent lies on, as long as they fit into 38 digits.
     """
     numerator, denominator = Decimal(str(k)).as_integer_ratio()
-    freedom = _degrees_of_freedom(population)
-    # `t` is the threshold in cents. The nearest cent is above it if, with both sides squared and
-    # all fractions cleared, its distance from the mean exceeds the allowance of k deviations.
-    lead = "(CAST(rint(t) AS decimal(18,0)) * revenue_count - cents_sum)"
-    distance = f"try_multiply(try_multiply({lead}, abs({lead})), {freedom} * {denominator**2}BD)"
-    allowance = f"try_multiply({_EXACT_SPREAD}, revenue_count * {numerator * abs(numerator)}BD)"
-    last_cent = f"""t -> CASE
-        WHEN abs(t - rint(t)) > 1e-13 * (abs(t) + abs({_MEAN})) THEN floor(t)
-        ELSE bigint(rint(t)) - int(coalesce({distance} > {allowance}, rint(t) > t)) END"""
-    threshold = f"{_MEAN} + {float(k)}D * {_deviation(population)}"
-    limit = f"transform(array({threshold}), {last_cent})[0] * 0.01"
-    return F.expr(f"CASE WHEN {freedom} > 0 THEN CAST({limit} AS decimal(18,2)) END")
+    return F.expr(_limit(f"{numerator}BD", denominator, population))
+
+
+def spike_limits(hundredths: str) -> Column:
+    """The `spike_limit` for each k in a SQL array that gives them in whole hundredths."""
+    return F.expr(f"transform({hundredths}, k -> {_limit('CAST(k AS decimal(9,0))', 100, False)})")
 
 
 def moments(
@@ -100,6 +94,15 @@ def moments(
     return keyed.groupBy(*by).agg(*moment_aggregates(value))
 
 
+def sized_moments(ledger: DataFrame) -> DataFrame:
+    """The `moments` of each product with its number of `records`, which tells the busy ones.
+
+    Records without a product are counted too, in a row whose moments are empty.
+    """
+    aggregates = moment_aggregates("if(product IS NULL, NULL, revenue)")
+    return ledger.groupBy("product").agg(*aggregates, F.expr("count(*) AS records"))
+
+
 def baseline(
     ledger: DataFrame, by: Sequence[str] = ("product",), value: str = "revenue"
 ) -> DataFrame:
@@ -124,8 +127,31 @@ def with_spike_limit(
     records: DataFrame, product_moments: DataFrame, k: Decimal | float = SPIKE_K
 ) -> DataFrame:
     """Every record with its product's `spike_limit`, null if the product has none."""
-    limits = product_moments.select("product", spike_limit(k).alias("spike_limit"))
-    return join_lookup(records, limits, ["product"])
+    return join_by_product(records, product_moments, spike_limit(k).alias("spike_limit"))
+
+
+def join_by_product(records: DataFrame, product_moments: DataFrame, value: Column) -> DataFrame:
+    """Add a function of each record's product's `moments` or `sized_moments`."""
+    if "records" not in product_moments.columns:
+        return join_lookup(records, product_moments.select("product", value), ["product"])
+    lookup = product_moments.select("product", value, "records")
+    return join_lookup(records, lookup, ["product"], frequency="records")
+
+
+def _limit(numerator: str, denominator: int, population: bool) -> str:
+    """The spike limit for a k whose numerator is a SQL decimal."""
+    freedom = _degrees_of_freedom(population)
+    # `t` is the threshold in cents. The nearest cent is above it if, with both sides squared and
+    # all fractions cleared, its distance from the mean exceeds the allowance of k deviations.
+    lead = "(CAST(rint(t) AS decimal(18,0)) * revenue_count - cents_sum)"
+    distance = f"try_multiply(try_multiply({lead}, abs({lead})), {freedom} * {denominator**2}BD)"
+    allowance = f"try_multiply({_EXACT_SPREAD}, revenue_count * ({numerator} * abs({numerator})))"
+    last_cent = f"""t -> CASE
+        WHEN abs(t - rint(t)) > 1e-13 * (abs(t) + abs({_MEAN})) THEN floor(t)
+        ELSE bigint(rint(t)) - int(coalesce({distance} > {allowance}, rint(t) > t)) END"""
+    threshold = f"{_MEAN} + double({numerator}) / {denominator}D * {_deviation(population)}"
+    limit = f"transform(array({threshold}), {last_cent})[0] * 0.01"
+    return f"CASE WHEN {freedom} > 0 THEN CAST({limit} AS decimal(18,2)) END"
 
 
 def _wide_sum(value: str) -> str:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ledger_audit.functions.cells import present
 from ledger_audit.functions.money import total
-from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.lookup import fits_broadcast, join_lookup
 from ledger_audit.schema import DIMENSIONS, KEY, VALUE_COLUMNS
+from ledger_audit.sources.monthly_table import in_periods, periods_of
+from ledger_audit.sources.scratch import materialize
 
 _GROUP = ("month", "region", "product")
 _CAUSES = ("extra", "lost", "moved", "changed")
@@ -23,7 +25,7 @@ def record_differences(ledger: DataFrame, exported: DataFrame) -> DataFrame:
                      WHEN exported IS NULL THEN 'only_table'
                      ELSE 'differs' END"""
     difference = "coalesce(exported.revenue, 0) - coalesce(stored.revenue, 0)"
-    return (
+    differences = (
         _paired(ledger, exported)
         .where("NOT stored <=> exported")
         .withColumn("status", F.expr(status))
@@ -32,8 +34,11 @@ def record_differences(ledger: DataFrame, exported: DataFrame) -> DataFrame:
             "status",
             f"if(status = 'differs', concat_ws(',', {unequal}), NULL) AS changed_columns",
             f"CAST({difference} AS decimal(15,2)) AS revenue_diff",
+            "stored.month",
         )
     )
+    marked = _with_month_exported(differences, exported)
+    return marked.where("month_exported OR status != 'only_table'").drop("month", "month_exported")
 
 
 def revenue_gap_causes(ledger: DataFrame, exported: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def revenue_gap_causes(ledger: DataFrame, exported: DataFrame) -> DataFrame:
         )
         .where(" OR ".join(f"{name} != 0" for name in _CAUSES))
     )
-    return join_lookup(gaps, _months(exported), ["month"], "inner").drop("month_exported")
+    return _with_month_exported(gaps, exported).where("month_exported").drop("month_exported")
 
 
 def _paired(
@@ -69,21 +74,24 @@ def _paired(
 ) -> DataFrame:
     """Each id with a `stored` and an `exported` struct, null on the side that lacks it.
 
-    Only the exported months of the ledger are shuffled. The rest of it is merely searched for the
-    exported ids that those months lack.
+    The ledger is narrowed to the exported months, and the rest of it is merely searched for the
+    exported ids that those lack. Malformed months are picked by hash, so a few others come along.
     """
-    # An export cannot tell text such as `NA` from null, so the stored side must not either.
-    comparable = ledger.withColumns({name: present(name) for name in DIMENSIONS})
-    marked = join_lookup(comparable, _months(exported), ["month"])
-    covered = marked.where("month_exported")
+    covered = ledger.where(in_periods(periods_of(exported)))
     strays = exported.select(KEY).join(covered.select(KEY), KEY, "left_anti")
-    moved_in = join_lookup(marked.where("month_exported IS NULL"), strays, [KEY], "inner")
+    moved_in = ledger.join(materialize(strays, "strays"), KEY, "left_semi")
 
+    # An export cannot tell text such as `NA` from null, so the stored side must not either.
+    comparable = covered.unionByName(moved_in).withColumns({c: present(c) for c in DIMENSIONS})
     values = f"struct({', '.join(columns)})"
-    stored = covered.unionByName(moved_in).selectExpr(KEY, f"{values} AS stored")
+    stored = comparable.selectExpr(KEY, f"{values} AS stored")
     return stored.join(exported.selectExpr(KEY, f"{values} AS exported"), KEY, "full")
 
 
-def _months(exported: DataFrame) -> DataFrame:
-    months = exported.where("month IS NOT NULL").select("month").distinct()
-    return months.withColumn("month_exported", F.lit(True))
+def _with_month_exported(findings: DataFrame, exported: DataFrame) -> DataFrame:
+    """Add `month_exported`: true if the export holds the row's month, and otherwise null."""
+    months = materialize(exported.where("month IS NOT NULL").select("month").distinct(), "months")
+    months = months.withColumn("month_exported", F.lit(True))
+    if not fits_broadcast(months):
+        findings = materialize(findings, "findings")
+    return join_lookup(findings, months, ["month"])

@@ -33,17 +33,20 @@ def measure_consistency(ledger: DataFrame) -> DataFrame:
 def double_postings(ledger: DataFrame) -> DataFrame:
     """Records that equal one with a lower id in all nine values, each with that original.
 
-    Only a hash of each record is shuffled to find the suspects, which are then compared in full.
-    Sets of twins are aggregated and joined back, so no set has to fit into one task.
+    Hashes are counted to find the suspects, which are then compared in full. The other records are
+    shuffled only if the repeated hashes are too many to broadcast. Sets of twins are aggregated and
+    joined back, so no set has to fit into one task.
     """
     hashed = ledger.select(KEY, *VALUE_COLUMNS, F.xxhash64(*VALUE_COLUMNS).alias("hash"))
-    repeated = hashed.groupBy("hash").count().where("count > 1").drop("count")
-    suspects = materialize(join_lookup(hashed, repeated, ["hash"], "inner"), "suspects")
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    suspects = join_lookup(hashed, repeated, ["hash"], "inner", frequency="count")
+    suspects = materialize(suspects, "suspects")
     twins = suspects.groupBy(*VALUE_COLUMNS).agg(
         F.expr(f"min({KEY}) AS original_id"), F.expr("count(*) AS copies")
     )
+    twins = twins.withColumn("count", F.col("copies"))
     return (
-        join_lookup(suspects, twins, VALUE_COLUMNS, "inner")
+        join_lookup(suspects, twins, VALUE_COLUMNS, "inner", frequency="count")
         .where(f"{KEY} != original_id")
         .select(KEY, "original_id", "copies", "revenue")
     )

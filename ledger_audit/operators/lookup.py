@@ -15,7 +15,11 @@ _log = logging.getLogger(__name__)
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    frequency: str | None = None,
 ) -> DataFrame:
     """Add to each row of `facts` the other columns of the `lookup` row with the same keys.
 
@@ -26,14 +30,20 @@ def join_lookup(
     large, by storing them. Spark broadcasts one that fits, and `facts` is not shuffled. Of a larger
     one only the rows of the `BUSY_KEYS` most frequent keys are broadcast. The remaining facts are
     shuffled, and none of their keys holds more than 1 / `BUSY_KEYS` of the table.
+
+    Finding those keys takes a pass over `facts`, unless `frequency` names a column of `lookup` that
+    counts them. Every key with many facts then needs a row there. That column is not added.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     lookup, fits = _measured(lookup)
+    counts = lookup.select(*keys, F.col(frequency).alias("_rows")) if frequency else None
+    lookup = lookup.drop(frequency) if frequency else lookup
     if fits:
         return join_null_safe(facts, lookup, keys, how)
-    join_large = _salted_join if facts.isStreaming else _split_join
-    return join_large(facts, lookup, keys, how)
+    if facts.isStreaming:
+        return _salted_join(facts, lookup, keys, how)
+    return _split_join(facts, lookup, keys, how, counts)
 
 
 def join_lookups(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -61,27 +71,39 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for a table is within the session's broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, stored if that was needed to learn its size, and whether it can be broadcast.
 
     Adaptive execution would find the size as well, but only after it has shuffled the facts.
     """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return lookup, True
     stored = materialize(lookup, "lookup")
-    size = estimated_bytes(stored)
-    _log.info("Lookup of %s has %d bytes; the broadcast limit is %d", lookup.columns, size, limit)
-    return stored, size <= limit
+    _log.info("Lookup of %s has %d bytes", lookup.columns, estimated_bytes(stored))
+    return stored, fits_broadcast(stored)
 
 
-def _split_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    frequencies = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busiest = frequencies.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).select(*keys)
+def _split_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    counts_every_key = counts is None
+    if counts_every_key:
+        counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    busiest = counts.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).select(*keys)
     # Both broadcasts have at most `BUSY_KEYS` rows.
     busy_keys = materialize(busiest, "busy-keys")
     busy_lookup = F.broadcast(join_null_safe(lookup, F.broadcast(busy_keys), keys, "left_semi"))
-    if busy_keys.count() < BUSY_KEYS:
+    if counts_every_key and busy_keys.count() < BUSY_KEYS:
         return join_null_safe(facts, busy_lookup, keys, how)
 
     busy_facts = join_null_safe(facts, F.broadcast(busy_keys), keys, "left_semi")

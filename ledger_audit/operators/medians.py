@@ -21,25 +21,29 @@ def band(value: str) -> Column:
 
 
 def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """One row per group with the median of `value` as column `name`. Neither may hold nulls."""
-    banded = rows.select(group, value, band(value))
+    """One row per group with the median of `value` as column `name`, and the group's `size`.
+
+    Each row stands for `copies` equal values. No column may hold nulls, and `rows` is read more
+    than once.
+    """
+    banded = rows.select(group, value, "copies", band(value))
     whole_group = Window.partitionBy(group)
     middle_bands = (
         banded.groupBy(group, "band")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.expr("sum(copies) AS copies"))
         .withColumn("before", F.sum("copies").over(whole_group.orderBy("band")) - F.col("copies"))
         .withColumn("size", F.sum("copies").over(whole_group))
         .where(_COVERS_MIDDLE)
         .select(group, "band", "size", F.min("before").over(whole_group).alias("below"))
     )
-    candidates = join_lookup(banded, middle_bands, [group, "band"], "inner")
-    candidates = candidates.groupBy(group, value, "size", "below").agg(F.expr("count(*) AS copies"))
+    middle = join_lookup(banded, middle_bands, [group, "band"], "inner")
+    candidates = middle.groupBy(group, value, "size", "below").agg(F.expr("sum(copies) AS copies"))
     ordered = scan_in_order(
         materialize(candidates, "middle"), group, [value], sums_before={"before": "copies"}
     )
     return (
         ordered.withColumn("before", F.expr("below + before"))
         .where(_COVERS_MIDDLE)
-        .groupBy(group)
+        .groupBy(group, "size")
         .agg(F.expr(f"(min({value}) + max({value})) * 0.5 AS {name}"))
     )

@@ -16,7 +16,7 @@ from ledger_audit.operators.baselines import (
     moment_aggregates,
     spike_limit,
 )
-from ledger_audit.operators.lookup import join_lookup
+from ledger_audit.operators.lookup import fits_broadcast, join_lookup
 from ledger_audit.operators.medians import group_medians
 from ledger_audit.operators.rules import REVENUE_SPIKE
 from ledger_audit.schema import KEY
@@ -96,16 +96,21 @@ def robust_spikes(ledger: DataFrame, k: Decimal | float = SPIKE_K) -> DataFrame:
     """Spikes against the product's exact median and median absolute deviation.
 
     Outliers hardly move either, so they cannot mask each other. A product whose deviation is 0 has
-    no spikes.
+    no spikes. Both medians come from one stored count of each product's distinct revenues.
     """
     records = ledger.where(HAS_BASELINE)
-    medians = materialize(group_medians(records, "product", "revenue", "rev_median"), "medians")
-    centred = join_lookup(records, medians, ["product"])
-    distances = centred.selectExpr("product", "abs(revenue - rev_median) AS distance")
+    revenues = records.groupBy("product", "revenue").agg(F.expr("count(*) AS copies"))
+    revenues = materialize(revenues, "revenues")
+    medians = materialize(group_medians(revenues, "product", "revenue", "rev_median"), "medians")
+    centred = join_lookup(revenues, medians, ["product"], frequency="size")
+    distances = centred.selectExpr("product", "abs(revenue - rev_median) AS distance", "copies")
+    if not fits_broadcast(medians):
+        distances = materialize(distances, "distances")
     deviations = group_medians(distances, "product", "distance", "rev_mad")
-    baselines = medians.join(deviations, "product").where("rev_mad > 0")
+    baselines = medians.join(deviations.drop("size"), "product")
     return (
-        join_lookup(records, baselines, ["product"], "inner")
+        join_lookup(records, baselines, ["product"], "inner", frequency="size")
+        .where("rev_mad > 0")
         .withColumn("lead", F.expr("revenue - rev_median"))
         .where(f"lead > {Decimal(str(k)) * MAD_SCALE}BD * rev_mad")
         .selectExpr(

@@ -1,22 +1,20 @@
 """Compare audit policies by the workload that each would cause."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.baselines import moments, spike_limit
-from ledger_audit.operators.lookup import join_lookup
-from ledger_audit.operators.rules import DEFAULT_POLICY, margin_below
+from ledger_audit.operators.baselines import join_by_product, sized_moments, spike_limits
+from ledger_audit.operators.rules import DEFAULT_POLICY
 from ledger_audit.sources.tables import literal_table
 
-# Every task holds all policies, so their number is checked.
-MAX_POLICIES = 10_000
+POLICIES_PER_BLOCK = 1_000
+
 # How the two rules with a threshold are read from an outcome. The others are flags of their own.
 _BY_THRESHOLD = {
-    "revenue_spike": "spike_k <= highest_k_exceeded",
-    "severe_loss": "loss_margin >= lowest_margin_undercut",
+    "revenue_spike": "spike_k * 100 <= highest_k_exceeded",
+    "severe_loss": "loss_margin * 100 >= lowest_margin_undercut",
 }
 _GRADES = ("critical", "high", "medium", "clean")
 
@@ -24,20 +22,16 @@ _GRADES = ("critical", "high", "medium", "clean")
 def policy_what_if(ledger: DataFrame, policies: DataFrame) -> DataFrame:
     """For each row of an `audit_policies` table, the records per severity and their total score.
 
-    Policies are settings that people write: a handful of rows that do not grow with the ledger. It
-    is audited once for all of them. Records are counted by their outcome, which is their flags and
-    the strictest thresholds they cross, and the policies are applied to those counts.
+    The ledger is audited once for any number of policies. Records are counted by their outcome,
+    which is their flags and the strictest thresholds they cross, and the policies are applied to
+    those counts, a block at a time. A threshold has four digits, so under 20,000 are distinct.
     """
     count, spike_ks, margins = policies.selectExpr(
-        "count(*)", "collect_set(spike_k)", "collect_set(loss_margin)"
+        "count(*)",
+        "collect_set(int(CAST(spike_k AS decimal(4,2)) * 100))",
+        "collect_set(int(CAST(loss_margin AS decimal(4,2)) * 100))",
     ).first()
-    if count > MAX_POLICIES:
-        raise ValueError(f"Compare at most {MAX_POLICIES} policies at a time, not {count}")
-    outcomes = _count_outcomes(
-        ledger,
-        sorted({DEFAULT_POLICY.spike_k, *spike_ks}, reverse=True),
-        sorted({DEFAULT_POLICY.loss_margin, *margins}),
-    )
+    outcomes = _count_outcomes(ledger, spike_ks or [0], margins or [0])
     score = " + ".join(
         f"if({_BY_THRESHOLD.get(name, name)}, w_{name}, 0L)" for name in DEFAULT_POLICY.rule_names
     )
@@ -45,10 +39,10 @@ def policy_what_if(ledger: DataFrame, policies: DataFrame) -> DataFrame:
                     WHEN score >= high_from THEN 'high'
                     WHEN score > 0 THEN 'medium'
                     ELSE 'clean' END"""
-    every_policy = policies.selectExpr("collect_list(struct(*))").scalar()
+    blocks = count // POLICIES_PER_BLOCK + 1
     return (
-        outcomes.withColumn("policies", every_policy)
-        .selectExpr("*", "inline(policies)")
+        outcomes.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        .join(policies.withColumn("block", F.expr(f"pmod(hash(policy_id), {blocks})")), "block")
         .withColumn("score", F.expr(score))
         .withColumn("grade", F.expr(grade))
         .groupBy("policy_id", "policy_name")
@@ -60,24 +54,35 @@ def policy_what_if(ledger: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def _count_outcomes(
-    ledger: DataFrame, spike_ks: Sequence[Decimal], margins: Sequence[Decimal]
+    ledger: DataFrame, spike_ks: Sequence[int], margins: Sequence[int]
 ) -> DataFrame:
-    """Count the records of each outcome. Both lists of thresholds begin with the strictest."""
-    limits = moments(ledger).select(
-        "product", *(spike_limit(k).alias(f"limit_{n}") for n, k in enumerate(spike_ks))
-    )
-    exceeded = " ".join(f"WHEN revenue > limit_{n} THEN {k}BD" for n, k in enumerate(spike_ks))
-    undercut = " ".join(f"WHEN {margin_below(bound)} THEN {bound}BD" for bound in margins)
+    """Count the records of each outcome. Thresholds are in hundredths.
+
+    Only a record that crosses the mildest threshold is compared with the others.
+    """
+    ks, bounds = _array(sorted(spike_ks)), _array(sorted(margins))
+    exceeded = f"element_at({ks}, size(filter(limits, amount -> revenue > amount)))"
+    undercut = f"filter({bounds}, bound -> {_margin_below('bound')})[0]"
     outcome = {
         **{rule.name: rule.flag for rule in DEFAULT_POLICY.rules if rule.name not in _BY_THRESHOLD},
-        "highest_k_exceeded": f"CASE {exceeded} END",
-        "lowest_margin_undercut": f"CASE {undercut} END",
+        "highest_k_exceeded": f"if(revenue > limits[0], {exceeded}, NULL)",
+        "lowest_margin_undercut": f"if({_margin_below(max(margins))}, {undercut}, NULL)",
     }
     counts = (
-        join_lookup(ledger, limits, ["product"])
+        join_by_product(ledger, sized_moments(ledger), spike_limits(ks).alias("limits"))
         .groupBy(*(F.expr(f"{value} AS {name}") for name, value in outcome.items()))
         .agg(F.expr("count(*) AS records"))
     )
     # An outcome without records, so that an empty ledger still gives a row per policy.
     nothing = literal_table(ledger.sparkSession, [(0,)], "records bigint")
     return counts.unionByName(nothing, allowMissingColumns=True)
+
+
+def _margin_below(hundredths: int | str) -> str:
+    """`rules.margin_below` for a bound that may differ from row to row."""
+    scaled_profit = "if(revenue < 0, -profit, profit) * 100"
+    return f"coalesce({scaled_profit} < abs(nullif(revenue, 0)) * {hundredths}, 0 < {hundredths})"
+
+
+def _array(numbers: Sequence[int]) -> str:
+    return f"array({', '.join(map(str, numbers))})"

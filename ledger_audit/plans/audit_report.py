@@ -10,10 +10,11 @@ from ledger_audit.functions.cells import NULL_TOKENS
 from ledger_audit.functions.money import total
 from ledger_audit.operators import summaries
 from ledger_audit.operators.audit import anomaly_log, audit, clean_records
-from ledger_audit.operators.baselines import moments
+from ledger_audit.operators.baselines import sized_moments
 from ledger_audit.operators.exports import typed_rows
+from ledger_audit.operators.lookup import fits_broadcast
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
-from ledger_audit.schema import TOTAL, with_ledger_types
+from ledger_audit.schema import LEDGER_COLUMNS, TOTAL, with_ledger_types
 from ledger_audit.sources.csv import MALFORMED, read_export_csv
 from ledger_audit.sources.publication import publish, read_published
 from ledger_audit.sources.scratch import materialize, scratch_scope
@@ -29,14 +30,22 @@ REPORT_REVENUE = {
 }
 
 
-def report_datasets(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """The six datasets of a ledger's report, by name.
+def audit_for_report(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The `audit` of a ledger, in a form that is cheap to read several times.
 
-    They share one set of stored baselines, after which the audit is a cheap map over the records.
-    The four summaries also share their pass over the ledger.
+    Against stored baselines that fit a broadcast, the audit is just a map over the records. Larger
+    ones take a shuffle, so its result is stored, with the anomalies apart from the clean records.
     """
     ledger = with_ledger_types(ledger)
-    audited = audit(ledger, policy, materialize(moments(ledger), "baselines"))
+    baselines = materialize(sized_moments(ledger), "baselines")
+    audited = audit(ledger, policy, baselines)
+    if fits_broadcast(baselines):
+        return audited
+    return materialize(audited, "audited", partition_by="is_anomaly")
+
+
+def report_datasets(audited: DataFrame, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The six datasets of the report on `audit_for_report`. The four summaries share one pass."""
     condensed = materialize(summaries.condense(audited, policy), "condensed")
     return {
         "kpi_summary": summaries.kpi_summary(condensed, weight="records"),
@@ -56,7 +65,7 @@ def write_report(
 ) -> dict[str, DataFrame]:
     """Audit a typed ledger, publish the report, and return its datasets as they were written."""
     with scratch_scope(ledger.sparkSession):
-        publish(report_datasets(ledger, policy), output_dir, file_format)
+        publish(report_datasets(audit_for_report(ledger, policy), policy), output_dir, file_format)
     return read_published(ledger.sparkSession, output_dir)
 
 
@@ -83,7 +92,8 @@ def audit_export(
     rows = rows.withColumn("written", F.expr("if(reason IS NULL, NULL, written)"))
     with scratch_scope(spark):
         rows = materialize(rows, "typed-export")
-        datasets = report_datasets(rows.where("reason IS NULL"), policy)
+        readable = rows.where("reason IS NULL").select(*LEDGER_COLUMNS)
+        datasets = report_datasets(audit_for_report(readable, policy), policy)
         rejected = rows.where("reason IS NOT NULL").select("written.*", "reason", MALFORMED)
         publish({**datasets, "quarantine": rejected}, output_dir, file_format)
     return read_published(spark, output_dir)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from ledger_audit.operators.labels import detection_by_label, label_counts, label_rate
 from ledger_audit.operators.preparation import DEFAULT_SEED, derive_measures, inject_faults
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
-from ledger_audit.plans.audit_report import write_report
-from ledger_audit.schema import KEY, LABEL
+from ledger_audit.plans.audit_report import audit_for_report, report_datasets
+from ledger_audit.schema import LABEL
 from ledger_audit.sources.csv import read_ledger_csv, write_ledger_csv
 from ledger_audit.sources.publication import publish, read_published, run_together
 from ledger_audit.sources.scratch import materialize, scratch_scope
@@ -34,15 +34,15 @@ def run_fault_drill(
 ) -> DataFrame:
     """Prepare a ledger, audit its files into `<output_dir>/report`, and score that report.
 
-    Returns, and keeps in `<output_dir>/drill`, how many records of each planted fault the written
-    anomaly log holds. The rules never see the labels.
+    Returns, and keeps in `<output_dir>/drill`, how many records of each planted fault were flagged.
+    The label travels through the audit beside each record; no built-in rule reads it.
     """
     spark = bookings.sparkSession
     with scratch_scope(spark):
         labelled = materialize(prepare_ledger(bookings, output_dir, seed), "typed-export")
-        log = write_report(labelled.drop(LABEL), f"{output_dir}/report", policy)["anomaly_log"]
-        graded = labelled.select(KEY, LABEL).join(log.select(KEY, "severity"), KEY, "left")
-        publish({"detection": detection_by_label(graded)}, f"{output_dir}/drill")
+        audited = audit_for_report(labelled, policy)
+        publish(report_datasets(audited, policy), f"{output_dir}/report")
+        publish({"detection": detection_by_label(audited)}, f"{output_dir}/drill")
     return read_published(spark, f"{output_dir}/drill")["detection"]
 
 

@@ -1,6 +1,8 @@
 """Checks on exports and uploads, and the jobs that load, audit and reconcile them."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from ledger_audit.plans.reconciliation import RESULT_REVENUE, load_export, recon
 from ledger_audit.plans.upload_ingest import ingest_uploads
 from ledger_audit.queries import audit, reconciliation
 from ledger_audit.queries import sql_parts as sql
+from ledger_audit.sources import files
 from ledger_audit.sources.csv import read_ledger_csv, write_ledger_csv
 from ledger_audit.sources.scratch import scratch_path
 from ledger_audit.sources.tables import read_ledger, read_table
@@ -104,15 +107,26 @@ SELECT * REPLACE ({sql.missing_as_null("record_id, month, region, product, chann
 FROM ledger"""
 
 
-def _fresh_database() -> str:
-    """A database name of its own, so that a query never drops a table that someone else uses."""
-    return f"ledger_audit_{uuid.uuid4().hex[:12]}"
+@contextmanager
+def _own_database(spark: SparkSession) -> Iterator[str]:
+    """A new database for the block, so that a query never touches a table that someone else uses.
+
+    The jobs keep their tables' files elsewhere, so what they returned can still be read afterwards.
+    """
+    name = f"ledger_audit_{uuid.uuid4().hex[:12]}"
+    location = files.absolute(spark, scratch_path(spark, "database"))
+    spark.sql(f"CREATE DATABASE {name} LOCATION :location", args={"location": location})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def ledger_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an export into a typed, keyed catalog table, setting aside what it cannot hold."""
     export = read_table(spark, data_dir, "ledger_raw")
-    return load_export(export, _fresh_database(), "ledger", scratch_path(spark, "load"))
+    with _own_database(spark) as database:
+        return load_export(export, database, "ledger", scratch_path(spark, "load"))
 
 
 LEDGER_TABLE_LOAD_SQL = f"SELECT * FROM {sql.LOADED}"
@@ -131,7 +145,8 @@ def reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an export, write the seven reconciliation results, and give their control totals."""
     export = read_table(spark, data_dir, "ledger_raw")
     folder = scratch_path(spark, "reconciliation")
-    results = reconcile_export(export, _fresh_database(), "ledger", folder)
+    with _own_database(spark) as database:
+        results = reconcile_export(export, database, "ledger", folder)
     return control_totals(results, RESULT_REVENUE, "result_name")
 
 

@@ -5,9 +5,10 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from ledger_audit.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_own_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -23,7 +25,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame, purpose: str, **parquet_options: str) -> DataFrame:
+def materialize(
+    table: DataFrame, purpose: str, partition_by: str | None = None, **parquet_options: str
+) -> DataFrame:
     """Compute a table once, store it in the shared folder and read it back.
 
     This cuts the lineage as `checkpoint()` does. Parquet adds that later steps read only the
@@ -31,28 +35,44 @@ def materialize(table: DataFrame, purpose: str, **parquet_options: str) -> DataF
     """
     spark = table.sparkSession
     path = scratch_path(spark, purpose)
-    table.write.options(**parquet_options).parquet(path, mode="errorifexists")
+    table.write.options(**parquet_options).parquet(path, "errorifexists", partition_by)
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    if partition_by:
+        stored = stored.select(*table.columns)
+    _own_paths[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Drop a table that `materialize` returned, once nothing will read it again."""
+    _delete(stored.sparkSession, _own_paths.pop(stored))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, drop the tables that `materialize` made inside it, and only those.
 
-    Wrap work that ends in stored output. A DataFrame built inside must not be used afterwards.
+    Wrap work that ends in stored output. A DataFrame built inside must not be used afterwards,
+    unless it came from `materialize` and was passed to the function that the block is given.
     """
-    made: list[str] = []
+    outer, made = _made_in_scope.get(), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_own_paths[stored])
+        if outer is not None:
+            outer.append(_own_paths[stored])
+        return stored
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            file_system, own_table = files.resolve(spark, path)
-            file_system.delete(own_table, True)
+            _delete(spark, path)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -60,6 +80,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _delete(spark: SparkSession, own_path: str) -> None:
+    file_system, own_table = files.resolve(spark, own_path)
+    file_system.delete(own_table, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,19 +1,24 @@
 """The building blocks that keep work balanced, and the shape of the main plans."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from ledger_audit.operators import ordered
+from ledger_audit import audit
+from ledger_audit.operators import ordered, what_if
 from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.ordered import scan_in_order
-from ledger_audit.queries.catalog import QUERIES
-from ledger_audit.sources.scratch import materialize, scratch_path, scratch_scope
-from ledger_audit.sources.tables import literal_table
-from tests.compare import assert_rows
+from ledger_audit.queries.catalog import QUERIES, plain_sql
+from ledger_audit.sources.scratch import discard, materialize, scratch_path, scratch_scope
+from ledger_audit.sources.tables import literal_table, read_ledger
+from tests.builders import read_rows, record, write_tables
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +42,34 @@ def plan_of(table, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The optimised plan of every table that is written, collected or counted during the test."""
+    plans = []
+
+    def watch(kind, method, table_of):
+        original = getattr(kind, method)
+
+        def watched(self, *arguments, **options):
+            plans.append(table_of(self)._jdf.queryExecution().optimizedPlan())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, method, watched)
+
+    for method in ("parquet", "save"):
+        watch(DataFrameWriter, method, lambda writer: writer._df)
+    for method in ("collect", "count", "isEmpty"):
+        watch(type(spark.range(0)), method, lambda table: table)
+    return plans
+
+
+def scans_of(name, plans):
+    leaves = (plan.collectLeaves() for plan in plans)
+    relations = (found.apply(n) for found in leaves for n in range(found.size()))
+    sources = (leaf.relation() for leaf in relations if leaf.nodeName() == "LogicalRelation")
+    return sum(name in source.location().rootPaths().toString() for source in sources)
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 @pytest.mark.parametrize("group", ["name", None])
 def test_ordered_scan_equals_brute_force(spark, request, skewed, group, sliced):
@@ -94,6 +127,55 @@ def test_large_baselines_are_joined_by_shuffle(spark, odd_dir, as_if_large, caps
     assert "SortMergeJoin" in plan_of(QUERIES["audit_table"](spark, odd_dir), capsys)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_table",
+        "robust_spikes",
+        "double_postings",
+        "export_table_diff",
+        "discrepancy_root_causes",
+        "policy_what_if",
+        "report_roundtrip",
+    ],
+)
+def test_a_large_ledger_is_scanned_at_most_three_times(spark, odd_dir, as_if_large, plans_run, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(name), odd_dir)
+    assert 1 <= scans_of("/ledger.parquet", plans_run) <= 3
+
+
+def test_the_drill_joins_its_baselines_once_and_no_ids(spark, odd_dir, as_if_large, plans_run):
+    drill = QUERIES["fault_drill_job"](spark, odd_dir)
+    assert_matches_sql(drill, plain_sql("fault_drill_job"), odd_dir)
+    joins = [re.findall(r"Join .*", plan.toString()) for plan in plans_run]
+    assert sum(map(bool, joins)) == 1
+    assert "record_id" not in str(joins)
+
+
+def test_a_busy_product_does_not_meet_in_one_task(spark, tmp_path, as_if_large):
+    records = [record(str(n), product="busy" if n % 2 else f"P{n}") for n in range(400)]
+    ledger = read_ledger(spark, write_tables(tmp_path, ledger=records)).repartition(8)
+    placed = audit(ledger).select("product", F.spark_partition_id().alias("task")).collect()
+    assert len({task for product, task in placed if product == "busy"}) == 8
+
+
+def test_more_policies_do_not_widen_the_plan(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(what_if, "POLICIES_PER_BLOCK", 100)
+    model, ledger = read_rows(odd_dir, "audit_policies")[0], read_rows(odd_dir, "ledger")
+
+    def columns_with(count):
+        policies = [
+            {**model, "policy_id": n, "spike_k": (n - 50) / 100, "loss_margin": (n - 400) / 100}
+            for n in range(count)
+        ]
+        tables = write_tables(tmp_path / str(count), ledger=ledger, audit_policies=policies)
+        result = QUERIES["policy_what_if"](spark, tables)
+        assert_matches_sql(result, plain_sql("policy_what_if"), tables)
+        return set(re.findall(r"(\w+)#\d+", result._jdf.queryExecution().analyzed().toString()))
+
+    assert columns_with(8) == columns_with(500)
+
+
 def test_filters_reach_the_scan(spark, medium_dir, capsys):
     plan = plan_of(QUERIES["negative_revenue_records"](spark, medium_dir), capsys)
     assert "LessThan(revenue,0.00)" in plan
@@ -117,6 +199,21 @@ def test_scope_drops_only_the_tables_made_inside_it(spark):
     assert not inside.exists()
 
 
+def test_a_table_can_outlive_its_scope_until_it_is_discarded(spark):
+    with scratch_scope(spark) as keep:
+        kept = keep(materialize(spark.range(3), "kept"))
+    folder = Path(urlparse(kept.inputFiles()[0]).path).parent
+    assert kept.count() == 3
+    discard(kept)
+    assert not folder.exists()
+
+
+def test_loading_queries_leave_no_database_behind(spark, odd_dir):
+    before = spark.catalog.listDatabases()
+    assert QUERIES["ledger_table_load"](spark, odd_dir).count() > 0
+    assert spark.catalog.listDatabases() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
