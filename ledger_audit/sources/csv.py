@@ -4,6 +4,7 @@ Types are never inferred, which would take `2023-01` for a timestamp and turn a
 silent null. Cells are read as text and typed by the rules in `functions.cells`.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions import cells
 from ledger_audit.functions.cells import NULL_TOKENS
 from ledger_audit.schema import CSV_HEADER, LABEL, LABELLED_COLUMNS, LEDGER_COLUMNS, MEASURES
+from ledger_audit.sources.scratch import estimated_bytes
 
 MALFORMED = "malformed_text"
 DIALECT = {
@@ -25,6 +27,10 @@ DIALECT = {
     # A file whose cells may hold line breaks cannot be split, so each is kept to one task's worth.
     "maxRecordsPerFile": 1_000_000,
 }
+# Parsing this much takes one task about a minute.
+LARGE_FILE_BYTES = 2**30
+
+_log = logging.getLogger(__name__)
 
 
 def write_ledger_csv(records: DataFrame, path: str) -> None:
@@ -47,7 +53,7 @@ def read_export_csv(
     a last column, `malformed_text`, which is null for all other records.
 
     With `multiline`, cells may hold line breaks, and each file is read by one task. Turn it off for
-    very large files that have none, which Spark can then split.
+    very large files that have none, which Spark can then split; a warning points such files out.
     """
     names = LABELLED_COLUMNS if labelled else LEDGER_COLUMNS
     extra = (MALFORMED,) if keep_malformed else ()
@@ -59,7 +65,10 @@ def read_export_csv(
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
         columnNameOfCorruptRecord=MALFORMED,
     )
-    return reader.csv(path).toDF(*names, *extra)
+    export = reader.csv(path)
+    if multiline and estimated_bytes(export) > LARGE_FILE_BYTES:
+        _warn_of_large_file(spark, path)
+    return export.toDF(*names, *extra)
 
 
 def read_ledger_csv(
@@ -80,3 +89,11 @@ def read_ledger_csv(
         given = cells.present(name, null_tokens).isNotNull()
         typed[name] = F.coalesce(typed[name], F.when(given, failure))
     return export.withColumns(typed)
+
+
+def _warn_of_large_file(spark: SparkSession, path: str) -> None:
+    listing = spark.read.format("binaryFile").load(path)
+    largest, size = listing.selectExpr("max_by(path, length)", "max(length)").first()
+    if size > LARGE_FILE_BYTES:
+        advice = "If no cell has a line break, pass multiline=False (--single-line) to split it"
+        _log.warning("One task will parse all %d bytes of %s. %s", size, largest, advice)

@@ -4,11 +4,16 @@ Plain Parquet has no MERGE, and rewriting a large table for every batch of chang
 more than the batch. So each merge is written as a folder of its own, `changes/version=N`, and
 reading lays those folders over the latest `snapshot/version=N`. A folder counts only once Spark
 has marked it as complete, so a stop leaves the old table or the new one, never a mixture.
+
+So that a read need not open every merge, each eighth version also writes `folded/version=N`, which
+stands for the last 8 merges; each 64th for the last 64, and so on. After a million merges a read
+opens fewer than 50 folders, and a changed row has been rewritten six times at most.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +31,9 @@ DELETED = "_deleted"
 COMPACT_AFTER_MERGES = 20
 COMPACT_AT_SHARE = 0.1
 
+_FOLD = 8
+_LATEST = "_latest"
+
 _log = logging.getLogger(__name__)
 
 
@@ -40,7 +48,13 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last finished write; 0 before the first."""
-        return max(self._latest("snapshot"), self._latest("changes"))
+        # The note only saves listing all merges. A stop may have left it empty or one write behind.
+        version = int(files.read_marker(self.spark, f"{self.path}/{_LATEST}") or 0)
+        if not self._is_written(version):
+            return max(self._latest("snapshot"), self._latest("changes"))
+        while self._is_written(version + 1):
+            version += 1
+        return version
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -58,8 +72,9 @@ class KeyedTable:
         if version is not None and version < current:
             raise ValueError(f"{self.path} is at version {current}; cannot write version {version}")
         marked = rows.selectExpr(*self._columns(), f"({delete_if}) IS TRUE AS {DELETED}")
-        self._write(marked, "changes", version or current + 1)
-        self._compact_if_due()
+        version = version or current + 1
+        self._write(marked, "changes", version)
+        self._tidy(version)
 
     def read(self, version: int | None = None, only: Selection = lambda rows: rows) -> DataFrame:
         """The table as it is now, or as it was at `version`. It is empty before the first write.
@@ -67,16 +82,15 @@ class KeyedTable:
         `only` picks rows before their versions are reconciled, so that no others are shuffled. If
         it picks one version of a row, it must pick all later ones too.
         """
-        snapshot, merges = self._parts(version)
-        snapshot = only(snapshot)
-        if not merges:
+        version = self.version() if version is None else version
+        base = self._latest("snapshot", version)
+        snapshot, layers = only(self._snapshot(base)), self._layers(base, version)
+        if not layers:
             return snapshot
-        changes = only(self._read("changes", merges, f"{self.schema}, {DELETED} boolean"))
+        changes = only(self._changes(layers))
         untouched = join_null_safe(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-        if len(merges) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
-            changes = ranked.where("_rank = 1")
+        if len(layers) > 1:
+            changes = self._newest(changes)
         return untouched.union(changes.where(f"NOT {DELETED}").select(*snapshot.columns))
 
     def compact(self) -> None:
@@ -85,25 +99,48 @@ class KeyedTable:
         if version > self._latest("snapshot"):
             self._write(self.read(version), "snapshot", version)
 
-    def _compact_if_due(self) -> None:
-        if self.version() - self._latest("snapshot") < COMPACT_AFTER_MERGES:
-            return
-        snapshot, merges = self._parts(None)
-        merged_bytes = estimated_bytes(self._read("changes", merges, self.schema))
-        if merged_bytes >= COMPACT_AT_SHARE * estimated_bytes(snapshot):
-            self.compact()
-
-    def _parts(self, version: int | None) -> tuple[DataFrame, list[int]]:
-        """The last snapshot up to `version`, and the finished merges between the two."""
-        base = self._latest("snapshot", version)
-        merges = [
-            number
-            for number in self._numbers("changes", version)
-            if number > base and self._is_finished("changes", number)
-        ]
-        if not base:
-            return literal_table(self.spark, [], self.schema), merges
-        return self._read("snapshot", [base], self.schema).drop("version"), merges
+    def _tidy(self, version: int) -> None:
+        """After a merge, write a new snapshot or a fold if one is due."""
+        base = self._latest("snapshot")
+        if version - base >= COMPACT_AFTER_MERGES:
+            merged_bytes = estimated_bytes(self._changes(self._layers(base, version)))
+            if merged_bytes >= COMPACT_AT_SHARE * estimated_bytes(self._snapshot(base)):
+                self.compact()
+                return
+        if version % _FOLD == 0:
+            layers = self._layers(max(base, version - _fold_span(version)), version)
+            self._write(self._newest(self._changes(layers)), "folded", version)
+
+    def _layers(self, after: int, version: int) -> list[tuple[str, int]]:
+        """The fewest finished folders that hold the merges after one version up to another."""
+        layers = []
+        while version > after:
+            if version % _FOLD == 0 and self._is_finished("folded", version):
+                layers.append(("folded", version))
+                version -= _fold_span(version)
+                continue
+            if self._is_finished("changes", version):
+                layers.append(("changes", version))
+            version -= 1
+        return layers
+
+    def _snapshot(self, version: int) -> DataFrame:
+        if not version:
+            return literal_table(self.spark, [], self.schema)
+        return self._read("snapshot", [version], self.schema).drop("version")
+
+    def _changes(self, layers: list[tuple[str, int]]) -> DataFrame:
+        schema = f"{self.schema}, {DELETED} boolean"
+        parts = (
+            self._read(kind, [version for its_kind, version in layers if its_kind == kind], schema)
+            for kind in dict(layers)
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank", "version")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -117,6 +154,9 @@ class KeyedTable:
         numbers = (int(name.split("=")[1]) for name in names if name.startswith("version="))
         return sorted((n for n in numbers if up_to is None or n <= up_to), reverse=True)
 
+    def _is_written(self, version: int) -> bool:
+        return self._is_finished("changes", version) or self._is_finished("snapshot", version)
+
     def _is_finished(self, kind: str, version: int) -> bool:
         return files.exists(self.spark, f"{self.path}/{kind}/version={version}/_SUCCESS")
 
@@ -128,4 +168,13 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{kind}/version={version}", mode="overwrite")
+        files.write_marker(self.spark, f"{self.path}/{_LATEST}", str(version))
         _log.info("Wrote %s %d of %s", kind, version, self.path)
+
+
+def _fold_span(version: int) -> int:
+    """How many versions the fold at this one covers: the highest power of `_FOLD` that divides it."""
+    span = 1
+    while version % (span * _FOLD) == 0:
+        span *= _FOLD
+    return span

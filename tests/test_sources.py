@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledger_audit import read_ledger_csv, write_ledger_csv
+from ledger_audit.sources import csv as ledger_csv
 from ledger_audit.sources import keyed_table
 from ledger_audit.sources.catalog import create_ledger_table, read_ledger_table
 from ledger_audit.sources.keyed_table import KeyedTable
@@ -137,3 +138,40 @@ def test_keyed_table_compacts_itself(spark, tmp_path, monkeypatch):
         stored.merge(spark.range(1).select(F.lit(key).alias("key"), F.lit(value).alias("value")))
     assert_rows(stored.read(), [("a", 2), ("b", 1)])
     assert all("snapshot/version=3" in path for path in stored.read().inputFiles())
+
+
+def test_keyed_table_opens_few_folders_after_many_tiny_merges(spark, tmp_path, monkeypatch):
+    # As if the snapshot were far too large to be rewritten for these.
+    monkeypatch.setattr(keyed_table, "COMPACT_AT_SHARE", 1e6)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    states = {1: {f"k{n}": 1 for n in range(40)}}
+    stored.replace(literal_table(spark, states[1].items(), PAIRS))
+    for version in range(2, 102):
+        key, value = f"k{version * 7 % 31}", version if version % 5 else 0
+        stored.merge(spark.sql(f"SELECT '{key}' AS key, {value} AS value"), "value = 0", version)
+        states[version] = {k: v for k, v in {**states[version - 1], key: value}.items() if v}
+    stored.merge(literal_table(spark, [("replayed", 1)], PAIRS), version=101)
+
+    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 11
+    for version in (7, 63, 64, 101):
+        assert_rows(stored.read(version), states[version].items())
+
+
+@pytest.mark.parametrize("note", ["", "1"])
+def test_keyed_table_finds_a_merge_that_stopped_before_it_was_noted(spark, tmp_path, note):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for value in (1, 2):
+        stored.merge(literal_table(spark, [("a", value)], PAIRS))
+    (tmp_path / "._latest.crc").unlink()
+    (tmp_path / "_latest").write_text(note)
+    assert rows(stored.read()) == [("a", 2)]
+
+
+def test_a_large_file_that_cannot_be_split_is_pointed_out(spark, tmp_path, monkeypatch, caplog):
+    write_ledger_csv(table(spark, "ledger", [record("A")] * 50).coalesce(1), str(tmp_path))
+    read_ledger_csv(spark, str(tmp_path), labelled=False)
+    monkeypatch.setattr(ledger_csv, "LARGE_FILE_BYTES", 1000)
+    read_ledger_csv(spark, str(tmp_path), labelled=False, multiline=False)
+    assert not caplog.text
+    read_ledger_csv(spark, str(tmp_path), labelled=False)
+    assert "One task will parse" in caplog.text
