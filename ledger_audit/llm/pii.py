@@ -153,7 +153,8 @@ def _respelled(examples: Sequence[_Example], per_kind: int) -> list[_Example]:
         values = [text[a:b] for text, spans in examples for k, a, b in spans if k == kind]
         for _ in range(per_kind if values else 0):
             value = pii_patterns.respell(kind, chance.choice(values), chance)[:EXAMPLE_CHARS]
-            around = chance.choice(clean)
+            # Strange words go into the context too, or they would be taken for a sign of addresses.
+            around = pii_patterns.renamed(chance.choice(clean), 0.3, chance)
             at = around.rfind(" ", 0, chance.randint(0, EXAMPLE_CHARS - len(value))) + 1
             text = around[:at] + value + chance.choice((" ", " ", ", ", ". ", "\n")) + around[at:]
             made.append((text[:EXAMPLE_CHARS], [(kind, at, at + len(value))] if value else []))

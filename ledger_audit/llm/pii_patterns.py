@@ -61,8 +61,7 @@ def respell(kind: str, value: str, chance: random.Random) -> str:
         return value
     match kind:
         case "email":
-            renamed = re.sub(r"[A-Za-z0-9]+", lambda part: _other_name(part[0], chance), value)
-            dotted = renamed.replace(".", chance.choice((".", ".", *_DOTS)))
+            dotted = renamed(value, 0.5, chance).replace(".", chance.choice((".", ".", *_DOTS)))
             return dotted.replace("@", chance.choice(_AT_SIGNS))
         case "ip":
             return value.replace(".", chance.choice(_DOTS))
@@ -74,9 +73,14 @@ def respell(kind: str, value: str, chance: random.Random) -> str:
     return value
 
 
-def _other_name(name: str, chance: random.Random) -> str:
-    invented = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 8)))
-    return chance.choice((name, invented))
+def renamed(text: str, share: float, chance: random.Random) -> str:
+    """The text with about this share of its words replaced by random letters."""
+
+    def rename(word: re.Match) -> str:
+        invented = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 10)))
+        return invented if chance.random() < share else word[0]
+
+    return re.sub(r"[A-Za-z0-9]+", rename, text)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

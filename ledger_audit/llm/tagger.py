@@ -61,7 +61,7 @@ class Tagger:
         cls,
         examples: Sequence[tuple[str, Sequence[Span]]],
         hidden: int = 8,
-        steps: int = 400,
+        steps: int = 600,
         batch: int = 32,
         rate: float = 0.04,
         seed: int = 0,
