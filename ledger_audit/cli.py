@@ -100,7 +100,7 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     """Audit a ledger into a table month by month, skipping finished months."""
     ledger = _read(spark, args.ledger, "ledger")
     finished = backfill.backfill_audit(
-        ledger, args.output, args.policy, args.months_per_step, args.stop_after
+        ledger, args.output, args.policy, args.parallel_steps, args.stop_after
     )
     print(f"Finished {len(finished)} months: {', '.join(finished)}")
 
@@ -213,7 +213,7 @@ _ARGUMENTS = {
     "--unlabelled": {"action": "store_true", "help": "the export has no Anomaly_Type column"},
     "--single-line": {"action": "store_true", "help": "no cell has a line break: split files"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
-    "--months-per-step": {"type": int, "default": 1, "help": "months to audit in one scan"},
+    "--parallel-steps": {"type": int, "default": 4, "help": "months to audit side by side"},
     "--stop-after": {"type": int, "help": "number of months after which to end this run"},
     "--start-from": {"help": "Parquet ledger to store first, replacing the stored one"},
     "--batch-bytes": {"type": int, "help": "about how much input one batch takes at most"},
@@ -227,7 +227,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "prepare": (_prepare, "bookings output --seed"),
     "drill": (_drill, "bookings output --policy --seed"),
     "ingest": (_ingest, "lines output"),
-    "backfill": (_backfill, "ledger output --policy --months-per-step --stop-after"),
+    "backfill": (_backfill, "ledger output --policy --parallel-steps --stop-after"),
     "upsert": (_upsert, "changes output --start-from"),
     "refresh": (_refresh, "changes output --start-from --policy"),
     "reload": (_reload, "export output --start-from --unlabelled --single-line"),

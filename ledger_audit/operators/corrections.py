@@ -14,6 +14,15 @@ from ledger_audit.schema import KEY, VALUE_COLUMNS
 IS_DELETE = "change_type = 'delete'"
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# How a stored record remembers the change that last won, and whether another one comes after that.
+LAST_CHANGE_SCHEMA = "last_change_id bigint, last_changed_at timestamp_ntz"
+NEVER_CHANGED = (
+    "CAST(NULL AS bigint) AS last_change_id",
+    "CAST(NULL AS timestamp_ntz) AS last_changed_at",
+)
+AS_LAST_CHANGE = ("change_id AS last_change_id", "changed_at AS last_changed_at")
+IS_NEWER = "last_change_id IS NULL OR (changed_at, change_id) > (last_changed_at, last_change_id)"
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change of each record.

@@ -1,7 +1,8 @@
 """The audit's rules, and the policy that weighs them."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 
 from ledger_audit.operators.baselines import SPIKE_K
@@ -95,6 +96,16 @@ class Policy:
             high_from=row["high_from"],
         )
 
+    def describe(self) -> str:
+        """All settings as JSON. Policies that differ only in how they were written give the same."""
+        settings = {
+            **asdict(self),
+            "weights": {**DEFAULT_WEIGHTS, **self.weights},
+            "spike_k": float(self.spike_k),
+            "loss_margin": float(self.loss_margin),
+        }
+        return json.dumps(settings, sort_keys=True)
+
     @property
     def rules(self) -> tuple[Rule, ...]:
         """The seven built-in rules, then the extra ones."""

@@ -1,21 +1,29 @@
 """Audit a long history into a table month by month, carrying on after a stop.
 
-The output folder holds `audit` (the table, divided by month), `plan` (the months and baselines,
-taken once over the whole ledger so that every run judges alike) and `finished` (a marker for each
-month that is done).
+The output folder holds `audit` (the table, divided by month), `finished` (a marker for each month
+that is done) and `plan`. The first run makes the plan: the ledger divided by month, its baselines
+and the policy. Every run therefore judges alike, and a step reads nothing but its own month.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.audit import audit, audited_schema
-from ledger_audit.operators.baselines import moments
+from ledger_audit.operators.baselines import sized_moments
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
+from ledger_audit.plans.stored_policy import require_policy, store_policy
+from ledger_audit.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, with_ledger_types
 from ledger_audit.sources import files
-from ledger_audit.sources.monthly_table import in_periods, periods_of, read_months, write_months
-from ledger_audit.sources.publication import is_published, publish, read_published
+from ledger_audit.sources.monthly_table import (
+    read_months,
+    stored_periods,
+    write_months,
+    write_period,
+)
+from ledger_audit.sources.publication import is_published, publish, read_published, run_together
 from ledger_audit.sources.scratch import scratch_scope
 
 _log = logging.getLogger(__name__)
@@ -25,32 +33,37 @@ def backfill_audit(
     ledger: DataFrame,
     output_dir: str,
     policy: Policy = DEFAULT_POLICY,
-    months_per_step: int = 1,
+    parallel_steps: int = 4,
     stop_after: int | None = None,
 ) -> list[str]:
     """Audit the months that are not finished yet, and return those that this run finished.
 
-    A month is marked only after it is written, and writing it replaces whatever a stopped run left
-    of it. `stop_after` ends the run after that many months, for instance to fit a night's window.
-    Every step scans the ledger, so take several months per step unless it is stored by month.
+    A step writes one month, replacing whatever a stopped run left of it, and then marks it. Up to
+    `parallel_steps` run side by side, so that small months do not leave the cluster idle.
+    `stop_after` ends the run after that many months, for instance to fit a night's window.
+
+    Only the first run reads `ledger`. A later one with another policy raises a ValueError.
     """
     spark = ledger.sparkSession
     plan_dir = f"{output_dir}/plan"
+    source = f"{plan_dir}/ledger"
     if not is_published(spark, plan_dir):
-        months = ledger.select("month").distinct()
-        publish({"baselines": moments(ledger), "months": months}, plan_dir)
-    plan = read_published(spark, plan_dir)
+        store_policy(spark, plan_dir, policy)
+        write_months(with_ledger_types(ledger).select(*LEDGER_COLUMNS), source)
+        publish({"baselines": sized_moments(read_months(spark, source, LEDGER_SCHEMA))}, plan_dir)
+    require_policy(spark, plan_dir, policy)
+    baselines = read_published(spark, plan_dir)["baselines"]
 
-    finished = set(files.list_names(spark, f"{output_dir}/finished"))
-    due = [period for period in periods_of(plan["months"]) if period not in finished][:stop_after]
-    for start in range(0, len(due), months_per_step):
-        step = due[start : start + months_per_step]
+    def finish(period: str) -> None:
         with scratch_scope(spark):
-            audited = audit(ledger.where(in_periods(step)), policy, plan["baselines"])
-            write_months(audited, f"{output_dir}/audit", keep_others=True)
-        for period in step:
-            files.write_marker(spark, f"{output_dir}/finished/{period}")
-        _log.info("Audited %s into %s", ", ".join(step), output_dir)
+            audited = audit(read_months(spark, source, LEDGER_SCHEMA, [period]), policy, baselines)
+            write_period(audited, f"{output_dir}/audit", period)
+        files.write_marker(spark, f"{output_dir}/finished/{period}")
+        _log.info("Audited %s into %s", period, output_dir)
+
+    finished = set(files.list_names(spark, f"{output_dir}/finished"))
+    due = [p for p in stored_periods(spark, source) if p not in finished][:stop_after]
+    run_together(spark, [partial(finish, period) for period in due], parallel_steps)
     return due
 
 

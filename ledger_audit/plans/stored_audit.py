@@ -1,7 +1,6 @@
 """A stored audit that is brought up to date after corrections, without auditing everything anew."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledger_audit.operators.audit import audit, audited_schema
 from ledger_audit.operators.baselines import (
@@ -11,15 +10,25 @@ from ledger_audit.operators.baselines import (
     moments,
     spike_limit,
 )
-from ledger_audit.operators.corrections import IS_DELETE, latest_changes
+from ledger_audit.operators.corrections import (
+    AS_LAST_CHANGE,
+    IS_DELETE,
+    IS_NEWER,
+    LAST_CHANGE_SCHEMA,
+    NEVER_CHANGED,
+    latest_changes,
+)
 from ledger_audit.operators.lookup import join_lookup
 from ledger_audit.operators.rules import DEFAULT_POLICY, REVENUE_SPIKE, Policy
+from ledger_audit.plans.stored_policy import require_policy, store_policy
 from ledger_audit.schema import KEY, LEDGER_COLUMNS, VALUE_COLUMNS
 from ledger_audit.sources.keyed_table import KeyedTable
 from ledger_audit.sources.scratch import materialize, scratch_scope
 from ledger_audit.sources.tables import literal_table
 
 _VALUES = f"struct({', '.join(VALUE_COLUMNS)})"
+_IS_LIVE = "anomaly_score IS NOT NULL"
+_LAST_CHANGE = ("last_change_id", "last_changed_at")
 _SCORE_CHANGES = "record_id string, old_score int, new_score int, touched boolean"
 
 
@@ -28,51 +37,66 @@ class StoredAudit:
 
     Those two are written first, under the version that the audit table is about to get. The audit
     table's own write then makes all three current at once.
+
+    As in a `StoredLedger`, each record remembers the change that last won, and a deleted one stays
+    as a tombstone, without a score. So changes may come in any batches and any number of times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         self._spark = spark
         self._folder = folder
         self._policy = policy
-        self._table = KeyedTable(spark, f"{folder}/audit", audited_schema(policy), [KEY])
+        schema = f"{audited_schema(policy)}, {LAST_CHANGE_SCHEMA}"
+        self._table = KeyedTable(spark, f"{folder}/audit", schema, [KEY])
 
     def store(self, ledger: DataFrame) -> None:
         """Audit `ledger` in full and make that the stored audit."""
-        baselines = self._write_baselines(moments(ledger), self._table.version() + 1)
+        version = self._table.version() + 1
+        baselines = self._write_baselines(moments(ledger), version)
+        self._write_score_changes(literal_table(self._spark, [], _SCORE_CHANGES), version)
         with scratch_scope(self._spark):
-            self._table.replace(audit(ledger, self._policy, baselines))
+            records = ledger.selectExpr(*LEDGER_COLUMNS, *NEVER_CHANGED)
+            self._table.replace(audit(records, self._policy, baselines))
 
     def read(self) -> DataFrame:
         """The audited records."""
-        return self._table.read()
+        return self._table.read().where(_IS_LIVE).drop(*_LAST_CHANGE)
 
     def baselines(self) -> DataFrame:
         """The moments of every product that has a revenue."""
         return self._read_baselines(self._table.version())
 
+    def score_changes(self) -> DataFrame:
+        """What the last `refresh` that applied any change returned; nothing after a `store`."""
+        path = self._path("score_changes", self._table.version())
+        return self._spark.read.schema(_SCORE_CHANGES).parquet(path)
+
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply corrections, and return every record whose score changed.
 
         The baselines are updated by subtracting the replaced revenues and adding the new ones,
         which is exact. Written are the changed records, and the untouched ones that a moved
-        baseline turned into a spike or out of one. Changes that alter nothing write nothing.
-        Within a batch the latest change wins, and a later batch wins over an earlier one.
+        baseline turned into a spike or out of one. If no change is newer than its record's last,
+        nothing is written or returned, and `score_changes` still has the earlier run's list.
+
+        A policy other than that of the stored audit raises a ValueError.
         """
         version = self._table.version() + 1
-        stored = self.read()
+        require_policy(self._spark, self._path("baselines", version - 1), self._policy)
+        stored = self._table.read()
         with scratch_scope(self._spark):
-            winners = _with_stored_values(materialize(latest_changes(changes), "changes"), stored)
-            if winners.where(f"NOT old <=> if({IS_DELETE}, NULL, {_VALUES})").isEmpty():
+            winners = _newer_than_stored(materialize(latest_changes(changes), "changes"), stored)
+            if winners.isEmpty():
                 return literal_table(self._spark, [], _SCORE_CHANGES)
 
             baselines = self._write_baselines(self._moved_baselines(winners), version)
-            updates = self._rescored(stored, winners, baselines)
+            updates = self._rescored(stored.where(_IS_LIVE), winners, baselines)
             score_changes = updates.where("NOT old_score <=> anomaly_score").selectExpr(
                 KEY, "old_score", "anomaly_score AS new_score", "touched"
             )
-            score_changes.write.parquet(self._path("score_changes", version), mode="overwrite")
-            self._table.merge(updates, delete_if="anomaly_score IS NULL", version=version)
-        return self._spark.read.schema(_SCORE_CHANGES).parquet(self._path("score_changes", version))
+            self._write_score_changes(score_changes, version)
+            self._table.merge(updates, version=version)
+        return self.score_changes()
 
     def _moved_baselines(self, winners: DataFrame) -> DataFrame:
         added = moments(winners.where(f"NOT {IS_DELETE}"))
@@ -92,19 +116,23 @@ class StoredAudit:
             join_lookup(stored, moved_limits, ["product"], "inner")
             .where(f"coalesce({REVENUE_SPIKE}, false) != revenue_spike")
             .join(winners.select(KEY), KEY, "left_anti")
-            .selectExpr(*LEDGER_COLUMNS, "anomaly_score AS old_score", "false AS touched")
+            .selectExpr(*LEDGER_COLUMNS, *_LAST_CHANGE, "anomaly_score old_score", "false touched")
         )
-        touched = winners.withColumn("touched", F.lit(True))
+        touched = winners.selectExpr("*", *AS_LAST_CHANGE, "true AS touched")
         replaced = touched.where(f"NOT {IS_DELETE}").select(*flipped.columns)
-        deleted = touched.where(IS_DELETE).select(KEY, "old_score", "touched")
+        deleted = touched.where(IS_DELETE).select(KEY, *_LAST_CHANGE, "old_score", "touched")
         rescored = audit(replaced.union(materialize(flipped, "flipped")), self._policy, baselines)
         return rescored.unionByName(deleted, allowMissingColumns=True)
 
     def _write_baselines(self, baselines: DataFrame, version: int) -> DataFrame:
         path = self._path("baselines", version)
         baselines.where("revenue_count > 0").write.parquet(path, mode="overwrite")
+        store_policy(self._spark, path, self._policy)
         return self._read_baselines(version)
 
+    def _write_score_changes(self, score_changes: DataFrame, version: int) -> None:
+        score_changes.write.parquet(self._path("score_changes", version), mode="overwrite")
+
     def _read_baselines(self, version: int) -> DataFrame:
         reader = self._spark.read.schema(f"product string, {MOMENTS_SCHEMA}")
         return reader.parquet(self._path("baselines", version))
@@ -113,8 +141,12 @@ class StoredAudit:
         return f"{self._folder}/{dataset}/version={version}"
 
 
-def _with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each record's `old` values and `old_score`. Only the named records are shuffled."""
+def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that come after their record's last, with its `old` values and `old_score`.
+
+    Only the named records are shuffled.
+    """
     named = stored.join(changes.select(KEY), KEY, "left_semi")
-    before = named.selectExpr(KEY, f"{_VALUES} AS old", "anomaly_score AS old_score")
-    return materialize(changes.join(before, KEY, "left"), "changes")
+    before = named.selectExpr(KEY, f"{_VALUES} AS old", "anomaly_score AS old_score", *_LAST_CHANGE)
+    newer = changes.join(before, KEY, "left").where(IS_NEWER)
+    return materialize(newer.drop(*_LAST_CHANGE), "changes")

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators.corrections import IS_DELETE, latest_changes
+from ledger_audit.operators.corrections import (
+    AS_LAST_CHANGE,
+    IS_DELETE,
+    IS_NEWER,
+    LAST_CHANGE_SCHEMA,
+    NEVER_CHANGED,
+    latest_changes,
+)
 from ledger_audit.schema import KEY, LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledger_audit.sources.keyed_table import KeyedTable
 
-_SCHEMA = (
-    f"{LEDGER_SCHEMA}, last_change_id bigint, last_changed_at timestamp_ntz, is_deleted boolean"
-)
+_SCHEMA = f"{LEDGER_SCHEMA}, {LAST_CHANGE_SCHEMA}, is_deleted boolean"
 
 
 class StoredLedger:
@@ -22,14 +27,7 @@ class StoredLedger:
 
     def store(self, ledger: DataFrame) -> None:
         """Make `ledger` the whole table, forgetting earlier changes."""
-        self._table.replace(
-            ledger.selectExpr(
-                *LEDGER_COLUMNS,
-                "CAST(NULL AS bigint) AS last_change_id",
-                "CAST(NULL AS timestamp_ntz) AS last_changed_at",
-                "false AS is_deleted",
-            )
-        )
+        self._table.replace(ledger.selectExpr(*LEDGER_COLUMNS, *NEVER_CHANGED, "false is_deleted"))
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes, all or nothing. Only the changed records are written."""
@@ -40,19 +38,10 @@ class StoredLedger:
         newer = (
             latest_changes(changes)
             .join(applied.select(KEY, "last_changed_at", "last_change_id"), KEY, "left")
-            .where(
-                """last_change_id IS NULL
-                OR changed_at > last_changed_at
-                OR (changed_at = last_changed_at AND change_id > last_change_id)"""
-            )
+            .where(IS_NEWER)
         )
         self._table.merge(
-            newer.selectExpr(
-                *LEDGER_COLUMNS,
-                "change_id AS last_change_id",
-                "changed_at AS last_changed_at",
-                f"{IS_DELETE} AS is_deleted",
-            )
+            newer.selectExpr(*LEDGER_COLUMNS, *AS_LAST_CHANGE, f"{IS_DELETE} AS is_deleted")
         )
 
     def read(self) -> DataFrame:

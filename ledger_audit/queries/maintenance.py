@@ -57,8 +57,8 @@ ANTI JOIN incoming same_month USING (month) ANTI JOIN incoming same_id USING (re
 def resumable_audit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the ledger into a table in two runs, and count its records by month and severity."""
     ledger, folder = read_ledger(spark, data_dir), scratch_path(spark, "backfill")
-    backfill_audit(ledger, folder, months_per_step=12, stop_after=12)
-    backfill_audit(ledger, folder, months_per_step=12)
+    backfill_audit(ledger, folder, stop_after=1)
+    backfill_audit(ledger, folder)
     return severity_by_month(read_backfill(spark, folder))
 
 

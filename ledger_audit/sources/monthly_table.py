@@ -38,21 +38,30 @@ def write_months(records: DataFrame, path: str, keep_others: bool = False) -> No
     writer.parquet(path, mode="overwrite", partitionBy=_PERIOD)
 
 
+def write_period(records: DataFrame, path: str, period: str) -> None:
+    """Replace one folder by records that all fall into it. Nothing is shuffled."""
+    records.write.parquet(f"{path}/{_PERIOD}={period}", mode="overwrite")
+
+
 def empty_period(spark: SparkSession, path: str, schema: str, period: str) -> None:
     """Replace one folder's records by none, which `write_months` has no way to express."""
-    literal_table(spark, [], schema).write.parquet(f"{path}/{_PERIOD}={period}", mode="overwrite")
+    write_period(literal_table(spark, [], schema), path, period)
+
+
+def stored_periods(spark: SparkSession, path: str) -> list[str]:
+    """The table's folders, in order."""
+    names = (name.partition("=") for name in files.list_names(spark, path))
+    return [period for column, _, period in names if column == _PERIOD]
 
 
 def read_months(
     spark: SparkSession, path: str, schema: str, periods: Sequence[str] | None = None
 ) -> DataFrame:
-    """Scan the table, or only some of its folders. A table never written to is empty."""
-    if not files.exists(spark, path):
+    """Scan the table, or list and scan only some of its folders. One never written to is empty."""
+    wanted = [p for p in stored_periods(spark, path) if periods is None or p in periods]
+    if not wanted:
         return literal_table(spark, [], schema)
-    table = spark.read.schema(f"{schema}, {_PERIOD} string").parquet(path)
-    if periods is not None:
-        table = table.where(F.col(_PERIOD).isin(list(periods)))
-    return table.drop(_PERIOD)
+    return spark.read.schema(schema).parquet(*(f"{path}/{_PERIOD}={period}" for period in wanted))
 
 
 def _period() -> Column:

@@ -60,12 +60,20 @@ def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions at once, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor() as pool:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int | None = None
+) -> None:
+    """Submit independent Spark actions side by side, so that small ones fill the gaps of large ones.
+
+    The first failure, in their order, is raised once the running ones end; the rest do not start.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+        try:
+            for action in running:
+                action.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def _options(file_format: str) -> dict:

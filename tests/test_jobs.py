@@ -1,11 +1,13 @@
 """What the batch jobs write, and that they come through a stop or a second run."""
 
 import json
+import random
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from ledger_audit import audit, audit_export, write_ledger_csv, write_report
+from ledger_audit import Policy, audit, audit_export, write_ledger_csv, write_report
 from ledger_audit.operators.baselines import moments
 from ledger_audit.operators.exports import typed_rows
 from ledger_audit.operators.lookup import join_null_safe
@@ -20,10 +22,10 @@ from ledger_audit.queries.catalog import plain_sql
 from ledger_audit.queries.maintenance import ledger_upsert
 from ledger_audit.schema import LEDGER_COLUMNS
 from ledger_audit.sources.keyed_table import KeyedTable
-from ledger_audit.sources.monthly_table import write_months
+from ledger_audit.sources.monthly_table import write_months, write_period
 from ledger_audit.sources.publication import read_published
 from ledger_audit.sources.tables import read_ledger, read_table
-from tests.builders import at, change, record, sales, table
+from tests.builders import at, change, read_rows, record, sales, table
 from tests.compare import assert_matches_sql, assert_rows, rows
 from tests.odd_tables import HEADER
 
@@ -41,6 +43,11 @@ def write_half_and_stop(records, path, keep_others):
     raise Stopped
 
 
+def write_one_record_and_stop(records, path, period):
+    write_period(records.limit(1), path, period)
+    raise Stopped
+
+
 def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
@@ -166,21 +173,52 @@ def test_backfill_keeps_finished_months_and_replaces_half_written_ones(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     ledger, folder = read_ledger(spark, odd_dir), str(tmp_path)
-    first = backfill.backfill_audit(ledger, folder, months_per_step=4, stop_after=6)
+    first = backfill.backfill_audit(ledger, folder, stop_after=6)
     finished_files = data_files(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(backfill, "write_months", write_half_and_stop)
-        backfill.backfill_audit(ledger, folder, months_per_step=4)
+        patch.setattr(backfill, "write_period", write_one_record_and_stop)
+        backfill.backfill_audit(ledger, folder)
     assert {row.month for row in backfill.read_backfill(spark, folder).collect()} == set(first)
 
     # Without the finished months, only the stored baselines can give the same verdicts.
     rest = ledger.where(~ledger.month.isin(first) | ledger.month.isNull())
-    backfill.backfill_audit(rest, folder, months_per_step=12)
+    backfill.backfill_audit(rest, folder)
     assert backfill.backfill_audit(ledger, folder) == []
     assert finished_files <= data_files(tmp_path)
     assert_rows(backfill.read_backfill(spark, folder), rows(audit(ledger)))
 
 
+def test_a_backfill_step_reads_one_month_and_marks_it_before_the_next(spark, tmp_path, monkeypatch):
+    months, steps = ["2023-01", "2023-02", "2023-03"], []
+
+    def write_and_note(records, path, period):
+        read = {name.split("/")[-2] for name in records.inputFiles() if "/baselines/" not in name}
+        steps.append((read, sorted(marker.name for marker in tmp_path.glob("finished/2*"))))
+        write_period(records, path, period)
+
+    monkeypatch.setattr(backfill, "write_period", write_and_note)
+    ledger = table(spark, "ledger", [record(month, month=month) for month in months])
+    backfill.backfill_audit(ledger, str(tmp_path), parallel_steps=1)
+    assert steps == [({f"period={month}"}, months[:n]) for n, month in enumerate(months)]
+
+
+def test_stored_jobs_go_on_only_under_their_own_policy(spark, tmp_path):
+    ledger = table(spark, "ledger", [record("A", revenue=-1), record("B", month="2023-02")])
+    changes = table(spark, "ledger_changes", [change(1, at(), "B", revenue=-1)])
+    strict = Policy({"negative_revenue": 50}, spike_k=2.5)
+    respelt = Policy({"missing_region": 1, "negative_revenue": 50}, spike_k=Decimal("2.50"))
+    months, stored = str(tmp_path / "months"), str(tmp_path / "stored")
+    backfill.backfill_audit(ledger, months, strict, stop_after=1)
+    StoredAudit(spark, stored, strict).store(ledger)
+
+    with pytest.raises(ValueError, match="another policy"):
+        backfill.backfill_audit(ledger, months)
+    with pytest.raises(ValueError, match="another policy"):
+        StoredAudit(spark, stored).refresh(changes)
+    assert backfill.backfill_audit(ledger, months, respelt) == ["2023-02"]
+    assert rows(StoredAudit(spark, stored, respelt).refresh(changes)) == [("B", 0, 56, True)]
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_reload_rewrites_only_months_that_gain_or_lose(spark, tmp_path, monkeypatch, stopped):
     months = {"KEPT": "2023-01", "MOVED": "2023-02", "PEER1": "2023-02", "PEER2": "2023-02"}
@@ -227,7 +265,7 @@ def test_refresh_equals_a_full_audit_and_repeats_without_effect(
         stored.refresh(changes)
     assert_rows(stored.baselines(), rows(moments(ledger).where("revenue_count > 0")))
 
-    stored.refresh(changes)
+    changed = rows(stored.refresh(changes))
     corrected = ledger_upsert(spark, odd_dir)
     assert_rows(stored.read(), rows(audit(corrected)))
     assert_rows(stored.baselines(), rows(moments(corrected).where("revenue_count > 0")))
@@ -235,6 +273,36 @@ def test_refresh_equals_a_full_audit_and_repeats_without_effect(
     written = data_files(tmp_path)
     assert rows(stored.refresh(changes)) == []
     assert data_files(tmp_path) == written
+    assert changed
+    assert_rows(StoredAudit(spark, str(tmp_path)).score_changes(), changed)
+
+
+def test_refresh_follows_the_stored_ledger_through_late_and_repeated_batches(
+    spark, odd_dir, tmp_path
+):
+    changes = read_rows(odd_dir, "ledger_changes")
+    random.Random(5).shuffle(changes)
+    newer = [change(-1, at(days=10), "R", revenue=5), change(-2, at(days=10), "X", "delete")]
+    older = [change(-3, at(days=5), "R", revenue=-7), change(-4, at(days=5), "X")]
+    stored_audit = StoredAudit(spark, str(tmp_path / "audit"))
+    stored_ledger = StoredLedger(spark, str(tmp_path / "ledger"))
+    stored_audit.store(read_ledger(spark, odd_dir))
+    stored_ledger.store(read_ledger(spark, odd_dir))
+    for batch in (changes[::3] + newer, changes[1::3] + older, changes[2::3] + changes[::6]):
+        stored_audit.refresh(table(spark, "ledger_changes", batch))
+        stored_ledger.apply(table(spark, "ledger_changes", batch))
+
+    assert_rows(stored_audit.read(), rows(audit(stored_ledger.read().drop("last_change_id"))))
+    named = stored_audit.read().where("record_id IN ('R', 'X')")
+    assert rows(named.select("record_id", "revenue")) == [("R", 5)]
+
+
+def test_a_change_that_alters_nothing_still_outranks_an_older_one(spark, tmp_path):
+    stored = StoredAudit(spark, str(tmp_path))
+    stored.store(table(spark, "ledger", [record("A")]))
+    for late in (change(2, at(days=2), "A"), change(1, at(days=1), "A", revenue=-1)):
+        assert rows(stored.refresh(table(spark, "ledger_changes", [late]))) == []
+    assert rows(stored.read().select("revenue")) == [(100,)]
 
 
 def test_refresh_lists_a_record_that_only_its_baseline_changed(spark, tmp_path):
