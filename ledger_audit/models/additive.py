@@ -17,8 +17,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.models.progress import Progress
 from ledger_audit.operators.lookup import join_lookup, join_lookups, join_null_safe
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.sources.scratch import discard, materialize, scratch_scope
 from ledger_audit.sources.tables import literal_table
 
 MAX_DIRECT_LEVELS = 1_000
@@ -141,7 +142,7 @@ def _fit_iteratively(cells: DataFrame, value: str, factors: Sequence[str]) -> Ad
     state = _level_sums(centred, factors, "_centred").selectExpr(
         "factor", "level", "weight", "0D AS effect", "total AS residual", "total / weight direction"
     )
-    state = materialize(state, "effects")
+    state = stored = materialize(state, "effects")
 
     def model(start: float, column: str) -> AdditiveModel:
         table = state.selectExpr("factor", "level", f"{column} AS effect")
@@ -151,11 +152,15 @@ def _fit_iteratively(cells: DataFrame, value: str, factors: Sequence[str]) -> Ad
         return table.selectExpr(f"sum({term})").first()[0]
 
     error = summed(state, "residual * residual / weight")
-    tolerance = max(1e-14, 1e-22 * error)
+    tolerance, progress = max(1e-14, 1e-22 * error), Progress("Conjugate gradients")
     while error > tolerance:
-        moved = _level_sums(model(0.0, "direction").predict(cells, "_moved"), factors, "_moved")
-        state = join_null_safe(state, moved.drop("weight"), ["factor", "level"], "inner")
-        state = materialize(state, "effects")
+        progress.report(error)
+        with scratch_scope(cells.sparkSession) as keep:
+            moved = _level_sums(model(0.0, "direction").predict(cells, "_moved"), factors, "_moved")
+            state = join_null_safe(state, moved.drop("weight"), ["factor", "level"], "inner")
+            state = keep(materialize(state, "effects"))
+        discard(stored)
+        stored = state
         step = error / summed(state, "direction * total")
         state = state.withColumns(
             {

@@ -34,17 +34,19 @@ def fault_types(ledger: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     records = _split(ledger, labels, held_out)
     examples = _examples(records, LABEL)
     # Labels are free text. Only one that leads for some evidence can be worth predicting, which
-    # bounds their number by the combinations of evidence.
+    # bounds their number by the combinations of evidence. All the others are learned as one last
+    # class, which is never predicted.
     leaders = examples.groupBy(*EVIDENCE).agg(F.expr(f"min(struct(-weight, {LABEL})) AS leader"))
     leading = leaders.select(f"leader.{LABEL}").dropna().distinct().collect()
     if not leading:
         return records.selectExpr(KEY, "data_split", "string(NULL) AS predicted_type")
 
     names = F.lit(sorted(name for (name,) in leading))
-    number = F.coalesce(F.array_position(names, F.col(LABEL)), F.lit(0))
-    known = examples.where(F.isnull(LABEL) | (number > 0))
-    judged = _judge(records, known, number, classes=len(leading) + 1)
-    predicted = F.get(names, F.expr("int(prediction) - 1"))
+    other, position = len(leading) + 1, F.array_position(names, F.col(LABEL))
+    number = F.when(F.isnull(LABEL), 0).when(position > 0, position).otherwise(other)
+    judged = _judge(records, examples, number, classes=other + 1)
+    chances = F.slice(vector_to_array(F.col("probability")), 1, other)
+    predicted = F.get(names, (F.array_position(chances, F.array_max(chances)) - 2).cast("int"))
     return judged.select(KEY, "data_split", predicted.alias("predicted_type"))
 
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.models.progress import Progress
 from ledger_audit.operators.labels import verdicts
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy
 from ledger_audit.schema import KEY
@@ -40,7 +41,7 @@ def _minimise(
     design: np.ndarray, faulty: np.ndarray, sound: np.ndarray, penalties: np.ndarray
 ) -> np.ndarray:
     """Newton's method. No step moves any log odds by more than 1, so each one lowers the loss."""
-    weights = np.zeros(design.shape[1])
+    weights, progress = np.zeros(design.shape[1]), Progress("Newton's method")
     while True:
         log_odds = design @ weights
         if_faulty, if_sound = 1 / (1 + np.exp(-log_odds)), 1 / (1 + np.exp(log_odds))
@@ -50,3 +51,4 @@ def _minimise(
         weights -= step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < 1e-6:
             return weights
+        progress.report(np.linalg.norm(gradient))

@@ -10,6 +10,7 @@ import pytest
 from ledger_audit import audit
 from ledger_audit.models import additive
 from ledger_audit.models.margins import margin_effects
+from ledger_audit.models.progress import Progress
 from ledger_audit.models.rule_weights import learned_rule_weights
 from ledger_audit.operators import clipping
 from ledger_audit.operators.rules import DEFAULT_WEIGHTS
@@ -148,3 +149,19 @@ def test_no_weights_are_learned_from_one_kind_of_verdict(spark):
     audited = audit(table(spark, "ledger", [record("A")]))
     labels = table(spark, "ledger_labels", [{"record_id": "A", "anomaly_type": "sign_flip"}])
     assert rows(learned_rule_weights(audited, labels)) == []
+
+
+def test_a_solver_may_run_on_while_it_improves_but_not_when_it_stalls():
+    progress = Progress("Solver", patience=3)
+    for error in [*range(1000, 0, -1), 5, 4]:
+        progress.report(error)
+    with pytest.raises(ArithmeticError, match="Solver stalled"):
+        progress.report(1)
+    with pytest.raises(ArithmeticError):
+        Progress("Solver").report(float("nan"))
+
+
+def test_learning_weights_fails_rather_than_loops_on_a_penalty_that_is_no_number(spark, odd_dir):
+    audited, labels = audit(read_ledger(spark, odd_dir)), read_table(spark, odd_dir, "ledger_labels")
+    with pytest.raises(ArithmeticError, match="stalled"):
+        learned_rule_weights(audited, labels, penalty=float("nan"))

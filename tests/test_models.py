@@ -7,7 +7,9 @@ from functools import partial
 from statistics import fmean, median
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledger_audit.models import faults
 from ledger_audit.models.forecast import region_revenue_forecast
 from ledger_audit.queries import estimates
 from ledger_audit.queries.audit import anomaly_log
@@ -53,6 +55,24 @@ def test_fault_types_are_mostly_right(spark, medium_dir, verdicts):
     assert wrong <= 0.2 * sum(bool(verdicts[key]) for key in predicted)
 
 
+def test_rare_fault_types_are_learned_from_but_never_predicted(spark, monkeypatch):
+    fitted, judge = [], faults._judge
+
+    def judge_and_note(records, examples, *arguments, **options):
+        fitted.append(examples.agg(F.sum("weight")).first()[0])
+        return judge(records, examples, *arguments, **options)
+
+    monkeypatch.setattr(faults, "_judge", judge_and_note)
+    names = ["sign_flip"] * 3 + ["a", "b", "c", "d", "e"] + [None] * 4
+    records = [record(str(n), revenue=-100 if name else 100) for n, name in enumerate(names)]
+    labels = [{"record_id": n, "anomaly_type": name} for n, name in enumerate(names)]
+    predicted = faults.fault_types(
+        table(spark, "ledger", records), table(spark, "ledger_labels", labels), F.lit(False)
+    )
+    assert Counter(row.predicted_type for row in predicted.collect()) == {"sign_flip": 8, None: 4}
+    assert fitted == [len(names)]
+
+
 def test_outlier_scores_find_faults_without_labels(spark, medium_dir, verdicts):
     scores = dict(estimates.unsupervised_outlier_scores(spark, medium_dir).collect())
     assert area_under_curve({k: s for k, s in scores.items() if k in verdicts}, verdicts) > 0.9
