@@ -14,7 +14,7 @@ from ledger_audit.schema import LEDGER_COLUMNS, MONEY
 # Each fault with the condition for trying it, and the revenue and units that would undo it.
 # The first one that makes the record consistent wins.
 REPAIRS = (
-    ("sign_flip", "revenue < 0", "-revenue", "units_sold"),
+    ("sign_flip", "revenue != 0", "-revenue", "units_sold"),
     ("extra_digit", "revenue % 0.1 = 0", "revenue * 0.1", "units_sold"),
     ("extra_digit", "revenue % 1 = 0", "revenue * 0.01", "units_sold"),
     ("amount_lost", "revenue = 0", "cost + profit", "units_sold"),

@@ -44,3 +44,8 @@ def test_suggestions_for_odd_records_are_consistent(spark, odd_dir):
     suggested = suggested_corrections(read_ledger(spark, odd_dir))
     assert suggested.count() > 0
     assert rows(measure_consistency(suggested)) == []
+
+
+def test_a_return_entered_with_positive_revenue_is_flipped_back(spark):
+    entered = table(spark, "ledger", [record("RETURN", units_sold=-10, revenue=100)])
+    assert rows(suggested_corrections(entered).select("revenue", "fault")) == [(-100, "sign_flip")]
