@@ -14,7 +14,10 @@ from ledger_audit.operators.baselines import moments
 from ledger_audit.operators.preparation import DEFAULT_SEED
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy, Rule
 from ledger_audit.plans import audit_report, backfill, fault_drill, reconciliation
+from ledger_audit.plans.case_register import CaseRegister
+from ledger_audit.plans.journal_audit import audit_journal
 from ledger_audit.plans.month_reload import MonthlyLedger
+from ledger_audit.plans.period_close import close_period
 from ledger_audit.plans.stored_audit import StoredAudit
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.plans.upload_ingest import ingest_uploads
@@ -130,6 +133,26 @@ def _reload(spark: SparkSession, args: Args) -> None:
     stored.reload(read_export_csv(spark, args.export, **_csv_layout(args)))
 
 
+def _close(spark: SparkSession, args: Args) -> None:
+    """Bring postings and corrections into a ledger, audit it, and prove its monthly totals."""
+    ledger, feed = _read(spark, args.ledger, "ledger"), _read(spark, args.feed, "ledger_feed")
+    changes = _read(spark, args.changes, "ledger_changes")
+    close_period(ledger, feed, changes, args.output, args.policy)["balances"].sort("month").show()
+
+
+def _cases(spark: SparkSession, args: Args) -> None:
+    """Keep a register of a ledger's flagged records up to date with corrections."""
+    register = CaseRegister(spark, args.output, args.policy)
+    register.open(_read(spark, args.ledger, "ledger"))
+    register.apply(_read(spark, args.changes, "ledger_changes"))
+    register.read().groupBy("outcome").count().show()
+
+
+def _returns(spark: SparkSession, args: Args) -> None:
+    """Pair a journal's returns with their sales, and write the anomaly log without those."""
+    audit_journal(_read(spark, args.journal, "sales_journal"), args.output, args.policy)
+
+
 def _stream_feed(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on a folder that postings arrive in."""
     feed = _inbox(spark, args, "feed")
@@ -197,6 +220,7 @@ def _policy_file(path: str) -> Policy:
 _ARGUMENTS = {
     "export": {"help": "CSV file, or folder of CSV files, with a header"},
     "ledger": {"help": "Parquet ledger"},
+    "journal": {"help": "Parquet journal of sales and returns"},
     "bookings": {"help": "Parquet bookings"},
     "changes": {"help": "Parquet corrections"},
     "lines": {"help": "Parquet table of uploaded lines"},
@@ -231,6 +255,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "upsert": (_upsert, "changes output --start-from"),
     "refresh": (_refresh, "changes output --start-from --policy"),
     "reload": (_reload, "export output --start-from --unlabelled --single-line"),
+    "close": (_close, "ledger feed changes output --policy"),
+    "cases": (_cases, "ledger changes output --policy"),
+    "returns": (_returns, "journal output --policy"),
     "stream": (_stream_feed, "job feed output --every --batch-bytes"),
     "stream-alerts": (_stream_alerts, "feed ledger output --policy --every --batch-bytes"),
     "stream-uploads": (_stream_uploads, "lines ledger output --policy --every --batch-bytes"),

@@ -29,6 +29,14 @@ def rounded_percent(part: str, whole: str, places: int, *, half_even: bool) -> C
     return F.expr(f"CASE WHEN {whole} != 0 THEN {sign} * {digits} * 1E-{places}BD END")
 
 
+def scaled(amount: str, times: str, over: str) -> str:
+    """SQL for a positive amount x `times` / `over`, both whole, rounded half to even to cents."""
+    dividend = f"(CAST({amount} * 100 AS decimal(24,0)) * {times})"
+    remainder = f"({dividend} % {over})"
+    quotient = f"CAST(({dividend} - {remainder}) / {over} AS decimal(32,0))"
+    return f"CAST(({quotient} + int(2 * {remainder} + {quotient} % 2 > {over})) * 0.01 AS {TOTAL})"
+
+
 def margin() -> Column:
     """Stored profit over signed revenue; 0 if revenue is 0 or either is null."""
     return F.expr("coalesce(try_divide(double(profit), double(revenue)), 0) + 0")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_audit.functions.money import total
-from ledger_audit.functions.months import month_number
+from ledger_audit.functions.money import scaled, total
+from ledger_audit.functions.months import month_number, month_text
 from ledger_audit.operators.rules import HAS_REVENUE
 from ledger_audit.schema import TOTAL
 
@@ -33,3 +33,49 @@ def product_month_changes(ledger: DataFrame) -> DataFrame:
         .withColumn("year_to_date", F.sum("revenue").over(same_year).cast(TOTAL))
         .drop("number")
     )
+
+
+def price_volume_mix(records: DataFrame) -> DataFrame:
+    """Split each region's monthly revenue change on the year before into five parts that add up.
+
+    `gained` and `lost` are the products sold in only one of the two months. For the others,
+    `volume_effect` is the change that their total units explain at last year's prices and mix,
+    `mix_effect` what the shift between products adds to that, and `price_effect` the rest.
+    """
+    monthly = (
+        records.where(f"{HAS_REVENUE} AND units_sold > 0 AND product IS NOT NULL")
+        .groupBy("region", month_number().alias("number"), "product")
+        .agg(total("revenue").alias("amount"), F.expr("sum(units_sold) AS sold"))
+        .where("number IS NOT NULL")
+    )
+    # Every month counts once for itself and once as the prior month of a year later.
+    products = (
+        monthly.withColumn("prior", F.expr("explode(array(false, true))"))
+        .groupBy("region", F.expr("number + if(prior, 12, 0) AS number"), "product")
+        .agg(
+            F.expr("max(amount) FILTER (WHERE NOT prior) AS now"),
+            F.expr("max(amount) FILTER (WHERE prior) AS before"),
+            F.expr("max(sold) FILTER (WHERE NOT prior) AS units"),
+            F.expr("max(sold) FILTER (WHERE prior) AS prior_units"),
+        )
+    )
+    in_both = "now IS NOT NULL AND before IS NOT NULL"
+    regions = products.groupBy("region", month_text(F.col("number")).alias("month")).agg(
+        total("now").alias("revenue"),
+        total("before").alias("prior_revenue"),
+        total("now", "before IS NULL").alias("gained"),
+        total("-before", "now IS NULL").alias("lost"),
+        total(scaled("before", "units", "prior_units")).alias("at_old_prices"),
+        *(F.expr(f"sum({c}) FILTER (WHERE {in_both}) AS {c}") for c in ("units", "prior_units")),
+    )
+    at_old_mix = f"coalesce({scaled('(prior_revenue + lost)', 'units', 'prior_units')}, 0)"
+    effects = {
+        "volume_effect": f"{at_old_mix} - (prior_revenue + lost)",
+        "mix_effect": f"at_old_prices - {at_old_mix}",
+        "price_effect": "revenue - gained - at_old_prices",
+    }
+    return (
+        regions.where("revenue > 0 AND prior_revenue > 0")
+        .withColumns({name: F.expr(effect).cast(TOTAL) for name, effect in effects.items()})
+        .drop("at_old_prices", "units", "prior_units")
+    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_audit.operators import grid, integrity, repairs, segments, trends, worklists
+from ledger_audit.plans.journal_audit import audit_journal
 from ledger_audit.queries import sql_parts as sql
-from ledger_audit.queries.audit import audit_table
-from ledger_audit.sources.tables import read_ledger
+from ledger_audit.queries.audit import audit_table, clean_records
+from ledger_audit.sources.scratch import scratch_path
+from ledger_audit.sources.tables import read_ledger, read_table
 
 
 def measure_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +202,44 @@ WITH sales AS (
 )
 SELECT record_id, month, product, revenue, count(*)::INT AS hits, sum(overall / 200) AS stands_for
 FROM points ASOF JOIN sales ON point <= reach GROUP BY ALL"""
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each region's clean revenue change on the year before by price, volume and mix."""
+    return trends.price_volume_mix(clean_records(spark, data_dir))
+
+
+PRICE_VOLUME_MIX_SQL = f"""
+WITH sold AS (
+    SELECT region, month, product, sum({sql.CENTS}) AS cents, sum(units_sold) AS units
+    FROM {sql.AUDITED}
+    WHERE NOT is_anomaly AND units_sold > 0 AND revenue > 0 AND product IS NOT NULL
+        AND {sql.VALID_MONTH}
+    GROUP BY ALL
+), prior AS (
+    SELECT region, printf('%04d%s', try_cast(month[:4] AS INT) + 1, month[5:]) AS month, product,
+        cents AS old_cents, units AS old_units
+    FROM sold
+), sums AS (
+    SELECT region, month, sum(cents) AS revenue, sum(old_cents) AS prior_revenue,
+        sum(cents) FILTER (WHERE old_cents IS NULL) AS gained,
+        -sum(old_cents) FILTER (WHERE cents IS NULL) AS lost,
+        sum(old_cents + 0 * cents) AS a, sum(cents + 0 * old_cents) AS d,
+        sum({sql.rounded_quotient("old_cents * units", "old_units", half_even=True)}) AS c,
+        sum(units + 0 * old_units) AS u, sum(old_units + 0 * units) AS old_u
+    FROM sold FULL JOIN prior USING (region, month, product)
+    GROUP BY ALL
+), effects AS (
+    SELECT *, {sql.rounded_quotient("a * u", "old_u", half_even=True)} AS b,
+        b - a AS volume_effect, c - b AS mix_effect, d - c AS price_effect
+    FROM sums WHERE revenue > 0 AND prior_revenue > 0
+)
+SELECT region, month,
+    (coalesce(COLUMNS('revenue|gained|lost|effect'), 0)::DECIMAL(24,0) * 0.01)::DECIMAL(24,2)
+FROM effects"""
+
+
+def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each return with the sale that it reverses, and write the anomaly log without those."""
+    journal = read_table(spark, data_dir, "sales_journal")
+    return audit_journal(journal, scratch_path(spark, "journal"))["returns"]

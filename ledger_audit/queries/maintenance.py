@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_audit.operators import corrections
 from ledger_audit.plans.backfill import backfill_audit, read_backfill, severity_by_month
+from ledger_audit.plans.case_register import CaseRegister
 from ledger_audit.plans.month_reload import MonthlyLedger
+from ledger_audit.plans.period_close import close_period
 from ledger_audit.plans.stored_audit import StoredAudit
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.queries import sql_parts as sql
@@ -102,3 +104,64 @@ FROM (
     SELECT *, valid_from AS moment, 1 AS side FROM versions
     UNION ALL SELECT *, valid_to, -1 FROM versions
 ) WHERE moment IS NOT NULL GROUP BY ALL"""
+
+
+def period_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the open period, and give each month's opening, movements and closing revenue."""
+    feed, changes = (read_table(spark, data_dir, name) for name in ("ledger_feed", "ledger_changes"))
+    folder = scratch_path(spark, "close")
+    return close_period(read_ledger(spark, data_dir), feed, changes, folder)["balances"]
+
+
+PERIOD_CLOSE_JOB_SQL = f"""
+WITH postings AS (
+    SELECT *, record_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM ledger)
+        AND row_number() OVER (PARTITION BY record_id ORDER BY received_at, posting_id) = 1 AS added
+    FROM {sql.POSTINGS}
+), opened AS (
+    SELECT *, record_id IN (SELECT record_id FROM ledger_changes) AS replaced
+    FROM (SELECT {sql.COLUMNS} FROM ledger UNION ALL SELECT {sql.COLUMNS} FROM postings WHERE added)
+), winners AS (
+    SELECT {sql.COLUMNS} FROM {sql.CORRECTED_LEDGER} WHERE last_change_id IS NOT NULL
+), closing AS (
+    SELECT {sql.COLUMNS} FROM opened WHERE NOT replaced UNION ALL FROM winners
+)
+SELECT month, {sql.total("revenue", "part = 'opening'")} AS opening_revenue,
+    {sql.total("revenue", "part = 'posted'")} AS posted_revenue,
+    {sql.total("revenue", "part = 'corrected'")} AS corrected_revenue,
+    {sql.total("revenue", "part IN ('clean', 'anomaly')")} AS closing_revenue,
+    count(*) FILTER (WHERE part = 'rejected') AS rejected_postings,
+    count(*) FILTER (WHERE part IN ('clean', 'anomaly')) AS closing_records,
+    count(*) FILTER (WHERE part = 'anomaly') AS anomalies
+FROM (
+    SELECT month, revenue, 'opening' AS part FROM ledger
+    UNION ALL SELECT month, revenue, if(added, 'posted', 'rejected') FROM postings
+    UNION ALL SELECT month, revenue, 'corrected' FROM winners
+    UNION ALL SELECT month, -revenue, 'corrected' FROM opened WHERE replaced
+    UNION ALL SELECT month, revenue, if(is_anomaly, 'anomaly', 'clean')
+    FROM {sql.audited("closing")}
+) GROUP BY month"""
+
+
+def anomaly_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a case for each flagged record, follow it through the corrections, and list all cases."""
+    register = CaseRegister(spark, scratch_path(spark, "cases"))
+    register.open(read_ledger(spark, data_dir))
+    register.apply(read_table(spark, data_dir, "ledger_changes"))
+    return register.read()
+
+
+ANOMALY_CASE_JOB_SQL = f"""
+WITH history AS ({RECORD_HISTORY_SQL}), flagged AS (
+    SELECT *, version - row_number() OVER (PARTITION BY record_id ORDER BY version) AS run
+    FROM {sql.audited("history", "ledger")} WHERE is_anomaly AND NOT is_deleted
+), cases AS (
+    SELECT record_id, max(version) + 1 AS version, first(valid_from ORDER BY version) AS opened_at,
+        count(*) AS versions, max(anomaly_score) AS worst_score
+    FROM flagged GROUP BY record_id, run
+)
+SELECT record_id, (row_number() OVER (PARTITION BY record_id ORDER BY version))::INT AS case_no,
+    opened_at, versions, worst_score,
+    CASE is_deleted WHEN true THEN 'deleted' WHEN false THEN 'corrected' ELSE 'open' END AS outcome,
+    valid_from AS closed_at, change_id AS closing_change_id
+FROM cases LEFT JOIN history USING (record_id, version)"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators import clipping, spikes
+from ledger_audit.operators import clipping, drift, spikes
 from ledger_audit.queries import sql_parts as sql
-from ledger_audit.sources.tables import read_ledger
+from ledger_audit.sources.tables import read_ledger, read_table
 
 _PRICED = "(FROM ledger WHERE product IS NOT NULL AND revenue IS NOT NULL)"
 
@@ -64,3 +64,29 @@ FROM (
 def sigma_clipped_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes that larger ones mask, found by removing spikes until none is left."""
     return clipping.sigma_clipped_spikes(read_ledger(spark, data_dir))
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose new postings no longer resemble the closed ledger."""
+    feed = read_table(spark, data_dir, "ledger_feed")
+    postings = feed.select("posting_id", "product", "revenue").distinct()
+    return drift.baseline_drift(read_ledger(spark, data_dir), postings)
+
+
+BASELINE_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT product, revenue, 1 AS old, 0 AS new FROM ledger
+    UNION ALL SELECT product, revenue, 0, 1 FROM {sql.POSTINGS}
+), shares AS (
+    SELECT *, sum(old) OVER upto / nullif(sum(old) OVER whole, 0)
+        - sum(new) OVER upto / nullif(sum(new) OVER whole, 0) AS gap
+    FROM sides WHERE product IS NOT NULL AND revenue IS NOT NULL
+    WINDOW whole AS (PARTITION BY product), upto AS (PARTITION BY product ORDER BY revenue)
+)
+SELECT product, sum(old)::BIGINT AS old_count, sum(new)::BIGINT AS new_count,
+    max(abs(gap)) AS distance,
+    coalesce(distance > 1.628 * sqrt(1 / old_count + 1 / new_count), false) AS drifted,
+    count(*) FILTER (WHERE old = 1 AND {sql.is_spike()}) AS old_spikes,
+    count(*) FILTER (WHERE new = 1 AND {sql.is_spike()}) AS new_spikes
+FROM shares LEFT JOIN (SELECT product, {sql.MOMENTS} FROM ledger GROUP BY product) USING (product)
+GROUP BY product"""

@@ -54,6 +54,7 @@ FEED_SCHEMA = (
     f"posting_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, {LEDGER_SCHEMA}"
 )
 CHANGES_SCHEMA = f"change_id bigint, changed_at timestamp_ntz, change_type string, {LEDGER_SCHEMA}"
+JOURNAL_SCHEMA = f"entry_id bigint, posted_at timestamp_ntz, {LEDGER_SCHEMA}"
 BOOKINGS_SCHEMA = (
     "booking_id bigint, sold_at timestamp_ntz, region string, product string, channel string, "
     "units_sold int, unit_price decimal(12,4), cost_ratio decimal(5,4)"

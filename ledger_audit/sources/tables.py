@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "ledger_labels": schema.LABELS_SCHEMA,
     "bookings": schema.BOOKINGS_SCHEMA,
     "audit_policies": schema.POLICIES_SCHEMA,
+    "sales_journal": schema.JOURNAL_SCHEMA,
 }
 
 

@@ -43,6 +43,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "ledger_labels": _labels(chance, ledger),
         "bookings": _bookings(chance),
         "audit_policies": _policies(chance),
+        "sales_journal": _journal(random.Random(seed)),
     }
     return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -192,3 +193,18 @@ def _policies(chance: random.Random) -> list[dict]:
         }
         for number, (spike_k, loss_margin, critical_from, high_from) in enumerate(settings)
     ]
+
+
+def _journal(chance: random.Random) -> list[dict]:
+    amounts = [(2, 20)] * 8 + [(-2, -20)] * 8 + [(1, 20), (-1, -10), (-2, 20), (2, -20), (-2, None)]
+    amounts += [(2, 0), (-2, 0), (None, -20), (-(2**31), -20)]
+    return [
+        {
+            **record(f"J{entry_id % 350}", region=chance.choice(["North"] * 4 + ["", None])),
+            **dict(zip(("units_sold", "revenue"), chance.choice(amounts))),
+            "entry_id": entry_id,
+            "posted_at": chance.choice([at(hours=chance.randrange(60))] * 15 + [None]),
+            "product": chance.choice(["Busy"] * 6 + ["busy", None]),
+        }
+        for entry_id in range(400)
+    ]

@@ -65,6 +65,9 @@ def test_stream(spark, run, small_dir, tmp_path):
         ("backfill {ledger} {out} --stop-after 2", "audit/period=2023-02"),
         ("refresh {ledger_changes} {out} --start-from {ledger}", "score_changes/version=2"),
         ("reload {export} {out} --start-from {ledger} --single-line", "ledger/period=2030-01"),
+        ("close {ledger} {ledger_feed} {ledger_changes} {out}", "closing_ledger"),
+        ("cases {ledger} {ledger_changes} {out}", "versions/changes/version=2"),
+        ("returns {sales_journal} {out}", "returns"),
         ("stream daily-issues {ledger_feed} {out}", "set_aside"),
         ("stream-alerts {ledger_feed} {ledger} {out}", "alerts"),
         ("stream-uploads {ledger_lines} {ledger} {out}", "lines/batch=0/kind=records"),

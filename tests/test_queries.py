@@ -12,13 +12,16 @@ WITH_SQL = [name for name in QUERIES if plain_sql(name)]
 
 # The queries that take another path when a lookup or a group is large.
 SIZE_DEPENDENT = [
+    "anomaly_case_job",
     "audit_table",
     "audit_refresh",
+    "baseline_drift",
     "dimension_grid",
     "double_postings",
     "export_table_diff",
     "missing_region_runs",
     "monetary_unit_sample",
+    "period_close_job",
     "record_history",
     "record_id_gaps",
     "review_sample",
