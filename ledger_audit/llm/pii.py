@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledger_audit.llm import pii_patterns
-from ledger_audit.llm.pii_patterns import KINDS, Span
+from ledger_audit.llm.pii_patterns import KINDS, Span, find_spans, passes_check, renamed, respell
 from ledger_audit.llm.tagger import Tagger
 from ledger_audit.llm.tasks import per_slice, strings, text_bytes
 from ledger_audit.sources.scratch import discard, materialize
@@ -32,14 +31,14 @@ def pattern_spans(text: Column | str) -> Column:
     """The spans that the patterns find in a text, as `SPANS_TYPE`; none if it is null or empty."""
 
     def match_slice(texts: pa.Array) -> list:
-        return [pii_patterns.find_spans(body) for body in strings(texts)]
+        return [find_spans(body) for body in strings(texts)]
 
     return per_slice(match_slice, SPANS_TYPE)(text_bytes(text))
 
 
 def train_tagger(
     labelled: DataFrame,
-    examples_per_kind: int = 500,
+    examples_per_kind: int = 1_000,
     respelled_per_kind: int = 500,
     text_col: str = "text",
     spans_col: str = "spans",
@@ -86,7 +85,7 @@ def find_pii(text: Column | str, tagger: Tagger) -> Column:
 
 
 def _reconciled(text: str, tagged: Sequence[Span]) -> list[tuple]:
-    matched = sorted(pii_patterns.find_spans(text), key=lambda span: span[1])
+    matched = sorted(find_spans(text), key=lambda span: span[1])
     starts = [start for _, start, _ in matched]
     reach = list(accumulate((end for _, _, end in matched), max, initial=0))
 
@@ -98,7 +97,7 @@ def _reconciled(text: str, tagged: Sequence[Span]) -> list[tuple]:
         for kind, start, end in tagged
         if reach[bisect.bisect_left(starts, end)] <= start
         and not (cuts_word(start) or cuts_word(end))
-        and pii_patterns.passes_check(kind, text[start:end])
+        and passes_check(kind, text[start:end])
     ]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
@@ -107,7 +106,7 @@ def _excerpts(labelled: DataFrame, text_col: str, spans_col: str) -> DataFrame:
     """One `excerpt` per text, its `sort`, and the `spans` that reach into it, counted from it."""
 
     def usable(span: Column) -> Column:
-        inside = (span["start"] >= 0) & (span["start"] < span["end"]) & (span["end"] <= F.col("size"))
+        inside = span["start"].between(0, span["end"] - 1) & (span["end"] <= F.col("size"))
         return inside & span["kind"].isin(*KINDS)
 
     def moved(span: Column) -> Column:
@@ -122,7 +121,7 @@ def _excerpts(labelled: DataFrame, text_col: str, spans_col: str) -> DataFrame:
         .withColumns({"size": F.length("text"), "dice": F.xxhash64("text")})
         .where("size > 0")
         .withColumn("spans", F.filter(F.coalesce("spans", F.array()), usable))
-        .withColumn("focus", F.expr("get(spans, CAST(pmod(dice, greatest(size(spans), 1)) AS INT))"))
+        .withColumn("focus", F.expr("get(spans, int(pmod(dice, greatest(size(spans), 1))))"))
         .withColumn("digit", F.regexp_instr("text", F.lit("[0-9]")) - 1)
     )
     sort = F.expr("coalesce(focus.kind, IF(digit < 0, 'letters', 'digits'))")
@@ -140,21 +139,26 @@ def _excerpts(labelled: DataFrame, text_col: str, spans_col: str) -> DataFrame:
 
 
 def _example(row: Row) -> _Example:
+    """An excerpt without the spans that its ends cut off, as nothing there shows what they are."""
     size = len(row.excerpt)
-    clipped = [(kind, max(start, 0), min(end, size)) for kind, start, end in row.spans]
-    return row.excerpt, [span for span in clipped if span[1] < span[2]]
+    begin = max((span.end for span in row.spans if span.start < 0), default=0)
+    stop = min((span.start for span in row.spans if span.end > size), default=size)
+    whole = [span for span in row.spans if begin <= span.start and span.end <= stop]
+    return row.excerpt[begin:stop], [(kind, a - begin, b - begin) for kind, a, b in whole]
 
 
 def _respelled(examples: Sequence[_Example], per_kind: int) -> list[_Example]:
     chance = random.Random(0)
     clean = [text for text, spans in examples if not spans] or [""]
+    numeric = [text for text in clean if any(map(str.isdigit, text))] or clean
     made = []
     for kind in KINDS:
         values = [text[a:b] for text, spans in examples for k, a, b in spans if k == kind]
         for _ in range(per_kind if values else 0):
-            value = pii_patterns.respell(kind, chance.choice(values), chance)[:EXAMPLE_CHARS]
             # Strange words go into the context too, or they would be taken for a sign of addresses.
-            around = pii_patterns.renamed(chance.choice(clean), 0.3, chance)
+            context = chance.choice(clean if chance.random() < 0.8 else numeric)
+            around = renamed(context, 0.3, chance)
+            value = respell(kind, chance.choice(values), around, chance)[:EXAMPLE_CHARS]
             at = around.rfind(" ", 0, chance.randint(0, EXAMPLE_CHARS - len(value))) + 1
             text = around[:at] + value + chance.choice((" ", " ", ", ", ". ", "\n")) + around[at:]
             made.append((text[:EXAMPLE_CHARS], [(kind, at, at + len(value))] if value else []))

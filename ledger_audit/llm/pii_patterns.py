@@ -19,10 +19,11 @@ _NUMBERS = {
 }
 _DIGIT = re.compile(r"[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+_WORD = re.compile(r"\b[A-Za-z]+\b")
 
 # How people write the signs of an address that is not meant to be harvested.
 _AT_SIGNS = (" [at] ", "[at]", " (at) ", "(at)", " @ ")
-_DOTS = (" [dot] ", "[dot]", " (dot) ", " dot ", "[.]")
+_DOTS = (" [dot] ", "[dot]", " (dot) ", "(dot)", "[.]")
 
 
 def find_spans(text: str) -> list[Span]:
@@ -43,7 +44,8 @@ def passes_check(kind: str, value: str) -> bool:
     match kind:
         case "email":
             plain = value.lower()
-            return all(any(s in plain for s in signs) for signs in (("@", *_AT_SIGNS), (".", *_DOTS)))
+            has_at = any(sign in plain for sign in ("@", *_AT_SIGNS))
+            return has_at and any(sign in plain for sign in (".", *_DOTS))
         case "ip":
             return len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
         case "card":
@@ -53,15 +55,20 @@ def passes_check(kind: str, value: str) -> bool:
     return True
 
 
-def respell(kind: str, value: str, chance: random.Random) -> str:
-    """A value with other digits, and often in a spelling that the patterns miss."""
+def respell(kind: str, value: str, context: str, chance: random.Random) -> str:
+    """A value with other digits and names, and often in a spelling that the patterns miss.
+
+    The names are words of `context`, so that nothing but its form sets the value apart.
+    """
+    names = _WORD.findall(context) or ["name"]
+    value = _WORD.sub(lambda name: chance.choice([name[0], *chance.choices(names, k=4)]), value)
     value = _DIGIT.sub(lambda _: chance.choice(string.digits), value)
     digits = "".join(_DIGITS.findall(value))
     if chance.random() < 0.25:
         return value
     match kind:
         case "email":
-            dotted = renamed(value, 0.5, chance).replace(".", chance.choice((".", ".", *_DOTS)))
+            dotted = value.replace(".", chance.choice((".", ".", *_DOTS)))
             return dotted.replace("@", chance.choice(_AT_SIGNS))
         case "ip":
             return value.replace(".", chance.choice(_DOTS))
@@ -80,7 +87,7 @@ def renamed(text: str, share: float, chance: random.Random) -> str:
         invented = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 10)))
         return invented if chance.random() < share else word[0]
 
-    return re.sub(r"[A-Za-z0-9]+", rename, text)
+    return _WORD.sub(rename, text)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

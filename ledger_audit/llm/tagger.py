@@ -12,9 +12,9 @@ import numpy as np
 from ledger_audit.llm.arrays import bounds_of, ramps
 from ledger_audit.llm.pii_patterns import Span
 
-# A window scores `STRIDE` characters and reads `MARGIN` more on each side, which its neighbours score.
+# A window scores `STRIDE` characters and reads `MARGIN` more on each side, where it overlaps others.
 STRIDE, MARGIN = 384, 32
-# Bounded transitions let a clear character settle its tag whatever its neighbours are.
+# No transition earns more than this and ending a span costs no more, which keeps the search local.
 MAX_TRANSITION = 1.0
 
 _WINDOWS_AT_ONCE = 1024
@@ -81,30 +81,41 @@ class Tagger:
                 tags[start, column] -= 1
 
         moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in model.weights]
+        memory = np.zeros((2, 2, hidden, batch), np.float32)
+        losses = np.full(len(examples), np.inf)
         for step in range(1, steps + 1):
-            chosen = chance.integers(len(examples), size=batch)
-            _, gradients = model.loss(symbols[:, chosen], tags[:, chosen])
+            # Examples that went badly last time are drawn more often.
+            urgency = np.minimum(losses, 3) + 0.3
+            chosen = chance.choice(len(examples), batch, p=urgency / urgency.sum())
+            # Most examples start where another ended, as they would in a long window.
+            memory *= chance.random(batch) < 0.8
+            losses[chosen], gradients = model.loss(symbols[:, chosen], tags[:, chosen], memory)
             norm = max(1.0, float(np.sqrt(sum((gradient**2).sum() for gradient in gradients))))
             pace = rate * min(1, 2 * (1 - step / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for weight, gradient, (mean, square) in zip(model.weights, gradients, moments):
                 mean += 0.1 * (gradient / norm - mean)
                 square += 0.01 * ((gradient / norm) ** 2 - square)
                 weight -= pace * mean / (np.sqrt(square) + 1e-6)
-            model.transitions.clip(-MAX_TRANSITION, MAX_TRANSITION, out=model.transitions)
+            exits = model.transitions[:, _OUTSIDE]
+            exits.clip(min=-MAX_TRANSITION, out=exits)
+            model.transitions.clip(max=MAX_TRANSITION, out=model.transitions)
         return model
 
     @property
     def weights(self) -> tuple[np.ndarray, ...]:
         return self.embedding, self.lstm, self.output, self.bias, self.transitions
 
-    def loss(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, tuple[np.ndarray, ...]]:
-        """The loss on windows with known tags, and its gradient for each of `weights`.
+    def loss(
+        self, symbols: np.ndarray, tags: np.ndarray, memory: np.ndarray | None = None
+    ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The loss on each window with known tags, and the gradient of their sum by `weights`.
 
         It is the CRF's negative log-likelihood plus that of each character on its own. The second
-        part makes the scores of plain text clear enough to be settled without a search.
+        part makes the scores of plain text clear enough to be settled without a search. `memory`
+        holds the LSTM's first state and cell, by default 0, and is left with its last.
         """
         embedded = self.embedding[:, symbols].transpose(1, 0, 2)
-        run = _LstmRun(self.lstm, _both_ways(embedded))
+        run = _LstmRun(self.lstm, _both_ways(embedded), memory)
         scores = _joined(self.output @ run.states) + self.bias
         loss, d_scores, d_transitions = _tag_loss(scores, self.transitions, tags)
 
@@ -137,14 +148,13 @@ class Tagger:
         text_of_window, number = ramps(windows)
         filled = lengths[text_of_window] - number * STRIDE
 
-        groups = np.array_split(np.arange(len(views)), -(-len(views) // _WINDOWS_AT_ONCE))
-        doubts = (self._doubtful(views[group], filled[group], group[0] * STRIDE) for group in groups)
-        places, scores = map(np.concatenate, zip(*doubts))
+        places, scores = self._doubtful(views, filled)
         tags = best_tags(scores, np.flatnonzero(np.diff(places, prepend=-2) > 1), self.transitions)
 
         places, tags = places[tags != _OUTSIDE], tags[tags != _OUTSIDE]
         kinds = (tags - 1) // 2
-        begins = (tags % 2 == 1) | (np.diff(places, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0)
+        goes_on = (np.diff(places, prepend=-2) == 1) & (np.diff(kinds, prepend=-1) == 0)
+        begins = (tags % 2 == 1) | ~goes_on
         for kind, first, last in zip(kinds[begins], places[begins], places[np.roll(begins, -1)]):
             text = text_of_window[first // STRIDE]
             span = int(first - starts[text]), int(last + 1 - starts[text])
@@ -152,7 +162,7 @@ class Tagger:
         return found
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
-        """The tag scores of the middle `STRIDE` symbols of each window, by place, tag and window."""
+        """The scores of the middle `STRIDE` symbols of each window, by place, tag and window."""
         hidden, symbols = self.output.shape[2], np.ascontiguousarray(windows.T, np.intp)
         scores = np.empty((STRIDE, len(self.bias), len(windows)), np.float32)
         scores[:] = self.bias
@@ -168,24 +178,31 @@ class Tagger:
                     target[place] += output @ state
         return scores
 
-    def _doubtful(
-        self, windows: np.ndarray, filled: np.ndarray, offset: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _doubtful(self, windows: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places, and their scores, where the best path may be anything but outside.
 
-        Where outside leads by more than any two transitions can make up, every best path is there.
+        If no stretch from a place onwards can beat outside, even with the best tag and transition
+        at each step, then a span there would do better to end before it. So it needs no search.
         """
-        scores, moves = self.scores(windows), self.transitions
-        gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        rival = np.stack([(step[1:] + gain[1:, None]).max(axis=0) for step in scores])
-        window, place = np.nonzero((rival >= scores[:, _OUTSIDE]).T)
-        in_text = place < filled[window]
-        window, place = window[in_text], place[in_text]
-        return offset + window * STRIDE + place, scores[place, :, window]
+        moves = self.transitions
+        best_way_in = (moves.max(axis=0) - moves[_OUTSIDE, _OUTSIDE])[1:, None]
+        places, kept, ahead = [], [], 0.0
+        for first in reversed(range(0, len(windows), _WINDOWS_AT_ONCE)):
+            scores = self.scores(windows[first : first + _WINDOWS_AT_ONCE])
+            lead = np.stack([(step[1:] + best_way_in).max(axis=0) - step[0] for step in scores], 1)
+            sums = np.cumsum(np.concatenate([[0.0, ahead], lead.ravel()[::-1]]))
+            onwards = (sums[2:] - np.minimum.accumulate(sums)[1:-1])[::-1]
+            ahead = max(onwards[0], 0.0)
+
+            doubtful = np.flatnonzero(onwards + np.ptp(moves[:, _OUTSIDE]) >= 0)
+            doubtful = doubtful[doubtful % STRIDE < filled[first + doubtful // STRIDE]]
+            places.append(first * STRIDE + doubtful)
+            kept.append(scores[doubtful % STRIDE, :, doubtful // STRIDE])
+        return np.concatenate(places[::-1]), np.concatenate(kept[::-1])
 
 
 def best_tags(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi decoding of stretches of rows of scores, all at once, each between two outside tags."""
+    """Viterbi decoding of stretches of rows of scores, side by side, each between outside tags."""
     lengths = np.diff(starts, append=len(scores))
     longest_first = np.argsort(-lengths)
     starts, lengths = starts[longest_first], lengths[longest_first]
@@ -196,7 +213,8 @@ def best_tags(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -
     for step, live in enumerate(running):
         at, paths = starts[:live] + step, best[:live, :, None] + transitions
         came_from[at], best[:live] = paths.argmax(axis=1), paths.max(axis=1) + scores[at]
-    tags, current = np.zeros(len(scores), np.int64), (best + transitions[:, _OUTSIDE]).argmax(axis=1)
+    tags = np.zeros(len(scores), np.int64)
+    current = (best + transitions[:, _OUTSIDE]).argmax(axis=1)
     for step, live in reversed(list(enumerate(running))):
         at = starts[:live] + step
         tags[at] = current[:live]
@@ -246,7 +264,7 @@ def _lstm_step(
 class _LstmRun:
     """A pass over inputs, by time, direction, feature and window, kept for backpropagation."""
 
-    def __init__(self, lstm: np.ndarray, embedded: np.ndarray):
+    def __init__(self, lstm: np.ndarray, embedded: np.ndarray, memory: np.ndarray | None):
         steps, ways, _, windows = embedded.shape
         self.lstm, self.hidden = lstm, lstm.shape[1] // 4
         self.inputs = np.zeros((steps + 1, ways, lstm.shape[2], windows), lstm.dtype)
@@ -254,10 +272,13 @@ class _LstmRun:
         self.states = self.inputs[1:, :, : self.hidden]
         self.gates = np.empty((steps, ways, lstm.shape[1], windows), lstm.dtype)
         self.cells = np.zeros((steps + 1, ways, self.hidden, windows), lstm.dtype)
+        memory = np.zeros_like(self.cells[:2]) if memory is None else memory
+        self.inputs[0, :, : self.hidden], self.cells[0] = memory
         halved = _halved_gates(lstm)
         for t in range(steps):
             self.cells[t + 1] = self.cells[t]
             _lstm_step(halved, self.inputs[t], self.gates[t], self.cells[t + 1], self.states[t])
+        memory[:] = self.states[-1], self.cells[-1]
 
     def backward(self, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the matrices and of the embedded inputs."""
@@ -283,8 +304,8 @@ class _LstmRun:
 
 def _tag_loss(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss, by the scaled forward-backward algorithm, and its gradients for both inputs."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The losses, by the scaled forward-backward algorithm, and the gradients for both inputs."""
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     odds /= odds.sum(axis=1, keepdims=True)
     # One more step at either end, which can only be outside.
@@ -305,6 +326,6 @@ def _tag_loss(
 
     true_moves = np.tensordot(truth[:-1], truth[1:], axes=([0, 2], [0, 2]))
     expected_moves = moves * np.tensordot(forward[:-1], ahead[1:], axes=([0, 2], [0, 2]))
-    own_loss = -np.log((chain * truth).sum(axis=1)).sum()
-    loss = np.log(scale).sum() - (true_moves * transitions).sum() + 2 * own_loss
-    return float(loss), (forward * backward + chain - 2 * truth)[1:-1], expected_moves - true_moves
+    path, own_losses = truth.argmax(axis=1), -np.log((chain * truth).sum(axis=1))
+    losses = (np.log(scale) + 2 * own_losses).sum(0) - transitions[path[:-1], path[1:]].sum(0)
+    return losses, (forward * backward + chain - 2 * truth)[1:-1], expected_moves - true_moves
