@@ -148,7 +148,7 @@ class _MergeReplay:
         self.after = np.arange(1, len(data) + 1, dtype=np.int32)
         self.before = self.after - 2
 
-        # `rank[p]` is the merge of the pair that starts at `p`. Index entries that differ are stale.
+        # `rank[p]` is the merge of the pair that starts at `p`. Other index entries are stale.
         ids = vocabulary.byte_ids
         self.rank = np.full(len(data), _NO_MERGE, np.int32)
         self.rank[:-1] = vocabulary.merge_ranks(ids[:, None], ids)[data[:-1], data[1:]]

@@ -122,8 +122,9 @@ class _Matcher:
         words = text.translate(_NORMAL_BYTES).split()
         normal = _spaced(words)
         matches = list(self.automaton.iter(normal.decode("latin-1"))) if self.automaton else []
-        items = set(earlier["item_ids"] if earlier else ())
-        ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]] if earlier else []
+        earlier = earlier or {"item_ids": [], "hits": []}
+        items = set(earlier["item_ids"])
+        ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]]
         if matches:
             spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 0x20)
             ends = spaces.searchsorted([last for last, _ in matches]).tolist()

@@ -43,20 +43,21 @@ def nearby(words: np.ndarray, width: int) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the fingerprints, and the bounds of each one's keys among them."""
-    segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
+    segments = [(fingerprints >> low) & ((1 << width) - 1) for low, width in _SEGMENTS]
     homes = [home(segment)[:, None] for segment in segments]
     near = [nearby(segment, width) for segment, (_, width) in zip(segments, _SEGMENTS)]
     keys, used = [], []
     for exact, a, b in ((0, 1, 2), (1, 2, 0), (2, 0, 1)):
-        prefix = (segments[exact][:, None] << 2 | exact) << 2 * _DATA_BITS
-        keys += [prefix | near[a] << _DATA_BITS | homes[b], prefix | homes[a] << _DATA_BITS | near[b]]
+        prefix = ((segments[exact][:, None] << 2) | exact) << (2 * _DATA_BITS)
+        keys.append(prefix | (near[a] << _DATA_BITS) | homes[b])
+        keys.append(prefix | (homes[a] << _DATA_BITS) | near[b])
         used += [near[a] != _NONE, (near[b] != _NONE) & (near[b] != homes[b])]
     used = np.hstack(used)
     return np.hstack(keys)[used], bounds_of(used.sum(axis=1))
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
-    return _check_bits()[words >> _CHECK_BITS] ^ (words & (1 << _CHECK_BITS) - 1)
+    return _check_bits()[words >> _CHECK_BITS] ^ (words & ((1 << _CHECK_BITS) - 1))
 
 
 @functools.cache
@@ -64,7 +65,7 @@ def _check_bits() -> np.ndarray:
     """For each codeword index, the remainder of its polynomial division by the generator."""
     remainders = np.arange(1 << _DATA_BITS) << _CHECK_BITS
     for shift in reversed(range(_DATA_BITS)):
-        remainders ^= (remainders >> _CHECK_BITS + shift & 1) * (_GENERATOR << shift)
+        remainders ^= ((remainders >> (_CHECK_BITS + shift)) & 1) * (_GENERATOR << shift)
     return remainders
 
 

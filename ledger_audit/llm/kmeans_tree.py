@@ -47,7 +47,8 @@ class KMeansTree:
                 leaves[rows] = ~node
             elif len(rows):
                 nearest = (vectors[rows] @ self.centres[node].T).argmax(axis=1)
-                waiting += [(child, rows[nearest == n]) for n, child in enumerate(self.children[node])]
+                for number, child in enumerate(self.children[node]):
+                    waiting.append((child, rows[nearest == number]))
         return leaves
 
     def best_bins(self, vector: np.ndarray) -> Iterator[int]:

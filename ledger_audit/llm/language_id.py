@@ -36,7 +36,8 @@ class Profiles:
             for number, language in enumerate(self.languages)
             for rank, gram in enumerate(ranked[language])
         )
-        self._grams, self._language, self._rank = np.array(entries, np.int64).reshape(-1, 3).T.copy()
+        columns = np.array(entries, np.int64).reshape(-1, 3).T.copy()
+        self._grams, self._language, self._rank = columns
 
     def nearest(self, text: str, document_size: int) -> tuple[str, float]:
         """The language at the least out-of-place distance, and how far below the worst that is."""

@@ -120,8 +120,8 @@ class VectorIndex:
 
         truth = _ranked(self.rows.mapInArrow(exact, _CANDIDATES), k).toArrow()
         owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-        reached_at = np.zeros(len(truth))
-        for query, unit in zip(sample["id"].to_pylist(), _Vectors(sample["vector"], dimensions).units):
+        units, reached_at = _Vectors(sample["vector"], dimensions).units, np.zeros(len(truth))
+        for query, unit in zip(sample["id"].to_pylist(), units):
             visit_of_leaf = np.argsort(list(self.tree.best_bins(unit))) + 1
             reached_at[owners == query] = visit_of_leaf[leaves[owners == query]]
 
@@ -134,7 +134,7 @@ class VectorIndex:
         return visits, recall_at(visits)
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The `k` nearest rows in each query's first `visits` leaves, or more if those have too few."""
+        """The `k` nearest rows in each query's first `visits` leaves, or in more if need be."""
         tree, dimensions = self.tree, self.tree.dimensions
         shelf_of = _shelves(self.leaf_sizes)
         routes = materialize(self._routed(queries, shelf_of, k, visits), "routes")
@@ -146,10 +146,11 @@ class VectorIndex:
             shelf: (shelf, -(-shelf_rows[shelf] // CELL_ROWS), -(-count // CELL_QUERIES))
             for shelf, count in demand.items()
         }
-        by_leaf = [(leaf, *cuts[shelf_of[leaf]]) for leaf in range(tree.leaves) if shelf_of[leaf] in cuts]
-        # Neither table has more rows than the tree has leaves.
+        by_leaf = [(leaf, *cuts[shelf]) for leaf, shelf in enumerate(shelf_of) if shelf in cuts]
         spark, cut = queries.sparkSession, "shelf int, pieces int, turns int"
-        rows = self.rows.join(F.broadcast(literal_table(spark, by_leaf, f"leaf int, {cut}")), "leaf")
+        leaf_cuts = literal_table(spark, by_leaf, f"leaf int, {cut}")
+        # Neither table has more rows than the tree has leaves.
+        rows = self.rows.join(F.broadcast(leaf_cuts), "leaf")
         probes = probes.join(F.broadcast(literal_table(spark, cuts.values(), cut)), "shelf")
 
         def dealt(side: DataFrame, one: str, every: str):
@@ -187,11 +188,13 @@ class VectorIndex:
 
         result_type = "array<struct<shelf: int, leaves: array<int>>>"
         routing = per_slice(route_slice, result_type, _QUERIES_AT_ONCE * tree.dimensions)
-        return queries.withColumn("route", routing(F.col("vector")))
+        # Queries are few bytes but much work, so their files' sizes would give too few tasks.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return queries.repartition(tasks, "id").withColumn("route", routing(F.col("vector")))
 
 
 class _Vectors:
-    """An array column as a matrix of doubles with `dimensions` columns, and the rows' full norms."""
+    """An array column as a matrix with `dimensions` columns, and the norms of the whole rows."""
 
     def __init__(self, column: pa.Array | pa.ChunkedArray, dimensions: int):
         lengths = pc.list_value_length(column).to_numpy()
@@ -260,7 +263,7 @@ def _closest(rows: pa.Table, queries: pa.Table, k: int, dimensions: int) -> pa.T
 def _visited_cosines(
     queries: np.ndarray, visited: pa.ChunkedArray, rows: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
-    """Cosines of queries with the rows, sorted by leaf, that they visit; elsewhere minus infinity."""
+    """Cosines of queries with the rows, sorted by leaf, that they visit; else minus infinity."""
     visitor, _ = ramps(pc.list_value_length(visited).to_numpy())
     visit = pc.list_flatten(visited).to_numpy()
     cosines = np.full((len(queries), len(rows)), -np.inf)

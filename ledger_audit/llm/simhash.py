@@ -82,7 +82,9 @@ def drop_near_duplicates(
         F.col(id_col).alias("id"),
         F.xxhash64(text_bytes(text_col)).alias("text"),
     )
-    prints = docs.select(row.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint"))
+    prints = docs.select(
+        row.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint")
+    )
     key = spare_name()
     kept = _with_roots(prints, max_distance).groupBy("root").agg(F.min("row").alias(key))
     distinct = docs.withColumn(key, row).dropDuplicates([key])

@@ -116,7 +116,8 @@ class _Search:
 
         text, _ = arrays.ramps(np.diff(run_bounds))
         next_word_at = np.append(words.starts, len(words.data))[end]
-        cut_from, cut_to = words.starts[first], np.minimum(next_word_at, words.byte_bounds[text + 1])
+        cut_from = words.starts[first]
+        cut_to = np.minimum(next_word_at, words.byte_bounds[text + 1])
         kept = words.data[~arrays.covered(cut_from, cut_to, len(words.data))]
         kept_bounds = words.byte_bounds - arrays.bounds_of(cut_to - cut_from)[run_bounds]
         origin = words.bounds[text]

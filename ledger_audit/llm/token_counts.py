@@ -54,7 +54,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         return [(tree.total_tokens, (tree.chars, tree.tokens)) for tree in trees]
 
     result_type = f"struct<n_tokens: long, token_tree: {_TREE_TYPE}>"
-    return with_fields(docs, per_slice(count_slice, result_type, REPLAY_BYTES)(text_bytes(text_col)))
+    counts = per_slice(count_slice, result_type, REPLAY_BYTES)(text_bytes(text_col))
+    return with_fields(docs, counts)
 
 
 def apply_edits(
@@ -79,7 +80,8 @@ def apply_edits(
             for edit in changes or ():
                 if edit and edit["start"] is not None:
                     document.edit(edit["start"], edit["length"] or 0, edit["replacement"] or "")
-        words = list({w for document in documents for run in document.touched.values() for w in run})
+        runs = (run for document in documents for run in document.touched.values())
+        words = list({word for run in runs for word in run})
         lengths = vocabulary.encode_words(words).value_lengths().to_numpy()
         tokens_of = dict(zip(words, lengths.tolist()))
         return [document.recount(tokens_of) for document in documents]
@@ -127,7 +129,7 @@ def apply_edit_log(
 
 
 class SegmentTree:
-    """Sums of characters and tokens. Node 1 is the root, and `n` has the children `2n`, `2n + 1`."""
+    """Sums of characters and tokens. Node 1 is the root, and `n` lies above `2n` and `2n + 1`."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.chars, self.tokens, self.width = chars, tokens, len(chars) // 2
