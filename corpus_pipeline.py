@@ -1,8 +1,8 @@
 """From raw documents to token ids: language, boilerplate, near duplicates, benchmarks, BPE.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus
-tables. Its result is written as Parquet and read back as the next stage's `docs`, so a lost executor
-never sends the work back by more than one stage.
+tables. Its result is written as Parquet and read back as the next stage's `docs`, so a lost
+executor never sends the work back by more than one stage.
 
 All stages but the last return the columns that they were given, whatever their names. Every stage
 reads whole texts and turns an empty table into an empty table.
