@@ -24,11 +24,14 @@ def return_matches(journal: DataFrame) -> DataFrame:
     stacked = scan_in_order(moves, "offer", _IN_TIME, sums_before={"below": "move"})
     placed = stacked.selectExpr("offer", *_IN_TIME, "move", "below + greatest(move, 0) AS height")
 
-    neighbour = {"sale": "struct(height, entry_id, posted_at)"}
-    pairs = (
-        scan_in_order(materialize(placed, "stacks"), "offer", ["height", *_IN_TIME], previous=neighbour)
-        .where("move < 0 AND sale.height = height")
-        .selectExpr("entry_id AS return_id", "sale.entry_id AS sale_id", "sale.posted_at AS sold_at")
+    paired = scan_in_order(
+        materialize(placed, "stacks"),
+        "offer",
+        ["height", *_IN_TIME],
+        previous={"sale": "struct(height, entry_id, posted_at)"},
+    )
+    pairs = paired.where("move < 0 AND sale.height = height").selectExpr(
+        "entry_id AS return_id", "sale.entry_id AS sale_id", "sale.posted_at AS sold_at"
     )
     returns = journal.where("units_sold < 0").selectExpr(
         "entry_id AS return_id", KEY, "posted_at", "product", "units_sold", "revenue"

@@ -97,7 +97,7 @@ class Policy:
         )
 
     def describe(self) -> str:
-        """All settings as JSON. Policies that differ only in how they were written give the same."""
+        """All settings as JSON. Equal policies give the same, however they were written."""
         settings = {
             **asdict(self),
             "weights": {**DEFAULT_WEIGHTS, **self.weights},

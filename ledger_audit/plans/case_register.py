@@ -67,7 +67,7 @@ class CaseRegister:
             named = changes.select(KEY).distinct()
             known = self._table.read(only=lambda rows: join_lookup(rows, named, [KEY], "inner"))
             versions = materialize(known.select(*_VERSION).union(arrived).distinct(), "versions")
-            self._table.merge(join_null_safe(versions, _cases(versions), [KEY, "change_id"], "left"))
+            self._table.merge(join_null_safe(versions, _cases(versions), self._table.keys, "left"))
 
     def read(self) -> DataFrame:
         """One row per case. `outcome` is `open`, `corrected` or `deleted`."""

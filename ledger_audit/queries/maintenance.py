@@ -108,7 +108,8 @@ FROM (
 
 def period_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the open period, and give each month's opening, movements and closing revenue."""
-    feed, changes = (read_table(spark, data_dir, name) for name in ("ledger_feed", "ledger_changes"))
+    feed = read_table(spark, data_dir, "ledger_feed")
+    changes = read_table(spark, data_dir, "ledger_changes")
     folder = scratch_path(spark, "close")
     return close_period(read_ledger(spark, data_dir), feed, changes, folder)["balances"]
 
@@ -144,7 +145,7 @@ FROM (
 
 
 def anomaly_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open a case for each flagged record, follow it through the corrections, and list all cases."""
+    """Open a case for each flagged record and follow it through the corrections."""
     register = CaseRegister(spark, scratch_path(spark, "cases"))
     register.open(read_ledger(spark, data_dir))
     register.apply(read_table(spark, data_dir, "ledger_changes"))

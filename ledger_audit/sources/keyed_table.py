@@ -173,7 +173,7 @@ class KeyedTable:
 
 
 def _fold_span(version: int) -> int:
-    """How many versions the fold at this one covers: the highest power of `_FOLD` that divides it."""
+    """The versions that this one's fold covers: the highest power of `_FOLD` that divides it."""
     span = 1
     while version % (span * _FOLD) == 0:
         span *= _FOLD

@@ -63,7 +63,7 @@ def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int | None = None
 ) -> None:
-    """Submit independent Spark actions side by side, so that small ones fill the gaps of large ones.
+    """Run independent Spark actions side by side, so that small ones fill the gaps of large ones.
 
     The first failure, in their order, is raised once the running ones end; the rest do not start.
     """

@@ -71,9 +71,8 @@ def test_a_close_quarantines_postings_and_publishes_only_what_adds_up(spark, tmp
         books["quarantine"].select("posting_id", "reason"),
         [(0, "repeated_id"), (2, "already_in_ledger"), (3, "missing_id")],
     )
-    assert_rows(
-        books["balances"], [("2023-01", 200, 1, -200, 1, 3, 1, 1), ("2023-02", 0, 0, 70, 70, 0, 1, 0)]
-    )
+    balances = [("2023-01", 200, 1, -200, 1, 3, 1, 1), ("2023-02", 0, 0, 70, 70, 0, 1, 0)]
+    assert_rows(books["balances"], balances)
     assert rows(books["anomaly_log"].select("record_id")) == [("NEW",)]
 
 

@@ -162,6 +162,7 @@ def test_a_solver_may_run_on_while_it_improves_but_not_when_it_stalls():
 
 
 def test_learning_weights_fails_rather_than_loops_on_a_penalty_that_is_no_number(spark, odd_dir):
-    audited, labels = audit(read_ledger(spark, odd_dir)), read_table(spark, odd_dir, "ledger_labels")
+    audited = audit(read_ledger(spark, odd_dir))
+    labels = read_table(spark, odd_dir, "ledger_labels")
     with pytest.raises(ArithmeticError, match="stalled"):
         learned_rule_weights(audited, labels, penalty=float("nan"))

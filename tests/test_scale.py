@@ -139,7 +139,7 @@ def test_large_baselines_are_joined_by_shuffle(spark, odd_dir, as_if_large, caps
         "report_roundtrip",
     ],
 )
-def test_a_large_ledger_is_scanned_at_most_three_times(spark, odd_dir, as_if_large, plans_run, name):
+def test_a_large_ledger_takes_at_most_three_scans(spark, odd_dir, as_if_large, plans_run, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(name), odd_dir)
     assert 1 <= scans_of("/ledger.parquet", plans_run) <= 3
 

@@ -226,8 +226,9 @@ def test_sixty_days_delivered_late_in_narrow_batches(spark, rig, feed):
 
     def match(row):
         start, end = row["posted_at"], row["posted_at"] + timedelta(days=7)
-        own = [(c["changed_at"], c["change_id"]) for c in made if c["record_id"] == row["record_id"]]
-        return min((c for c in own if start <= c[0] <= end), default=(None, None))
+        own = [c for c in made if c["record_id"] == row["record_id"]]
+        in_time = [c for c in own if start <= c["changed_at"] <= end]
+        return min(((c["changed_at"], c["change_id"]) for c in in_time), default=(None, None))
 
     matches = corrections.read_matches(spark, rig.folder)
     expected = [(row["posting_id"], *match(row)) for row in posted]
