@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators.baselines import moments
+from ledger_audit.operators.baselines import moments, sized_moments
 from ledger_audit.operators.preparation import DEFAULT_SEED
 from ledger_audit.operators.rules import DEFAULT_POLICY, Policy, Rule
 from ledger_audit.plans import audit_report, backfill, fault_drill, reconciliation
@@ -162,13 +162,15 @@ def _stream_feed(spark: SparkSession, args: Args) -> None:
 
 def _stream_alerts(spark: SparkSession, args: Args) -> None:
     """Raise alerts on arriving postings, judged by a closed ledger's baselines."""
-    feed, baselines = _inbox(spark, args, "feed"), _baselines(spark, args.ledger)
+    feed = _inbox(spark, args, "feed")
+    baselines = materialize(sized_moments(_read(spark, args.ledger, "ledger")), "baselines")
     await_all(postings.start_alerts(feed, baselines, args.output, args.policy, args.every))
 
 
 def _stream_uploads(spark: SparkSession, args: Args) -> None:
     """Parse and audit arriving CSV lines, judged by a closed ledger's baselines."""
-    lines, baselines = _inbox(spark, args, "lines"), _baselines(spark, args.ledger)
+    lines = _inbox(spark, args, "lines")
+    baselines = materialize(moments(_read(spark, args.ledger, "ledger")), "baselines")
     await_all(uploads.start_upload_audit(lines, baselines, args.output, args.policy, args.every))
 
 
@@ -207,10 +209,6 @@ def _inbox(spark: SparkSession, args: Args, source: str) -> DataFrame:
     return read_inbox(spark, getattr(args, source), schema, args.batch_bytes)
 
 
-def _baselines(spark: SparkSession, path: str) -> DataFrame:
-    return materialize(moments(_read(spark, path, "ledger")), "baselines")
-
-
 def _policy_file(path: str) -> Policy:
     settings = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
     extra_rules = tuple(Rule(**rule) for rule in settings.pop("extra_rules", ()))

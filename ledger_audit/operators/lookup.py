@@ -41,7 +41,7 @@ def join_lookup(
     lookup = lookup.drop(frequency) if frequency else lookup
     if fits:
         return join_null_safe(facts, lookup, keys, how)
-    if facts.isStreaming:
+    if facts.isStreaming and not frequency:
         return _salted_join(facts, lookup, keys, how)
     return _split_join(facts, lookup, keys, how, counts)
 
@@ -108,13 +108,14 @@ def _split_join(
 
     busy_facts = join_null_safe(facts, F.broadcast(busy_keys), keys, "left_semi")
     other_facts = join_null_safe(facts, F.broadcast(busy_keys), keys, "left_anti")
+    join_others = _salted_join if facts.isStreaming else join_null_safe
     return join_null_safe(busy_facts, busy_lookup, keys, how).unionByName(
-        join_null_safe(other_facts, lookup, keys, how)
+        join_others(other_facts, lookup, keys, how)
     )
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A stream's busy keys are not known beforehand, so every key is spread over several tasks."""
+    """Any key of a stream may turn out to be busy, so each is spread over several tasks."""
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.operators.baselines import moments
+from ledger_audit.operators.baselines import moments, sized_moments
 from ledger_audit.plans.stored_ledger import StoredLedger
 from ledger_audit.queries import sql_parts as sql
 from ledger_audit.queries.reconciliation import FAULT_COUNTS, MARGIN, SIGNED_TOTALS
@@ -25,10 +25,6 @@ def _feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     return replay(read_table(spark, data_dir, "ledger_feed"), "received_at")
 
 
-def _closed_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(moments(read_ledger(spark, data_dir)), "baselines")
-
-
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's postings exactly once, marking late ones."""
     folder = scratch_path(spark, "ingest")
@@ -42,7 +38,8 @@ STREAM_LEDGER_INGEST_SQL = f"SELECT *, coalesce({_IS_LATE}, false) AS is_late FR
 
 def stream_audit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each anomalous posting, judged by the closed ledger's baselines."""
-    folder, baselines = scratch_path(spark, "alerts"), _closed_baselines(spark, data_dir)
+    folder = scratch_path(spark, "alerts")
+    baselines = materialize(sized_moments(read_ledger(spark, data_dir)), "baselines")
     for feed in _feed(spark, data_dir):
         postings.start_alerts(feed, baselines, folder).awaitTermination()
     return postings.read_alerts(spark, folder)
@@ -55,7 +52,8 @@ FROM {sql.audited(sql.POSTINGS, "ledger")} WHERE is_anomaly"""
 
 def stream_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and audit uploaded lines as they arrive, keeping a tally for each file."""
-    folder, baselines = scratch_path(spark, "uploads"), _closed_baselines(spark, data_dir)
+    folder = scratch_path(spark, "uploads")
+    baselines = materialize(moments(read_ledger(spark, data_dir)), "baselines")
     for lines in replay(read_table(spark, data_dir, "ledger_lines"), "line_id"):
         uploads.start_upload_audit(lines, baselines, folder).awaitTermination()
     return uploads.read_file_tallies(spark, folder)

@@ -30,7 +30,8 @@ def start_alerts(
 ) -> StreamingQuery:
     """Write one alert per anomalous posting, judging spikes by the closed ledger's moments.
 
-    Every batch reads `product_moments`, so pass a stored table. A redelivery scores like its
+    Every batch reads `product_moments`, so pass a stored table; with `sized_moments`, the postings
+    of the ledger's busiest products are never shuffled to meet them. A redelivery scores like its
     original, which lets the job remember the ids of its alerts only.
     """
     anomalies = audit(feed, policy, product_moments).where("is_anomaly")
