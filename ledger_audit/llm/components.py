@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.lookup import join_lookup
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.sources.scratch import discard, materialize, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,19 +12,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     No step adds links, and the number of steps is polylogarithmic even for a chain. Neighbours are
     only ever aggregated, never collected, so a node may have any number. Each step is stored in the
-    shared folder.
+    shared folder, and dropped when the next is done.
     """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = ordered.where("high <> low")
+    edges = materialize(ordered.where("high <> low").distinct(), "links")
     while True:
-        edges = materialize(edges.distinct(), "links")
-        ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("degree"))
-        nodes = materialize(nodes, "nodes")
-        roots = nodes.drop("degree")
-        if nodes.where("root < node AND degree > 1").isEmpty():
-            return roots
-        edges = _small_star(materialize(_large_star(edges, roots), "links"))
+        with scratch_scope(links.sparkSession) as keep:
+            ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+            nodes = ends.groupBy("node").agg(F.expr("min(low) root"), F.expr("count(*) degree"))
+            nodes = materialize(nodes, "nodes")
+            if nodes.where("root < node AND degree > 1").isEmpty():
+                return keep(nodes).drop("degree")
+            handed_over = materialize(_large_star(edges, nodes.drop("degree")), "links")
+            relinked = keep(materialize(_small_star(handed_over).distinct(), "links"))
+        discard(edges)
+        edges = relinked
 
 
 def _large_star(edges: DataFrame, roots: DataFrame) -> DataFrame:

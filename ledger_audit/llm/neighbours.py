@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledger_audit.llm.arrays import ramps
 from ledger_audit.llm.kmeans_tree import KMeansTree
 from ledger_audit.llm.tasks import per_slice
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.sources.scratch import discard, materialize
 from ledger_audit.sources.tables import literal_table
 
 CELL_ROWS = 4_096
@@ -97,6 +97,7 @@ class VectorIndex:
 
         leaf = per_slice(file_slice, "int")(F.col("vector"))
         rows = materialize(vectors.withColumn("leaf", leaf), "vector-index")
+        discard(vectors)
         sizes = np.zeros(tree.leaves, np.int64)
         for number, size in rows.groupBy("leaf").count().collect():
             sizes[number] = size

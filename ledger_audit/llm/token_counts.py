@@ -11,17 +11,19 @@ The vocabulary's pattern must match every character, never look behind, and look
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.arrays import bounds_of, ramps
 from ledger_audit.llm.bpe import REPLAY_BYTES, Vocabulary
 from ledger_audit.llm.tasks import per_slice, spare_name, strings, text_bytes, with_fields
+from ledger_audit.operators.ordered import scan_in_order
 from ledger_audit.sources.scratch import materialize
 
 LEAF_WORDS = 32
@@ -105,27 +107,33 @@ def apply_edit_log(
 
     A document's edits go by `edit_no`, nulls first, and ties by their other values. A repeated row
     of the log counts once, and one whose id is null or unknown does nothing. A document with more
-    than `edits_per_pass` edits gets them in several passes, so that no row grows without bound.
+    than `edits_per_pass` edits gets the rest in further passes, which the others sit out, so that
+    no row grows without bound.
     """
     order = ["edit_no", "start", "length", "replacement"]
-    key, edits_col = spare_name(), spare_name()
+    key, edits_col, earlier, busy = (spare_name() for _ in range(4))
     edits = log.select(F.col(id_col).alias(key), *order).dropna(subset=key).distinct()
-    number = F.row_number().over(Window.partitionBy(key).orderBy(*order)) - 1
-    edits = materialize(edits.withColumn("pass", F.floor(number / edits_per_pass)), "edits")
+    edits = scan_in_order(materialize(edits, "edits"), key, order, sums_before={"before": "1"})
+    edits = materialize(edits.withColumn("pass", F.expr(f"before div {edits_per_pass}")), "edits")
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     listed = F.transform(in_order, lambda edit: edit.dropFields("edit_no")).alias(edits_col)
+
+    finished, docs = [], counted.withColumn("n_reencoded", F.lit(0))
     for current in range((edits.agg(F.max("pass")).first()[0] or 0) + 1):
         if current:
-            counted = materialize(counted, "edited")
+            docs = materialize(docs, "edited")
+            finished.append(docs.where(~F.col(busy)))
+            docs = docs.where(busy)
         batch = edits.where(F.col("pass") == current).groupBy(key).agg(listed)
-        joined = counted.join(batch, F.col(id_col) == F.col(key), "left")
-        earlier = joined.withColumn(key, F.col("n_reencoded") if current else F.lit(0))
-        counted = (
-            apply_edits(earlier, vocabulary, edits_col, text_col)
-            .withColumn("n_reencoded", F.col("n_reencoded") + F.col(key))
-            .drop(key, edits_col)
+        joined = docs.join(batch, F.col(id_col) == F.col(key), "left").withColumns(
+            {earlier: F.col("n_reencoded"), busy: F.size(edits_col).eqNullSafe(edits_per_pass)}
+        )
+        docs = (
+            apply_edits(joined, vocabulary, edits_col, text_col)
+            .withColumn("n_reencoded", F.col("n_reencoded") + F.col(earlier))
+            .drop(key, edits_col, earlier)
         )
-    return counted
+    return reduce(DataFrame.union, finished, docs).drop(busy)
 
 
 class SegmentTree:

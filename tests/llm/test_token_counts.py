@@ -74,7 +74,8 @@ def test_odd_edits_and_missing_trees(spark, vocabulary, encoder):
 
 
 def test_a_log_applies_in_order_over_several_passes(spark, vocabulary):
-    counted = count_tokens(documents(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")]), vocabulary)
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
+    counted = count_tokens(docs, vocabulary)
     log = [(1, 30, 0, 0, "3 "), (1, 20, 0, 0, "2 "), (1, 20, 0, 0, "2 "), (1, None, 0, 0, "1 ")]
     log += [(None, 1, 0, 1, "x"), (7, 1, 0, 1, "x")]
     result = apply_edit_log(counted, literal_table(spark, log, LOG), vocabulary, edits_per_pass=2)
