@@ -6,8 +6,12 @@ executor never sends the work back by more than one stage.
 
 All stages but the last return the columns that they were given, whatever their names. Every stage
 reads whole texts and turns an empty table into an empty table.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from ledger_audit.llm.decontamination import drop_contaminated
 from ledger_audit.llm.queries import RANK_FILE, read
 from ledger_audit.llm.simhash import drop_near_duplicates
 from ledger_audit.llm.tasks import spare_name, text_bytes
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.session import build_session
+from ledger_audit.sources.scratch import discard, materialize, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,8 +86,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's result in the shared folder."""
-    docs = read(spark, sf_dir)
+    """Apply all stages to `documents`. Only the latest result stays in the shared folder."""
+    docs = source = read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark) as keep:
+            result = keep(materialize(stage(spark, docs, sf_dir), name))
+        if docs is not source:
+            discard(docs)
+        docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
