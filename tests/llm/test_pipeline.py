@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and every stage bears odd input on its own."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -26,7 +28,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, encoder):
     records += [(n, text, None, "site") for n, text in planted.items()]
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, records, [question]))
     encoded = [(n, text, encoder.encode_ordinary(text)) for n, text in clean.items()]
-    expected = [(n, text, "en", "site", len(text), ids, len(ids), True) for n, text, ids in encoded]
+    expected = [
+        (n, text, "en", "site", len(text), ids, len(ids), True) for n, text, ids in encoded
+    ]
     assert_rows(result, expected)
 
 
@@ -48,5 +52,13 @@ def test_stage_on_odd_rows(spark, odd_corpus, stage, gone):
     assert_rows(kept + [(n, "extra") for n in gone], [(n, "extra") for n, _ in odd_rows()])
 
 
-def test_empty_corpus(spark, tmp_path):
-    assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+def test_the_command_on_an_empty_corpus_leaves_no_tables_behind(spark, tmp_path, monkeypatch):
+    def stored_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/"))
+
+    before, output = stored_tables(), str(tmp_path / "tokens")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", write_corpus(tmp_path, []), output])
+    corpus_pipeline.main()
+    assert rows(spark.read.parquet(output)) == []
+    assert stored_tables() == before
