@@ -67,13 +67,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids, and repeated rows get equal ones.
     """
-    vocabulary = bpe.Vocabulary.load(RANK_FILE)
-    return docs.withColumn("token_ids", bpe.encode("text", vocabulary)).withColumns(
+    trip = spare_name()
+    encoded = docs.withColumn(trip, bpe.round_trip("text", bpe.Vocabulary.load(RANK_FILE)))
+    return encoded.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": bpe.decode("token_ids", vocabulary) == text_bytes("text"),
+            "token_ids": F.col(trip)["ids"],
+            "n_tokens": F.size(F.col(trip)["ids"]).cast("long"),
+            "round_trip": F.col(trip)["decoded"] == text_bytes("text"),
         }
-    )
+    ).drop(trip)
 
 
 STAGES = [

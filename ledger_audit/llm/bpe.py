@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from ledger_audit.llm.arrays import binary_column, bounds_of, list_column
-from ledger_audit.llm.tasks import as_column, per_slice, strings, text_bytes
+from ledger_audit.llm.arrays import binary_column, bounds_of, list_column, struct_column
+from ledger_audit.llm.tasks import SLICE_SIZE, as_column, per_slice, slices, strings, text_bytes
 
 # The pre-token pattern that goes with GPT-2 style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 12 << 20
+REPLAY_BYTES = 8 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -81,6 +81,19 @@ class Vocabulary:
         """The ids of each pre-token."""
         return _MergeReplay(self, [word.encode() for word in words]).run()
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text in a binary column."""
+        words, occurrences, bounds = self.split(strings(texts))
+        ids = self.encode_words(words).take(occurrences)
+        return list_column(ids.values, ids.offsets.to_numpy()[bounds])
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null unless they are all tokens."""
+        flat = rows.flatten().fill_null(-1).to_numpy()
+        tokens = self.tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= self.size)))
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        return pc.if_else(rows.is_valid(), pc.binary_join(list_column(tokens, bounds), b""), None)
+
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, as an array of integers. No string is a special token.
@@ -89,13 +102,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     fits in overlapping places, the leftmost wins. Rows do not affect each other, and no other
     column is read.
     """
-
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        words, occurrences, bounds = vocabulary.split(strings(texts))
-        ids = vocabulary.encode_words(words).take(occurrences)
-        return list_column(ids.values, ids.offsets.to_numpy()[bounds])
-
-    return per_slice(encode_slice, "array<int>", REPLAY_BYTES)(text_bytes(text))
+    return per_slice(vocabulary.encode, "array<int>", REPLAY_BYTES)(text_bytes(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -103,33 +110,25 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     No ids give no bytes. The result is null for a null array or one with a null or unknown id.
     """
-    tokens = vocabulary.tokens
-
-    def decode_slice(rows: pa.Array) -> pa.Array:
-        flat, bounds = _flat_ids(rows)
-        known = pa.array(flat, mask=(flat < 0) | (flat >= len(tokens)))
-        joined = pc.binary_join(list_column(tokens.take(known), bounds), b"")
-        return pc.if_else(rows.is_valid(), joined, None)
-
-    return per_slice(decode_slice, "binary")(as_column(ids))
+    return per_slice(vocabulary.decode, "binary")(as_column(ids))
 
 
-def packed(ids: Column | str) -> Column:
-    """Token ids as little-endian 32-bit integers, the layout that training loaders map to memory.
+def round_trip(text: Column | str, vocabulary: Vocabulary, packed: bool = False) -> Column:
+    """A struct of a text's `ids` and their `decoded` bytes, as from `encode` and then `decode`.
 
-    A null array gives no bytes, and a null id has all bits set.
+    In one step, the ids need not travel to a second Python worker. With `packed`, they come as
+    little-endian 32-bit integers in one binary value, the layout that training loaders read.
     """
 
-    def pack_slice(rows: pa.Array) -> pa.Array:
-        flat, bounds = _flat_ids(rows)
-        return binary_column(flat.astype("<u4"), bounds)
-
-    return per_slice(pack_slice, "binary")(as_column(ids))
-
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        decoded = pa.concat_arrays([vocabulary.decode(ids[at]) for at in slices(ids, SLICE_SIZE)])
+        if packed:
+            ids = binary_column(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return struct_column(ids=ids, decoded=decoded)
 
-def _flat_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
-    return rows.flatten().fill_null(-1).to_numpy(), bounds_of(lengths)
+    result_type = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    return per_slice(both_ways, result_type, REPLAY_BYTES)(text_bytes(text))
 
 
 class _MergeReplay:

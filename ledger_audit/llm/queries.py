@@ -42,13 +42,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    vocabulary = bpe.Vocabulary.load(RANK_FILE)
-    encoded = read(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    trip = bpe.round_trip("text", bpe.Vocabulary.load(RANK_FILE), packed=True)
+    encoded = read(spark, data_dir).select("doc_id", trip.alias("trip"))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "length(trip.ids) div 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
