@@ -30,6 +30,18 @@ def test_odd_rows_encode_as_tiktoken_does_and_decode_to_themselves(spark, vocabu
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_in_one_step_gives_ids_and_bytes(spark, vocabulary, encoder, packed):
+    trip = bpe.round_trip("text", vocabulary, packed).alias("trip")
+    result = documents(spark, odd_rows()).select("doc_id", trip).select("doc_id", "trip.*")
+    expected = []
+    for n, text in odd_rows():
+        ids = encoder.encode_ordinary(text or "")
+        ids = struct.pack(f"<{len(ids)}I", *ids) if packed else ids
+        expected.append((n, ids, (text or "").encode()))
+    assert_rows(result, expected)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_corpus"])
 def test_digests(spark, request, encoder, tables):
     data_dir, expected = request.getfixturevalue(tables), []
