@@ -77,18 +77,20 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, nulls last; between equal ids a hash of the text decides.
     """
+    # A struct would be cast for the join, and the texts shuffled a second time for that.
+    identity = F.concat_ws(":", F.xxhash64(text_bytes(text_col)), F.col(id_col).cast("string"))
     row = F.struct(
         F.col(id_col).isNull().alias("no_id"),
         F.col(id_col).alias("id"),
-        F.xxhash64(text_bytes(text_col)).alias("text"),
+        identity.alias("identity"),
     )
     prints = docs.select(
         row.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint")
     )
     key = spare_name()
-    kept = _with_roots(prints, max_distance).groupBy("root").agg(F.min("row").alias(key))
-    distinct = docs.withColumn(key, row).dropDuplicates([key])
-    return distinct.join(kept.select(key), key).drop(key)
+    kept = _with_roots(prints, max_distance).groupBy("root").agg(F.min("row").alias("first"))
+    distinct = docs.withColumn(key, identity).dropDuplicates([key])
+    return distinct.join(kept.select(F.col("first.identity").alias(key)), key).drop(key)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from ledger_audit.llm import golay, simhash
 from ledger_audit.llm.components import connected_components
-from ledger_audit.llm.queries import near_duplicate_groups
+from ledger_audit.llm.queries import near_duplicate_groups, read
 from ledger_audit.sources.tables import literal_table
 from tests.builders import read_rows
 from tests.compare import assert_rows, rows
@@ -114,6 +114,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), {row for row in odd_rows() if row[0] in firsts})
 
 
+def test_dropping_rows_shuffles_the_texts_once(spark, small_dir, as_if_large, capsys):
+    simhash.drop_near_duplicates(read(spark, small_dir)).explain()
+    above_the_texts, scan, _ = capsys.readouterr().out.partition("FileScan parquet [doc_id")
+    assert scan
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_sample_corpus(spark, small_dir):
     records = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
     expected = [(n, f"{value:016x}", first) for n, value, first in by_brute_force(records)]
