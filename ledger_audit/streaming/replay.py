@@ -39,10 +39,15 @@ def replay(table: DataFrame, order: str, deliveries: int | None = None) -> Itera
 
 
 def _delivery(table: DataFrame, order: str, deliveries: int) -> Column:
-    """The part that a row belongs to: the number of boundaries below it."""
+    """The part that a row belongs to: the number of boundaries below it, by binary search."""
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     boundaries = F.percentile_approx(order, shares, 10 * deliveries)
     # The boundaries travel as text, so that no time zone is applied to them on the way.
     texts = table.select(boundaries.cast("array<string>")).first()[0] or []
     typed = F.lit(texts[:-1]).cast(f"array<{dict(table.dtypes)[order]}>")
-    return F.size(F.filter(typed, lambda boundary: boundary < F.col(order)))
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(typed, below + step - 1) < F.col(order), below + step).otherwise(below)
+
+    steps = [1 << power for power in reversed(range(deliveries.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
