@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.tasks import per_slice, spare_name, text_bytes, with_fields
-from ledger_audit.sources.scratch import materialize
+from ledger_audit.sources.scratch import discard, materialize
 
 # An automaton takes about 500 bytes of memory for each byte of benchmark text.
 AUTOMATON_TEXT_BYTES = 1 << 20
@@ -54,6 +54,7 @@ def find_contamination(
 
     The benchmark's size is checked before it is sent to the tasks. If it has more text than
     `automaton_text_bytes`, it is divided into parts of about that size, each with its own scan.
+    Between scans the documents are stored in the shared folder, where only the last copy stays.
     """
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"),
@@ -62,11 +63,14 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     parts = -(-size // automaton_text_bytes)
 
-    name = spare_name()
+    name, stored = spare_name(), None
     scanned = docs.withColumn(name, F.lit(None).cast(_FINDINGS))
     for part in range(parts):
         if part:
             scanned = materialize(scanned, "scanned")
+            if stored is not None:
+                discard(stored)
+            stored = scanned
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         scanned = scanned.withColumn(name, _scan(share, window, text_bytes(text_col), F.col(name)))
     return with_fields(scanned, F.col(name)).drop(name)

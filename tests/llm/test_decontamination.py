@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -58,6 +59,16 @@ def test_odd_rows_with_one_automaton_and_with_several(spark, benchmark, room):
     assert_rows(result, by_brute_force(odd_rows(), ITEMS))
 
 
+def test_several_automata_leave_one_copy_of_the_documents(spark, benchmark):
+    def copies():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scanned-*"))
+
+    before, docs = copies(), documents(spark, [(1, "one two three")])
+    found = find_contamination(docs, benchmark, automaton_text_bytes=100)
+    assert len(copies() - before) == 1
+    assert rows(found.select("n_hit", "item_ids")) == [(3, ["11"])]
+
+
 def test_hits_point_into_the_original_text_and_no_window_spans_two_fields(spark):
     fields = "item_id string, question string, answer string"
     benchmark = literal_table(spark, [("q1", "Who wrote the play?", "a café owner")], fields)
