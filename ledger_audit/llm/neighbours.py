@@ -24,6 +24,7 @@ from ledger_audit.llm.tasks import per_slice
 from ledger_audit.sources.scratch import discard, materialize
 from ledger_audit.sources.tables import literal_table
 
+SAMPLE_ROWS = 32_768
 CELL_ROWS = 4_096
 CELL_QUERIES = 4_096
 
@@ -42,6 +43,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Index `vectors`, calibrate for `recall`, and find the `k` nearest rows of each query.
 
@@ -52,9 +54,11 @@ def nearest_neighbours(
     Ids are integers. Rows take no part if their id is null or their vector is null, empty, zero or
     holds a null or non-finite value. Of rows that repeat an id, the smallest vector counts. Shorter
     vectors are filled up with zeros. Other columns are not read; an empty table gives no rows.
-    Calling this builds the index and stores it in the shared folder.
+
+    Calling this builds the index and stores it in the shared folder. Its tree is fitted to about
+    `sample_rows` rows; more of them give a large table smaller leaves, and so a cheaper search.
     """
-    index = VectorIndex.build(usable_vectors(vectors, id_col, vector_col))
+    index = VectorIndex.build(usable_vectors(vectors, id_col, vector_col), sample_rows=sample_rows)
     queries = materialize(usable_vectors(queries, id_col, vector_col), "queries")
     visits, measured = index.calibrate(queries, k, recall)
     _log.info("Recall is %.3f at %d of %d leaves", measured, visits, index.tree.leaves)
@@ -79,7 +83,11 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, leaf_rows: int = 64, branching: int = 32, sample_rows: int = 32_768
+        cls,
+        vectors: DataFrame,
+        leaf_rows: int = 64,
+        branching: int = 32,
+        sample_rows: int = SAMPLE_ROWS,
     ) -> "VectorIndex":
         """Index every row, aiming at leaves of `leaf_rows`.
 

@@ -76,6 +76,13 @@ def test_calibration_on_some_queries_serves_the_others_with_few_leaves(spark):
     assert_good_recall(rows(index.search(usable.where("id % 50 = 0"), 5, visits)), vectors)
 
 
+def test_a_tree_fitted_to_few_rows_still_finds_the_others(spark):
+    vectors = dict(enumerate(clustered(2000).tolist()))
+    everything = table(spark, vectors.items())
+    found = nearest_neighbours(everything, everything.where("vec_id % 50 = 0"), sample_rows=100)
+    assert_good_recall(rows(found), vectors)
+
+
 def test_a_third_of_the_rows_may_be_one_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 70)
     monkeypatch.setattr(neighbours, "CELL_QUERIES", 3)
