@@ -4,7 +4,7 @@ Tag 0 is "outside"; kind `k` has the tags `2k + 1` (begins) and `2k + 2` (goes o
 first and windows last, so that one step of many windows is a few operations on contiguous memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,11 @@ MAX_TRANSITION = 1.0
 
 _WINDOWS_AT_ONCE = 1024
 _OUTSIDE = 0
+# k, p, q, c and d of a minimax fit of x (k + (p x^2 + q) / (x^4 + c x^2 + d)) to tanh(x).
+_TANH_FIT = (0.051092926, 6.341354, 76.262092, 34.865477, 80.388201)
+# As arrays, since NumPy would convert plain numbers anew in every step.
+_K, _P, _Q, _C, _D = (np.array(value, np.float32) for value in _TANH_FIT)
+_HALF, _ONE, _MINUS_ONE = (np.array(value, np.float32) for value in (0.5, 1, -1))
 # Symbols are ASCII, with all digits alike and one case, and one symbol for everything beyond it.
 _BEYOND_ASCII, _PADDING = 128, ord("\n")
 _SYMBOLS = np.frombuffer(
@@ -173,7 +178,7 @@ class Tagger:
             gates, target = np.empty((len(lstm), len(windows)), np.float32), scores[::way]
             for place, read in enumerate(symbols[::way][:-MARGIN], start=-MARGIN):
                 self.embedding.take(read, axis=1, out=inputs[hidden:-1], mode="clip")
-                _lstm_step(lstm, inputs, gates, cell, state)
+                _lstm_step(lstm, inputs, gates, cell, state, rational_tanh)
                 if place >= 0:
                     target[place] += output @ state
         return scores
@@ -222,6 +227,20 @@ def best_tags(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -
     return tags
 
 
+def rational_tanh(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """tanh to within 0.0001, by arithmetic alone. NumPy's own would take most of a scan's time."""
+    ratio = np.square(values)
+    below = ratio + _C
+    below *= ratio
+    below += _D
+    ratio *= _P
+    ratio += _Q
+    ratio /= below
+    ratio += _K
+    ratio *= values
+    return ratio.clip(_MINUS_ONE, _ONE, out=out)
+
+
 def _symbols(text: str) -> np.ndarray:
     return _SYMBOLS.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
 
@@ -247,17 +266,22 @@ def _quarters(gates: np.ndarray) -> list[np.ndarray]:
 
 
 def _lstm_step(
-    halved: np.ndarray, inputs: np.ndarray, gates: np.ndarray, cell: np.ndarray, state: np.ndarray
+    halved: np.ndarray,
+    inputs: np.ndarray,
+    gates: np.ndarray,
+    cell: np.ndarray,
+    state: np.ndarray,
+    tanh: Callable[..., np.ndarray] = np.tanh,
 ) -> None:
     """Read `inputs`: fill `gates` and `state`, and update `cell`."""
-    np.tanh(np.matmul(halved, inputs, out=gates), out=gates)
+    tanh(np.matmul(halved, inputs, out=gates), out=gates)
     logistic = gates[..., : 3 * cell.shape[-2], :]
-    logistic *= 0.5
-    logistic += 0.5
+    logistic *= _HALF
+    logistic += _HALF
     forget, admit, show, update = _quarters(gates)
     cell *= forget
     cell += np.multiply(admit, update, out=state)
-    np.tanh(cell, out=state)
+    tanh(cell, out=state)
     state *= show
 
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from ledger_audit.llm import pii, pii_patterns
 from ledger_audit.llm.queries import personal_data, read
-from ledger_audit.llm.tagger import MARGIN, STRIDE, Tagger, best_tags
+from ledger_audit.llm.tagger import MARGIN, STRIDE, Tagger, best_tags, rational_tanh
 from tests.builders import read_rows
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -84,6 +84,19 @@ def test_gradients_match_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def test_the_rational_tanh_stays_close_at_every_size():
+    values = np.append(np.linspace(-30, 30, 60_001), [-1e6, 1e6]).astype(np.float32)
+    assert np.abs(rational_tanh(values) - np.tanh(values)).max() < 1e-4
+
+
+def test_the_rational_tanh_finds_the_spans_of_the_exact_one(tagger, small_dir, monkeypatch):
+    texts = [row["text"] or "" for row in read_rows(small_dir, "documents")]
+    found = tagger.find_spans(texts)
+    monkeypatch.setattr("ledger_audit.llm.tagger.rational_tanh", np.tanh)
+    assert any(found)
+    assert found == tagger.find_spans(texts)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     chance = np.random.default_rng(2)
     scores, moves, starts = chance.normal(size=(12, 3)), chance.normal(size=(3, 3)), [0, 1, 7, 9]
